@@ -1,0 +1,25 @@
+"""The first few rows of each group, however large the group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linepulse.sources.workspace import materialize
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in column ``name``.
+
+    Spark applies the limit in every task before the shuffle, so no task receives a whole group.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= count)
+
+
+def first_with_count(rows: DataFrame, key: str, order: Sequence[Column | str], count: int, total: str) -> DataFrame:
+    """The first ``count`` rows of each group with their ``place``, and the size of the whole group in ``total``."""
+    values = [name for name in rows.columns if name != key]
+    rows = materialize(rows)
+    sizes = rows.groupBy(key).agg(F.count("*").alias(total))
+    return first_per_group(rows, [key], order, count, "place").join(sizes, key).select(key, "place", *values, total)

@@ -1,0 +1,41 @@
+"""Tables that are small by construction or by check, and may therefore be sent to every executor."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from linepulse.families import FAMILY_NAMES
+
+BROADCAST_ROWS = 10_000
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A broadcast copy of ``rows`` if it proves to be within the limits; otherwise ``rows``, to be joined by shuffle."""
+    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def constant_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows written in the code, such as the combinations that a report shows even when they count zero."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, row, strict=True))) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def with_blanks(rows: DataFrame, columns: Sequence[str], keys: Iterable[Sequence]) -> DataFrame:
+    """Append a row that is null but for ``columns`` per given key, so that an aggregate shows that key in any case."""
+    return rows.unionByName(constant_table(rows.sparkSession, columns, keys), allowMissingColumns=True)
+
+
+def with_every_family(rows: DataFrame) -> DataFrame:
+    """:func:`with_blanks` for each family."""
+    return with_blanks(rows, ["family"], zip(FAMILY_NAMES))
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan."""
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -1,0 +1,89 @@
+"""Replaying decisions that each depend on the last row accepted: the reigning champion, the latest launch.
+
+Such a replay is sequential, but its whole state is one row. Each block of a :class:`Timeline` is folded on its own
+from the row that it inherits. For an oversized key those inherited rows are found by folding all its blocks in
+parallel and passing each block's outcome on, until no block inherits anything new.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linepulse.operators.cleaning import evaluate_once
+from linepulse.operators.timeline import BLOCK, Timeline
+from linepulse.sources.workspace import materialize
+
+Rule = Callable[[Column, Column], Column]
+
+
+def with_incumbent(timeline: Timeline, succeeds: Rule) -> DataFrame:
+    """Give each row its ``incumbent``: the last earlier row of its key that was accepted, as a struct, or null.
+
+    ``succeeds(incumbent, row)`` tells whether a row is accepted, and so becomes the incumbent of those after it.
+    """
+    rows = timeline.block_rows()
+    payload = [name for name in rows.columns if name not in (*timeline.partition, *timeline.order)]
+    ordered = F.sort_array(F.collect_list(F.struct(*timeline.order, *payload)))
+    blocks = rows.groupBy(*timeline.partition).agg(ordered.alias("_rows"))
+    if timeline.is_cut:
+        blocks = materialize(blocks)
+        inherited = _settle_inheritance(blocks.where(F.col(BLOCK).isNotNull()), timeline, succeeds)
+        blocks = blocks.join(F.broadcast(inherited), list(timeline.partition), "left")
+    else:
+        blocks = blocks.withColumn("_inherited", _no_row(blocks))
+    folded = evaluate_once(blocks, "_accepted", _accepted_places(succeeds))
+    reigns = folded.select(*timeline.keys, F.inline(_reigns()))
+    return reigns.select(*timeline.keys, "incumbent", F.inline("_subjects"))
+
+
+def _no_row(blocks: DataFrame) -> Column:
+    return F.lit(None).cast(blocks.schema["_rows"].dataType.elementType)
+
+
+def _accepted_places(succeeds: Rule) -> Column:
+    """The places, from 1, of the accepted rows of a block."""
+
+    def state(incumbent: Column, seen: Column, places: Column) -> Column:
+        return F.struct(incumbent.alias("incumbent"), seen.alias("seen"), places.alias("places"))
+
+    def step(before: Column, row: Column) -> Column:
+        seen = before["seen"] + 1
+        accepted = state(row, seen, F.array_append(before["places"], seen))
+        passed_over = state(before["incumbent"], seen, before["places"])
+        return F.when(succeeds(before["incumbent"], row), accepted).otherwise(passed_over)
+
+    start = state(F.col("_inherited"), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate("_rows", start, step)["places"]
+
+
+def _reigns() -> Column:
+    """A block cut after each accepted row, every piece with the incumbent that its rows faced."""
+
+    def reign(start: Column, end: Column) -> Column:
+        incumbent = F.when(start == 0, F.col("_inherited")).otherwise(F.get("_rows", start - 1))
+        return F.struct(incumbent.alias("incumbent"), F.slice("_rows", start + 1, end - start).alias("_subjects"))
+
+    return F.zip_with(F.array_prepend("_accepted", 0), F.array_append("_accepted", F.size("_rows")), reign)
+
+
+def _settle_inheritance(blocks: DataFrame, timeline: Timeline, succeeds: Rule) -> DataFrame:
+    """The row that each block of an oversized key inherits; one small row per block.
+
+    A pass folds only the blocks whose inheritance has changed. The first of them always inherits its final row, so
+    the passes end, and they end early because folds from different rows soon accept the same one.
+    """
+    partition = list(timeline.partition)
+    earlier = Window.partitionBy(*timeline.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    bequest = F.try_element_at("_rows", F.try_element_at(_accepted_places(succeeds), F.lit(-1))).alias("_bequest")
+    outcomes = blocks.withColumn("_inherited", _no_row(blocks)).select(*partition, "_inherited", bequest)
+    while True:
+        due = F.last("_bequest", ignorenulls=True).over(earlier)
+        revised = outcomes.withColumns({"_stale": ~due.eqNullSafe(F.col("_inherited")), "_inherited": due})
+        found = revised.toArrow()
+        state = blocks.sparkSession.createDataFrame(found, revised.schema)
+        if not any(found["_stale"].to_pylist()):
+            return state.select(*partition, "_inherited")
+        stale = F.broadcast(state.where("_stale").select(*partition, "_inherited"))
+        refolded = blocks.join(stale, partition).select(*partition, "_inherited", bequest)
+        outcomes = state.where("NOT _stale").drop("_stale").unionByName(refolded)

@@ -1,0 +1,74 @@
+"""Small documents and markers, on any file system that the session can reach."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that goes away when the application ends. An existing one is refused."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file, replacing any earlier one."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document, accents kept."""
+    write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str) + "\n")
+
+
+def read_document(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON document."""
+    return json.loads(read_text(spark, path))
+
+
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as completely written. The marker is empty, so it cannot itself be half written."""
+    write_text(spark, f"{folder}/{COMMIT_MARKER}", "")
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`commit` has marked the folder."""
+    return exists(spark, f"{folder}/{COMMIT_MARKER}")
+
+
+def committed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the committed folders directly under ``parent``, sorted."""
+    system, pattern = _locate(spark, f"{parent}/*/{COMMIT_MARKER}")
+    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
