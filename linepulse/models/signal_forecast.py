@@ -1,7 +1,7 @@
 """Forecasting a device's signal three readings ahead from the seven before.
 
-The model is linear in the offsets of those seven from their median. Offsets are clipped, since a single sensor
-glitch would otherwise outweigh a thousand ordinary devices.
+The model is piecewise linear in the offsets of those seven from their median. Each offset enters several times,
+clipped at different sizes, so that noise, a real drift and a sensor glitch can each get a weight of their own.
 """
 
 from pyspark.ml import PipelineModel
@@ -15,8 +15,8 @@ from linepulse.models import fitting
 from linepulse.operators.history import newest_series, usable_signals
 
 KNOWN = 7
-LARGEST_OFFSET_DB = 6.0
-OFFSETS = tuple(f"offset_{step}" for step in range(KNOWN))
+CLIPS_DB = (0.5, 2.0, 6.0, 12.0)
+OFFSETS = {f"offset_{step}_{size}": (step, clip) for step in range(KNOWN) for size, clip in enumerate(CLIPS_DB)}
 
 
 def recent_signals(readings: DataFrame, family: Family) -> DataFrame:
@@ -25,18 +25,18 @@ def recent_signals(readings: DataFrame, family: Family) -> DataFrame:
     return series.where(F.size("series") == SERIES_LENGTH).select("device_id", F.col("series.signal").alias("signals"))
 
 
-def _offset(step: int) -> Column:
-    return F.greatest(F.lit(-LARGEST_OFFSET_DB), F.least(F.lit(LARGEST_OFFSET_DB), F.col("signals")[step] - F.col("level")))
+def _offset(step: int, clip: float) -> Column:
+    return F.expr(f"greatest({-clip}D, least({clip}D, signals[{step}] - level))")
 
 
 def _with_offsets(devices: DataFrame) -> DataFrame:
     levelled = devices.withColumn("level", F.sort_array(F.slice("signals", 1, KNOWN))[KNOWN // 2])
-    return levelled.withColumns({name: _offset(step) for step, name in enumerate(OFFSETS)})
+    return levelled.withColumns({name: _offset(*source) for name, source in OFFSETS.items()})
 
 
 def fit_forecaster(train: DataFrame) -> PipelineModel:
     """Fit the model in one pass over the devices."""
-    labelled = _with_offsets(train).withColumn("label", _offset(SERIES_LENGTH - 1))
+    labelled = _with_offsets(train).withColumn("label", _offset(SERIES_LENGTH - 1, max(CLIPS_DB)))
     return fitting.fit(LinearRegression(solver="normal", regParam=1e-3), labelled, OFFSETS)
 
 

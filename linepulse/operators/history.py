@@ -24,6 +24,7 @@ DEVICE = ("family", "device_id")
 ORDER = ("measured_at", "reading_id")
 STEPS_BACK = SERIES_LENGTH - 1
 FEWEST_STEPS_TO_ALERT = 2
+FLAT_DB_PER_DAY = 0.01
 CURRENT_RISK_SCHEMA = """
     last_at TIMESTAMP_NTZ, last_signal DOUBLE, slope DOUBLE, signal_std DOUBLE, remaining DOUBLE, risk_level STRING"""
 
@@ -124,6 +125,27 @@ def with_current_risk(series: DataFrame) -> DataFrame:
     )
 
 
+def fitted_crossings(signals: DataFrame) -> DataFrame:
+    """Per device with three readings or more, a least-squares line through time and the days it leaves to the threshold.
+
+    Unlike the slope between two ends, this uses every reading and the real time between them. ``r_squared`` tells
+    how much the line deserves to be believed. Figures are rounded like those of the published trend records.
+    """
+    day, signal = elapsed(F.expr("TIMESTAMP_NTZ '2000-01-01'"), "measured_at", DAY), F.col("signal")
+    lines = signals.distinct().groupBy(*DEVICE).agg(
+        F.count("*").alias("readings"),
+        F.max("measured_at").alias("last_at"),
+        F.regr_slope(signal, day).alias("slope_per_day"),
+        F.try_divide(F.regr_sxy(signal, day) ** 2, F.regr_sxx(signal, day) * F.regr_syy(signal, day)).alias("r_squared"),
+        (F.avg(signal) + F.regr_slope(signal, day) * (F.max(day) - F.avg(day))).alias("fitted_signal"),
+    )
+    fitted = lines.where("readings >= 3 AND slope_per_day IS NOT NULL")
+    slope = F.col("slope_per_day")
+    days_left = F.when(slope < -FLAT_DB_PER_DAY, (family_threshold() - F.col("fitted_signal")) / slope)
+    decimals = {"slope_per_day": 4, "r_squared": 4, "fitted_signal": 2, "days_to_threshold": 2}
+    return fitted.withColumn("days_to_threshold", days_left).withColumns({name: F.bround(name, scale) for name, scale in decimals.items()})
+
+
 def laser_wear(readings: DataFrame) -> DataFrame:
     """Per fibre box, how fast its laser current rises and in how many days it will pass the limit."""
     position = F.struct(*ORDER, "signal")

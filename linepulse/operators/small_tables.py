@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linepulse.families import FAMILY_NAMES
@@ -20,22 +22,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def constant_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
-    """A few rows written in the code, such as the combinations that a report shows even when they count zero."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, row, strict=True))) for row in rows)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+def local_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A handful of rows as a DataFrame. Going through Arrow puts them in the plan, with no Python tasks to run."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def with_blanks(rows: DataFrame, columns: Sequence[str], keys: Iterable[Sequence]) -> DataFrame:
     """Append a row that is null but for ``columns`` per given key, so that an aggregate shows that key in any case."""
-    return rows.unionByName(constant_table(rows.sparkSession, columns, keys), allowMissingColumns=True)
+    blanks = local_table(rows.sparkSession, rows.select(*columns).schema, keys)
+    return rows.unionByName(blanks, allowMissingColumns=True)
 
 
 def with_every_family(rows: DataFrame) -> DataFrame:
     """:func:`with_blanks` for each family."""
     return with_blanks(rows, ["family"], zip(FAMILY_NAMES))
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer removes from any plan."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from linepulse.families import COPPER, FIBRE, Family
 from linepulse.operators import uploads
-from linepulse.sources.formats import counting, write_records, write_with_quarantine
-from linepulse.sources.tables import read_table
+from linepulse.sources.csv_files import read_csv_readings, read_upload_files
+from linepulse.sources.formats import counting, write_parquet, write_records, write_with_quarantine
+from linepulse.sources.tables import read_table, table_path
 from linepulse.sources.workspace import Workspace
 
 
@@ -40,6 +41,16 @@ def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.field_quality(read_table(spark, data_dir, "csv_uploads"))
 
 
+def collect_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Gather the small CSV files under ``<data_dir>/<feed>/`` into the table ``csv_uploads`` of ``output_dir``."""
+    return write_parquet(read_upload_files(spark, data_dir), table_path(Workspace.at(spark, output_dir).root, "csv_uploads"))
+
+
+def import_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, family: Family = FIBRE) -> DataFrame:
+    """Turn CSV exports of any size, all with the same header, into the family's readings table in ``output_dir``."""
+    return write_parquet(read_csv_readings(spark, data_dir, family), table_path(Workspace.at(spark, output_dir).root, family.table))
+
+
 def _store_lines(workspace: Workspace, files: DataFrame, family: Family, layout: uploads.Layout, **figures: int) -> DataFrame:
     refused = F.col("reject_reason").isNotNull()
     stored = write_with_quarantine(uploads.typed_lines(files, layout), workspace.path(family.name, "lines"), refused)

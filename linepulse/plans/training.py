@@ -1,5 +1,7 @@
 """Jobs that split the fleet, train the health model, hold it against the quality gate and promote it."""
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from linepulse.models.fitting import held_out_part, load_model, save_model, trai
 from linepulse.operators import evaluation
 from linepulse.operators.cleaning import device_snapshot, last_readings
 from linepulse.operators.scoring import DECISION_COLUMNS, DECISION_SECTIONS_SCHEMA, decision_sections, with_decisions
-from linepulse.operators.small_tables import constant_table
+from linepulse.operators.small_tables import local_table
 from linepulse.operators.splitting import class_quotas, stratify
 from linepulse.session import side_by_side
 from linepulse.sources import files
@@ -25,6 +27,25 @@ class GateFailedError(RuntimeError):
     """A model is not good enough for its decisions to be published."""
 
 
+class Verdict(NamedTuple):
+    """An evaluated model, its metrics document, and its decision on every device of the split."""
+
+    model: PipelineModel
+    metrics: dict
+    decisions: DataFrame
+
+    @property
+    def passed(self) -> bool:
+        """Whether the model passed the gate."""
+        return self.metrics["gate_passed"]
+
+    def enforce(self) -> None:
+        """Raise :class:`GateFailedError` unless it did."""
+        if not self.passed:
+            test, gap = self.metrics["test"], self.metrics["overfitting"]["train_test_gap"]
+            raise GateFailedError(f"accuracy {test['accuracy']}, macro F1 {test['f1_macro']}, train-test gap {gap}")
+
+
 def fibre_health_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the fibre health forest on a stratified split, and save model, split and training record."""
     return _training(Workspace.at(spark, output_dir), data_dir, FIBRE)
@@ -83,7 +104,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         return [(family.name, feature, share, place) for place, (feature, share) in ranked]
 
     rows = [row for ranking in side_by_side(spark, rank, FAMILIES) for row in ranking]
-    return constant_table(spark, ["family", "feature", "importance", "importance_rank"], rows)
+    return local_table(spark, "family STRING, feature STRING, importance DOUBLE, importance_rank INT", rows)
 
 
 def fresh_snapshot(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
@@ -121,8 +142,8 @@ def train_and_save(workspace: Workspace, snapshot: DataFrame, family: Family) ->
     return model
 
 
-def evaluate_and_publish(workspace: Workspace, family: Family) -> tuple[DataFrame, dict]:
-    """Evaluate the saved model on the saved split; return every device's decision and the metrics document.
+def evaluate_and_publish(workspace: Workspace, family: Family) -> Verdict:
+    """Evaluate the saved model on the saved split.
 
     ``metrics.json`` and ``report.txt`` are written in any case. ``decisions`` is overwritten only after the gate
     has been passed.
@@ -144,7 +165,7 @@ def evaluate_and_publish(workspace: Workspace, family: Family) -> tuple[DataFram
     if metrics["gate_passed"]:
         records = held_out_part(decided).select("device_id", *family.metadata, *decision_sections())
         write_records(records, workspace.path(family.name, "decisions"))
-    return decided, metrics
+    return Verdict(model, metrics, decided)
 
 
 def read_decisions(workspace: Workspace, family: Family) -> DataFrame:
@@ -153,13 +174,6 @@ def read_decisions(workspace: Workspace, family: Family) -> DataFrame:
     return read_records(workspace.spark, workspace.path(family.name, "decisions"), schema)
 
 
-def enforce_gate(metrics: dict, family: Family) -> None:
-    """Raise :class:`GateFailedError` unless the metrics document says that the gate was passed."""
-    if not metrics["gate_passed"]:
-        test, gap = metrics["test"], metrics["overfitting"]["train_test_gap"]
-        raise GateFailedError(f"{family.name}: accuracy {test['accuracy']}, macro F1 {test['f1_macro']}, gap {gap}")
-
-
 def boosted_health_challenger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the fibre forest and boosted trees on the same split, and make the better of the two the champion."""
     workspace = Workspace.at(spark, output_dir)
@@ -206,8 +220,8 @@ def _training(workspace: Workspace, data_dir: str, family: Family) -> DataFrame:
 def _gated_scoring(workspace: Workspace, data_dir: str, family: Family, retrain: bool, strict: bool) -> DataFrame:
     if retrain:
         train_and_save(workspace, fresh_snapshot(workspace.spark, data_dir, family), family)
-    decided, metrics = evaluate_and_publish(workspace, family)
+    verdict = evaluate_and_publish(workspace, family)
     if strict:
-        enforce_gate(metrics, family)
-    passed = F.lit(metrics["gate_passed"]).alias("gate_passed")
-    return decided.select("device_id", *family.metadata, "health_score", "data_split", *DECISION_COLUMNS, passed)
+        verdict.enforce()
+    shown = verdict.decisions.select("device_id", *family.metadata, "health_score", "data_split", *DECISION_COLUMNS)
+    return shown.withColumn("gate_passed", F.lit(verdict.passed))

@@ -107,6 +107,11 @@ def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.backtest(read_fleet(spark, data_dir, history.usable_signals))
 
 
+def days_to_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar days until each device reaches its threshold, by a least-squares line through its whole history."""
+    return history.fitted_crossings(read_fleet(spark, data_dir, history.usable_signals))
+
+
 def laser_bias_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each fibre box's laser current will pass its limit, so that the box is swapped in time."""
     return history.laser_wear(read_table(spark, data_dir, FIBRE.table))

@@ -1,7 +1,7 @@
 """The results of :mod:`linepulse.plans.trends` in DuckDB SQL."""
 
 from linepulse.functions.wording import ADVICE
-from linepulse.plans.common_sql import BOTH_FAMILIES, LATEST_SCORES, METADATA, READINGS, ROLLING_TRENDS, TRENDS
+from linepulse.plans.common_sql import BOTH_FAMILIES, HISTORIES, LATEST_SCORES, METADATA, READINGS, ROLLING_TRENDS, TRENDS
 
 
 def _features(family: str, prefix: str) -> str:
@@ -80,6 +80,19 @@ TREND_BACKTEST = f"""
            avg((abs(next_signal - signal) <= 1.96 * signal_std)::DOUBLE) AS band_coverage
     FROM {ROLLING_TRENDS} WHERE k >= 10 AND k < readings GROUP BY ALL"""
 
+DAYS_TO_THRESHOLD = f"""
+    WITH lines AS (
+        SELECT family, device_id, threshold, count(*) AS readings, max(measured_at) AS last_at,
+               regr_slope(signal, day) AS slope, regr_intercept(signal, day) AS level,
+               nullif(corr(signal, day), 'nan') AS fit
+        FROM (SELECT *, epoch_us(measured_at - max(measured_at) OVER (PARTITION BY family, device_id)) / 864e8 AS day
+              FROM {HISTORIES})
+        GROUP BY ALL HAVING count(*) >= 3 AND min(day) < 0)
+    SELECT family, device_id, readings, last_at, round_even(slope, 4) AS slope_per_day,
+           round_even(fit ** 2, 4) AS r_squared, round_even(level, 2) AS fitted_signal,
+           CASE WHEN slope < -0.01 THEN round_even((threshold - level) / slope, 2) END AS days_to_threshold
+    FROM lines"""
+
 LASER_BIAS_FORECAST = """
     SELECT *, CASE WHEN slope_per_day > 0 THEN (15000 - last_bias) / slope_per_day END AS days_to_limit,
            CASE WHEN last_bias > 15000 THEN 'over_limit' WHEN slope_per_day > 0 THEN 'rising' ELSE 'steady' END AS status

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linepulse.families import FAMILIES, Family
 from linepulse.operators.causes import with_ranked_causes
 from linepulse.operators.scoring import is_unhealthy
-from linepulse.operators.small_tables import constant_table
+from linepulse.operators.small_tables import local_table
 from linepulse.operators.trend import diagnose_trends
 from linepulse.plans import snapshots, training, trends
 from linepulse.session import side_by_side
@@ -29,9 +29,9 @@ class Stage(NamedTuple):
 
 def _health(workspace: Workspace, _: str, family: Family) -> int:
     training.train_and_save(workspace, snapshots.read_snapshot(workspace, family), family)
-    metrics = training.evaluate_and_publish(workspace, family)[1]
-    training.enforce_gate(metrics, family)
-    return metrics["test"]["n"]
+    verdict = training.evaluate_and_publish(workspace, family)
+    verdict.enforce()
+    return verdict.metrics["test"]["n"]
 
 
 def _root_cause(workspace: Workspace, data_dir: str, family: Family) -> int:
@@ -72,8 +72,7 @@ def diagnostic_workflow(spark: SparkSession, data_dir: str, output_dir: str | No
     workspace.report("diagnostic_workflow", stages=outcomes)
     if strict and failed:
         raise RuntimeError(f"failed stages: {', '.join(failed)}")
-    table = constant_table(spark, ["family", "stage", "status", "output_rows"], outcomes)
-    return table.withColumn("output_rows", F.col("output_rows").cast("long"))
+    return local_table(spark, "family STRING, stage STRING, status STRING, output_rows BIGINT", outcomes)
 
 
 def _run_family(workspace: Workspace, data_dir: str, family: Family) -> list[tuple]:
@@ -95,7 +94,7 @@ def _finish(stage: Stage, workspace: Workspace, data_dir: str, family: Family) -
         try:
             written = stage.run(workspace, data_dir, family)
         except training.GateFailedError as error:
-            log.error("the gate was not passed: %s", error)
+            log.error("the %s model did not pass the gate: %s", family.name, error)
             return None
         except Exception:
             log.exception("%s %s crashed on attempt %d", family.name, stage.name, attempt + 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linepulse.operators.cleaning import keep_last
-from linepulse.operators.small_tables import empty_table
+from linepulse.operators.small_tables import local_table
 from linepulse.sources import files
 
 BATCH = "_batch"
@@ -48,7 +48,7 @@ class BatchLog:
         """The rows of the given batches; by default of all."""
         batches = self.batches() if batches is None else batches
         if not batches:
-            return empty_table(self.spark, self.schema)
+            return local_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:

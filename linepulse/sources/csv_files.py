@@ -1,0 +1,45 @@
+"""Raw CSV files on storage, as the input tables that the jobs read."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from linepulse.families import Family
+from linepulse.operators.uploads import COPPER_LAYOUT, typed_value
+from linepulse.sources import files
+from linepulse.sources.schemas import TABLES
+from linepulse.sources.tables import require_columns
+
+
+def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files under ``<folder>/<feed>/``, one per row, in the shape of the table ``csv_uploads``."""
+    found = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    steps = F.split(F.regexp_replace("path", r"\A[^/]*(//[^/]*)?/", ""), "/")
+    inside = F.slice(steps, files.depth(spark, folder) + 1, F.size(steps))
+    return found.select(
+        F.xxhash64("path", "modificationTime").alias("upload_id"),
+        F.array_join(inside, "/").alias("object_key"),
+        F.get(inside, 0).alias("feed"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )
+
+
+def read_csv_readings(spark: SparkSession, path: str, family: Family) -> DataFrame:
+    """CSV exports with one common header, in the shape of the family's readings table.
+
+    Fields are read as text and then coerced, so a bad number or time becomes null and never costs its line. Lines
+    are numbered as they are read, which later breaks ties between readings of the same time.
+    """
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False).withColumnsRenamed(dict(COPPER_LAYOUT.old_names))
+    require_columns(text.columns, ["device_id", "timestamp", *family.features], path)
+    known = {"reading_id": F.monotonically_increasing_id(), "measured_at": F.col("timestamp")}
+    columns = []
+    for field in StructType.fromDDL(TABLES[family.table]):
+        value = F.col(field.name) if field.name in text.columns else F.lit(None).cast("string")
+        if field.name in known:
+            value = known[field.name]
+        elif field.dataType.typeName() != "string":
+            value = typed_value(field.name, value)
+        columns.append(value.try_cast(field.dataType).alias(field.name))
+    return text.select(*columns)

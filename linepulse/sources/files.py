@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many folders deep ``path`` lies in its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends. An existing one is refused."""
     system, location = _locate(spark, path)
