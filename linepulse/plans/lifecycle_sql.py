@@ -5,8 +5,8 @@ def _contests(margin: float) -> str:
     return f"""
         WITH RECURSIVE runs AS MATERIALIZED (
             SELECT run_id, site_id, family, finished_at, metrics IS NULL AS is_blank,
-                   coalesce(nullif(metrics.accuracy, 'nan'), 0) AS accuracy,
-                   coalesce(nullif(metrics.f1_macro, 'nan'), 0) AS f1_macro,
+                   if(NOT isnan(metrics.accuracy), metrics.accuracy, 0) AS accuracy,
+                   if(NOT isnan(metrics.f1_macro), metrics.f1_macro, 0) AS f1_macro,
                    row_number() OVER (PARTITION BY site_id, family ORDER BY finished_at, run_id) AS turn
             FROM model_runs),
         contests AS (
@@ -63,11 +63,16 @@ NEW_DATA_SIGNALS = " UNION ALL ".join(
 )
 
 
-def poll_outcomes(runs_count: bool) -> str:
-    """Every poll with reasons and its outcome, with or without degraded models among the reasons."""
+_NO_RUNS = """(
+    SELECT 0 AS site_id, '' AS family, 0 AS run_id, NULL::TIMESTAMP AS finished_at, false AS low_accuracy,
+           false AS low_recall)"""
+
+
+def poll_outcomes(runs: str = _NO_RUNS) -> str:
+    """Every poll with reasons and its outcome; degraded models among the given runs are reasons too."""
     return f"""
         WITH RECURSIVE runs AS (
-            FROM {_FLAGGED_RUNS} WHERE {runs_count}
+            FROM {runs}
             QUALIFY row_number() OVER (PARTITION BY site_id, family, finished_at ORDER BY run_id DESC) = 1),
         polls AS MATERIALIZED (
             SELECT p.*,
@@ -100,4 +105,4 @@ def poll_outcomes(runs_count: bool) -> str:
         WHERE reasons != ''"""
 
 
-RETRAINING_WATCHER = poll_outcomes(runs_count=True)
+RETRAINING_WATCHER = poll_outcomes(_FLAGGED_RUNS)

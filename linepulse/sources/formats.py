@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Standard quoting with nothing trimmed, so that any text survives the trip through a file.
 CSV_DIALECT = {
     "header": True,
@@ -37,8 +38,7 @@ def write_with_quarantine(rows: DataFrame, path: str, refused: Column) -> DataFr
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files, each with a header."""
-    writer = rows.write.mode("overwrite").options(**CSV_DIALECT)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    rows.write.mode("overwrite").options(timestampNTZFormat=TIME_FORMAT, **CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -49,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_records(records: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of JSON records, one per line with accents and nulls kept, and return it as stored."""
-    records.write.mode("overwrite").json(path, ignoreNullFields=False)
+    records.write.mode("overwrite").option("timestampNTZFormat", TIME_FORMAT).json(path, ignoreNullFields=False)
     return read_records(records.sparkSession, path, records.schema)
 
 

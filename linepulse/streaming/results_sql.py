@@ -47,4 +47,4 @@ STREAM_REPLY_MATCHING = f"""
 STREAM_RETRAINING_TRIGGERS = f"""
     SELECT site_id, (row_number() OVER (PARTITION BY site_id ORDER BY polled_at, poll_id))::INT AS launch_no,
            poll_id, polled_at, reasons
-    FROM ({poll_outcomes(runs_count=False)}) WHERE outcome = 'launched'"""
+    FROM ({poll_outcomes()}) WHERE outcome = 'launched'"""
