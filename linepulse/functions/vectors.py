@@ -13,6 +13,7 @@ def is_usable(embedding: Column) -> Column:
     return F.coalesce(complete & bounded, F.lit(False))
 
 
-def squared_distance(left: str, right: str) -> str:
-    """SQL for the squared Euclidean distance of two usable embeddings, in doubles and without temporary arrays."""
-    return " + ".join(f"pow(double({left}[{axis}]) - double({right}[{axis}]), 2)" for axis in range(DIMENSIONS))
+def squared_distance(left: Column, right: Column) -> Column:
+    """Squared Euclidean distance of two usable embeddings, in doubles."""
+    gaps = F.zip_with(left, right, lambda here, there: here.cast("double") - there.cast("double"))
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)

@@ -10,6 +10,7 @@ from linepulse.functions.numbers import finite
 from linepulse.functions.times import HOUR, elapsed
 from linepulse.models import fitting
 from linepulse.operators.gateways import shows_reboot, uptime_timeline, with_reboot_outcome
+from linepulse.operators.timeline import Nearby
 
 LOOK_BACK = 8
 FEATURES = ("received_rate", "sent_rate", "received_surge", "sent_surge", "rx_power_dbm", "rx_fall", "uptime_s")
@@ -36,8 +37,8 @@ def _symptoms(window: WindowSpec) -> dict[str, Column]:
 
 def reboot_cases(counters: DataFrame) -> DataFrame:
     """The samples whose outcome ``will_reboot`` is known, with features from themselves and earlier samples only."""
-    timeline = uptime_timeline(counters, "errors_received", "errors_sent", finite("rx_power_dbm").alias("rx_power_dbm"))
-    labelled = with_reboot_outcome(timeline.nearby(_symptoms, before=LOOK_BACK))
+    measures = ["errors_received", "errors_sent", finite("rx_power_dbm").alias("rx_power_dbm")]
+    labelled = with_reboot_outcome(uptime_timeline(counters, Nearby(_symptoms, before=LOOK_BACK), *measures))
     known = labelled.withColumnRenamed("reboot_within_12h", "will_reboot").where(F.col("will_reboot").isNotNull())
     features = (F.coalesce(finite(name), F.lit(NOT_MEASURED)).alias(name) for name in FEATURES)
     return known.select("sample_id", "device_id", "measured_at", "next_reboot_at", "will_reboot", *features)

@@ -1,0 +1,110 @@
+"""Cutting keys that are too large for one task into blocks of consecutive rows.
+
+The cuts are chosen from a sample, as a range partitioner's are. They only decide which task sees a row, never a
+result. Every cut stands for a block's worth of rows, so there are at most about :data:`MOST_BLOCKS` of them.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from linepulse.operators.small_tables import Pinned, pin
+
+BLOCK, BORROWED = "_block", "_borrowed"
+BLOCK_ROWS_SETTING = "spark.linepulse.blockRows"
+SMALLEST_BLOCK, LARGEST_BLOCK = 30_000, 500_000
+BLOCKS_PER_PARTITION = 8
+MOST_BLOCKS = 200_000
+SAMPLES_PER_BLOCK = 48
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where the oversized keys of a table are cut, and how far blocks must overlap for a window of a given reach."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    per_key: Pinned | None = None
+
+    @classmethod
+    def choose(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int, after: int) -> "Cuts":
+        """Choose cuts in one scan of the key and order columns."""
+        if max(before, after) > SAMPLES_PER_BLOCK:
+            raise ValueError(f"a window may reach at most {SAMPLES_PER_BLOCK} rows")
+        spark = rows.sparkSession
+        first_rate = _sampling_rate(_rows_per_block(spark, 0))
+        sample = rows.select(*keys, *order).sample(first_rate, seed=0).persist()
+        try:
+            total = round(sample.count() / first_rate)
+            per_block = _rows_per_block(spark, total)
+            if total <= per_block:
+                return cls(keys, order)
+            thinned = sample.sample(_sampling_rate(per_block) / first_rate, seed=1_000_003)
+            return cls(keys, order, pin(_cuts_per_key(thinned, keys, order, before, after)))
+        finally:
+            sample.unpersist()
+
+    @property
+    def most(self) -> int:
+        """The greatest number of cuts in one key; 0 if no key is oversized."""
+        return max(map(len, self.per_key.values["_cuts"]), default=0) if self.per_key else 0
+
+    @property
+    def many_copies(self) -> bool:
+        """Whether some row has a block's worth of copies, which no cut can part."""
+        return bool(self.per_key) and any(self.per_key.values["_many_copies"].to_pylist())
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block, null in a key left whole, and repeat it as borrowed in the blocks that need it."""
+        cuts = self.per_key.table.select(*self.keys, "_cuts")
+        position, passed = F.struct(*self.order), F.col("_passed")
+        located = rows.join(F.broadcast(cuts), list(self.keys), "left")
+        located = located.withColumn("_passed", F.when(F.array_size("_cuts") > 0, 0))
+        # A binary search with one compiled projection per step, so that the list of cuts is never copied.
+        for power in reversed(range(self.most.bit_length())):
+            further = passed + 2**power
+            reached = F.get("_cuts", further - 1)["at"] <= position
+            located = located.withColumn("_passed", F.when(reached, further).otherwise(passed))
+        lent_ahead = F.when(F.get("_cuts", passed)["shared_from"] <= position, passed + 1)
+        lent_back = F.when(position <= F.get("_cuts", passed - 1)["shared_until"], passed - 1)
+        seats = F.stack(F.lit(3), passed, F.lit(False), lent_ahead, F.lit(True), lent_back, F.lit(True))
+        seated = located.select(*rows.columns, seats.alias(BLOCK, BORROWED))
+        return seated.where(F.col(BLOCK).isNotNull() | ~F.col(BORROWED))
+
+
+def _rows_per_block(spark: SparkSession, total: int) -> int:
+    """A fraction of a shuffle partition's fair share of the rows, within limits; or what the session asks for."""
+    fraction = total // (BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chosen = spark.conf.get(BLOCK_ROWS_SETTING, None) or min(max(fraction, SMALLEST_BLOCK), LARGEST_BLOCK)
+    return max(int(chosen), total // MOST_BLOCKS)
+
+
+def _sampling_rate(rows_per_block: int) -> float:
+    return min(1.0, SAMPLES_PER_BLOCK / rows_per_block)
+
+
+def _cuts_per_key(sample: DataFrame, keys: Sequence[str], order: Sequence[str], before: int, after: int) -> DataFrame:
+    """Cut at every so many sampled rows of a key.
+
+    Around each cut, the stretch that holds ``before`` sampled rows on one side and ``after`` on the other is shared
+    by both blocks. Sampled rows are real rows, so that is always enough.
+    """
+    in_order, position = Window.partitionBy(*keys).orderBy(*order), F.struct(*order)
+
+    def edge(reach: int, value: Column) -> Column:
+        return F.when(F.lit(reach > 0), value)
+
+    cut = F.struct(
+        position.alias("at"),
+        edge(before, F.lag(position, before).over(in_order)).alias("shared_from"),
+        edge(after, F.max(position).over(in_order.rowsBetween(0, max(after - 1, 0)))).alias("shared_until"),
+    )
+    place = F.row_number().over(in_order) - 1
+    distinct = sample.groupBy(*keys, *order).count()
+    marked = distinct.withColumn("_cut", F.when((place > 0) & (place % SAMPLES_PER_BLOCK == 0), cut))
+    per_key = marked.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("_cut")).alias("_cuts"), (F.max("count") > SAMPLES_PER_BLOCK).alias("_many_copies")
+    )
+    return per_key.where("size(_cuts) > 0 OR _many_copies")

@@ -92,14 +92,16 @@ def closest_causes(vectors: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Every vector meets the few causes of its family within its own row, so nothing is shuffled.
     """
-    usable = is_usable(F.col("embedding"))
-    index = _causes_per_family(catalog.where(usable), F.col("embedding").cast("array<double>").alias("centre"))
-    distances = F.expr(
-        f"transform(causes, c -> struct({squared_distance('embedding', 'c.centre')} AS squared_distance, c.cause_id, c.cause))"
-    )
-    nearest = F.posexplode(F.slice(F.sort_array(distances), 1, NEAREST_CAUSES)).alias("place", "hit")
-    hits = vectors.where(usable).join(broadcast_if_small(index), "family").select("vector_id", "device_id", nearest)
-    return hits.selectExpr("vector_id", "device_id", "place + 1 AS cause_rank", "hit.cause_id", "hit.cause", "hit.squared_distance")
+    embedding = F.col("embedding")
+
+    def measured(entry: Column) -> Column:
+        distance = squared_distance(embedding, entry["embedding"]).alias("squared_distance")
+        return F.struct(distance, entry["cause_id"].alias("cause_id"), entry["cause"].alias("cause"))
+
+    index = broadcast_if_small(_causes_per_family(catalog.where(is_usable(embedding)), "embedding"))
+    nearest = F.slice(F.sort_array(F.transform("causes", measured)), 1, NEAREST_CAUSES)
+    hits = vectors.where(is_usable(embedding)).join(index, "family").select("*", F.posexplode(nearest).alias("at", "hit"))
+    return hits.selectExpr("vector_id", "device_id", "at + 1 AS cause_rank", "hit.cause_id", "hit.cause", "hit.squared_distance")
 
 
 def known_labels(catalog: DataFrame, family: Family) -> list[str]:

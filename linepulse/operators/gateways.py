@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from linepulse.functions.times import HOUR
-from linepulse.operators.timeline import Timeline, following, preceding
+from linepulse.operators.timeline import Nearby, Timeline, following, preceding
 
 SAMPLE_ORDER = ("measured_at", "sample_id")
 REBOOT_HORIZON = 12 * HOUR
 _PLACED = "device_id IS NOT NULL AND measured_at IS NOT NULL"
 
 
-def uptime_timeline(counters: DataFrame, *columns: Column | str) -> Timeline:
+def uptime_timeline(counters: DataFrame, nearby: Nearby, *columns: Column | str) -> Timeline:
     """Each box's distinct samples that have an uptime, with the given further columns."""
     samples = counters.where(f"{_PLACED} AND uptime_s IS NOT NULL").select("device_id", *SAMPLE_ORDER, "uptime_s", *columns)
-    return Timeline.of(samples, ["device_id"], SAMPLE_ORDER, distinct=True)
+    return Timeline.of(samples, ["device_id"], SAMPLE_ORDER, distinct=True, nearby=nearby)
 
 
 def shows_reboot(window: WindowSpec) -> dict[str, Column]:
@@ -38,7 +38,7 @@ def with_reboot_outcome(timeline: Timeline) -> DataFrame:
 
 def label_reboots(counters: DataFrame) -> DataFrame:
     """Every sample with whether it shows a reboot and whether one follows within twelve hours."""
-    labelled = with_reboot_outcome(uptime_timeline(counters).nearby(shows_reboot, before=1))
+    labelled = with_reboot_outcome(uptime_timeline(counters, Nearby(shows_reboot, before=1)))
     return labelled.select("sample_id", "device_id", "measured_at", "rebooted", "next_reboot_at", "reboot_within_12h")
 
 
@@ -75,8 +75,8 @@ def switch_effects(counters: DataFrame) -> DataFrame:
     def switched(window: WindowSpec) -> dict[str, Column]:
         return {"switched": F.when(F.col("wifi_channel") != F.lag("wifi_channel").over(window), 1).otherwise(0)}
 
-    timeline = Timeline.of(_wifi_samples(counters), ["device_id"], SAMPLE_ORDER, distinct=True)
-    samples = timeline.nearby(switched, before=1).accumulate(earlier=preceding("sum", "switched")).rows()
+    timeline = Timeline.of(_wifi_samples(counters), ["device_id"], SAMPLE_ORDER, distinct=True, nearby=Nearby(switched, before=1))
+    samples = timeline.accumulate(earlier=preceding("sum", "switched")).rows()
     stays = samples.groupBy("device_id", F.expr("earlier + switched AS stay_no"), "wifi_channel").agg(*_wifi_totals())
 
     # A stay comes after the switch with its own number and before the next one.

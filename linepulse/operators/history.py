@@ -17,7 +17,7 @@ from linepulse.functions.trend import (
     is_urgent,
     readings_left,
 )
-from linepulse.operators.timeline import Timeline
+from linepulse.operators.timeline import Nearby, Timeline
 from linepulse.operators.trend import with_trend
 
 DEVICE = ("family", "device_id")
@@ -40,21 +40,30 @@ def usable_signals(readings: DataFrame, family: Family) -> DataFrame:
     return usable_values(readings, family.signal)
 
 
+def with_spread(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Add ``signal_mean`` and the sample deviation ``signal_std`` of SQL expressions; null if any of them is null."""
+    # Measured from the first value, so that a stuck sensor deviates by exactly 0.
+    offsets = [f"({value} - {values[0]})" for value in values[1:]]
+    total, squares = F.expr(" + ".join(offsets)), F.expr(" + ".join(f"{each} * {each}" for each in offsets))
+    variance = (squares - total * total / len(values)) / len(offsets)
+    return rows.withColumns({"signal_mean": F.expr(values[0]) + total / len(values), "signal_std": F.sqrt(variance)})
+
+
 def rolling_series(signals: DataFrame, look_ahead: bool = False) -> DataFrame:
-    """Each distinct reading with figures of its series: itself and up to nine readings before it."""
-
-    def figures(window: WindowSpec) -> dict[str, Column]:
-        series = window.rowsBetween(-STEPS_BACK, 0)
-        columns = {
-            "steps": F.least(F.row_number().over(window) - 1, F.lit(STEPS_BACK)),
-            "series_start": F.first("signal").over(series),
-            "signal_mean": F.avg("signal").over(series),
-            "signal_std": F.stddev_samp("signal").over(series),
-        }
+    """Each distinct reading with figures of its series: itself and the up to nine ``steps`` before it.
+
+    The series is laid out in columns, which is several times faster than aggregating a sliding frame anew per row.
+    """
+    earlier = {f"back_{step}": step for step in range(STEPS_BACK, 0, -1)}
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        columns = {name: F.lag("signal", step).over(window) for name, step in earlier.items()}
+        columns["steps"] = F.least(F.row_number().over(window) - 1, F.lit(STEPS_BACK))
         return columns | ({"next_signal": F.lead("signal").over(window)} if look_ahead else {})
 
-    timeline = Timeline.of(signals, DEVICE, ORDER, distinct=True)
-    return timeline.nearby(figures, before=STEPS_BACK, after=int(look_ahead)).rows()
+    nearby = Nearby(neighbours, before=STEPS_BACK, after=int(look_ahead))
+    series = Timeline.of(signals, DEVICE, ORDER, distinct=True, nearby=nearby).rows()
+    return with_spread(series, [*earlier, "signal"]).withColumn("series_start", F.coalesce(*earlier, "signal"))
 
 
 def rolling_risk(signals: DataFrame) -> DataFrame:
@@ -110,17 +119,12 @@ def newest_series(signals: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame
 def with_current_risk(series: DataFrame) -> DataFrame:
     """Add :data:`CURRENT_RISK_SCHEMA` to the rows of :func:`newest_series`; null while a series is incomplete."""
     first, last = F.get("series", 0), F.get("series", STEPS_BACK)
-    complete = last.isNotNull()
-    # Measured from the first value, so that a stuck sensor deviates by exactly 0.
-    offsets = F.transform("series", lambda reading: reading["signal"] - first["signal"])
-    total = F.aggregate(offsets, F.lit(0.0), lambda so_far, offset: so_far + offset)
-    squares = F.aggregate(offsets, F.lit(0.0), lambda so_far, offset: so_far + offset * offset)
-    return with_trend(series, first["signal"], last["signal"]).withColumns(
+    spread = with_spread(series, [f"get(series, {step}).signal" for step in range(SERIES_LENGTH)]).drop("signal_mean")
+    return with_trend(spread, first["signal"], last["signal"]).withColumns(
         {
             "last_at": last["measured_at"],
             "last_signal": last["signal"],
-            "signal_std": F.when(complete, F.sqrt((squares - total**2 / SERIES_LENGTH) / STEPS_BACK)),
-            "risk_level": F.when(complete, F.col("risk_level")),
+            "risk_level": F.when(last.isNotNull(), F.col("risk_level")),
         }
     )
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from linepulse.families import SEED
 from linepulse.functions.vectors import DIMENSIONS, is_usable
 from linepulse.operators.ranking import first_per_group
+from linepulse.operators.small_tables import pin
 from linepulse.sources.workspace import log, materialize
 
 NEIGHBOURS = 5
@@ -79,8 +80,7 @@ def _true_radii(vectors: DataFrame, sample: pa.Table, count: int) -> DataFrame:
     """For each sampled vector, the exact distance within which its neighbours lie, from one scan of all vectors."""
     pairs = vectors.mapInArrow(partial(_search_exactly, sample=sample, count=count), _PAIRS)
     nearest = first_per_group(pairs, ["vector_id"], ["squared_distance"], count, "place")
-    radii = nearest.groupBy("vector_id").agg(F.max("squared_distance").alias("radius"))
-    return vectors.sparkSession.createDataFrame(radii.toArrow(), radii.schema)
+    return pin(nearest.groupBy("vector_id").agg(F.max("squared_distance").alias("radius"))).table
 
 
 def _recall(found: DataFrame, radii: DataFrame) -> float:

@@ -1,6 +1,7 @@
 """Tables that are small by construction or by check, and may therefore be sent to every executor."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,26 @@ BROADCAST_ROWS = 10_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
+class Pinned(NamedTuple):
+    """A small result that was computed once: its ``values`` to look at, and a ``table`` of them without lineage."""
+
+    values: pa.Table
+    table: DataFrame
+
+
+def pin(rows: DataFrame) -> Pinned:
+    """Fetch rows whose number the caller knows to be bounded."""
+    # Arrow refuses a null struct that has a field declared not null.
+    schema = rows.schema.toNullable()
+    values = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema)).toArrow()
+    return Pinned(values, rows.sparkSession.createDataFrame(values, schema))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A broadcast copy of ``rows`` if it proves to be within the limits; otherwise ``rows``, to be joined by shuffle."""
-    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    """A broadcast copy of ``rows`` if it proves to be within the limits; else ``rows``, to be joined by shuffle."""
+    head = pin(rows.limit(BROADCAST_ROWS + 1))
+    is_small = head.values.num_rows <= BROADCAST_ROWS and head.values.nbytes <= BROADCAST_BYTES
+    return F.broadcast(head.table) if is_small else rows
 
 
 def local_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:

@@ -6,29 +6,38 @@ parallel and passing each block's outcome on, until no block inherits anything n
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linepulse.operators.blocks import BLOCK
 from linepulse.operators.cleaning import evaluate_once
-from linepulse.operators.timeline import BLOCK, Timeline
+from linepulse.operators.small_tables import pin
+from linepulse.operators.timeline import Timeline
 from linepulse.sources.workspace import materialize
 
 Rule = Callable[[Column, Column], Column]
+Foresight = Callable[[Timeline], DataFrame]
 
+PASSES_BEFORE_FORESIGHT = 12
 
-def with_incumbent(timeline: Timeline, succeeds: Rule) -> DataFrame:
+
+def with_incumbent(timeline: Timeline, succeeds: Rule, foresee: Foresight | None = None) -> DataFrame:
     """Give each row its ``incumbent``: the last earlier row of its key that was accepted, as a struct, or null.
 
     ``succeeds(incumbent, row)`` tells whether a row is accepted, and so becomes the incumbent of those after it.
+
+    The passes usually end early, because folds from different rows soon accept the same one. For a rule under which
+    they need not, ``foresee`` picks out of a timeline the rows that it expects to be accepted. The passes go on from
+    that guess, so it decides only how long they take.
     """
-    rows = timeline.block_rows()
-    payload = [name for name in rows.columns if name not in (*timeline.partition, *timeline.order)]
+    payload = [name for name in timeline.blocked.columns if name not in (*timeline.partition, *timeline.order)]
     ordered = F.sort_array(F.collect_list(F.struct(*timeline.order, *payload)))
-    blocks = rows.groupBy(*timeline.partition).agg(ordered.alias("_rows"))
+    blocks = timeline.blocked.groupBy(*timeline.partition).agg(ordered.alias("_rows"))
     if timeline.is_cut:
         blocks = materialize(blocks)
-        inherited = _settle_inheritance(blocks.where(F.col(BLOCK).isNotNull()), timeline, succeeds)
+        inherited = _settle_inheritance(blocks.where(F.col(BLOCK).isNotNull()), timeline, succeeds, foresee)
         blocks = blocks.join(F.broadcast(inherited), list(timeline.partition), "left")
     else:
         blocks = blocks.withColumn("_inherited", _no_row(blocks))
@@ -37,6 +46,21 @@ def with_incumbent(timeline: Timeline, succeeds: Rule) -> DataFrame:
     return reigns.select(*timeline.keys, "incumbent", F.inline("_subjects"))
 
 
+def follow_hops(starts: DataFrame, hops: DataFrame, key: str) -> DataFrame:
+    """Every ``origin`` reached from ``starts`` by ``hops`` from an ``origin`` to a later ``target`` of the same key.
+
+    The hops are joined with themselves, so their length doubles in each pass and a path of n takes log n passes.
+    """
+    reached, hops = materialize(starts), materialize(hops)
+    while True:
+        further = reached.join(hops, [key, "origin"]).select(key, F.col("target").alias("origin"))
+        if further.isEmpty():
+            return reached
+        reached = materialize(reached.unionByName(further))
+        halves = hops.withColumnRenamed("target", "halfway").join(hops.withColumnRenamed("origin", "halfway"), [key, "halfway"])
+        hops = materialize(halves.drop("halfway"))
+
+
 def _no_row(blocks: DataFrame) -> Column:
     return F.lit(None).cast(blocks.schema["_rows"].dataType.elementType)
 
@@ -67,23 +91,31 @@ def _reigns() -> Column:
     return F.zip_with(F.array_prepend("_accepted", 0), F.array_append("_accepted", F.size("_rows")), reign)
 
 
-def _settle_inheritance(blocks: DataFrame, timeline: Timeline, succeeds: Rule) -> DataFrame:
+def _settle_inheritance(blocks: DataFrame, timeline: Timeline, succeeds: Rule, foresee: Foresight | None) -> DataFrame:
     """The row that each block of an oversized key inherits; one small row per block.
 
-    A pass folds only the blocks whose inheritance has changed. The first of them always inherits its final row, so
-    the passes end, and they end early because folds from different rows soon accept the same one.
+    A pass folds only the blocks whose inheritance has changed. The first of those always inherits its final row, so
+    the passes do end.
     """
-    partition = list(timeline.partition)
+    partition, fields = list(timeline.partition), blocks.schema["_rows"].dataType.elementType.names
     earlier = Window.partitionBy(*timeline.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    bequest = F.try_element_at("_rows", F.try_element_at(_accepted_places(succeeds), F.lit(-1))).alias("_bequest")
-    outcomes = blocks.withColumn("_inherited", _no_row(blocks)).select(*partition, "_inherited", bequest)
-    while True:
-        due = F.last("_bequest", ignorenulls=True).over(earlier)
-        revised = outcomes.withColumns({"_stale": ~due.eqNullSafe(F.col("_inherited")), "_inherited": due})
-        found = revised.toArrow()
-        state = blocks.sparkSession.createDataFrame(found, revised.schema)
+    due = F.last("_bequest", ignorenulls=True).over(earlier)
+    bequest = F.try_element_at("_rows", F.try_element_at(_accepted_places(succeeds), F.lit(-1)))
+
+    def fold(heirs: DataFrame) -> DataFrame:
+        return heirs.select(*partition, "_inherited", bequest.alias("_bequest"))
+
+    def refold(inheritance: DataFrame) -> DataFrame:
+        return fold(blocks.join(F.broadcast(inheritance.select(*partition, "_inherited")), partition))
+
+    outcomes = fold(blocks.withColumn("_inherited", _no_row(blocks)))
+    for passes in count(1):
+        found, state = pin(outcomes.withColumns({"_stale": ~due.eqNullSafe(F.col("_inherited")), "_inherited": due}))
         if not any(found["_stale"].to_pylist()):
             return state.select(*partition, "_inherited")
-        stale = F.broadcast(state.where("_stale").select(*partition, "_inherited"))
-        refolded = blocks.join(stale, partition).select(*partition, "_inherited", bequest)
-        outcomes = state.where("NOT _stale").drop("_stale").unionByName(refolded)
+        if foresee and passes == PASSES_BEFORE_FORESIGHT:
+            expected = foresee(timeline.apply(lambda _: blocks.select(*partition, F.inline("_rows"))))
+            bequests = expected.groupBy(*partition).agg(F.max(F.struct(*fields)).alias("_bequest"))
+            outcomes = refold(state.select(*partition).join(bequests, partition, "left").withColumn("_inherited", due))
+        else:
+            outcomes = state.where("NOT _stale").drop("_stale").unionByName(refold(state.where("_stale")))

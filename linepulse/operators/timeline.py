@@ -1,38 +1,41 @@
 """Exact ordered computations per key that stay parallel when one key holds much of the data.
 
 A window function runs all rows of a key in one task, and a factory-default device id can hold a third of a table.
-:class:`Timeline` cuts such keys into *blocks* of consecutive rows, runs the window per block and hands each block
+:class:`Timeline` cuts such keys into blocks of consecutive rows, runs the window per block and hands each block
 what it needs from the others: a few neighbouring rows, or their totals. Where no key is oversized, the plan is a
-plain window with a single shuffle.
-
-The cuts are chosen from a sample, as a range partitioner's are. They only decide which task sees a row, never a
-result.
+plain window. Either way the table is shuffled once.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linepulse.functions.numbers import as_column
-from linepulse.operators.cleaning import evaluate_once
-
-BLOCK = "_block"
-BLOCK_ROWS_SETTING = "spark.linepulse.blockRows"
-SMALLEST_BLOCK, LARGEST_BLOCK = 30_000, 500_000
-MOST_BLOCKS = 200_000
-SAMPLES_PER_BLOCK = 24
+from linepulse.operators.blocks import BLOCK, BORROWED, Cuts
 
 Kind = Literal["sum", "min", "max"]
 _AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINE = {"sum": lambda left, right: F.zeroifnull(left) + F.zeroifnull(right), "min": F.least, "max": F.greatest}
 
 
+@dataclass(frozen=True)
+class Nearby:
+    """Window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead."""
+
+    columns: Callable[[WindowSpec], dict[str, Column]]
+    before: int = 0
+    after: int = 0
+
+
+_NOTHING_NEARBY = Nearby(lambda window: {})
+
+
 @dataclass(frozen=True)
 class Total:
-    """An aggregate of ``value`` over part of a row's key. A sum of nothing is 0, a minimum or maximum null."""
+    """An aggregate of ``value`` over part of a row's key. A sum of no rows is 0, a minimum or maximum null."""
 
     kind: Kind
     value: Column
@@ -70,125 +73,64 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_cut: bool
-    has_copies: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> "Timeline":
-        """Find the oversized keys of ``rows`` and cut them. With ``distinct``, repeated rows count once.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        distinct: bool = False,
+        nearby: Nearby = _NOTHING_NEARBY,
+    ) -> "Timeline":
+        """Cut the oversized keys of ``rows`` and add the ``nearby`` columns. With ``distinct``, copies count once.
 
         Keys and order columns must not be null, and together they must identify a row or its copies.
         """
-        cuts, many_copies = _choose_cuts(rows, keys, order)
-        if distinct and many_copies:
-            rows, distinct = rows.distinct(), False
-        if cuts is not None:
-            rows = _with_block(rows, cuts, keys, order)
-        return cls(rows, tuple(keys), tuple(order), is_cut=cuts is not None, has_copies=distinct)
+        cuts = Cuts.choose(rows, keys, order, nearby.before, nearby.after)
+        timeline = cls(rows, tuple(keys), tuple(order), is_cut=cuts.most > 0)
+        # Copies normally meet in the shuffle that the window needs anyway. Masses of them are thinned out before it.
+        if distinct and cuts.many_copies:
+            rows = rows.distinct()
+        if timeline.is_cut:
+            rows = cuts.assign(rows)
+        if distinct and not cuts.many_copies:
+            rows = rows.repartition(*timeline.partition).distinct()
+        rows = rows.withColumns(nearby.columns(Window.partitionBy(*timeline.partition).orderBy(*order)))
+        return replace(timeline, blocked=rows.where(~F.col(BORROWED)).drop(BORROWED) if timeline.is_cut else rows)
 
     @property
     def partition(self) -> tuple[str, ...]:
         """The columns that identify a block. The block number is null for a key that is left whole."""
         return (*self.keys, BLOCK) if self.is_cut else self.keys
 
-    def block_rows(self) -> DataFrame:
-        """The rows with their block numbers. Copies are removed in the shuffle that the windows need anyway."""
-        return self.blocked.repartition(*self.partition).distinct() if self.has_copies else self.blocked
-
     def rows(self) -> DataFrame:
         """The rows, with all columns added so far."""
-        return self.block_rows().drop(BLOCK)
+        return self.blocked.drop(BLOCK)
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        """Add, drop or filter row by row. :meth:`nearby` must not follow a filter, which may thin out the blocks."""
-        return self._continued(step(self.block_rows()))
-
-    def nearby(self, columns: Callable[[WindowSpec], dict[str, Column]], before: int, after: int = 0) -> "Timeline":
-        """Add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead.
-
-        Each block borrows that many rows from the blocks on either side. Those always have enough, since the rows
-        sampled between two cuts lie in the block.
-        """
-        if max(before, after) > SAMPLES_PER_BLOCK:
-            raise ValueError(f"a window may reach at most {SAMPLES_PER_BLOCK} rows")
-        window = Window.partitionBy(*self.partition).orderBy(*self.order)
-        if not self.is_cut:
-            return self._continued(self.block_rows().withColumns(columns(window)))
-        rows = self.blocked.withColumn("_borrowed", F.lit(False))
-        for count, direction, shift in ((before, F.desc, 1), (after, F.asc, -1)):
-            if count:
-                rows = rows.unionByName(self._edge_rows(count, direction, shift))
-        widened = replace(self, blocked=rows).block_rows().withColumns(columns(window))
-        return self._continued(widened.where(~F.col("_borrowed")).drop("_borrowed"))
+        """Add or drop columns, or filter rows. The step must keep the :attr:`partition` and ``order`` columns."""
+        return replace(self, blocked=step(self.blocked))
 
     def accumulate(self, **totals: Total) -> "Timeline":
-        """Add running or overall aggregates: within the block by a window, beyond it from the other blocks' totals."""
-        rows = self.block_rows()
+        """Add running or overall aggregates: within a block by a window, beyond it from the other blocks' totals."""
+        rows = self.blocked
         if self.is_cut:
-            # One row per block of an oversized key, of which there are at most about MOST_BLOCKS.
+            # One row per block of an oversized key, so no more than there are cuts.
             rows = rows.join(F.broadcast(self._other_blocks(totals)), list(self.partition), "left")
         columns = {}
         for name, total in totals.items():
             inside = _AGGREGATE[total.kind](total.value).over(total.frame(self.partition, self.order))
             outside = F.col(f"_outside.{name}") if self.is_cut else F.lit(None)
             columns[name] = (F.coalesce if total.over == "all" else _COMBINE[total.kind])(outside, inside)
-        return self._continued(rows.withColumns(columns).drop("_outside"))
-
-    def _continued(self, rows: DataFrame) -> "Timeline":
-        return replace(self, blocked=rows, has_copies=False)
-
-    def _edge_rows(self, count: int, direction: Callable[[str], Column], shift: int) -> DataFrame:
-        from_edge = Window.partitionBy(*self.partition).orderBy(*map(direction, self.order))
-        ranked = self.blocked.where(F.col(BLOCK).isNotNull()).withColumn("_place", F.dense_rank().over(from_edge))
-        edge = ranked.where(F.col("_place") <= count).drop("_place")
-        return edge.withColumns({BLOCK: F.col(BLOCK) + shift, "_borrowed": F.lit(True)})
+        return replace(self, blocked=rows.withColumns(columns).drop("_outside"))
 
     def _other_blocks(self, totals: dict[str, Total]) -> DataFrame:
-        copies_matter = any(total.kind == "sum" for total in totals.values())
-        rows = (self.block_rows() if copies_matter else self.blocked).where(F.col(BLOCK).isNotNull())
         own = (_AGGREGATE[total.kind](total.value).alias(name) for name, total in totals.items())
         others = (
             _AGGREGATE[total.kind](name).over(total.frame(self.keys, [BLOCK])).alias(name)
             for name, total in totals.items()
         )
-        return rows.groupBy(*self.partition).agg(*own).select(*self.partition, F.struct(*others).alias("_outside"))
-
-
-def _rows_per_block(spark: SparkSession, total: int) -> int:
-    """Half a shuffle partition's fair share of the rows, within limits; or what the session asks for."""
-    fair_share = total // (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    chosen = spark.conf.get(BLOCK_ROWS_SETTING, None) or min(max(fair_share, SMALLEST_BLOCK), LARGEST_BLOCK)
-    return max(int(chosen), total // MOST_BLOCKS)
-
-
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, bool]:
-    """The sorted cuts of each oversized key, if there is one, and whether some row has a block's worth of copies."""
-    spark = rows.sparkSession
-    total = rows.count()
-    per_block = _rows_per_block(spark, total)
-    if total <= per_block:
-        return None, False
-    sample = rows.select(*keys, *order).sample(min(1.0, SAMPLES_PER_BLOCK / per_block), seed=0)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    numbered = sample.groupBy(*keys, *order).count().withColumn("_place", place)
-    starts_block = (F.col("_place") > 0) & (F.col("_place") % SAMPLES_PER_BLOCK == 0)
-    per_key = numbered.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.when(starts_block, F.struct(*order)))).alias("_cuts"),
-        (F.max("count") > SAMPLES_PER_BLOCK).alias("_many_copies"),
-    )
-    # Every cut and every flag stands for a block's worth of rows, so there are at most about MOST_BLOCKS.
-    found = per_key.where((F.size("_cuts") > 0) | F.col("_many_copies")).toArrow()
-    many_copies = any(found["_many_copies"].to_pylist())
-    if not any(map(len, found["_cuts"])):
-        return None, many_copies
-    return spark.createDataFrame(found, per_key.schema).drop("_many_copies"), many_copies
-
-
-def _with_block(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row's block by a binary search in its key's cuts, one compiled projection per step."""
-    longest = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    passed = F.col("_passed")
-    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
-    for power in reversed(range(longest.bit_length())):
-        further = passed + 2**power
-        rows = rows.withColumn("_passed", F.when(F.get("_cuts", further - 1) <= F.struct(*order), further).otherwise(passed))
-    return evaluate_once(rows.drop("_cuts"), BLOCK, passed).drop("_passed")
+        blocks = self.blocked.where(F.col(BLOCK).isNotNull()).groupBy(*self.partition).agg(*own)
+        return blocks.select(*self.partition, F.struct(*others).alias("_outside"))

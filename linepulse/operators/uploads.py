@@ -12,6 +12,7 @@ from linepulse.functions.health import is_health_class
 from linepulse.functions.numbers import first_match, look_up, parse_decimal
 from linepulse.functions.times import parse_timestamp
 from linepulse.operators.cleaning import evaluate_once
+from linepulse.sources.tables import spread
 
 COPPER_FEED = "copper"
 TEXT_COLUMNS = ("device_id", "DeviceID", "timestamp", "Timestamp", "product_class", "root_cause", "Root_Cause", "city")
@@ -69,9 +70,9 @@ def upload_order() -> Column:
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """The latest version of each object. The versions are compared without reading their text."""
+    """The latest version of each object, spread over the cores. Versions are compared without reading their text."""
     latest = uploads.groupBy("object_key").agg(F.max_by("upload_id", upload_order()).alias("upload_id"))
-    return uploads.join(latest, "upload_id", "left_semi")
+    return spread(uploads).join(latest, "upload_id", "left_semi")
 
 
 def header_names(old_names: Mapping[str, str] | None = None) -> Column:
@@ -145,7 +146,7 @@ def layout_differences(uploads: DataFrame, layout: Layout) -> DataFrame:
 
 def field_quality(uploads: DataFrame) -> DataFrame:
     """Per feed and numeric column, how many raw fields are empty, hold a number, or would be lost in coercion."""
-    lines = data_lines(uploads, header=header_names()).where("array_size(fields) = array_size(header)")
+    lines = data_lines(spread(uploads), header=header_names()).where("array_size(fields) = array_size(header)")
     cells = lines.select("feed", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "raw"))
     text = unquote(F.col("raw"))
     counted = (

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.families import FAMILY_NAMES
-from linepulse.functions.numbers import first_match
+from linepulse.functions.numbers import first_match, look_up
 from linepulse.operators.promotion import RUN_ORDER, degradation_flags
-from linepulse.operators.succession import with_incumbent
-from linepulse.operators.timeline import Timeline, Total, preceding
+from linepulse.operators.succession import follow_hops, with_incumbent
+from linepulse.operators.timeline import Timeline, Total, following, preceding
 from linepulse.sources.tables import union_all
+from linepulse.sources.workspace import materialize
 
 POLL_ORDER = ("polled_at", "poll_id")
 MODIFIED = tuple(f"{name}_modified_at" for name in FAMILY_NAMES)
@@ -35,13 +36,45 @@ class Policy:
 
     def launches(self, launch: Column, poll: Column) -> Column:
         """Whether a poll launches retraining."""
-        has_reason = poll["data_reasons"].isNotNull() | poll["model_reasons"].isNotNull() | self.is_due(launch, poll)
+        has_reason = _has_own_reason(poll) | self.is_due(launch, poll)
         return poll["is_known_launch"] | (poll["launcher_up"] & ~self.is_cooling(launch, poll) & has_reason)
 
+    def foresee_launches(self, polls: Timeline) -> DataFrame:
+        """The polls at the moments of launch, found without going through a site's polls in order.
+
+        The launch after one at a given moment is the first poll with a reason of its own once the cooldown is over,
+        or the first poll at all once the schedule is due. That makes the launches a path of hops between moments.
+        """
+        poll, moment, role = F.struct("*"), F.col("moment"), F.col("role")
+        able = polls.blocked.where("launcher_up OR is_known_launch")
+        no_launch = F.lit(None).cast("struct<polled_at: timestamp_ntz>")
+        moments = materialize(
+            able.groupBy("site_id", F.col("polled_at").alias("origin")).agg(
+                F.max(_has_own_reason(poll)).alias("has_reason"), F.max(self.launches(no_launch, poll)).alias("opens")
+            )
+        )
+        # In the order in which they apply at the same instant.
+        waits = {"cooled": self.cooldown, "due": max(self.cooldown, self.schedule), "polled": timedelta(0)}
+        marks = F.create_map(*(each for name, wait in waits.items() for each in (F.lit(name), F.col("origin") + wait)))
+        marked = Timeline.of(moments.select("*", F.explode(marks).alias("role", "moment")), ["site_id"], ["moment", "role"])
+        ahead = marked.accumulate(
+            cooled=following("min", F.when((role == "polled") & F.col("has_reason"), moment)),
+            due=following("min", F.when(role == "polled", moment)),
+        )
+        target = F.min(look_up(role, {name: F.col(name) for name in ("cooled", "due")})).alias("target")
+        hops = ahead.rows().groupBy("site_id", "origin").agg(target).where("target > origin")
+        starts = moments.where("opens").groupBy("site_id").agg(F.min("origin").alias("origin"))
+        path = follow_hops(starts, hops, "site_id").withColumnRenamed("origin", "polled_at")
+        return able.join(path, ["site_id", "polled_at"], "left_semi")
+
 
 DEFAULT_POLICY = Policy()
 
 
+def _has_own_reason(poll: Column) -> Column:
+    return poll["data_reasons"].isNotNull() | poll["model_reasons"].isNotNull()
+
+
 def _seen_before() -> dict[str, Total]:
     return {f"{name}_seen": preceding("max", f"{name}_modified_at") for name in FAMILY_NAMES}
 
@@ -115,9 +148,9 @@ def replay_polls(
     if resume_from is not None:
         known = resume_from.select("site_id", *POLL_ORDER, *MODIFIED, F.lit(True).alias("is_known_launch"))
         polls = union_all([polls, known])
-    replayed = with_incumbent(_observations(polls, runs), policy.launches).where("NOT is_known_launch")
+    replayed = with_incumbent(_observations(polls, runs), policy.launches, policy.foresee_launches)
     launch, poll = F.col("incumbent"), F.struct("polled_at", "watching_since")
     reasons = _joined(F.col("data_reasons"), F.when(policy.is_due(launch, poll), "schedule"), F.col("model_reasons"))
     outcome = first_match([(policy.is_cooling(launch, poll), "cooldown"), (F.col("launcher_up"), "launched")], "failed")
-    judged = replayed.select("poll_id", "site_id", "polled_at", reasons.alias("reasons"), outcome.alias("outcome"), *MODIFIED)
+    judged = replayed.where("NOT is_known_launch").select("poll_id", "site_id", "polled_at", reasons.alias("reasons"), outcome.alias("outcome"), *MODIFIED)
     return judged.where(F.col("reasons").isNotNull())

@@ -20,8 +20,9 @@ from linepulse.operators.small_tables import with_every_family
 from linepulse.operators.trend import device_trends, signal_readings
 from linepulse.session import side_by_side
 from linepulse.sources.batch_tables import BatchLog
+from linepulse.sources.formats import write_parquet
 from linepulse.sources.tables import read_fleet, read_table, union_all
-from linepulse.sources.workspace import Workspace, log, materialize
+from linepulse.sources.workspace import Workspace, log, materialize, short_lived_folder
 
 SNAPSHOT_SCHEMA = "source STRING, gauge STRING, labels MAP<STRING, STRING>, value DOUBLE, refreshed_at TIMESTAMP"
 REFRESH_INTERVAL = timedelta(seconds=30)
@@ -93,17 +94,19 @@ def refresh(workspace: Workspace, data_dir: str, name: str, panels: Mapping[str,
     snapshots = BatchLog(spark, workspace.path(name), SNAPSHOT_SCHEMA)
     previous, failures = snapshots.read(snapshots.batches()[-1:]), {}
 
-    def update(source: str) -> DataFrame:
+    def update(staging: str, source: str) -> DataFrame:
         try:
             fresh = panels[source](read_table(spark, data_dir, source))
-            return materialize(fresh.withColumns({"source": F.lit(source), "refreshed_at": F.current_timestamp()}))
+            stamped = fresh.withColumns({"source": F.lit(source), "refreshed_at": F.current_timestamp()})
+            return write_parquet(stamped, f"{staging}/{source}")
         except Exception as error:
             log.warning("the gauges from %s were not refreshed", source, exc_info=True)
             failures[source] = str(error).partition("\n")[0]
             return previous.where(F.col("source") == source)
 
     batch = snapshots.next_batch()
-    snapshots.append(union_all(side_by_side(spark, update, panels)), batch)
+    with short_lived_folder(spark) as staging:
+        snapshots.append(union_all(side_by_side(spark, partial(update, staging), panels)), batch)
     workspace.report(name, snapshot=batch, failed_sources=failures)
     return snapshots.read([batch])
 

@@ -34,6 +34,13 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def drop_transient_folder(spark: SparkSession, path: str) -> None:
+    """Remove now a folder that :func:`make_transient_folder` made in this run. Any other path is left alone."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing any earlier one."""
     system, location = _locate(spark, path)

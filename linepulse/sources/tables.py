@@ -34,6 +34,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, require: Iterab
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out the rows of a table that was just read, if they are costly and its files are too few for the cores."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
     """Follow a table as a stream of its files, at most about ``bytes_per_batch`` of them in each micro-batch."""
     # As a glob, the path may name a single file as well as a folder.

@@ -5,6 +5,8 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -34,6 +36,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """A scratch folder that goes at the end of the block, for jobs that repeat without end."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        files.drop_transient_folder(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, which cuts the lineage and outlives any executor."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"

@@ -43,7 +43,7 @@ class TriggerTable:
         resume = keep_last(stored.where(position < F.col("earliest")), ["site_id"], position)
         starts = touched.join(resume.select("site_id", position.alias("resumed"), F.col("launch_no").alias("standing")), "site_id", "left")
 
-        since = self.polls.read().join(starts, "site_id").where(F.col("resumed").isNull() | (position > F.col("resumed")))
+        since = self._polls_near(starts).join(starts, "site_id").where(F.col("resumed").isNull() | (position > F.col("resumed")))
         replayed = replay_polls(since, self.policy, resume_from=resume).where(F.col("outcome") == "launched")
         # The cooldown bounds a site's launches by the calendar, however many polls it has.
         number = F.zeroifnull("standing") + F.row_number().over(Window.partitionBy("site_id").orderBy(*POLL_ORDER))
@@ -51,6 +51,16 @@ class TriggerTable:
         withdrawn = stored.where(position >= F.col("earliest")).select(*LAUNCH)
         self.table.upsert(keep_last(union_all([numbered, withdrawn]), LAUNCH, F.col("poll_id").isNotNull()), batch)
 
+    def _polls_near(self, starts: DataFrame) -> DataFrame:
+        """The log without the files that cannot matter: too old for the sites that resume, and free of the others."""
+        oldest, lowest, highest = starts.selectExpr(
+            "string(min(resumed.polled_at))",
+            "min(site_id) FILTER (WHERE resumed IS NULL)",
+            "max(site_id) FILTER (WHERE resumed IS NULL)",
+        ).first()
+        recent = F.col("polled_at") >= F.lit(oldest).cast("timestamp_ntz")
+        return self.polls.read().where(recent | F.col("site_id").between(F.lit(lowest), F.lit(highest)))
+
 
 def stream_retraining_triggers(
     spark: SparkSession,

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from linepulse.operators.timeline import BLOCK_ROWS_SETTING
+from linepulse.operators.blocks import BLOCK_ROWS_SETTING
 from linepulse.session import start_session
 from tests import awkward
 from tests.building import write_table
@@ -29,7 +29,7 @@ def spark():
 @pytest.fixture
 def small_blocks(spark):
     """Make keys of a few dozen rows count as oversized."""
-    spark.conf.set(BLOCK_ROWS_SETTING, 40)
+    spark.conf.set(BLOCK_ROWS_SETTING, 60)
     yield
     spark.conf.unset(BLOCK_ROWS_SETTING)
 

@@ -1,7 +1,5 @@
 """The language model's replies here, damaged ones included, are made up for the tests."""
 
-import json
-
 from linepulse.operators import small_tables
 from linepulse.plans import diagnosis, diagnosis_sql
 from linepulse.sources.workspace import Workspace

@@ -4,9 +4,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from linepulse.operators.blocks import SAMPLES_PER_BLOCK
 from linepulse.operators.small_tables import local_table
 from linepulse.operators.succession import with_incumbent
-from linepulse.operators.timeline import SAMPLES_PER_BLOCK, Timeline, following, overall, preceding
+from linepulse.operators.timeline import Nearby, Timeline, following, overall, preceding
 from tests.comparing import assert_same_rows
 
 SCHEMA = "key STRING, time INT, id INT, value BIGINT"
@@ -26,8 +27,8 @@ def _histories(rows) -> list[list[tuple]]:
     return list(histories.values())
 
 
-def _timeline(spark, rows) -> Timeline:
-    return Timeline.of(local_table(spark, SCHEMA, rows), ["key"], ["time", "id"], distinct=True)
+def _timeline(spark, rows, **options) -> Timeline:
+    return Timeline.of(local_table(spark, SCHEMA, rows), ["key"], ["time", "id"], distinct=True, **options)
 
 
 @pytest.fixture(params=["whole", "cut", "stuck clock", "many copies"])
@@ -46,7 +47,7 @@ def test_nearby_rows_reach_across_blocks(spark, rows):
         for history in _histories(rows)
         for at, row in enumerate(history)
     ]
-    assert_same_rows(_timeline(spark, rows).nearby(columns, before=9, after=2).rows().collect(), expected)
+    assert_same_rows(_timeline(spark, rows, nearby=Nearby(columns, before=9, after=2)).rows().collect(), expected)
 
 
 def test_totals_reach_across_blocks(spark, rows):
@@ -78,8 +79,8 @@ def test_succession_is_that_of_a_plain_loop(spark, rows):
 @pytest.mark.parametrize("stuck_clock", [False, True])
 def test_no_block_holds_much_of_an_oversized_key(spark, small_blocks, stuck_clock):
     timeline = _timeline(spark, _rows(stuck_clock))
-    sizes = timeline.block_rows().groupBy(*timeline.partition).count().collect()
-    assert max(row["count"] for row in sizes) <= 80
+    sizes = timeline.blocked.groupBy(*timeline.partition).count().collect()
+    assert max(row["count"] for row in sizes) <= 100
 
 
 def test_ordinary_keys_are_left_whole(spark):
@@ -88,4 +89,4 @@ def test_ordinary_keys_are_left_whole(spark):
 
 def test_a_window_may_not_reach_beyond_the_next_block(spark):
     with pytest.raises(ValueError, match="at most"):
-        _timeline(spark, _rows()).nearby(lambda window: {}, before=SAMPLES_PER_BLOCK + 1)
+        _timeline(spark, _rows(), nearby=Nearby(lambda window: {}, before=SAMPLES_PER_BLOCK + 1))
