@@ -115,7 +115,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("--input", required=True, help="the folder with the input tables")
         command.add_argument("--output", required=True, help="the folder for results, models and state")
-        command.add_argument("--show", type=int, default=0, metavar="ROWS", help="also print so many rows of the result")
+        command.add_argument(
+            "--show", type=int, default=0, metavar="ROWS", help="also print so many rows of the result"
+        )
         if "output_dir" not in inspect.signature(job).parameters:
             command.add_argument("--format", choices=WRITERS, default="parquet", help="default: parquet")
         for setting in _settings(job):
@@ -134,7 +136,9 @@ def _is_group(setting: inspect.Parameter) -> bool:
 
 def _chosen(setting: inspect.Parameter, given: argparse.Namespace) -> typing.Any:
     if _is_group(setting):
-        return type(setting.default)(**{field.name: getattr(given, field.name) for field in dataclasses.fields(setting.default)})
+        return type(setting.default)(
+            **{field.name: getattr(given, field.name) for field in dataclasses.fields(setting.default)}
+        )
     return getattr(given, setting.name)
 
 

@@ -56,4 +56,8 @@ def anomaly_scores(boxes: DataFrame) -> DataFrame:
     surprise = F.ln(F.col("fullest") / F.col("count")).cast("decimal(8,6)").alias("surprise")
     surprises = sizes.join(fullest, "trait").select("trait", "bin", surprise)
     total = F.sum("surprise").cast("double")
-    return binned.join(surprises, ["trait", "bin"]).groupBy(*shown).agg((total / (total + HALFWAY_SURPRISE)).alias("anomaly_score"))
+    return (
+        binned.join(surprises, ["trait", "bin"])
+        .groupBy(*shown)
+        .agg((total / (total + HALFWAY_SURPRISE)).alias("anomaly_score"))
+    )

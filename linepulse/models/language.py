@@ -34,7 +34,10 @@ def ask(prompt: Column, factory: str) -> Column:
             return complete(prompts)
 
         for batch in batches:
-            calls = (batch.iloc[start : start + PROMPTS_PER_CALL].tolist() for start in range(0, len(batch), PROMPTS_PER_CALL))
+            calls = (
+                batch.iloc[start : start + PROMPTS_PER_CALL].tolist()
+                for start in range(0, len(batch), PROMPTS_PER_CALL)
+            )
             yield pd.Series([reply for call in calls for reply in patiently(call)], dtype=object)
 
     return F.pandas_udf(replies, "string").asNondeterministic()(prompt)
@@ -47,12 +50,17 @@ def knowledge_base_reply() -> Column:
 
     def member(entry: Column) -> Column:
         stated = F.format_string("%.2f%%", entry["probability"])
-        return F.struct(F.format_string("cause_%d", entry["cause_rank"]), F.struct(entry["cause"].alias("nom"), stated.alias("probabilite")))
+        return F.struct(
+            F.format_string("cause_%d", entry["cause_rank"]),
+            F.struct(entry["cause"].alias("nom"), stated.alias("probabilite")),
+        )
 
     diagnostic = F.struct(
         best["cause"].alias("cause_principale"),
         F.map_from_entries(F.transform(ranking, member)).alias("probabilites"),
-        F.format_string("%s Ces mesures vérifient %.0f%% des indicateurs de cette cause.", "sentence", 100 * best["score"]).alias("explication"),
+        F.format_string(
+            "%s Ces mesures vérifient %.0f%% des indicateurs de cette cause.", "sentence", 100 * best["score"]
+        ).alias("explication"),
         F.format_string("Contrôler en premier : %s", best["cause"]).alias("action_recommandee"),
     )
     return F.when(best.isNotNull(), F.to_json(F.struct("device_id", diagnostic.alias("diagnostic"))))

@@ -19,7 +19,9 @@ def labelled_faults(readings: DataFrame, family: Family, labels: Sequence[str])
     """The devices that are unhealthy at their latest reading, with finite features and a known ``true_cause``."""
     label = normal_label("root_cause")
     cause = F.when(label.isin(*labels), label).alias("true_cause")
-    latest = last_readings(readings.where(F.col("device_id").isNotNull()), [*finite_features(family), "health_score", cause])
+    latest = last_readings(
+        readings.where(F.col("device_id").isNotNull()), [*finite_features(family), "health_score", cause]
+    )
     return latest.where("health_score IN (1, 2) AND true_cause IS NOT NULL").where(all_finite(family.features))
 
 
@@ -40,4 +42,6 @@ def with_candidates(model: PipelineModel, devices: DataFrame, labels: Sequence[s
 def accuracy_per_cause(scored: DataFrame) -> DataFrame:
     """Per true cause, the devices and the share for which it is the most probable candidate."""
     right = F.array_max("candidates")["candidate"] == F.col("true_cause")
-    return scored.groupBy("true_cause").agg(F.count("*").alias("devices"), F.avg(right.cast("double")).alias("accuracy"))
+    return scored.groupBy("true_cause").agg(
+        F.count("*").alias("devices"), F.avg(right.cast("double")).alias("accuracy")
+    )

@@ -17,7 +17,9 @@ NEAREST_CAUSES = 3
 
 def _entry_text(heading: Column, entry: Column) -> Column:
     indicators = F.array_join(entry["indicators"], ", ")
-    return F.format_string("%s: %s\nIndicateurs: %s\nDescription: %s", heading, entry["cause"], indicators, entry["description"])
+    return F.format_string(
+        "%s: %s\nIndicateurs: %s\nDescription: %s", heading, entry["cause"], indicators, entry["description"]
+    )
 
 
 def _causes_per_family(catalog: DataFrame, *columns: Column | str) -> DataFrame:
@@ -50,7 +52,9 @@ def with_prompts(devices: DataFrame, catalog: DataFrame) -> DataFrame:
     sentences = {family.name: wording.measurement_sentence(F.col("device_id"), label, family) for family in FAMILIES}
     return (
         devices.join(broadcast_if_small(contexts), "family", "left")
-        .withColumns({"health_label": label, "context": F.ifnull("context", F.lit("")), "sentence": look_up("family", sentences)})
+        .withColumns(
+            {"health_label": label, "context": F.ifnull("context", F.lit("")), "sentence": look_up("family", sentences)}
+        )
         .withColumn("prompt", F.format_string(wording.PROMPT, "sentence", 100 * top_probability(), "context"))
     )
 
@@ -73,7 +77,9 @@ def with_ranked_causes(devices: DataFrame, catalog: DataFrame) -> DataFrame:
         return F.struct((-score).alias("negated"), entry["cause_id"].alias("cause_id"), entry["cause"].alias("cause"))
 
     def ranked(entry: Column, at: Column) -> Column:
-        score, total = F.abs(entry["negated"]), F.aggregate("_best", F.lit(0.0), lambda sum_, each: sum_ - each["negated"])
+        score, total = F.abs(entry["negated"]), F.aggregate(
+            "_best", F.lit(0.0), lambda sum_, each: sum_ - each["negated"]
+        )
         return F.struct(
             (at + 1).alias("cause_rank"),
             entry["cause_id"].alias("cause_id"),
@@ -100,8 +106,14 @@ def closest_causes(vectors: DataFrame, catalog: DataFrame) -> DataFrame:
 
     index = broadcast_if_small(_causes_per_family(catalog.where(is_usable(embedding)), "embedding"))
     nearest = F.slice(F.sort_array(F.transform("causes", measured)), 1, NEAREST_CAUSES)
-    hits = vectors.where(is_usable(embedding)).join(index, "family").select("*", F.posexplode(nearest).alias("at", "hit"))
-    return hits.selectExpr("vector_id", "device_id", "at + 1 AS cause_rank", "hit.cause_id", "hit.cause", "hit.squared_distance")
+    hits = (
+        vectors.where(is_usable(embedding))
+        .join(index, "family")
+        .select("*", F.posexplode(nearest).alias("at", "hit"))
+    )
+    return hits.selectExpr(
+        "vector_id", "device_id", "at + 1 AS cause_rank", "hit.cause_id", "hit.cause", "hit.squared_distance"
+    )
 
 
 def known_labels(catalog: DataFrame, family: Family) -> list[str]:
@@ -117,7 +129,9 @@ def grade_diagnoses(diagnosed: DataFrame, catalog: DataFrame) -> DataFrame:
     in the catalog counts.
     """
     causes = _causes_per_family(catalog, F.lower("cause").alias("phrase"), normal_label("root_cause").alias("label"))
-    stated = diagnosed.select("family", normal_label("root_cause").alias("true_cause"), F.lower("principal_cause").alias("said"))
+    stated = diagnosed.select(
+        "family", normal_label("root_cause").alias("true_cause"), F.lower("principal_cause").alias("said")
+    )
     named = (
         stated.join(broadcast_if_small(causes), "family")
         .where("array_contains(causes.label, true_cause)")

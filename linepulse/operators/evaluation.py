@@ -141,7 +141,9 @@ def report_entries(scores: Column) -> Column:
         return entry(f"{kind}_avg", *(scores[f"{name}_{kind}"] for name in ("precision", "recall", "f1")), scores["n"])
 
     blank = F.lit(None).cast("double")
-    overall = F.array(entry("accuracy", blank, blank, scores["accuracy"], scores["n"]), average("macro"), average("weighted"))
+    overall = F.array(
+        entry("accuracy", blank, blank, scores["accuracy"], scores["n"]), average("macro"), average("weighted")
+    )
     return F.concat(F.transform(scores["per_class"], of_class), overall)
 
 

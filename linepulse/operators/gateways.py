@@ -13,7 +13,9 @@ _PLACED = "device_id IS NOT NULL AND measured_at IS NOT NULL"
 
 def uptime_timeline(counters: DataFrame, nearby: Nearby, *columns: Column | str) -> Timeline:
     """Each box's distinct samples that have an uptime, with the given further columns."""
-    samples = counters.where(f"{_PLACED} AND uptime_s IS NOT NULL").select("device_id", *SAMPLE_ORDER, "uptime_s", *columns)
+    samples = counters.where(f"{_PLACED} AND uptime_s IS NOT NULL").select(
+        "device_id", *SAMPLE_ORDER, "uptime_s", *columns
+    )
     return Timeline.of(samples, ["device_id"], SAMPLE_ORDER, distinct=True, nearby=nearby)
 
 
@@ -75,14 +77,22 @@ def switch_effects(counters: DataFrame) -> DataFrame:
     def switched(window: WindowSpec) -> dict[str, Column]:
         return {"switched": F.when(F.col("wifi_channel") != F.lag("wifi_channel").over(window), 1).otherwise(0)}
 
-    timeline = Timeline.of(_wifi_samples(counters), ["device_id"], SAMPLE_ORDER, distinct=True, nearby=Nearby(switched, before=1))
+    timeline = Timeline.of(
+        _wifi_samples(counters), ["device_id"], SAMPLE_ORDER, distinct=True, nearby=Nearby(switched, before=1)
+    )
     samples = timeline.accumulate(earlier=preceding("sum", "switched")).rows()
     stays = samples.groupBy("device_id", F.expr("earlier + switched AS stay_no"), "wifi_channel").agg(*_wifi_totals())
 
     # A stay comes after the switch with its own number and before the next one.
     stay = "struct(wifi_channel, errors, stations)"
-    sides = stays.selectExpr("device_id", f"stack(2, stay_no, NULL, {stay}, stay_no + 1, {stay}, NULL) AS (switch_no, old, new)")
-    switches = sides.groupBy("device_id", "switch_no").agg(F.max("old").alias("old"), F.max("new").alias("new")).dropna()
+    sides = stays.selectExpr(
+        "device_id", f"stack(2, stay_no, NULL, {stay}, stay_no + 1, {stay}, NULL) AS (switch_no, old, new)"
+    )
+    switches = (
+        sides.groupBy("device_id", "switch_no")
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .dropna()
+    )
     return switches.groupBy(F.col("old.wifi_channel").alias("from_channel"), F.col("new.wifi_channel").alias("to_channel")).agg(
         F.count("*").alias("switches"),
         F.expr("count_if(new.errors / new.stations < old.errors / old.stations) AS improved"),

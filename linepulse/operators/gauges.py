@@ -40,7 +40,10 @@ OTHER_BUCKET = "other"
 
 def gauge_rows(**values: Column) -> Column:
     """A generator of one row of ``gauge`` and ``gauge_value`` per given value."""
-    pairs = (F.struct(F.lit(name).alias("gauge"), value.cast("double").alias("gauge_value")) for name, value in values.items())
+    pairs = (
+        F.struct(F.lit(name).alias("gauge"), value.cast("double").alias("gauge_value"))
+        for name, value in values.items()
+    )
     return F.inline(F.array(*pairs))
 
 
@@ -70,7 +73,10 @@ def count_devices(devices: DataFrame, state: str, always_shown: Iterable[str] =
 
 def urgency_and_slope() -> dict[str, Column]:
     """Aggregates over device trends: the urgent devices, and the mean of the slopes as they are published."""
-    return {"urgent_devices": F.count_if(is_urgent(F.col("remaining"))), "avg_slope": F.avg(F.bround("slope", SLOPE_DECIMALS))}
+    return {
+        "urgent_devices": F.count_if(is_urgent(F.col("remaining"))),
+        "avg_slope": F.avg(F.bround("slope", SLOPE_DECIMALS)),
+    }
 
 
 def trend_gauges(trends: DataFrame) -> DataFrame:
@@ -100,7 +106,9 @@ def count_cause_buckets(diagnosed: DataFrame) -> DataFrame:
         .select("family", "device_id", F.explode(F.array(bucket, F.lit(DIAGNOSED_TOTAL))).alias("bucket"))
         .where(F.col("bucket").isNotNull())
     )
-    blanks = [(name, each) for name, buckets in CAUSE_BUCKETS.items() for each in (*buckets, OTHER_BUCKET, DIAGNOSED_TOTAL)]
+    blanks = [
+        (name, each) for name, buckets in CAUSE_BUCKETS.items() for each in (*buckets, OTHER_BUCKET, DIAGNOSED_TOTAL)
+    ]
     listed = with_blanks(counted_in, ["family", "bucket"], blanks)
     return listed.groupBy("family", "bucket").agg(F.count("device_id").alias("devices"))
 
@@ -116,14 +124,18 @@ def model_gauges(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     metrics = F.col("metrics")
 
     def gauge(name: str, vendor: Column | str, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("gauge"), F.lit(vendor).alias("vendor"), value.cast("double").alias("gauge_value"))
+        return F.struct(
+            F.lit(name).alias("gauge"), F.lit(vendor).alias("vendor"), value.cast("double").alias("gauge_value")
+        )
 
     def known(name: str) -> Column:
         return F.nanvl(metrics[name], F.lit(None))
 
     def of_vendor(vendor: Column) -> Column:
         entry = F.element_at(F.filter(metrics["per_vendor"], lambda each: each["vendor"] == vendor), -1)
-        return F.array(gauge("accuracy_by_vendor", vendor, entry["accuracy"]), gauge("f1_by_vendor", vendor, entry["f1_macro"]))
+        return F.array(
+            gauge("accuracy_by_vendor", vendor, entry["accuracy"]), gauge("f1_by_vendor", vendor, entry["f1_macro"])
+        )
 
     overall = F.array(
         *(gauge(name, ALL, metrics[name]) for name in ("accuracy", "f1_macro", "train_test_gap", "degraded_recall")),

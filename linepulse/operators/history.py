@@ -112,7 +112,11 @@ def backtest(signals: DataFrame) -> DataFrame:
 def newest_series(signals: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
     """Per device, ``series``: its ten newest distinct readings, or all if it has fewer, oldest first."""
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, ORDER))
-    newest = signals.distinct().withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= SERIES_LENGTH)
+    newest = (
+        signals.distinct()
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") <= SERIES_LENGTH)
+    )
     return newest.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*ORDER, "signal"))).alias("series"))
 
 
@@ -140,14 +144,18 @@ def fitted_crossings(signals: DataFrame) -> DataFrame:
         F.count("*").alias("readings"),
         F.max("measured_at").alias("last_at"),
         F.regr_slope(signal, day).alias("slope_per_day"),
-        F.try_divide(F.regr_sxy(signal, day) ** 2, F.regr_sxx(signal, day) * F.regr_syy(signal, day)).alias("r_squared"),
+        F.try_divide(
+            F.regr_sxy(signal, day) ** 2, F.regr_sxx(signal, day) * F.regr_syy(signal, day)
+        ).alias("r_squared"),
         (F.avg(signal) + F.regr_slope(signal, day) * (F.max(day) - F.avg(day))).alias("fitted_signal"),
     )
     fitted = lines.where("readings >= 3 AND slope_per_day IS NOT NULL")
     slope = F.col("slope_per_day")
     days_left = F.when(slope < -FLAT_DB_PER_DAY, (family_threshold() - F.col("fitted_signal")) / slope)
     decimals = {"slope_per_day": 4, "r_squared": 4, "fitted_signal": 2, "days_to_threshold": 2}
-    return fitted.withColumn("days_to_threshold", days_left).withColumns({name: F.bround(name, scale) for name, scale in decimals.items()})
+    return fitted.withColumn("days_to_threshold", days_left).withColumns(
+        {name: F.bround(name, scale) for name, scale in decimals.items()}
+    )
 
 
 def laser_wear(readings: DataFrame) -> DataFrame:

@@ -16,11 +16,17 @@ def find_incidents(readings: DataFrame) -> DataFrame:
     are degraded or critical.
     """
     city, length = ["family", "city"], WINDOW_HOURS * HOUR
-    usable = readings.where(is_health_class()).where("device_id IS NOT NULL AND measured_at IS NOT NULL AND city IS NOT NULL")
+    usable = readings.where(is_health_class()).where(
+        "device_id IS NOT NULL AND measured_at IS NOT NULL AND city IS NOT NULL"
+    )
     slot = floor_to_hours("measured_at", WINDOW_HOURS).alias("slot")
-    reports = materialize(usable.groupBy(*city, slot, "device_id").agg(F.max(F.col("health_score") > 0).alias("affected")))
+    reports = materialize(
+        usable.groupBy(*city, slot, "device_id").agg(F.max(F.col("health_score") > 0).alias("affected"))
+    )
 
-    windows = reports.groupBy(*city, "slot").agg(F.count_if("affected").alias("affected"), F.count("*").alias("reporting"))
+    windows = reports.groupBy(*city, "slot").agg(
+        F.count_if("affected").alias("affected"), F.count("*").alias("reporting")
+    )
     bad = windows.where(f"affected >= {FEWEST_AFFECTED} AND 2 * affected > reporting")
     # A city has four windows a day however many devices it has, so this window function stays small.
     in_time = Window.partitionBy(*city).orderBy("slot")
@@ -29,7 +35,9 @@ def find_incidents(readings: DataFrame) -> DataFrame:
     members = reports.where("affected").join(runs, [*city, "slot"])
     devices = members.groupBy(*city, "run", "device_id").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
     incidents = devices.groupBy(*city, "run").agg(
-        F.min("first").alias("started_at"), (F.max("last") + length).alias("ended_at"), F.count("*").alias("affected_devices")
+        F.min("first").alias("started_at"), (F.max("last") + length).alias("ended_at"), F.count("*").alias(
+            "affected_devices"
+        )
     )
     count = ((F.col("ended_at") - F.col("started_at")).cast("long") / length.total_seconds()).cast("int")
     return incidents.select(*city, "started_at", "ended_at", count.alias("windows"), "affected_devices")

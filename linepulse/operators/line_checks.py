@@ -81,5 +81,9 @@ def unexplained_errors(copper: DataFrame) -> DataFrame:
     band, errors = line_rules.expected_crc_errors(F.col(SNR)), F.col(ERRORS)
     outliers = copper.where(is_finite(SNR) & ~errors.between(band["crc_low"], band["crc_high"]))
     return outliers.select("reading_id", "device_id", SNR, ERRORS).distinct().withColumns(
-        {"crc_low": band["crc_low"], "crc_high": band["crc_high"], "side": F.when(errors < band["crc_low"], "low").otherwise("high")}
+        {
+            "crc_low": band["crc_low"],
+            "crc_high": band["crc_high"],
+            "side": F.when(errors < band["crc_low"], "low").otherwise("high"),
+        }
     )

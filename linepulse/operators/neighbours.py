@@ -73,7 +73,11 @@ def _pairs_in_orderings(vectors: DataFrame, total: int, sample: pa.Table, orderi
     key = ["family", "ordering", "signature", "vector_id"]
     most = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(1, min(most, math.floor(total * len(orderings) / (8 * REACH))))
-    return signed.repartitionByRange(partitions, *key).sortWithinPartitions(*key).mapInArrow(partial(_scan, count=count), _PAIRS)
+    return (
+        signed.repartitionByRange(partitions, *key)
+        .sortWithinPartitions(*key)
+        .mapInArrow(partial(_scan, count=count), _PAIRS)
+    )
 
 
 def _true_radii(vectors: DataFrame, sample: pa.Table, count: int) -> DataFrame:
@@ -134,7 +138,9 @@ def _sign(batches: Iterable[pa.RecordBatch], sample: np.ndarray, orderings: rang
             sides = points @ (here - there).T > ((here - there) * (here + there)).sum(axis=1) / 2
             packed = pa.py_buffer(np.packbits(sides, axis=1).tobytes())
             signatures = pa.Array.from_buffers(pa.binary(PLANES // 8), len(batch), [None, packed]).cast(pa.binary())
-            yield batch.append_column("ordering", pa.repeat(ordering, len(batch))).append_column("signature", signatures)
+            yield batch.append_column("ordering", pa.repeat(ordering, len(batch))).append_column(
+                "signature", signatures
+            )
 
 
 def _scan(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:

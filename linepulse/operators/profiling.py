@@ -24,7 +24,9 @@ UNSTABLE_QUANTILE = 0.75
 UNSTABLE_MARGIN = 1e-6
 
 
-def feature_values(readings: DataFrame, family: Family, keep: Sequence[Column | str], distinct: bool = False) -> DataFrame:
+def feature_values(
+    readings: DataFrame, family: Family, keep: Sequence[Column | str], distinct: bool = False
+) -> DataFrame:
     """One row of ``feature`` and ``value`` per finite feature of a reading, beside the columns to ``keep``."""
     wide = readings.select(*(F.col(name).cast("double") for name in family.features), "reading_id", *keep)
     kept = wide.columns[len(family.features) + 1 :]
@@ -34,7 +36,9 @@ def feature_values(readings: DataFrame, family: Family, keep: Sequence[Column |
 
 def fleet_shape(readings: DataFrame) -> DataFrame:
     """Rows, devices, superseded rows and devices with a complete series, per family and id prefix and in total."""
-    devices = readings.groupBy("family", named_device()).agg(F.count("*").alias("rows"), F.count("device_id").alias("named"))
+    devices = readings.groupBy("family", named_device()).agg(
+        F.count("*").alias("rows"), F.count("device_id").alias("named")
+    )
     prefixed = with_every_family(devices).withColumn("id_prefix", F.substring_index("device_id", "_", 1))
     counted = prefixed.groupingSets([["family", "id_prefix"], ["family"]], "family", "id_prefix").agg(
         (F.grouping("id_prefix") == 1).alias("is_total"),
@@ -85,7 +89,9 @@ def class_quantiles(values: DataFrame) -> DataFrame:
     """Estimated :data:`PERCENTILES` of each feature per health class, from mergeable summaries."""
     estimates = F.percentile_approx("value", [pct / 100 for pct in PERCENTILES], QUANTILE_ACCURACY)
     groups = values.where(is_health_class()).groupBy(*FEATURE, "health_score")
-    summaries = groups.agg(F.count("*").alias("n"), estimates.alias("estimate")).withColumn("pct", F.lit(list(PERCENTILES)))
+    summaries = groups.agg(F.count("*").alias("n"), estimates.alias("estimate")).withColumn(
+        "pct", F.lit(list(PERCENTILES))
+    )
     listed = summaries.select(*FEATURE, "health_score", "n", F.inline(F.arrays_zip("pct", "estimate")))
     return listed.select(*FEATURE, "health_score", "pct", "n", "estimate")
 
@@ -101,7 +107,9 @@ def active_devices(readings: DataFrame) -> DataFrame:
         F.get(F.lit(["day_city", "day", "city", "total"]), F.grouping_id().cast("int")).alias("breakdown"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"),
     )
-    return merged.select("family", "breakdown", F.col("day").cast("string").alias("report_day"), "city", "devices").fillna(ALL)
+    return merged.select(
+        "family", "breakdown", F.col("day").cast("string").alias("report_day"), "city", "devices"
+    ).fillna(ALL)
 
 
 def weekly_values(readings: DataFrame, family: Family) -> DataFrame:
@@ -117,9 +125,13 @@ def weekly_drift(values: DataFrame) -> DataFrame:
     """
     keys = [*FEATURE, "week_start"]
     counted = values.groupBy(*keys, "value").count()
-    both_roles = F.expr("stack(2, week_start, count, 0L, date_add(week_start, 7), 0L, count) AS (week_start, now, before)")
+    both_roles = F.expr(
+        "stack(2, week_start, count, 0L, date_add(week_start, 7), 0L, count) AS (week_start, now, before)"
+    )
     sides = counted.select(*FEATURE, "value", both_roles)
-    histogram = materialize(sides.groupBy(*keys, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before")))
+    histogram = materialize(
+        sides.groupBy(*keys, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    )
     cumulative = Timeline.of(histogram, keys, ["value"]).accumulate(
         below=preceding("sum", "now"),
         below_before=preceding("sum", "before"),
@@ -150,7 +162,9 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, tie: str, f
 
 def fluctuating_devices(values: DataFrame) -> DataFrame:
     """The devices and features whose standard deviation is above that of three quarters of the fleet."""
-    spreads = values.groupBy("family", "device_id", "feature").agg(F.count("*").alias("readings"), F.stddev_samp("value").alias("deviation"))
+    spreads = values.groupBy("family", "device_id", "feature").agg(
+        F.count("*").alias("readings"), F.stddev_samp("value").alias("deviation")
+    )
     spreads = materialize(spreads.where("readings > 1"))
     limits = exact_quantile(spreads, FEATURE, "deviation", "device_id", UNSTABLE_QUANTILE)
     # One limit per feature: nine rows at most.

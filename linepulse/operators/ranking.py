@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from linepulse.sources.workspace import materialize
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``name``.
 
     Spark applies the limit in every task before the shuffle, so no task receives a whole group.

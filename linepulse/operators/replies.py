@@ -41,7 +41,12 @@ def parse_replies(replies: DataFrame, numbers_as_text: bool = False) -> DataFram
         name, probability = (F.try_variant_get(entry["value"], f"$.{key}", "variant") for key in ("nom", "probabilite"))
         stated = string_value(probability)
         percent = F.coalesce(number_value(probability), F.regexp_extract(stated, PERCENT_TEXT, 1).try_cast("double"))
-        return F.struct(entry["key"].alias("member"), string_value(name).alias("name"), stated.alias("stated"), percent.alias("percent"))
+        return F.struct(
+            entry["key"].alias("member"),
+            string_value(name).alias("name"),
+            stated.alias("stated"),
+            percent.alias("percent"),
+        )
 
     def last_written(key: Column) -> Column:
         return F.element_at(F.filter(F.map_entries(members), lambda entry: entry["key"] == key), -1)
@@ -76,7 +81,9 @@ def tabulate_replies(replies: DataFrame) -> DataFrame:
     """Each distinct reply as a flat row with the three causes asked for, and whether their percentages add up."""
     ranks = range(1, CAUSES_ASKED + 1)
     parsed = parse_replies(replies.select("reply_id", "device_id", "raw_response").distinct())
-    asked = {f"asked_{rank}": F.expr(f"get(filter(causes, cause -> cause.member = 'cause_{rank}'), 0)") for rank in ranks}
+    asked = {
+        f"asked_{rank}": F.expr(f"get(filter(causes, cause -> cause.member = 'cause_{rank}'), 0)") for rank in ranks
+    }
     total = sum(F.col(f"asked_{rank}.percent") for rank in ranks)
     return parsed.withColumns(asked).select(
         "reply_id",
@@ -92,4 +99,6 @@ def tabulate_replies(replies: DataFrame) -> DataFrame:
 
 def cause_summary() -> Column:
     """The ``causes`` of a parsed reply on one line, as ``name (probability) | ...`` with ``?`` for what is missing."""
-    return F.expr("array_join(transform(causes, c -> concat(ifnull(c.name, '?'), ' (', ifnull(c.stated, '?'), ')')), ' | ')")
+    return F.expr(
+        "array_join(transform(causes, c -> concat(ifnull(c.name, '?'), ' (', ifnull(c.stated, '?'), ')')), ' | ')"
+    )

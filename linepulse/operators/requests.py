@@ -27,7 +27,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
     parsed = evaluate_once(distinct, "listed", parse_object(F.col("payload"), _PAYLOAD)["instances"])
     given = evaluate_once(parsed, "given", F.flatten(F.transform("listed", in_model_order)))
     # A JSON number and a string holding one read alike as text; nothing else reads as a number.
-    numbers = evaluate_once(given, "values", F.transform("given", lambda value: parse_decimal(value.try_cast("string"))))
+    numbers = evaluate_once(
+        given, "values", F.transform("given", lambda value: parse_decimal(value.try_cast("string")))
+    )
     located = numbers.withColumns(
         {
             "names": look_up("family", {each.name: F.lit(list(each.features)) for each in FAMILIES}),
@@ -60,7 +62,9 @@ def accepted_instances(checked: DataFrame, family: Family) -> DataFrame:
     """One row per instance of the family's accepted requests, with a column per feature."""
     accepted = checked.where((F.col("status") == ACCEPTED) & (F.col("family") == family.name))
     width = len(family.features)
-    pieces = F.transform(F.sequence(F.lit(0), F.col("instances") - 1), lambda at: F.slice("values", at * width + 1, width))
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.col("instances") - 1), lambda at: F.slice("values", at * width + 1, width)
+    )
     instances = accepted.select("request_id", F.posexplode(pieces).alias("place", "instance"))
     features = (F.col("instance")[index].alias(name) for index, name in enumerate(family.features))
     return instances.select("request_id", (F.col("place") + 1).alias("instance_no"), *features)

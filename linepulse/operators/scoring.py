@@ -40,7 +40,9 @@ def score_order() -> Column:
 
 def flat_scores(scores: DataFrame) -> DataFrame:
     """Logged scores with their probabilities in the columns ``p_optimal``, ``p_degraded`` and ``p_critical``."""
-    columns = {flat: F.col("class_probabilities")[name] for flat, name in zip(PROBABILITIES, HEALTH_CLASSES, strict=True)}
+    columns = {
+        flat: F.col("class_probabilities")[name] for flat, name in zip(PROBABILITIES, HEALTH_CLASSES, strict=True)
+    }
     return scores.withColumns(columns).drop("class_probabilities")
 
 
@@ -94,7 +96,9 @@ def decision_sections() -> list[Column]:
     """The three nested sections of a published decision record; see :data:`DECISION_SECTIONS_SCHEMA`."""
     probabilities = (F.bround(f"p_{name}", health.DECIMALS).alias(name) for name in HEALTH_CLASSES)
     return [
-        F.struct("predicted_class", F.struct(*probabilities).alias("class_probabilities"), "confidence").alias("prediction"),
+        F.struct(
+            "predicted_class", F.struct(*probabilities).alias("class_probabilities"), "confidence"
+        ).alias("prediction"),
         F.struct(F.col("health").alias("health_score"), "risk_score", "risk_level").alias("health_metrics"),
         F.struct("recommended_action", "priority_level", "auto_ticket").alias("decision_support"),
     ]

@@ -57,7 +57,9 @@ def follow_hops(starts: DataFrame, hops: DataFrame, key: str) -> DataFrame:
         if further.isEmpty():
             return reached
         reached = materialize(reached.unionByName(further))
-        halves = hops.withColumnRenamed("target", "halfway").join(hops.withColumnRenamed("origin", "halfway"), [key, "halfway"])
+        halves = hops.withColumnRenamed("target", "halfway").join(
+            hops.withColumnRenamed("origin", "halfway"), [key, "halfway"]
+        )
         hops = materialize(halves.drop("halfway"))
 
 

@@ -30,7 +30,9 @@ STATISTICS = ("mean", "std", "min", "max", "first", "last")
 def signal_readings(readings: DataFrame, family: Family) -> DataFrame:
     """The columns that trends need, alike for both families; ``signal`` is null where it is not finite."""
     signal = finite(family.signal).alias("signal")
-    return readings.select("device_id", "measured_at", "reading_id", signal, "health_score", "root_cause", *family.metadata)
+    return readings.select(
+        "device_id", "measured_at", "reading_id", signal, "health_score", "root_cause", *family.metadata
+    )
 
 
 def with_trend(series: DataFrame, first: Column, last: Column) -> DataFrame:

@@ -31,7 +31,9 @@ class Layout:
         return ["measured_at" if name == "timestamp" else name for name in self.columns]
 
 
-FIBRE_LAYOUT = Layout(("device_id", "product_class", "timestamp", *FIBRE.features, "health_score", "root_cause", "city"))
+FIBRE_LAYOUT = Layout(
+    ("device_id", "product_class", "timestamp", *FIBRE.features, "health_score", "root_cause", "city")
+)
 
 COPPER_LAYOUT = Layout(
     columns=(

@@ -56,7 +56,9 @@ class Policy:
         # In the order in which they apply at the same instant.
         waits = {"cooled": self.cooldown, "due": max(self.cooldown, self.schedule), "polled": timedelta(0)}
         marks = F.create_map(*(each for name, wait in waits.items() for each in (F.lit(name), F.col("origin") + wait)))
-        marked = Timeline.of(moments.select("*", F.explode(marks).alias("role", "moment")), ["site_id"], ["moment", "role"])
+        marked = Timeline.of(
+            moments.select("*", F.explode(marks).alias("role", "moment")), ["site_id"], ["moment", "role"]
+        )
         ahead = marked.accumulate(
             cooled=following("min", F.when((role == "polled") & F.col("has_reason"), moment)),
             due=following("min", F.when(role == "polled", moment)),
@@ -152,5 +154,7 @@ def replay_polls(
     launch, poll = F.col("incumbent"), F.struct("polled_at", "watching_since")
     reasons = _joined(F.col("data_reasons"), F.when(policy.is_due(launch, poll), "schedule"), F.col("model_reasons"))
     outcome = first_match([(policy.is_cooling(launch, poll), "cooldown"), (F.col("launcher_up"), "launched")], "failed")
-    judged = replayed.where("NOT is_known_launch").select("poll_id", "site_id", "polled_at", reasons.alias("reasons"), outcome.alias("outcome"), *MODIFIED)
+    judged = replayed.where("NOT is_known_launch").select(
+        "poll_id", "site_id", "polled_at", reasons.alias("reasons"), outcome.alias("outcome"), *MODIFIED
+    )
     return judged.where(F.col("reasons").isNotNull())

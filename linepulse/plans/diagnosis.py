@@ -23,7 +23,9 @@ INDEX_SCHEMA = """
     family STRING"""
 
 
-def fibre_root_cause(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild: bool = True) -> DataFrame:
+def fibre_root_cause(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild: bool = True
+) -> DataFrame:
     """Give each degraded or critical fibre box its measures and its parsed diagnosis, in ``fibre/diagnoses``.
 
     Without ``rebuild``, the snapshot already stored in ``output_dir`` is taken.
@@ -31,7 +33,9 @@ def fibre_root_cause(spark: SparkSession, data_dir: str, output_dir: str | None
     return _root_cause(Workspace.at(spark, output_dir), data_dir, FIBRE, rebuild)
 
 
-def copper_root_cause(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild: bool = True) -> DataFrame:
+def copper_root_cause(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild: bool = True
+) -> DataFrame:
     """Give each degraded or critical copper line its measures and its parsed diagnosis, in ``copper/diagnoses``.
 
     Without ``rebuild``, the snapshot already stored in ``output_dir`` is taken.
@@ -56,11 +60,15 @@ def read_cause_index(workspace: Workspace) -> DataFrame:
 
 def nearest_causes(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """The three causes closest to every symptom embedding, from the index built in ``index_dir`` or the catalog."""
-    known = read_cause_index(Workspace.at(spark, index_dir)) if index_dir else read_table(spark, data_dir, "cause_catalog")
+    known = read_cause_index(Workspace.at(spark, index_dir)) if index_dir else read_table(
+        spark, data_dir, "cause_catalog"
+    )
     return causes.closest_causes(read_table(spark, data_dir, "symptom_vectors"), known)
 
 
-def approx_similar_cases(spark: SparkSession, data_dir: str, *, target_recall: float = neighbours.TARGET_RECALL) -> DataFrame:
+def approx_similar_cases(
+    spark: SparkSession, data_dir: str, *, target_recall: float = neighbours.TARGET_RECALL
+) -> DataFrame:
     """Five similar cases for every symptom embedding, found without comparing all pairs."""
     return neighbours.similar_vectors(read_table(spark, data_dir, "symptom_vectors"), target_recall=target_recall)
 
@@ -74,11 +82,15 @@ def diagnosis_prompts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def rank_causes_by_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest causes of every degraded or critical device, by the knowledge base's measurable checks."""
-    ranked = causes.with_ranked_causes(_unhealthy_devices(spark, data_dir), read_table(spark, data_dir, "cause_catalog"))
+    ranked = causes.with_ranked_causes(
+        _unhealthy_devices(spark, data_dir), read_table(spark, data_dir, "cause_catalog")
+    )
     return ranked.select(*DEVICE, F.inline("ranking"))
 
 
-def generate_diagnoses(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None) -> DataFrame:
+def generate_diagnoses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Have a language model explain every degraded or critical device, and write ``generated_diagnoses``.
 
     ``model`` names the client; see :func:`linepulse.models.language.ask`. Where there is no model, or its reply
@@ -88,7 +100,9 @@ def generate_diagnoses(spark: SparkSession, data_dir: str, output_dir: str | Non
     catalog = read_table(spark, data_dir, "cause_catalog")
     devices = causes.with_ranked_causes(causes.with_prompts(_unhealthy_devices(spark, data_dir), catalog), catalog)
     reply = language.ask(F.col("prompt"), model) if model else F.lit(None).cast("string")
-    asked = devices.select(*DEVICE, "score_id", reply.alias("raw_response"), language.knowledge_base_reply().alias("fallback"))
+    asked = devices.select(
+        *DEVICE, "score_id", reply.alias("raw_response"), language.knowledge_base_reply().alias("fallback")
+    )
     # Replies are costly and differ from call to call, so they are stored before anything reads them.
     answers = replies.parse_replies(write_parquet(asked, workspace.path("model_replies"))).selectExpr(
         *DEVICE,
@@ -97,7 +111,9 @@ def generate_diagnoses(spark: SparkSession, data_dir: str, output_dir: str | Non
         "if(parsed, raw_response, fallback) AS raw_response",
     )
     diagnoses = replies.parse_replies(answers, numbers_as_text=True).select(
-        *DEVICE, "score_id", "answered_by", "principal_cause", replies.cause_summary().alias("summary"), "explanation", "advice"
+        *DEVICE, "score_id", "answered_by", "principal_cause", replies.cause_summary().alias(
+            "summary"
+        ), "explanation", "advice"
     )
     return write_records(diagnoses, workspace.path("generated_diagnoses"))
 
@@ -115,7 +131,9 @@ def diagnosis_summary(spark: SparkSession, data_dir: str, output_dir: str | None
         *DEVICE, "reply_id", F.array_size("causes").alias("causes"), replies.cause_summary().alias("summary"), "parsed"
     )
     stored = write_parquet(lines, workspace.path("diagnosis_summary"))
-    counts = stored.groupBy("family").agg(F.count_if("parsed").alias("parsed"), F.expr("count_if(NOT parsed) AS unparsed"))
+    counts = stored.groupBy("family").agg(
+        F.count_if("parsed").alias("parsed"), F.expr("count_if(NOT parsed) AS unparsed")
+    )
     workspace.report("diagnosis_summary", families=[row.asDict() for row in sorted(counts.collect())])
     return stored.where("parsed").drop("parsed")
 
@@ -144,7 +162,9 @@ def dispatch_worklist(spark: SparkSession, data_dir: str, *, length: int = 20) -
 def _unhealthy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices whose latest score is degraded or critical, with the features of their latest reading."""
     scores = latest_scores(read_table(spark, data_dir, "model_scores")).where(is_unhealthy())
-    return scores.join(read_fleet(spark, data_dir, lambda readings, family: device_snapshot(readings, family, ())), DEVICE)
+    return scores.join(
+        read_fleet(spark, data_dir, lambda readings, family: device_snapshot(readings, family, ())), DEVICE
+    )
 
 
 def _root_cause(workspace: Workspace, data_dir: str, family: Family, rebuild: bool) -> DataFrame:
@@ -152,10 +172,16 @@ def _root_cause(workspace: Workspace, data_dir: str, family: Family, rebuild: bo
     if rebuild:
         write_snapshot(workspace, data_dir, family)
     snapshot = read_snapshot(workspace, family).select("device_id", F.struct(*family.features).alias("measurements"))
-    scores = latest_scores(read_table(spark, data_dir, "model_scores").where(F.col("family") == family.name), keys=["device_id"])
+    scores = latest_scores(
+        read_table(spark, data_dir, "model_scores").where(F.col("family") == family.name), keys=["device_id"]
+    )
     scores, ignored = counting(scores, ignored_as_optimal=F.count_if(~is_unhealthy()))
     answers = replies.latest_replies(read_table(spark, data_dir, "diagnosis_replies"), ["score_id"])
-    joined = materialize(scores.where(is_unhealthy())).join(snapshot, "device_id", "left").join(answers, "score_id", "left")
+    joined = (
+        materialize(scores.where(is_unhealthy()))
+        .join(snapshot, "device_id", "left")
+        .join(answers, "score_id", "left")
+    )
 
     hitches = (F.col("measurements").isNull(), F.col("reply_id").isNull(), ~F.col("parsed"))
     status = first_match(zip(hitches, STATUSES, strict=False), STATUSES[-1])
@@ -164,7 +190,9 @@ def _root_cause(workspace: Workspace, data_dir: str, family: Family, rebuild: bo
         "device_id",
         "score_id",
         status.alias("status"),
-        F.struct("predicted_class", top_probability().alias("confidence"), "risk_level", "recommended_action").alias("score"),
+        F.struct(
+            "predicted_class", top_probability().alias("confidence"), "risk_level", "recommended_action"
+        ).alias("score"),
         "measurements",
         F.when(status == "diagnosed", F.struct("principal_cause", ranked, "explanation", "advice")).alias("diagnostic"),
         F.when(status == "unparsed", F.col("raw_response")).alias("raw_response"),

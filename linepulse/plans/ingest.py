@@ -43,17 +43,27 @@ def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gather the small CSV files under ``<data_dir>/<feed>/`` into the table ``csv_uploads`` of ``output_dir``."""
-    return write_parquet(read_upload_files(spark, data_dir), table_path(Workspace.at(spark, output_dir).root, "csv_uploads"))
+    return write_parquet(
+        read_upload_files(spark, data_dir), table_path(Workspace.at(spark, output_dir).root, "csv_uploads")
+    )
 
 
-def import_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, family: Family = FIBRE) -> DataFrame:
+def import_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, family: Family = FIBRE
+) -> DataFrame:
     """Turn CSV exports of any size, all with the same header, into the family's readings table in ``output_dir``."""
-    return write_parquet(read_csv_readings(spark, data_dir, family), table_path(Workspace.at(spark, output_dir).root, family.table))
+    return write_parquet(
+        read_csv_readings(spark, data_dir, family), table_path(Workspace.at(spark, output_dir).root, family.table)
+    )
 
 
-def _store_lines(workspace: Workspace, files: DataFrame, family: Family, layout: uploads.Layout, **figures: int) -> DataFrame:
+def _store_lines(
+    workspace: Workspace, files: DataFrame, family: Family, layout: uploads.Layout, **figures: int
+) -> DataFrame:
     refused = F.col("reject_reason").isNotNull()
     stored = write_with_quarantine(uploads.typed_lines(files, layout), workspace.path(family.name, "lines"), refused)
-    counts = stored.groupBy("feed", F.coalesce("reject_reason", "outcome").alias("outcome")).agg(F.count("*").alias("lines"))
+    counts = stored.groupBy("feed", F.coalesce("reject_reason", "outcome").alias("outcome")).agg(
+        F.count("*").alias("lines")
+    )
     workspace.report(f"{family.name}_ingest", lines=[row.asDict() for row in sorted(counts.collect())], **figures)
     return stored.where(F.col("outcome") == "accepted").select("upload_id", "line_no", *layout.typed_columns, "feed")

@@ -44,7 +44,9 @@ def line_rate_regression(spark: SparkSession, data_dir: str, output_dir: str | N
     model = line_rate.fit_rate_model(require_rows(train_part(lines), "fully measured lines"))
     save_model(spark, model, workspace.path(COPPER.name, "rate_model"))
     gaps = line_rate.rate_gaps(model, lines)
-    workspace.report("line_rate_regression", **held_out_part(gaps).selectExpr("avg(abs(gap_kbps)) AS mae_kbps").first().asDict())
+    workspace.report(
+        "line_rate_regression", **held_out_part(gaps).selectExpr("avg(abs(gap_kbps)) AS mae_kbps").first().asDict()
+    )
     return gaps
 
 
@@ -54,10 +56,14 @@ def signal_sequence_forecast(spark: SparkSession, data_dir: str, output_dir: str
 
     def forecast(family: Family) -> DataFrame:
         devices = _split(signal_forecast.recent_signals(read_table(spark, data_dir, family.table), family))
-        model = signal_forecast.fit_forecaster(require_rows(train_part(devices), f"{family.name} devices with ten readings"))
+        model = signal_forecast.fit_forecaster(
+            require_rows(train_part(devices), f"{family.name} devices with ten readings")
+        )
         save_model(spark, model, workspace.path(family.name, "signal_model"))
         forecasts = signal_forecast.forecasts(model, devices)
-        errors = held_out_part(forecasts).selectExpr("avg(abs(forecast - actual)) AS mae", "avg(abs(last_known - actual)) AS naive_mae")
+        errors = held_out_part(forecasts).selectExpr(
+            "avg(abs(forecast - actual)) AS mae", "avg(abs(last_known - actual)) AS naive_mae"
+        )
         workspace.report(f"{family.name}_signal_model", **errors.first().asDict())
         return forecasts.select(F.lit(family.name).alias("family"), "*")
 

@@ -81,8 +81,13 @@ def monitoring_refresh(
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every gauge of the dashboard, with all its breakdowns, as one snapshot in ``dashboard_gauges``."""
     snapshot = refresh(Workspace.at(spark, output_dir), data_dir, "dashboard_gauges", DASHBOARD_PANELS)
-    labels = (F.coalesce(F.col("labels")[name], F.lit(gauges.ALL)).alias(name) for name in ("breakdown", "vendor", "city", "state"))
-    return snapshot.select(F.col("labels.family").alias("family"), "gauge", *labels, F.col("value").alias("gauge_value"))
+    labels = (
+        F.coalesce(F.col("labels")[name], F.lit(gauges.ALL)).alias(name)
+        for name in ("breakdown", "vendor", "city", "state")
+    )
+    return snapshot.select(
+        F.col("labels.family").alias("family"), "gauge", *labels, F.col("value").alias("gauge_value")
+    )
 
 
 def refresh(workspace: Workspace, data_dir: str, name: str, panels: Mapping[str, Panel]) -> DataFrame:
@@ -132,7 +137,9 @@ def _labelled(rows: DataFrame) -> DataFrame:
     """Rows of ``gauge`` and ``gauge_value`` in snapshot form, with all their other columns as labels."""
     names = [name for name in rows.columns if name not in ("gauge", "gauge_value")]
     labels = F.map_from_arrays(F.lit(names), F.array(*names))
-    return rows.where(F.col("family").isin(*FAMILY_NAMES)).select("gauge", labels.alias("labels"), F.col("gauge_value").alias("value"))
+    return rows.where(F.col("family").isin(*FAMILY_NAMES)).select(
+        "gauge", labels.alias("labels"), F.col("gauge_value").alias("value")
+    )
 
 
 def _labelled_counts(counts: DataFrame, gauge: str, state: str) -> DataFrame:

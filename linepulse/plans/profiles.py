@@ -24,7 +24,9 @@ def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's estimated distribution per health class, to check the alarm limits against the real fleet."""
-    values = read_fleet(spark, data_dir, lambda readings, family: profiling.feature_values(readings, family, ["health_score"]))
+    values = read_fleet(
+        spark, data_dir, lambda readings, family: profiling.feature_values(readings, family, ["health_score"])
+    )
     return profiling.class_quantiles(values)
 
 

@@ -21,7 +21,11 @@ def decision_records(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     workspace = Workspace.at(spark, output_dir)
     identity = ["score_id", "family", "model_version", "device_id"]
-    logged = scoring.flat_scores(read_table(spark, data_dir, "model_scores")).select(*identity, *PROBABILITIES).distinct()
+    logged = (
+        scoring.flat_scores(read_table(spark, data_dir, "model_scores"))
+        .select(*identity, *PROBABILITIES)
+        .distinct()
+    )
     usable = scoring.has_probabilities()
     observed, seen = counting(logged, written=F.count_if(usable), left_out=F.count("*") - F.count_if(usable))
     records = scoring.with_decisions(observed.where(usable)).select(*identity, *scoring.decision_sections())

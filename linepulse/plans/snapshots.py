@@ -68,7 +68,9 @@ class DeviceTable:
             *(f"{name} STRING" for name in family.metadata),
             *(f"{name} DOUBLE, {name}_sum DOUBLE, {name}_count BIGINT" for name in family.features),
         ]
-        self.table = KeyedTable(workspace.spark, workspace.path(family.name, "devices"), ", ".join(schema), ["device_id"])
+        self.table = KeyedTable(
+            workspace.spark, workspace.path(family.name, "devices"), ", ".join(schema), ["device_id"]
+        )
 
     def merge(self, readings: DataFrame, batch: int) -> None:
         """Upsert the devices of one numbered batch of readings. A batch that was applied before changes nothing."""
@@ -79,7 +81,9 @@ class DeviceTable:
         tallies = {"row_count": F.lit(1)}
         for name in self.family.features:
             tallies |= {f"{name}_sum": F.col(name), f"{name}_count": F.col(name).isNotNull().cast("long")}
-        cleaned = readings.withColumns(dict(zip(self.family.features, cleaning.finite_features(self.family), strict=True)))
+        cleaned = readings.withColumns(
+            dict(zip(self.family.features, cleaning.finite_features(self.family), strict=True))
+        )
         fresh = cleaned.select(cleaning.named_device(), *self.columns).withColumns(tallies)
         both = fresh.unionByName(self.table.read(only=fresh.select("device_id").distinct()))
         totals = {name: F.sum(name) for name in tallies}
@@ -88,12 +92,16 @@ class DeviceTable:
     def read(self) -> DataFrame:
         """The snapshot as of the last complete batch."""
         devices = self.table.read()
-        means = (F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in self.family.features)
+        means = (
+            F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in self.family.features
+        )
         filled = cleaning.fill_from(devices, devices.agg(*means))
         return filled.select("device_id", *self.columns, "row_count")
 
 
-def incremental_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def incremental_snapshot_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Load the copper readings into the device table ``copper/devices`` in several batches, and return it.
 
     A load that was stopped goes on with the first batch that is missing.

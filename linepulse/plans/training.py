@@ -137,7 +137,9 @@ def train_and_save(workspace: Workspace, snapshot: DataFrame, family: Family) ->
         "avg(double(predicted = health_score)) FILTER (WHERE data_split = 'train') AS train_accuracy",
     )
     sizes = figures.first().asDict()
-    files.write_document(workspace.spark, workspace.path(family.name, "training.json"), health.describe_forest(model, family) | sizes)
+    files.write_document(
+        workspace.spark, workspace.path(family.name, "training.json"), health.describe_forest(model, family) | sizes
+    )
     workspace.report(f"{family.name}_training", **sizes)
     return model
 
@@ -160,7 +162,9 @@ def evaluate_and_publish(workspace: Workspace, family: Family) -> Verdict:
     files.write_document(spark, workspace.path(family.name, "metrics.json"), metrics)
 
     test = metrics["test"]
-    workspace.report(f"{family.name}_gate", accuracy=test["accuracy"], f1_macro=test["f1_macro"], passed=metrics["gate_passed"])
+    workspace.report(
+        f"{family.name}_gate", accuracy=test["accuracy"], f1_macro=test["f1_macro"], passed=metrics["gate_passed"]
+    )
     decided = with_decisions(predictions)
     if metrics["gate_passed"]:
         records = held_out_part(decided).select("device_id", *family.metadata, *decision_sections())
@@ -187,11 +191,17 @@ def boosted_health_challenger(spark: SparkSession, data_dir: str, output_dir: st
     (forest, forest_scores), (boosted, boosted_scores) = side_by_side(spark, contend, trainers)
     winner = (boosted, boosted_scores) if beats(spark, boosted_scores, forest_scores) else (forest, forest_scores)
     version = Champions(workspace, FIBRE).promote(*winner)
-    workspace.report("boosted_challenger", forest=forest_scores, boosted=boosted_scores, winner=winner[1]["kind"], version=version)
+    workspace.report(
+        "boosted_challenger", forest=forest_scores, boosted=boosted_scores, winner=winner[1]["kind"], version=version
+    )
 
     classified = split
     for kind, model in (("forest", forest), ("boosted", boosted)):
-        classified = health.predict(model, classified, FIBRE).withColumnRenamed("predicted", f"{kind}_class").drop(*PROBABILITIES)
+        classified = (
+            health.predict(model, classified, FIBRE)
+            .withColumnRenamed("predicted", f"{kind}_class")
+            .drop(*PROBABILITIES)
+        )
     return classified.select("device_id", "health_score", "data_split", "forest_class", "boosted_class")
 
 

@@ -26,7 +26,9 @@ def copper_trend_features(spark: SparkSession, data_dir: str, output_dir: str |
     return read_trend_features(workspace, COPPER)
 
 
-def fibre_trend_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild: bool = True) -> DataFrame:
+def fibre_trend_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild: bool = True
+) -> DataFrame:
     """Word each fibre box's trend as tendency, outlook, risk and advice, in ``fibre/trend_records``.
 
     Without ``rebuild``, the wide table already stored in ``output_dir`` is taken.
@@ -34,7 +36,9 @@ def fibre_trend_diagnostics(spark: SparkSession, data_dir: str, output_dir: str
     return _diagnostics(Workspace.at(spark, output_dir), data_dir, FIBRE, rebuild)
 
 
-def copper_trend_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild: bool = True) -> DataFrame:
+def copper_trend_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild: bool = True
+) -> DataFrame:
     """Word each copper line's trend as tendency, outlook, risk and advice, in ``copper/trend_records``.
 
     Without ``rebuild``, the wide table already stored in ``output_dir`` is taken.
@@ -46,7 +50,9 @@ def write_trend_features(workspace: Workspace, data_dir: str, family: Family) ->
     """Overwrite the family's wide trend table as CSV and report how many devices have a complete series."""
     needed = ["reading_id", "device_id", "measured_at", family.signal, "health_score", "root_cause", *family.metadata]
     readings = read_table(workspace.spark, data_dir, family.table, require=needed)
-    series, seen = counting(trend.pivot_series(readings, family), devices_read=F.count("*"), devices_kept=F.count_if("complete"))
+    series, seen = counting(
+        trend.pivot_series(readings, family), devices_read=F.count("*"), devices_kept=F.count_if("complete")
+    )
     wide = trend.wide_trends(series, family).withColumn("readings_to_threshold", F.bround("readings_to_threshold", 2))
     write_csv(wide, workspace.path(family.name, "trend_features"))
     workspace.report(f"{family.name}_trend_features", **seen.get)
@@ -92,7 +98,9 @@ def rolling_trend_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_lead_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How long before each device really crossed its threshold the trend alert would have fired."""
     workspace = Workspace.at(spark, output_dir)
-    breaches = write_parquet(history.lead_times(read_fleet(spark, data_dir, history.usable_signals)), workspace.path("lead_times"))
+    breaches = write_parquet(
+        history.lead_times(read_fleet(spark, data_dir, history.usable_signals)), workspace.path("lead_times")
+    )
     summary = breaches.groupBy("family").agg(
         F.count("*").alias("breaches"),
         (F.count("alert_at") / F.count("*")).alias("share_warned"),

@@ -42,7 +42,13 @@ FIBRE_TREND_DIAGNOSTICS = _diagnostics(
 
 COPPER_TREND_DIAGNOSTICS = _diagnostics(
     "copper",
-    ["Line degradation", "High Interference / Noise", "Crosstalk / Saturation", "Configuration / Ports overload", "NORMAL"],
+    [
+        "Line degradation",
+        "High Interference / Noise",
+        "Crosstalk / Saturation",
+        "Configuration / Ports overload",
+        "NORMAL",
+    ],
 )
 
 TREND_SUMMARY = f"""

@@ -48,7 +48,9 @@ def _root_cause(workspace: Workspace, data_dir: str, family: Family) -> int:
 
 def _trend(workspace: Workspace, data_dir: str, family: Family) -> int:
     trends.write_trend_features(workspace, data_dir, family)
-    return trends.write_trend_records(workspace, diagnose_trends(trends.read_trend_features(workspace, family), family), family)
+    return trends.write_trend_records(
+        workspace, diagnose_trends(trends.read_trend_features(workspace, family), family), family
+    )
 
 
 STAGES = (
@@ -59,7 +61,9 @@ STAGES = (
 )
 
 
-def diagnostic_workflow(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False) -> DataFrame:
+def diagnostic_workflow(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Run all stages for both families, and return each stage's status and the records that it wrote.
 
     A family stops at its first failure, such as a failed gate, without affecting the other. Started again on the
@@ -67,7 +71,11 @@ def diagnostic_workflow(spark: SparkSession, data_dir: str, output_dir: str | No
     ``strict``, a failure raises once both families have ended.
     """
     workspace = Workspace.at(spark, output_dir)
-    outcomes = [row for rows in side_by_side(spark, lambda family: _run_family(workspace, data_dir, family), FAMILIES) for row in rows]
+    outcomes = [
+        row
+        for rows in side_by_side(spark, lambda family: _run_family(workspace, data_dir, family), FAMILIES)
+        for row in rows
+    ]
     failed = [f"{family} {stage}" for family, stage, status, _ in outcomes if status == "failed"]
     workspace.report("diagnostic_workflow", stages=outcomes)
     if strict and failed:

@@ -31,7 +31,9 @@ def read_csv_readings(spark: SparkSession, path: str, family: Family) -> DataFra
     Fields are read as text and then coerced, so a bad number or time becomes null and never costs its line. Lines
     are numbered as they are read, which later breaks ties between readings of the same time.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False).withColumnsRenamed(dict(COPPER_LAYOUT.old_names))
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False).withColumnsRenamed(
+        dict(COPPER_LAYOUT.old_names)
+    )
     require_columns(text.columns, ["device_id", "timestamp", *family.features], path)
     known = {"reading_id": F.monotonically_increasing_id(), "measured_at": F.col("timestamp")}
     columns = []

@@ -21,18 +21,24 @@ SERIES_SCHEMA = """
     series ARRAY<STRUCT<measured_at: TIMESTAMP_NTZ, reading_id: BIGINT, signal: DOUBLE>>"""
 
 
-def stream_latest_reading(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN) -> DataFrame:
+def stream_latest_reading(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
+) -> DataFrame:
     """Keep every fibre box's latest reading current while readings arrive late, repeated and out of order."""
     folder = Workspace.at(spark, output_dir).path("streams", "latest_reading")
     readings = options.read(spark, data_dir, FIBRE.table)
-    clean = readings.select(named_device(), "reading_id", "measured_at", *finite_features(FIBRE), "health_score", *FIBRE.metadata)
+    clean = readings.select(
+        named_device(), "reading_id", "measured_at", *finite_features(FIBRE), "health_score", *FIBRE.metadata
+    )
     latest = keep_last(clean, ["device_id"], reading_order())
     devices = KeyedTable(spark, f"{folder}/devices", latest.schema, ["device_id"])
     run_stream(latest, "update", devices.upsert, devices.has, folder, options)
     return devices.read()
 
 
-def stream_rolling_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN) -> DataFrame:
+def stream_rolling_trend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
+) -> DataFrame:
     """Keep each device's trend risk current from its ten newest readings.
 
     The risk table stores those ten beside the risk, so it is all the state there is. They are merged with each
@@ -50,12 +56,21 @@ def stream_rolling_trend(spark: SparkSession, data_dir: str, output_dir: str | N
     return risks.read().where(F.col("risk_level").isNotNull()).drop("series")
 
 
-def stream_city_health(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN) -> DataFrame:
+def stream_city_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
+) -> DataFrame:
     """Keep hourly health counts and received power per city and vendor, corrected when late readings arrive."""
     folder = Workspace.at(spark, output_dir).path("streams", "city_health")
     keys = ["window_start", "city", "vendor"]
     timed = options.read(spark, data_dir, FIBRE.table).where(F.col("measured_at").isNotNull())
-    narrow = timed.select("reading_id", "measured_at", or_unknown("city"), or_unknown("vendor"), "health_score", finite(FIBRE.signal).alias("rx"))
+    narrow = timed.select(
+        "reading_id",
+        "measured_at",
+        or_unknown("city"),
+        or_unknown("vendor"),
+        "health_score",
+        finite(FIBRE.signal).alias("rx"),
+    )
     hourly = (
         options.without_copies(narrow, "reading_id", "measured_at")
         .withColumn("window_start", floor_to_hours("measured_at"))
@@ -97,7 +112,9 @@ def stream_health_scoring(
         faults = F.array_compact(F.array(*(F.when(finite(name).isNull(), name) for name in COPPER.features)))
         return readings.where(~usable).withColumn("unusable_features", faults)
 
-    narrow = options.read(spark, data_dir, COPPER.table).select("reading_id", "device_id", "measured_at", *COPPER.features)
+    narrow = options.read(spark, data_dir, COPPER.table).select(
+        "reading_id", "device_id", "measured_at", *COPPER.features
+    )
     decisions = BatchLog(spark, f"{folder}/decisions", decide(narrow).schema)
     quarantine = BatchLog(spark, f"{folder}/quarantine", refuse(narrow).schema)
 
@@ -105,5 +122,12 @@ def stream_health_scoring(
         decisions.append(decide(readings), batch)
         quarantine.append(refuse(readings), batch)
 
-    run_stream(options.without_copies(narrow, "reading_id", "measured_at"), "append", caching(append), quarantine.has, folder, options)
+    run_stream(
+        options.without_copies(narrow, "reading_id", "measured_at"),
+        "append",
+        caching(append),
+        quarantine.has,
+        folder,
+        options,
+    )
     return decisions.read().drop("model_version")

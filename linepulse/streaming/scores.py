@@ -15,7 +15,9 @@ DEVICE = ["family", "device_id"]
 GAUGE_SCHEMA = "family STRING, city STRING, predicted_class STRING, devices BIGINT, refreshed_at TIMESTAMP"
 
 
-def stream_gauge_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN) -> DataFrame:
+def stream_gauge_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
+) -> DataFrame:
     """Publish, at every refresh, a full snapshot of the devices per city and predicted class.
 
     The snapshot is recounted from the state, each device's latest score, so no stale combination can remain.
@@ -28,15 +30,26 @@ def stream_gauge_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
         snapshots.append(counts.withColumn("refreshed_at", F.current_timestamp()), batch)
 
     latest = latest_scores(options.read(spark, data_dir, "model_scores"), ["city"])
-    run_stream(latest.select("family", or_unknown("city"), "predicted_class"), "complete", publish, snapshots.has, folder, options)
+    run_stream(
+        latest.select("family", or_unknown("city"), "predicted_class"),
+        "complete",
+        publish,
+        snapshots.has,
+        folder,
+        options,
+    )
     return snapshots.read(snapshots.batches()[-1:]).drop("refreshed_at")
 
 
-def stream_auto_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN) -> DataFrame:
+def stream_auto_tickets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
+) -> DataFrame:
     """Raise one ticket per device whose scores are surely critical, and update it instead of raising another."""
     folder = Workspace.at(spark, output_dir).path("streams", "auto_tickets")
     signals = F.col("signals")
-    scores = usable_scores(options.read(spark, data_dir, "model_scores")).select(*DEVICE, "score_id", "scored_at", auto_ticket().alias("signals"))
+    scores = usable_scores(options.read(spark, data_dir, "model_scores")).select(
+        *DEVICE, "score_id", "scored_at", auto_ticket().alias("signals")
+    )
     # Only signals are counted, so only their ids have to be remembered.
     once = options.without_copies(scores.where(signals), "score_id", "scored_at").unionByName(scores.where(~signals))
     devices = once.groupBy(*DEVICE).agg(
@@ -51,7 +64,9 @@ def stream_auto_tickets(spark: SparkSession, data_dir: str, output_dir: str | No
     return tickets.read()
 
 
-def stream_reply_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN) -> DataFrame:
+def stream_reply_matching(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
+) -> DataFrame:
     """Pair each degraded or critical score with its first reply within the hour, and show those without one.
 
     A score enters the table unanswered. Every timely reply, whichever of the two arrives first, offers a better row
@@ -59,18 +74,33 @@ def stream_reply_matching(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = Workspace.at(spark, output_dir).path("streams", "reply_matching")
     shown = ["score_id", *DEVICE, "predicted_class"]
-    scores = with_predicted_class(usable_scores(options.read(spark, data_dir, "model_scores"))).where(is_unhealthy()).select(*shown, "scored_at")
-    replies = options.read(spark, data_dir, "diagnosis_replies").select(F.col("score_id").alias("about"), "reply_id", "received_at")
+    scores = (
+        with_predicted_class(usable_scores(options.read(spark, data_dir, "model_scores")))
+        .where(is_unhealthy())
+        .select(*shown, "scored_at")
+    )
+    replies = options.read(spark, data_dir, "diagnosis_replies").select(
+        F.col("score_id").alias("about"), "reply_id", "received_at"
+    )
 
     # Joining on the clock hour too spreads the replies to a much-answered score, and none is compared in vain.
     hour = floor_to_hours("scored_at")
-    asked = options.with_event_time(scores.withColumn("due_hour", F.explode(F.array(hour, hour + HOUR))), "scored_at", "asked")
-    answered = options.with_event_time(replies.withColumn("hour", floor_to_hours("received_at")), "received_at", "answered")
-    timely = asked.join(answered, F.expr("score_id = about AND due_hour = hour AND answered >= asked AND answered <= asked + INTERVAL 1 HOUR"))
+    asked = options.with_event_time(
+        scores.withColumn("due_hour", F.explode(F.array(hour, hour + HOUR))), "scored_at", "asked"
+    )
+    answered = options.with_event_time(
+        replies.withColumn("hour", floor_to_hours("received_at")), "received_at", "answered"
+    )
+    timely = asked.join(
+        answered,
+        F.expr("score_id = about AND due_hour = hour AND answered >= asked AND answered <= asked + INTERVAL 1 HOUR"),
+    )
 
     wait = elapsed("scored_at", "received_at")
     promptness = F.struct((-wait).alias("sooner"), F.bitwise_not("reply_id").alias("lower_id")).alias("promptness")
-    offers = timely.select(*shown, "reply_id", wait.alias("wait_seconds"), promptness).unionByName(scores.select(*shown), allowMissingColumns=True)
+    offers = timely.select(*shown, "reply_id", wait.alias("wait_seconds"), promptness).unionByName(
+        scores.select(*shown), allowMissingColumns=True
+    )
     matches = KeyedTable(spark, f"{folder}/matches", offers.schema, ["score_id"], precedence=["promptness"])
 
     def keep_best(rows: DataFrame, batch: int) -> None:

@@ -41,9 +41,15 @@ class TriggerTable:
         touched = self.polls.read([batch]).groupBy("site_id").agg(F.min(position).alias("earliest"))
         stored = self.launches(touched.select("site_id")).join(touched, "site_id")
         resume = keep_last(stored.where(position < F.col("earliest")), ["site_id"], position)
-        starts = touched.join(resume.select("site_id", position.alias("resumed"), F.col("launch_no").alias("standing")), "site_id", "left")
+        starts = touched.join(
+            resume.select("site_id", position.alias("resumed"), F.col("launch_no").alias("standing")), "site_id", "left"
+        )
 
-        since = self._polls_near(starts).join(starts, "site_id").where(F.col("resumed").isNull() | (position > F.col("resumed")))
+        since = (
+            self._polls_near(starts)
+            .join(starts, "site_id")
+            .where(F.col("resumed").isNull() | (position > F.col("resumed")))
+        )
         replayed = replay_polls(since, self.policy, resume_from=resume).where(F.col("outcome") == "launched")
         # The cooldown bounds a site's launches by the calendar, however many polls it has.
         number = F.zeroifnull("standing") + F.row_number().over(Window.partitionBy("site_id").orderBy(*POLL_ORDER))
@@ -72,5 +78,12 @@ def stream_retraining_triggers(
 ) -> DataFrame:
     """Run the retraining watcher continuously: launch on new data or on schedule, never within the cooldown."""
     triggers = TriggerTable(Workspace.at(spark, output_dir), policy)
-    run_stream(options.read(spark, data_dir, "watcher_polls"), "append", triggers.add, triggers.table.has, triggers.folder, options)
+    run_stream(
+        options.read(spark, data_dir, "watcher_polls"),
+        "append",
+        triggers.add,
+        triggers.table.has,
+        triggers.folder,
+        options,
+    )
     return triggers.launches().select(*LAUNCH, "poll_id", "polled_at", "reasons")

@@ -28,7 +28,9 @@ class IngestedFiles:
     def __init__(self, workspace: Workspace):
         self.folder = workspace.path("streams", "csv_ingest")
         self.lines = BatchLog(workspace.spark, f"{self.folder}/lines", LINE_SCHEMA)
-        self.register = KeyedTable(workspace.spark, f"{self.folder}/files", FILE_SCHEMA, ["object_key"], ["modified_at", "upload_id"])
+        self.register = KeyedTable(
+            workspace.spark, f"{self.folder}/files", FILE_SCHEMA, ["object_key"], ["modified_at", "upload_id"]
+        )
 
     def add(self, uploads: DataFrame, batch: int) -> None:
         """Store the lines of a batch of uploads, then register the uploads."""
@@ -53,14 +55,27 @@ class IngestedFiles:
 
     def quarantined(self) -> DataFrame:
         """The refused lines of the current uploads, each with its reason."""
-        return self._current().where(F.col("reject_reason").isNotNull()).select("upload_id", "line_no", "reject_reason", "line")
+        return (
+            self._current()
+            .where(F.col("reject_reason").isNotNull())
+            .select("upload_id", "line_no", "reject_reason", "line")
+        )
 
     def _current(self) -> DataFrame:
         return self.lines.read().join(self.files(), "upload_id", "left_semi")
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
+) -> DataFrame:
     """Ingest fibre CSV files as they land, replacing the rows of any file that is uploaded again."""
     ingested = IngestedFiles(Workspace.at(spark, output_dir))
-    run_stream(options.read(spark, data_dir, "csv_uploads"), "append", ingested.add, ingested.register.has, ingested.folder, options)
+    run_stream(
+        options.read(spark, data_dir, "csv_uploads"),
+        "append",
+        ingested.add,
+        ingested.register.has,
+        ingested.folder,
+        options,
+    )
     return ingested.files()

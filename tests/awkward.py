@@ -107,13 +107,37 @@ def _readings(dice, measures):
 
 
 def _csv_text(dice, feed):
-    names = ["device_id", "timestamp", *(COPPER if feed == "copper" else FIBRE).features, "health_score", "city", "extra"]
+    names = [
+        "device_id",
+        "timestamp",
+        *(COPPER if feed == "copper" else FIBRE).features,
+        "health_score",
+        "city",
+        "extra",
+    ]
     if feed == "copper" and dice.random() < 0.4:
         names = ["DeviceID", "Timestamp", "SNRMargin", "CRCErrors", "Health_Score", "Root_Cause"]
     names = dice.sample(names, len(names) - dice.randrange(2))
     times = ["2026-03-29 02:30:00"] * 4 + ["2026-03-02 10:00:00.25", '"2026-03-03 00:00:00"', "", "2026-02-30 10:00:00"]
     times += ["2026-03-02", "2026-03-02 24:00:00", " 2026-03-02 10:00:00"]
-    values = ["1", "2.0", "0", "-21.5", " 1.5 ", "1.2E1", "+.5", "7.", '"3"', "", '""', " ", "1.5d", '"12,5"', "nan", "1e999"]
+    values = [
+        "1",
+        "2.0",
+        "0",
+        "-21.5",
+        " 1.5 ",
+        "1.2E1",
+        "+.5",
+        "7.",
+        '"3"',
+        "",
+        '""',
+        " ",
+        "1.5d",
+        '"12,5"',
+        "nan",
+        "1e999",
+    ]
     values += ['"say ""hi"""', "é"]
 
     def line():
@@ -121,7 +145,9 @@ def _csv_text(dice, feed):
         return _mostly(dice, fields, "", fields + ",", fields + '"', '"open,' + fields, ",".join(names), "1")
 
     header = dice.choice(["", "\ufeff"]) + ",".join(_mostly(dice, name, f'"{name}"') for name in names)
-    return dice.choice(["\n", "\r\n"]).join([header, *(line() for _ in range(dice.randrange(25))), *dice.choice([[], [""]])])
+    return dice.choice(["\n", "\r\n"]).join(
+        [header, *(line() for _ in range(dice.randrange(25))), *dice.choice([[], [""]])]
+    )
 
 
 def _uploads(dice):
@@ -163,7 +189,14 @@ def _counters(dice):
 
 def _probabilities(dice):
     first, second = sorted(dice.randrange(998) / 997 for _ in range(2))
-    on_a_limit = [(0.5, 0.5, 0.0), (0.0, 0.5, 0.5), (0.1, 0.1, 0.8), (0.0, 0.3, 0.7), (0.0, 0.1996, 0.8004), (0.0, 0.0, 1.0)]
+    on_a_limit = [
+        (0.5, 0.5, 0.0),
+        (0.0, 0.5, 0.5),
+        (0.1, 0.1, 0.8),
+        (0.0, 0.3, 0.7),
+        (0.0, 0.1996, 0.8004),
+        (0.0, 0.0, 1.0),
+    ]
     values = dice.choice([(first, second - first, 1 - second), dice.choice(on_a_limit)])
     values = _mostly(dice, values, (NAN, 0.5, 0.5), (0.2, None, 0.8), (-0.1, 0.1, 1.0), (0.0, 0.0, 1.5))
     return _mostly(dice, dict(zip(["optimal", "degraded", "critical"], values, strict=True)))
@@ -190,16 +223,30 @@ def _scores(dice):
 def _reply_text(dice):
     shares = dice.choice([["60%", "30 %", "10"], [50, 25.5, 24.5], ["about 40%", None, True, "5%"], ["100%"], []])
     members = [
-        (f"cause_{rank}", _mostly(dice, {"nom": _mostly(dice, dice.choice(CAUSE_NAMES), 3, None), "probabilite": share}, {}, "x"))
+        (
+            f"cause_{rank}",
+            _mostly(dice, {"nom": _mostly(dice, dice.choice(CAUSE_NAMES), 3, None), "probabilite": share}, {}, "x"),
+        )
         for rank, share in enumerate(shares, start=1)
     ]
     diagnostic = {
-        "cause_principale": _mostly(dice, dice.choice([str, str.upper, "Cause 2: {}".format])(dice.choice(CAUSE_NAMES)), 7, None, ""),
+        "cause_principale": _mostly(
+            dice, dice.choice([str, str.upper, "Cause 2: {}".format])(dice.choice(CAUSE_NAMES)), 7, None, ""
+        ),
         "probabilites": _mostly(dice, dict(dice.sample(members, len(members))), [], "none", None),
         "explication": _mostly(dice, 'Un "pic" {net} 📦', 12, None),
     }
     text = json.dumps({"diagnostic": diagnostic}, ensure_ascii=dice.random() < 0.5)
-    damaged = [None, "", "} no {", text[:-9], text + text, text[:-1] + ",}", text.replace('"', "'"), '{"diagnostic": "x"}']
+    damaged = [
+        None,
+        "",
+        "} no {",
+        text[:-9],
+        text + text,
+        text[:-1] + ",}",
+        text.replace('"', "'"),
+        '{"diagnostic": "x"}',
+    ]
     return dice.choice([text, text, f"Voici :\n{text}\nBonne journée", dice.choice(damaged)])
 
 
@@ -209,7 +256,9 @@ def _replies(dice, scores):
         {
             "reply_id": reply_id,
             **{name: score[name] for name in ("score_id", "family", "device_id")},
-            "received_at": score["scored_at"] + timedelta(seconds=dice.choice([-1, 0, 0.25, 90, 90, 3600, 3600.000001])),
+            "received_at": score["scored_at"] + timedelta(
+                seconds=dice.choice([-1, 0, 0.25, 90, 90, 3600, 3600.000001])
+            ),
             "raw_response": _reply_text(dice),
         }
         for reply_id, score in zip(_ids(dice, len(answered)), answered, strict=True)
@@ -224,7 +273,16 @@ def _requests(dice):
 
     def payload():
         text = json.dumps({"instances": [instance() for _ in range(dice.randrange(4))]})
-        damaged = [None, "", text[:-1], text + "]", f"[{text}]", '{"instances": {}}', '{"instances": [null]}', '{"instances": [[1]]}']
+        damaged = [
+            None,
+            "",
+            text[:-1],
+            text + "]",
+            f"[{text}]",
+            '{"instances": {}}',
+            '{"instances": [null]}',
+            '{"instances": [[1]]}',
+        ]
         return dice.choice([text] * 4 + [dice.choice(damaged)])
 
     return [
@@ -238,9 +296,14 @@ def _runs(dice):
         return _mostly(dice, dice.randrange(150, 170) / 200, None, NAN)
 
     def metrics():
-        vendors = [_mostly(dice, {"vendor": dice.choice(VENDORS), "accuracy": score(), "f1_macro": score()}) for _ in range(3)]
+        vendors = [
+            _mostly(dice, {"vendor": dice.choice(VENDORS), "accuracy": score(), "f1_macro": score()}) for _ in range(3)
+        ]
         scores = {name: score() for name in ("accuracy", "f1_macro", "train_test_gap", "degraded_recall")}
-        return scores | {"trigger_retraining": _mostly(dice, False, True, None), "per_vendor": _mostly(dice, vendors, None, [])}
+        return scores | {
+            "trigger_retraining": _mostly(dice, False, True, None),
+            "per_vendor": _mostly(dice, vendors, None, []),
+        }
 
     return [
         {

@@ -37,7 +37,13 @@ def write_table(folder, name: str, rows: list[dict]) -> None:
 def series(device_id: str | None, column: str, values: list, first_id: int = 0, **others) -> list[dict]:
     """Readings of one device, six hours apart."""
     return [
-        {"reading_id": first_id + step, "device_id": device_id, "measured_at": at(hours=6 * step), column: value, **others}
+        {
+            "reading_id": first_id + step,
+            "device_id": device_id,
+            "measured_at": at(hours=6 * step),
+            column: value,
+            **others,
+        }
         for step, value in enumerate(values)
     ]
 

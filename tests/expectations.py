@@ -29,7 +29,9 @@ def assert_decisions(rows) -> None:
 def assert_stratified(rows) -> None:
     """The test part is a fifth, rounded up, shared among the classes by largest remainder."""
     seats = math.ceil(len(rows) / 5)
-    claims = {label: Fraction(size * seats, len(rows)) for label, size in Counter(row.health_score for row in rows).items()}
+    claims = {
+        label: Fraction(size * seats, len(rows)) for label, size in Counter(row.health_score for row in rows).items()
+    }
     quotas = Counter({label: int(claim) for label, claim in claims.items()})
     quotas.update(sorted(claims, key=lambda label: (-(claims[label] % 1), label))[: seats - quotas.total()])
     assert Counter(row.health_score for row in held_out(rows)) == quotas

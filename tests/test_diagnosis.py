@@ -14,7 +14,14 @@ def _reply(members: str) -> str:
 
 def _write_replies(data, texts):
     rows = [
-        {"reply_id": id_, "score_id": id_, "family": "fibre", "device_id": f"box {id_}", "received_at": at(), "raw_response": text}
+        {
+            "reply_id": id_,
+            "score_id": id_,
+            "family": "fibre",
+            "device_id": f"box {id_}",
+            "received_at": at(),
+            "raw_response": text,
+        }
         for id_, text in enumerate(texts)
     ]
     write_table(data, "diagnosis_replies", rows)
@@ -42,8 +49,17 @@ def test_summaries_keep_the_order_and_the_numbers_as_written(spark, data, output
 
 def test_only_one_strict_object_parses(spark, data):
     good = _reply('"cause_1": {"nom": "A", "probabilite": "60.5 %"}')
-    texts = {f"```json\n{good}\n``` " + "long " * 50_000: True, good + good: False, f"{good},{good}": False, f"{good}]}}": False}
-    texts |= {good.replace('"60.5 %"', "NaN"): False, good.replace('"A"', '"two\nlines"'): False, "{" * 5000 + "}": False}
+    texts = {
+        f"```json\n{good}\n``` " + "long " * 50_000: True,
+        good + good: False,
+        f"{good},{good}": False,
+        f"{good}]}}": False,
+    }
+    texts |= {
+        good.replace('"60.5 %"', "NaN"): False,
+        good.replace('"A"', '"two\nlines"'): False,
+        "{" * 5000 + "}": False,
+    }
     _write_replies(data, texts)
     rows = diagnosis.parse_diagnosis_replies(spark, data).orderBy("reply_id").collect()
     assert [row.parsed for row in rows] == list(texts.values())
@@ -53,7 +69,13 @@ def test_only_one_strict_object_parses(spark, data):
 def test_root_cause_records_and_report(spark, data, output):
     def score(id_, optimal):
         probabilities = {"optimal": optimal, "degraded": 0.0, "critical": 1 - optimal}
-        return {"score_id": id_, "family": "fibre", "device_id": f"box {id_}", "scored_at": at(), "class_probabilities": probabilities}
+        return {
+            "score_id": id_,
+            "family": "fibre",
+            "device_id": f"box {id_}",
+            "scored_at": at(),
+            "class_probabilities": probabilities,
+        }
 
     write_table(data, "model_scores", [score(0, 0.25), score(1, 0.25), score(2, 0.25), score(3, 0.25), score(4, 1.0)])
     write_table(data, "fibre_readings", [{"reading_id": id_, "device_id": f"box {id_}"} for id_ in range(3)])
@@ -62,7 +84,12 @@ def test_root_cause_records_and_report(spark, data, output):
 
     written = by(records(output, "fibre", "diagnoses"), "status")
     assert written["diagnosed"]["diagnostic"]["causes"] == [{"rank": 1, "name": "Rupture", "percent": 100}]
-    score = {"predicted_class": "critical", "confidence": 0.75, "risk_level": "high", "recommended_action": "dispatch_technician"}
+    score = {
+        "predicted_class": "critical",
+        "confidence": 0.75,
+        "risk_level": "high",
+        "recommended_action": "dispatch_technician",
+    }
     assert (written["unparsed"]["score"], written["unparsed"]["raw_response"]) == (score, "Aucune idée.")
     assert report(output, "fibre_root_cause") == dict.fromkeys([*written, "ignored_as_optimal"], 1)
 
@@ -70,19 +97,27 @@ def test_root_cause_records_and_report(spark, data, output):
 def test_the_stored_index_maps_slots_to_causes_and_can_be_searched(spark, awkward_fleet, output):
     diagnosis.cause_index_build(spark, awkward_fleet, output)
     index = diagnosis.read_cause_index(Workspace.at(spark, output)).where("family = 'fibre'").orderBy("slot").collect()
-    catalog = sorted((row["cause_id"], row["cause"]) for row in awkward.tables()["cause_catalog"] if row["family"] == "fibre")
+    catalog = sorted(
+        (row["cause_id"], row["cause"]) for row in awkward.tables()["cause_catalog"] if row["family"] == "fibre"
+    )
     assert [(row.cause_id, row.cause) for row in index] == catalog
-    assert_matches_sql(diagnosis.nearest_causes(spark, awkward_fleet, index_dir=output), diagnosis_sql.NEAREST_CAUSES, awkward_fleet)
+    assert_matches_sql(
+        diagnosis.nearest_causes(spark, awkward_fleet, index_dir=output), diagnosis_sql.NEAREST_CAUSES, awkward_fleet
+    )
 
 
 def test_a_catalog_too_large_to_broadcast_gives_the_same_ranking(spark, awkward_fleet, monkeypatch):
     monkeypatch.setattr(small_tables, "BROADCAST_BYTES", 1)
-    assert_matches_sql(diagnosis.rank_causes_by_checks(spark, awkward_fleet), diagnosis_sql.RANK_CAUSES_BY_CHECKS, awkward_fleet)
+    assert_matches_sql(
+        diagnosis.rank_causes_by_checks(spark, awkward_fleet), diagnosis_sql.RANK_CAUSES_BY_CHECKS, awkward_fleet
+    )
 
 
 def test_prompts_hold_the_device_its_measures_and_the_whole_knowledge_base(spark, awkward_fleet, output):
     prompts = by(diagnosis.diagnosis_prompts(spark, awkward_fleet, output).where("family = 'fibre'"), "device_id")
-    catalog = sorted((row for row in awkward.tables()["cause_catalog"] if row["family"] == "fibre"), key=lambda row: row["cause_id"])
+    catalog = sorted(
+        (row for row in awkward.tables()["cause_catalog"] if row["family"] == "fibre"), key=lambda row: row["cause_id"]
+    )
     context = "".join(
         f"Cause {number}: {row['cause']}\nIndicateurs: {', '.join(filter(None, row['indicators']))}\nDescription: {row['description']}\n\n"
         for number, row in enumerate(catalog, start=1)
@@ -91,9 +126,14 @@ def test_prompts_hold_the_device_its_measures_and_the_whole_knowledge_base(spark
     assert prompts.keys() == set(expected.device_id)
     for device in expected.itertuples():
         row = prompts[device.device_id]
-        assert (row.context, row.health_label) == (context, {"degraded": "Dégradé", "critical": "Critique"}[device.predicted_class])
+        assert (row.context, row.health_label) == (
+            context,
+            {"degraded": "Dégradé", "critical": "Critique"}[device.predicted_class],
+        )
         assert all(part in row.sentence for part in (device.device_id, row.health_label, str(device.rx_power_dbm)[:9]))
-        assert all(part in row.prompt for part in (row.sentence, context, f"{100 * device.confidence:.1f}%", "JSON", "100%"))
+        assert all(
+            part in row.prompt for part in (row.sentence, context, f"{100 * device.confidence:.1f}%", "JSON", "100%")
+        )
     assert len(records(output, "prompts")) > len(prompts)
 
 

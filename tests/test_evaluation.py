@@ -30,7 +30,14 @@ def _evaluate(spark, **matrices):
 )
 def test_scores_of_known_matrices(spark, matrix, expected):
     test = _evaluate(spark, test=matrix).test
-    scores = (test.accuracy, test.f1_macro, test.f1_weighted, test.precision_macro, test.recall_macro, test.degraded_recall)
+    scores = (
+        test.accuracy,
+        test.f1_macro,
+        test.f1_weighted,
+        test.precision_macro,
+        test.recall_macro,
+        test.degraded_recall,
+    )
     assert scores == pytest.approx(expected, abs=5e-5)
     assert test.confusion_matrix == matrix
 
@@ -59,8 +66,19 @@ def test_an_absent_class_is_left_out_of_the_means_but_calls_for_retraining(spark
 
 def test_documents_and_reports_are_written_for_a_failing_version(spark, data, output):
     sure = {"optimal": 1.0, "degraded": 0.0, "critical": 0.0}
-    score = {"family": "fibre", "model_version": "v1", "device_id": "a", "scored_at": at(), "data_split": "test", "class_probabilities": sure}
-    write_table(data, "model_scores", [score | {"score_id": id_, "health_score": label} for id_, label in enumerate([0, 1, 1, 9])])
+    score = {
+        "family": "fibre",
+        "model_version": "v1",
+        "device_id": "a",
+        "scored_at": at(),
+        "data_split": "test",
+        "class_probabilities": sure,
+    }
+    write_table(
+        data,
+        "model_scores",
+        [score | {"score_id": id_, "health_score": label} for id_, label in enumerate([0, 1, 1, 9])],
+    )
 
     evaluation.model_evaluation_gate(spark, data, output)
     (metrics,) = records(output, "version_metrics")

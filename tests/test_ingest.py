@@ -12,18 +12,45 @@ from tests.building import at, by, records, report, write_table
 
 
 def _upload(upload_id, text, feed="ZORVEK", key=None, hours=0):
-    return {"upload_id": upload_id, "object_key": key or f"{upload_id}.csv", "feed": feed, "modified_at": at(hours=hours), "csv_text": text}
+    return {
+        "upload_id": upload_id,
+        "object_key": key or f"{upload_id}.csv",
+        "feed": feed,
+        "modified_at": at(hours=hours),
+        "csv_text": text,
+    }
 
 
 def test_only_plain_decimal_numbers_are_read(spark, data):
-    texts = {" 1.5 ": 1.5, "1e3": 1000.0, "-.5": -0.5, '"7"': 7.0, "1.5d": None, "nan": None, "0x1F": None, "1e999": None, "": None}
-    write_table(data, "csv_uploads", [_upload(1, "device_id,timestamp,rx_power_dbm\n" + "\n".join(f"a,,{text}" for text in texts))])
+    texts = {
+        " 1.5 ": 1.5,
+        "1e3": 1000.0,
+        "-.5": -0.5,
+        '"7"': 7.0,
+        "1.5d": None,
+        "nan": None,
+        "0x1F": None,
+        "1e999": None,
+        "": None,
+    }
+    write_table(
+        data,
+        "csv_uploads",
+        [_upload(1, "device_id,timestamp,rx_power_dbm\n" + "\n".join(f"a,,{text}" for text in texts))],
+    )
     lines = ingest.fibre_vendor_merge(spark, data).orderBy("line_no").collect()
     assert [line.rx_power_dbm for line in lines] == list(texts.values())
 
 
 def test_refused_lines_are_quarantined_and_odd_files_reported(spark, data, output):
-    lines = ["﻿city,timestamp,device_id", '"Brô, ""Nord""",2026-03-02 10:00:00.5, a', "", '"open,,b', "x,y", ",2026-02-30 10:00:00,c"]
+    lines = [
+        "﻿city,timestamp,device_id",
+        '"Brô, ""Nord""",2026-03-02 10:00:00.5, a',
+        "",
+        '"open,,b',
+        "x,y",
+        ",2026-02-30 10:00:00,c",
+    ]
     uploads = [_upload(1, "\r\n".join(lines)), _upload(2, "serial,timestamp\nd,", feed="QUILMA")]
     write_table(data, "csv_uploads", [*uploads, _upload(3, "device_id,timestamp\nold,", key="1.csv", hours=-1)])
 

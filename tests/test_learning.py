@@ -53,7 +53,10 @@ def test_the_forecast_does_not_see_the_future_of_test_devices(spark, tmp_path):
             rows += series(str(number), "rx_power_dbm", values, len(rows))
         write_table(folder, "fibre_readings", rows)
         write_table(folder, "copper_readings", [])
-        return {row.device_id: row.forecast for row in held_out(learning.signal_sequence_forecast(spark, str(folder)).collect())}
+        return {
+            row.device_id: row.forecast
+            for row in held_out(learning.signal_sequence_forecast(spark, str(folder)).collect())
+        }
 
     calm = forecast(tmp_path / "calm")
     assert len(calm) == 4 and forecast(tmp_path / "upset", calm) == pytest.approx(calm)
@@ -69,7 +72,12 @@ def test_learning_from_nothing_says_so(spark, data):
 def test_reboots_are_foreseen(spark, fleet, output):
     rows = gateways.reboot_prediction(spark, fleet, output).collect()
     assert_fifth_held_out(rows)
-    labels = connect(fleet).sql(gateways_sql.REBOOT_LABELS).filter("reboot_within_12h IS NOT NULL").select("sample_id, reboot_within_12h")
+    labels = (
+        connect(fleet)
+        .sql(gateways_sql.REBOOT_LABELS)
+        .filter("reboot_within_12h IS NOT NULL")
+        .select("sample_id, reboot_within_12h")
+    )
     assert {row.sample_id: row.will_reboot for row in rows} == dict(labels.fetchall())
     recall = mean(row.predicted for row in held_out(rows) if row.will_reboot)
     precision = mean(row.will_reboot for row in held_out(rows) if row.predicted)
@@ -82,11 +90,19 @@ def test_reboots_are_foreseen(spark, fleet, output):
 def test_odd_traffic_and_rare_firmware_stand_out(spark, data):
     def box(number, **others):
         traffic = {"bytes_received": (1 + number % 5) * 10**9, "bytes_sent": (1 + number % 3) * 10**8}
-        return {"sample_id": number, "device_id": str(number), "measured_at": at(), "uptime_s": 90_000, "software_version": "4.2"} | traffic | others
+        return {
+            "sample_id": number,
+            "device_id": str(number),
+            "measured_at": at(),
+            "uptime_s": 90_000,
+            "software_version": "4.2",
+        } | traffic | others
 
     senders = [box(number, bytes_sent=10**10) for number in (301, 302, 303)]
     write_table(data, "gateway_counters", [*map(box, range(300)), *senders, box(315, software_version=None)])
-    scores = {name: row.anomaly_score for name, row in by(gateways.fleet_anomaly_score(spark, data), "device_id").items()}
+    scores = {
+        name: row.anomaly_score for name, row in by(gateways.fleet_anomaly_score(spark, data), "device_id").items()
+    }
     assert all(0 <= score <= 1 for score in scores.values())
     assert median(scores[sender["device_id"]] for sender in senders) > quantiles(scores.values(), n=10)[-1]
     assert scores["315"] > scores["15"] == scores["30"]

@@ -13,10 +13,18 @@ def test_a_broken_source_keeps_its_gauges_while_the_others_refresh(spark, data,
     def reply(id_):
         return {"reply_id": id_, "score_id": id_, "family": "fibre", "device_id": str(id_), "received_at": at()}
 
-    write_table(data, "model_runs", [{"run_id": 1, "site_id": 1, "family": "fibre", "finished_at": at(), "metrics": {"accuracy": 0.9}}])
+    write_table(
+        data,
+        "model_runs",
+        [{"run_id": 1, "site_id": 1, "family": "fibre", "finished_at": at(), "metrics": {"accuracy": 0.9}}],
+    )
     write_table(data, "diagnosis_replies", [reply(1)])
     assert refresh() == {"accuracy": 0.9, "diagnosed_total": 1}
-    assert report(output, "headline_gauges")["failed_sources"].keys() == {"model_scores", "fibre_readings", "copper_readings"}
+    assert report(output, "headline_gauges")["failed_sources"].keys() == {
+        "model_scores",
+        "fibre_readings",
+        "copper_readings",
+    }
 
     # Damage made up for the test.
     Path(data, "model_runs.parquet", "part-1.parquet").write_text("not a Parquet file")

@@ -23,7 +23,9 @@ def _recall(found, vectors) -> float:
         for id_ in members:
             distances = dict(zip(members, ((matrix - points[id_]) ** 2).sum(axis=1), strict=True))
             del distances[id_]
-            nearest, pairs = sorted(distances.values())[:5], [(row.squared_distance, row.neighbour_id) for row in listed[id_]]
+            nearest, pairs = sorted(distances.values())[:5], [
+                (row.squared_distance, row.neighbour_id) for row in listed[id_]
+            ]
             assert [row.neighbour_rank for row in listed[id_]] == list(range(1, len(nearest) + 1))
             assert pairs == sorted(set(pairs))
             assert all(distance == pytest.approx(distances[other]) for distance, other in pairs)
@@ -32,7 +34,10 @@ def _recall(found, vectors) -> float:
 
 
 def _vectors(points, family="fibre", first_id=0):
-    return [{"vector_id": id_, "family": family, "device_id": "a", "embedding": list(point)} for id_, point in enumerate(points, first_id)]
+    return [
+        {"vector_id": id_, "family": family, "device_id": "a", "embedding": list(point)}
+        for id_, point in enumerate(points, first_id)
+    ]
 
 
 def test_odd_and_equal_vectors(spark, awkward_fleet):

@@ -49,6 +49,8 @@ def test_number_of_shuffles(spark, tiny_fleet, plan, job, shuffles):
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_fleet, plan):
-    assert re.search(r"PushedFilters: .*EqualTo\(data_split,test\)", plan(evaluation.per_vendor_evaluation(spark, tiny_fleet)))
+    assert re.search(
+        r"PushedFilters: .*EqualTo\(data_split,test\)", plan(evaluation.per_vendor_evaluation(spark, tiny_fleet))
+    )
     text = plan(lines.line_capacity(spark, tiny_fleet))
     assert "GreaterThan(downstream_max_rate_kbps,0)" in text and "root_cause" not in text

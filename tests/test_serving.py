@@ -19,7 +19,10 @@ DARK = HEALTHY | {"rx_power_dbm": " -3.1e1 ", "bias_current_ua": 14000, "tempera
 
 
 def _write_requests(data, payloads):
-    rows = [{"request_id": id_, "family": "fibre", "received_at": at(), "payload": text} for id_, text in enumerate(payloads)]
+    rows = [
+        {"request_id": id_, "family": "fibre", "received_at": at(), "payload": text}
+        for id_, text in enumerate(payloads)
+    ]
     write_table(data, "score_requests", rows + rows[:1])
 
 
@@ -47,8 +50,16 @@ def champions(spark, fleet, tmp_path_factory):
     ],
 )
 def test_decisions_at_their_limits(spark, probabilities, expected):
-    row = with_decisions(local_table(spark, "p_optimal DOUBLE, p_degraded DOUBLE, p_critical DOUBLE", [probabilities])).first()
-    assert (row.predicted_class, row.risk_level, row.priority_level, row.recommended_action, row.auto_ticket) == expected
+    row = with_decisions(
+        local_table(spark, "p_optimal DOUBLE, p_degraded DOUBLE, p_critical DOUBLE", [probabilities])
+    ).first()
+    assert (
+        row.predicted_class,
+        row.risk_level,
+        row.priority_level,
+        row.recommended_action,
+        row.auto_ticket,
+    ) == expected
 
 
 def test_decision_records_are_nested_and_rounded_to_even(spark, data, output):
@@ -77,7 +88,9 @@ def test_refusals_name_the_first_fault(spark, data, output):
     _write_requests(data, verdicts)
     rows = serving.request_validation(spark, data, output).orderBy("request_id").collect()
     assert [tuple(row)[2:] for row in rows] == list(verdicts.values())
-    assert by(spark.read.parquet(f"{output}/requests/outcome=quarantined"), "payload").keys() == verdicts.keys() - {good}
+    assert by(
+        spark.read.parquet(f"{output}/requests/outcome=quarantined"), "payload"
+    ).keys() == verdicts.keys() - {good}
 
 
 def test_requests_are_answered_in_order_by_the_saved_champion(spark, champions, data, output):
@@ -87,13 +100,21 @@ def test_requests_are_answered_in_order_by_the_saved_champion(spark, champions,
     assert rows[0].p_optimal == rows[2].p_optimal
     (response,) = records(output, "responses")
     assert response["model_version"] == "v000001"
-    assert [each["prediction"]["predicted_class"] for each in response["predictions"]] == ["optimal", "critical", "optimal"]
+    assert [each["prediction"]["predicted_class"] for each in response["predictions"]] == [
+        "optimal",
+        "critical",
+        "optimal",
+    ]
 
 
 def test_streamed_readings_are_scored_accurately(spark, champions, fleet):
     rows = stream_health_scoring(spark, fleet, model_dir=champions).collect()
     assert_decisions(rows)
-    labels = dict(connect(fleet).sql("SELECT reading_id, health_score FROM copper_readings WHERE health_score IN (0, 1, 2)").fetchall())
+    labels = dict(
+        connect(fleet).sql(
+            "SELECT reading_id, health_score FROM copper_readings WHERE health_score IN (0, 1, 2)"
+        ).fetchall()
+    )
     hits = [CLASSES[labels[row.reading_id]] == row.predicted_class for row in rows if row.reading_id in labels]
     assert sum(hits) / len(hits) >= 0.80
 

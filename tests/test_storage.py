@@ -19,7 +19,9 @@ PAIRS = "key STRING, value INT"
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
-@given(st.lists(st.tuples(st.none() | st.text(), st.none() | st.floats(), st.none() | st.datetimes(START)), min_size=20))
+@given(
+    st.lists(st.tuples(st.none() | st.text(), st.none() | st.floats(), st.none() | st.datetimes(START)), min_size=20)
+)
 @example([(text, None, None) for text in ODD_TEXTS])
 def test_csv_and_json_give_back_what_was_written(spark, tmp_path_factory, rows):
     folder = tmp_path_factory.mktemp("formats")

@@ -64,12 +64,20 @@ def test_a_newer_upload_replaces_rows_and_a_late_older_one_does_not(spark, data,
     ingested = uploads.IngestedFiles(Workspace.at(spark, output))
     assert ingested.lines.batches() == [0, 1, 2]
     assert [row.device_id for row in ingested.accepted().collect()] == ["third"]
-    assert [(row.line, row.reject_reason) for row in ingested.quarantined().collect()] == [("worse", "wrong_field_count")]
+    assert [(row.line, row.reject_reason) for row in ingested.quarantined().collect()] == [
+        ("worse", "wrong_field_count")
+    ]
 
 
 def test_a_late_poll_withdraws_a_launch(spark, data, output):
     def poll(minute, version):
-        return {"poll_id": minute, "site_id": 1, "polled_at": at(minutes=minute), "fibre_modified_at": at(seconds=version), "launcher_up": True}
+        return {
+            "poll_id": minute,
+            "site_id": 1,
+            "polled_at": at(minutes=minute),
+            "fibre_modified_at": at(seconds=version),
+            "launcher_up": True,
+        }
 
     write_table(data, "watcher_polls", [poll(5, 1), poll(10, 2)])
     assert triggers.stream_retraining_triggers(spark, data, output).count() == 1

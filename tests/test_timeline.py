@@ -43,7 +43,11 @@ def test_nearby_rows_reach_across_blocks(spark, rows):
         return {"back": F.sum("value").over(window.rowsBetween(-9, 0)), "ahead": F.lead("value", 2).over(window)}
 
     expected = [
-        (*row, sum(each[3] for each in history[max(0, at - 9) : at + 1]), history[at + 2][3] if history[at + 2 :] else None)
+        (
+            *row,
+            sum(each[3] for each in history[max(0, at - 9) : at + 1]),
+            history[at + 2][3] if history[at + 2 :] else None,
+        )
         for history in _histories(rows)
         for at, row in enumerate(history)
     ]

@@ -20,7 +20,9 @@ from tests.expectations import accuracy_and_f1, assert_decisions, assert_fifth_h
 
 def _devices(spark, sizes, seed=0):
     rows = [("fibre", f"box {label} {number:04d}", label) for label, size in enumerate(sizes) for number in range(size)]
-    return local_table(spark, "family STRING, device_id STRING, health_score INT", random.Random(seed).sample(rows, len(rows)))
+    return local_table(
+        spark, "family STRING, device_id STRING, health_score INT", random.Random(seed).sample(rows, len(rows))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +89,13 @@ def test_a_failed_gate_fails_the_command_and_keeps_earlier_records(spark, awkwar
 
 def test_an_unseen_class_and_an_unreported_feature_do_no_harm(spark, data):
     readings = [
-        {"reading_id": id_, "device_id": str(id_), "measured_at": at(), "snr_margin_down_db": 20.0 - id_ % 2 * 10, "health_score": id_ % 2}
+        {
+            "reading_id": id_,
+            "device_id": str(id_),
+            "measured_at": at(),
+            "snr_margin_down_db": 20.0 - id_ % 2 * 10,
+            "health_score": id_ % 2,
+        }
         for id_ in range(60)
     ]
     write_table(data, "copper_readings", readings)
@@ -104,13 +112,18 @@ def test_training_without_labels_says_so(spark, data):
 def test_feature_importance(spark, fleet):
     rows = training.feature_importance(spark, fleet).collect()
     rank = {row.feature: row.importance_rank for row in rows}
-    assert rank["rx_power_dbm"] < rank["supply_voltage_v"] and rank["snr_margin_down_db"] < rank["downstream_max_rate_kbps"]
+    assert rank["rx_power_dbm"] < rank["supply_voltage_v"] and rank["snr_margin_down_db"] < rank[
+        "downstream_max_rate_kbps"
+    ]
     assert sum(row.importance for row in rows) == pytest.approx(2) and len(rows) == 9
 
 
 def test_the_better_of_forest_and_boosted_trees_becomes_champion(spark, fleet, output):
     rows = held_out(training.boosted_health_challenger(spark, fleet, output).collect())
-    scores = {kind: accuracy_and_f1([(row.health_score, row[f"{kind}_class"]) for row in rows]) for kind in ("forest", "boosted")}
+    scores = {
+        kind: accuracy_and_f1([(row.health_score, row[f"{kind}_class"]) for row in rows])
+        for kind in ("forest", "boosted")
+    }
     assert all(accuracy >= 0.80 and f1 >= 0.75 for accuracy, f1 in scores.values())
     champions = Champions(Workspace.at(spark, output), FIBRE)
     assert champions.metrics(champions.reigning())["kind"] == max(scores, key=scores.get)
@@ -127,4 +140,8 @@ def test_promotion_keeps_an_equal_champion_and_isolates_a_failing_family(spark,
     shutil.copytree(trained[0], output)
     for outcome in ("promoted", "kept"):
         rows = by(lifecycle.health_model_promotion(spark, "not read", output, retrain=False), "family")
-        assert (rows["fibre"].outcome, rows["fibre"].champion_version, rows["copper"].outcome) == (outcome, "v000001", "crashed")
+        assert (rows["fibre"].outcome, rows["fibre"].champion_version, rows["copper"].outcome) == (
+            outcome,
+            "v000001",
+            "crashed",
+        )

@@ -97,7 +97,9 @@ def test_stored_table_and_records_are_rounded(spark, data, output):
 
 
 def test_lead_time_is_reported(spark, data, output):
-    write_table(data, "fibre_readings", _readings(FIBRE, warned=[-24.0, -25.0, -26.0, -27.0, -29.0], sudden=[-20.0, -30.0]))
+    write_table(
+        data, "fibre_readings", _readings(FIBRE, warned=[-24.0, -25.0, -26.0, -27.0, -29.0], sudden=[-20.0, -30.0])
+    )
     write_table(data, "copper_readings", [])
     trends.alert_lead_time(spark, data, output)
     summary = {"family": "fibre", "breaches": 2, "share_warned": 0.5, "mean_lead_hours": 12}

@@ -31,7 +31,9 @@ def test_a_failed_gate_stops_only_its_own_family(spark, fleet, data, output):
 
 
 def test_crashes_are_retried_and_a_restart_skips_what_is_done(spark, output, monkeypatch):
-    crashes = Counter({("fibre", "snapshot"): 2, ("fibre", "health"): 1, ("copper", "health"): 2, ("copper", "trend"): 1})
+    crashes = Counter(
+        {("fibre", "snapshot"): 2, ("fibre", "health"): 1, ("copper", "health"): 2, ("copper", "trend"): 1}
+    )
     attempts = Counter()
 
     def flaky(stage):
@@ -45,7 +47,10 @@ def test_crashes_are_retried_and_a_restart_skips_what_is_done(spark, output, mon
 
     monkeypatch.setattr(workflow, "STAGES", [flaky(stage) for stage in workflow.STAGES])
     first = workflow.diagnostic_workflow(spark, "not read", output)
-    assert (_statuses(first, "fibre"), _statuses(first, "copper")) == (["done"] * 4, ["done", "failed", "skipped", "skipped"])
+    assert (_statuses(first, "fibre"), _statuses(first, "copper")) == (
+        ["done"] * 4,
+        ["done", "failed", "skipped", "skipped"],
+    )
     with pytest.raises(RuntimeError, match="copper trend"):
         workflow.diagnostic_workflow(spark, "not read", output, strict=True)
     assert _statuses(workflow.diagnostic_workflow(spark, "not read", output), "copper") == ["done"] * 4
