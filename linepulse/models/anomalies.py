@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linepulse.operators.cleaning import keep_last
 from linepulse.operators.gateways import SAMPLE_ORDER
+from linepulse.operators.small_tables import broadcast_if_small
 
 # The total surprise, in nats, that scores one half.
 HALFWAY_SURPRISE = 6.0
@@ -54,7 +55,7 @@ def anomaly_scores(boxes: DataFrame) -> DataFrame:
     fullest = sizes.groupBy("trait").agg(F.max("count").alias("fullest"))
     # As decimals, surprises add up to the same total in any order.
     surprise = F.ln(F.col("fullest") / F.col("count")).cast("decimal(8,6)").alias("surprise")
-    surprises = sizes.join(fullest, "trait").select("trait", "bin", surprise)
+    surprises = broadcast_if_small(sizes.join(fullest, "trait").select("trait", "bin", surprise))
     total = F.sum("surprise").cast("double")
     return (
         binned.join(surprises, ["trait", "bin"])

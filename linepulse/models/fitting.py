@@ -8,6 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.sources.tables import spread
+
 # Classifiers are asked for their probabilities only.
 PROBABILITY_ONLY = {"predictionCol": "", "rawPredictionCol": ""}
 
@@ -45,9 +47,9 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def fit(estimator: Estimator, train: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit an estimator on named feature columns."""
+    """Fit an estimator on named feature columns of a stored table."""
     first = assembler(features)
-    return PipelineModel([first, estimator.fit(first.transform(train))])
+    return PipelineModel([first, estimator.fit(first.transform(spread(train)))])
 
 
 def class_probabilities(column: str = "probability") -> Column:

@@ -93,7 +93,8 @@ def switch_effects(counters: DataFrame) -> DataFrame:
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .dropna()
     )
-    return switches.groupBy(F.col("old.wifi_channel").alias("from_channel"), F.col("new.wifi_channel").alias("to_channel")).agg(
+    channels = [F.col("old.wifi_channel").alias("from_channel"), F.col("new.wifi_channel").alias("to_channel")]
+    return switches.groupBy(*channels).agg(
         F.count("*").alias("switches"),
         F.expr("count_if(new.errors / new.stations < old.errors / old.stations) AS improved"),
         F.expr("sum(old.errors) / sum(old.stations) AS rate_before"),

@@ -47,8 +47,20 @@ def gauge_rows(**values: Column) -> Column:
     return F.inline(F.array(*pairs))
 
 
+def exposition_lines(snapshot: DataFrame) -> DataFrame:
+    """A gauge snapshot in the text format that metric scrapers read: ``name{label="value",...} number``."""
+
+    def label(entry: Column) -> Column:
+        escaped = F.replace(F.regexp_replace(entry["value"], r'[\\"]', r"\\$0"), F.lit("\n"), F.lit(r"\n"))
+        return F.format_string('%s="%s"', entry["key"], escaped)
+
+    labels = F.array_join(F.transform(F.map_entries("labels"), label), ",")
+    line = F.format_string("linepulse_%s{%s} %s", "gauge", labels, "value").alias("line")
+    return snapshot.where(F.col("value").isNotNull()).select(line).orderBy("line")
+
+
 def by_breakdown(devices: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
-    """Aggregate per family and ``keys`` in one pass: in total, by city and, where there are vendors, by vendor and both."""
+    """Aggregate per family and ``keys`` in one pass: in total, by city and, given vendors, by vendor and by both."""
     known = devices.where(F.col("family").isin(*FAMILY_NAMES))
     labelled = known.withColumns({name: or_unknown(name) for name in ("vendor", "city")})
     sets = [["family", *labels, *keys] for labels in ([], ["vendor"], ["city"], ["vendor", "city"])]

@@ -69,9 +69,9 @@ def rolling_series(signals: DataFrame, look_ahead: bool = False) -> DataFrame:
 def rolling_risk(signals: DataFrame) -> DataFrame:
     """The trend of the last ten readings, at every reading that has nine before it."""
     complete = rolling_series(signals).where(F.col("steps") == STEPS_BACK)
-    return with_trend(complete, F.col("series_start"), F.col("signal")).select(
-        "family", "reading_id", "device_id", "measured_at", "slope", "signal_mean", "signal_std", "remaining", "risk_level"
-    )
+    trends = with_trend(complete, F.col("series_start"), F.col("signal"))
+    reading = ["family", "reading_id", "device_id", "measured_at"]
+    return trends.select(*reading, "slope", "signal_mean", "signal_std", "remaining", "risk_level")
 
 
 def lead_times(signals: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def with_current_risk(series: DataFrame) -> DataFrame:
 
 
 def fitted_crossings(signals: DataFrame) -> DataFrame:
-    """Per device with three readings or more, a least-squares line through time and the days it leaves to the threshold.
+    """Per device with three readings or more, a least-squares line through time and its days to the threshold.
 
     Unlike the slope between two ends, this uses every reading and the real time between them. ``r_squared`` tells
     how much the line deserves to be believed. Figures are rounded like those of the published trend records.

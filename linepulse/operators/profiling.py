@@ -46,9 +46,9 @@ def fleet_shape(readings: DataFrame) -> DataFrame:
         F.count("device_id").alias("devices"),
         F.count_if(F.col("named") == SERIES_LENGTH).alias("ten_row_devices"),
     )
-    return counted.where("is_total OR devices > 0").fillna(ALL, "id_prefix").selectExpr(
-        "family", "is_total", "id_prefix", "row_count", "devices", "row_count - devices AS removed_rows", "ten_row_devices"
-    )
+    shown = counted.where("is_total OR devices > 0").fillna(ALL, "id_prefix")
+    removed = (F.col("row_count") - F.col("devices")).alias("removed_rows")
+    return shown.select("family", "is_total", "id_prefix", "row_count", "devices", removed, "ten_row_devices")
 
 
 def label_shares(readings: DataFrame) -> DataFrame:

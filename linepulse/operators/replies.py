@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.functions.health import top_probability
 from linepulse.functions.json_text import number_value, outer_braces, parse_object, string_value
+from linepulse.functions.numbers import first_match
 from linepulse.operators.cleaning import evaluate_once, keep_last
+from linepulse.operators.scoring import with_decisions
 
 CAUSES_ASKED = 3
 PERCENT_TEXT = r"\A *+(\d++(?:\.\d++)?) *+%? *+\z"
 PERCENT_TOLERANCE = 0.01
+STATUSES = ("not_found", "no_reply", "unparsed", "diagnosed")
 
 _REPLY = """diagnostic: STRUCT<
     cause_principale: VARIANT, probabilites: MAP<STRING, VARIANT>, explication: VARIANT, action_recommandee: VARIANT>"""
@@ -97,6 +101,23 @@ def tabulate_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def diagnosis_records(devices: DataFrame) -> DataFrame:
+    """The nested record of each scored device, given its ``measurements`` and its reply where they were found."""
+    hitches = (F.col("measurements").isNull(), F.col("reply_id").isNull(), ~F.col("parsed"))
+    status = first_match(zip(hitches, STATUSES[:-1], strict=True), STATUSES[-1])
+    score = F.struct("predicted_class", top_probability().alias("confidence"), "risk_level", "recommended_action")
+    ranked = F.expr("transform(causes, (cause, at) -> struct(at + 1 AS rank, cause.name, cause.percent)) AS causes")
+    return with_decisions(parse_replies(devices)).select(
+        "device_id",
+        "score_id",
+        status.alias("status"),
+        score.alias("score"),
+        "measurements",
+        F.when(status == "diagnosed", F.struct("principal_cause", ranked, "explanation", "advice")).alias("diagnostic"),
+        F.when(status == "unparsed", F.col("raw_response")).alias("raw_response"),
+    )
+
+
 def cause_summary() -> Column:
     """The ``causes`` of a parsed reply on one line, as ``name (probability) | ...`` with ``?`` for what is missing."""
     return F.expr(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from linepulse.families import FAMILY_NAMES
 
-BROADCAST_ROWS = 10_000
+BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 

@@ -1,8 +1,6 @@
 """Train and test parts of exact size, the same on every run."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.families import SEED
@@ -36,11 +34,9 @@ def class_quotas(devices: DataFrame) -> DataFrame:
     )
 
 
-def _draw_lots(devices: DataFrame, groups: Sequence[str], seed: int) -> DataFrame:
-    """Shuffle each group by a hash of the device id, and count the devices ``_ahead`` of each and in its ``_group``."""
-    with_lot = devices.withColumn("_lot", F.xxhash64(F.lit(seed), "device_id"))
-    timeline = Timeline.of(with_lot, groups, ["_lot", "device_id"])
-    return timeline.accumulate(_ahead=preceding("sum", F.lit(1)), _group=overall("sum", F.lit(1))).rows()
+def _lot(seed: int) -> Column:
+    """A device's place in a random order that depends on nothing but its id and the seed."""
+    return F.xxhash64(F.lit(seed), "device_id").alias("_lot")
 
 
 def stratify(devices: DataFrame, seed: int = SEED) -> DataFrame:
@@ -48,15 +44,24 @@ def stratify(devices: DataFrame, seed: int = SEED) -> DataFrame:
 
     ``devices`` is read more than once, so it should be a stored table.
     """
-    quotas = class_quotas(devices).select("family", "health_score", F.col("test_devices").alias("class_test_size"))
+    classes = ["family", "health_score"]
+    quotas = class_quotas(devices).select(*classes, F.col("test_devices").alias("class_test_size"))
+    drawn = Timeline.of(devices.select("*", _lot(seed)), classes, ["_lot", "device_id"])
     # One quota per family and health class: six rows at most.
-    drawn = _draw_lots(devices, ["family", "health_score"], seed).join(F.broadcast(quotas), ["family", "health_score"])
+    placed = drawn.accumulate(_ahead=preceding("sum", F.lit(1))).rows().join(F.broadcast(quotas), classes)
     part = F.when(F.col("_ahead") < F.col("class_test_size"), "test").otherwise("train")
-    return drawn.select(*devices.columns, "class_test_size", part.alias("data_split"))
+    return placed.select(*devices.columns, "class_test_size", part.alias("data_split"))
+
 
+def hold_out(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add ``data_split`` to a stored table: ``test`` for all rows of a random fifth of its devices, rounded up.
 
-def hold_out(devices: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``data_split`` to a stored table of devices: ``test`` for a random fifth, rounded up."""
-    part = F.when(F.col("_ahead") * ONE_TEST_DEVICE_IN < F.col("_group"), "test").otherwise("train")
-    drawn = _draw_lots(devices.withColumn("_fleet", F.col("device_id").isNotNull()), ["_fleet"], seed)
-    return drawn.select(*devices.columns, part.alias("data_split"))
+    Only the ids are ranked, to find the last device of that fifth. The rows are then compared with it where they are.
+    """
+    lots = rows.select(F.lit("all").alias("fleet"), _lot(seed), "device_id")
+    drawn = Timeline.of(lots, ["fleet"], ["_lot", "device_id"], distinct=True)
+    placed = drawn.accumulate(ahead=preceding("sum", F.lit(1)), devices=overall("sum", F.lit(1))).rows()
+    tested = placed.where(F.col("ahead") * ONE_TEST_DEVICE_IN < F.col("devices"))
+    lot, device = tested.agg(F.max(F.struct("_lot", "device_id"))).first()[0] or (0, "")
+    last = F.struct(F.lit(lot).cast("long").alias("_lot"), F.lit(device).alias("device_id"))
+    return rows.withColumn("data_split", F.when(F.struct(_lot(seed), "device_id") <= last, "test").otherwise("train"))

@@ -115,4 +115,5 @@ REPLIES = rf"""(
 
 def latest_replies(keys: str) -> str:
     """The latest parsed or unparsed reply for each value of the keys."""
-    return f"(FROM {REPLIES} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY received_at DESC, reply_id DESC) = 1)"
+    return f"""(
+        FROM {REPLIES} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY received_at DESC, reply_id DESC) = 1)"""

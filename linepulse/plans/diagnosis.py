@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.families import COPPER, FIBRE, Family
-from linepulse.functions.health import needs_technician, top_probability
-from linepulse.functions.numbers import first_match
+from linepulse.functions.health import needs_technician
 from linepulse.models import language
 from linepulse.operators import causes, neighbours, replies
 from linepulse.operators.cleaning import device_snapshot, last_readings, or_unknown
 from linepulse.operators.ranking import first_with_count
-from linepulse.operators.scoring import is_unhealthy, latest_scores, with_decisions
+from linepulse.operators.scoring import is_unhealthy, latest_scores
+from linepulse.operators.small_tables import broadcast_if_small
 from linepulse.plans.snapshots import read_snapshot, write_snapshot
+from linepulse.session import together
 from linepulse.sources.formats import counting, write_parquet, write_records
 from linepulse.sources.tables import read_fleet, read_table
-from linepulse.sources.workspace import Workspace, materialize
+from linepulse.sources.workspace import Workspace, figures_of, materialize
 
 DEVICE = ["family", "device_id"]
-STATUSES = ("not_found", "no_reply", "unparsed", "diagnosed")
 INDEX_SCHEMA = """
     cause_id BIGINT, slot INT, document STRING, dimensions INT, indexed BOOLEAN, cause STRING, embedding ARRAY<FLOAT>,
     family STRING"""
@@ -134,7 +134,7 @@ def diagnosis_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     counts = stored.groupBy("family").agg(
         F.count_if("parsed").alias("parsed"), F.expr("count_if(NOT parsed) AS unparsed")
     )
-    workspace.report("diagnosis_summary", families=[row.asDict() for row in sorted(counts.collect())])
+    workspace.report("diagnosis_summary", families=figures_of(counts))
     return stored.where("parsed").drop("parsed")
 
 
@@ -153,51 +153,33 @@ def dispatch_worklist(spark: SparkSession, data_dir: str, *, length: int = 20) -
     """Per city, the devices that most surely need a technician, with the diagnosed cause where there is one."""
     waiting = latest_scores(read_table(spark, data_dir, "model_scores"), ["city"]).where(needs_technician())
     narrow = waiting.select(or_unknown("city"), *DEVICE, "score_id", "scored_at", "p_critical")
-    listed = first_with_count(narrow, "city", [F.desc("p_critical"), "scored_at", "score_id"], length, "waiting")
-    latest = replies.latest_replies(read_table(spark, data_dir, "diagnosis_replies"), ["score_id"])
-    diagnosed = replies.parse_replies(listed.join(latest, "score_id", "left"))
+    order = [F.desc("p_critical"), "scored_at", "score_id"]
+    listed = broadcast_if_small(first_with_count(narrow, "city", order, length, "waiting"))
+    relevant = read_table(spark, data_dir, "diagnosis_replies").join(listed, "score_id", "left_semi")
+    diagnosed = replies.parse_replies(listed.join(replies.latest_replies(relevant, ["score_id"]), "score_id", "left"))
     return diagnosed.select("city", "place", *DEVICE, "score_id", "p_critical", "principal_cause", "waiting")
 
 
 def _unhealthy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices whose latest score is degraded or critical, with the features of their latest reading."""
-    scores = latest_scores(read_table(spark, data_dir, "model_scores")).where(is_unhealthy())
-    return scores.join(
-        read_fleet(spark, data_dir, lambda readings, family: device_snapshot(readings, family, ())), DEVICE
-    )
+    features = read_fleet(spark, data_dir, lambda readings, family: device_snapshot(readings, family, attributes=()))
+    return latest_scores(read_table(spark, data_dir, "model_scores")).where(is_unhealthy()).join(features, DEVICE)
 
 
 def _root_cause(workspace: Workspace, data_dir: str, family: Family, rebuild: bool) -> DataFrame:
     spark = workspace.spark
-    if rebuild:
-        write_snapshot(workspace, data_dir, family)
-    snapshot = read_snapshot(workspace, family).select("device_id", F.struct(*family.features).alias("measurements"))
-    scores = latest_scores(
-        read_table(spark, data_dir, "model_scores").where(F.col("family") == family.name), keys=["device_id"]
+    logged = read_table(spark, data_dir, "model_scores").where(F.col("family") == family.name)
+    scores, ignored = counting(latest_scores(logged), ignored_as_optimal=F.count_if(~is_unhealthy()))
+    candidates, _ = together(
+        spark,
+        lambda: materialize(scores.where(is_unhealthy())),
+        lambda: rebuild and write_snapshot(workspace, data_dir, family),
     )
-    scores, ignored = counting(scores, ignored_as_optimal=F.count_if(~is_unhealthy()))
+    snapshot = read_snapshot(workspace, family).select("device_id", F.struct(*family.features).alias("measurements"))
     answers = replies.latest_replies(read_table(spark, data_dir, "diagnosis_replies"), ["score_id"])
-    joined = (
-        materialize(scores.where(is_unhealthy()))
-        .join(snapshot, "device_id", "left")
-        .join(answers, "score_id", "left")
-    )
-
-    hitches = (F.col("measurements").isNull(), F.col("reply_id").isNull(), ~F.col("parsed"))
-    status = first_match(zip(hitches, STATUSES, strict=False), STATUSES[-1])
-    ranked = F.expr("transform(causes, (cause, at) -> struct(at + 1 AS rank, cause.name, cause.percent)) AS causes")
-    records = with_decisions(replies.parse_replies(joined)).select(
-        "device_id",
-        "score_id",
-        status.alias("status"),
-        F.struct(
-            "predicted_class", top_probability().alias("confidence"), "risk_level", "recommended_action"
-        ).alias("score"),
-        "measurements",
-        F.when(status == "diagnosed", F.struct("principal_cause", ranked, "explanation", "advice")).alias("diagnostic"),
-        F.when(status == "unparsed", F.col("raw_response")).alias("raw_response"),
-    )
-    records, seen = counting(records, **{name: F.count_if(F.col("status") == name) for name in STATUSES})
+    joined = candidates.join(snapshot, "device_id", "left").join(answers, "score_id", "left")
+    counters = {name: F.count_if(F.col("status") == name) for name in replies.STATUSES}
+    records, seen = counting(replies.diagnosis_records(joined), **counters)
     stored = write_records(records, workspace.path(family.name, "diagnoses"))
     workspace.report(f"{family.name}_root_cause", **seen.get, **ignored.get)
     diagnosis = (f"diagnostic.{name}" for name in ("principal_cause", "explanation", "advice"))

@@ -24,7 +24,7 @@ def reboot_prediction(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     workspace = Workspace.at(spark, output_dir)
     cases = materialize(reboots.reboot_cases(read_table(spark, data_dir, COUNTERS)))
-    split = materialize(cases.join(hold_out(cases.select("device_id").distinct()), "device_id"))
+    split = hold_out(cases)
     model = reboots.fit_reboot_model(require_rows(train_part(split), "samples with a known outcome"))
     save_model(spark, model, workspace.path("reboot_model"))
     # A freshly fitted binary forest holds on to the session in its training summary and cannot be sent to tasks.

@@ -1,14 +1,15 @@
-"""Jobs that turn uploaded CSV files into typed readings."""
+"""Jobs that turn uploaded and exported files into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.families import COPPER, FIBRE, Family
 from linepulse.operators import uploads
-from linepulse.sources.csv_files import read_csv_readings, read_upload_files
-from linepulse.sources.formats import counting, write_parquet, write_records, write_with_quarantine
-from linepulse.sources.tables import read_table, table_path
-from linepulse.sources.workspace import Workspace
+from linepulse.session import together
+from linepulse.sources import raw_files
+from linepulse.sources.formats import write_records, write_with_quarantine
+from linepulse.sources.tables import create_table, read_table
+from linepulse.sources.workspace import Workspace, figures_of
 
 
 def fibre_vendor_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,9 +21,12 @@ def fibre_vendor_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     workspace = Workspace.at(spark, output_dir)
     latest = uploads.latest_uploads(read_table(spark, data_dir, "csv_uploads"))
     fibre = latest.where(F.col("feed") != uploads.COPPER_FEED)
-    odd, seen = counting(uploads.layout_differences(fibre, uploads.FIBRE_LAYOUT), odd_layouts=F.count("*"))
-    write_records(odd, workspace.path(FIBRE.name, "odd_layouts"))
-    accepted = _store_lines(workspace, fibre, FIBRE, uploads.FIBRE_LAYOUT, **seen.get)
+    odd = uploads.layout_differences(fibre, uploads.FIBRE_LAYOUT)
+    accepted, _ = together(
+        spark,
+        lambda: _store_lines(workspace, fibre, FIBRE, uploads.FIBRE_LAYOUT),
+        lambda: write_records(odd, workspace.path(FIBRE.name, "odd_layouts")),
+    )
     return accepted.withColumnRenamed("feed", "vendor")
 
 
@@ -42,28 +46,28 @@ def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Gather the small CSV files under ``<data_dir>/<feed>/`` into the table ``csv_uploads`` of ``output_dir``."""
-    return write_parquet(
-        read_upload_files(spark, data_dir), table_path(Workspace.at(spark, output_dir).root, "csv_uploads")
-    )
+    """Gather the small CSV files under ``<data_dir>/<feed>/`` into a new table ``csv_uploads`` in ``output_dir``."""
+    return create_table(raw_files.read_uploads(spark, data_dir), Workspace.at(spark, output_dir).root, "csv_uploads")
 
 
 def import_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, family: Family = FIBRE
 ) -> DataFrame:
-    """Turn CSV exports of any size, all with the same header, into the family's readings table in ``output_dir``."""
-    return write_parquet(
-        read_csv_readings(spark, data_dir, family), table_path(Workspace.at(spark, output_dir).root, family.table)
-    )
+    """Turn CSV exports of any size, all with the same header, into a new table of readings in ``output_dir``."""
+    readings = raw_files.read_readings(spark, data_dir, family)
+    return create_table(readings, Workspace.at(spark, output_dir).root, family.table)
 
 
-def _store_lines(
-    workspace: Workspace, files: DataFrame, family: Family, layout: uploads.Layout, **figures: int
-) -> DataFrame:
+def import_knowledge_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the lists of causes in ``fibre.json`` and ``copper.json`` into a new ``cause_catalog`` in ``output_dir``."""
+    catalog = raw_files.read_knowledge_base(spark, data_dir)
+    return create_table(catalog, Workspace.at(spark, output_dir).root, "cause_catalog")
+
+
+def _store_lines(workspace: Workspace, files: DataFrame, family: Family, layout: uploads.Layout) -> DataFrame:
     refused = F.col("reject_reason").isNotNull()
     stored = write_with_quarantine(uploads.typed_lines(files, layout), workspace.path(family.name, "lines"), refused)
-    counts = stored.groupBy("feed", F.coalesce("reject_reason", "outcome").alias("outcome")).agg(
-        F.count("*").alias("lines")
-    )
-    workspace.report(f"{family.name}_ingest", lines=[row.asDict() for row in sorted(counts.collect())], **figures)
+    outcome = F.coalesce("reject_reason", "outcome").alias("outcome")
+    counts = stored.groupBy("feed", outcome).agg(F.count("*").alias("lines"))
+    workspace.report(f"{family.name}_ingest", lines=figures_of(counts))
     return stored.where(F.col("outcome") == "accepted").select("upload_id", "line_no", *layout.typed_columns, "feed")

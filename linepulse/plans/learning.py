@@ -12,7 +12,7 @@ from linepulse.operators.causes import known_labels
 from linepulse.operators.splitting import hold_out
 from linepulse.session import side_by_side
 from linepulse.sources.tables import read_table, union_all
-from linepulse.sources.workspace import Workspace, log, materialize
+from linepulse.sources.workspace import Workspace, figures_of, log, materialize
 
 
 def root_cause_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,8 +29,8 @@ def root_cause_classifier(spark: SparkSession, data_dir: str, output_dir: str |
         model = root_causes.fit_cause_model(train, family, labels)
         save_model(spark, model, workspace.path(family.name, "cause_model"))
         scored = root_causes.with_candidates(model, devices, labels)
-        accuracies = root_causes.accuracy_per_cause(held_out_part(scored)).collect()
-        workspace.report(f"{family.name}_cause_model", causes=[row.asDict() for row in sorted(accuracies)])
+        accuracies = root_causes.accuracy_per_cause(held_out_part(scored))
+        workspace.report(f"{family.name}_cause_model", causes=figures_of(accuracies))
         listed = scored.select(F.lit(family.name).alias("family"), "*", F.inline("candidates"))
         return listed.select("family", "device_id", "candidate", "true_cause", "data_split", "probability")
 
@@ -71,7 +71,7 @@ def signal_sequence_forecast(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _split(devices: DataFrame) -> DataFrame:
-    return materialize(hold_out(materialize(devices)))
+    return hold_out(materialize(devices))
 
 
 def _for_each_family(spark: SparkSession, learn: Callable[[Family], DataFrame]) -> DataFrame:

@@ -90,6 +90,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def export_gauges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the latest gauges published in ``data_dir`` to ``exposition``, as text for a metric scraper to pick up."""
+    published = Workspace.at(spark, data_dir)
+    tables = (
+        BatchLog(spark, published.path(name), SNAPSHOT_SCHEMA) for name in ("headline_gauges", "dashboard_gauges")
+    )
+    lines = gauges.exposition_lines(union_all(table.read_last() for table in tables))
+    lines.write.mode("overwrite").text(Workspace.at(spark, output_dir).path("exposition"))
+    return lines
+
+
 def refresh(workspace: Workspace, data_dir: str, name: str, panels: Mapping[str, Panel]) -> DataFrame:
     """Compute each panel from its source table and publish them together as the next snapshot of ``name``.
 
@@ -97,7 +108,7 @@ def refresh(workspace: Workspace, data_dir: str, name: str, panels: Mapping[str,
     """
     spark = workspace.spark
     snapshots = BatchLog(spark, workspace.path(name), SNAPSHOT_SCHEMA)
-    previous, failures = snapshots.read(snapshots.batches()[-1:]), {}
+    previous, failures = snapshots.read_last(), {}
 
     def update(staging: str, source: str) -> DataFrame:
         try:

@@ -1,10 +1,14 @@
 """Jobs that keep the models' input table: one clean row per device."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.families import COPPER, FIBRE, HEALTH_CLASSES, Family
+from linepulse.functions.numbers import finite
 from linepulse.operators import cleaning
+from linepulse.sources import files
 from linepulse.sources.batch_tables import KeyedTable
 from linepulse.sources.formats import counting, read_csv, write_csv
 from linepulse.sources.tables import read_table
@@ -81,9 +85,7 @@ class DeviceTable:
         tallies = {"row_count": F.lit(1)}
         for name in self.family.features:
             tallies |= {f"{name}_sum": F.col(name), f"{name}_count": F.col(name).isNotNull().cast("long")}
-        cleaned = readings.withColumns(
-            dict(zip(self.family.features, cleaning.finite_features(self.family), strict=True))
-        )
+        cleaned = readings.withColumns({name: finite(name) for name in self.family.features})
         fresh = cleaned.select(cleaning.named_device(), *self.columns).withColumns(tallies)
         both = fresh.unionByName(self.table.read(only=fresh.select("device_id").distinct()))
         totals = {name: F.sum(name) for name in tallies}
@@ -102,12 +104,37 @@ class DeviceTable:
 def incremental_snapshot_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
-    """Load the copper readings into the device table ``copper/devices`` in several batches, and return it.
+    """Load a history of copper readings into the device table ``copper/devices``, batch by batch, and return it.
+
+    A batch is a range of record numbers, so it reads only the part of the table that holds them. The ranges are
+    kept with the table, and a load that was stopped goes on with the first one that is missing.
+    """
+    workspace = Workspace.at(spark, output_dir)
+    devices, readings = DeviceTable(workspace, COPPER), read_table(spark, data_dir, COPPER.table)
+    plan = workspace.path(COPPER.name, "devices", "first_load")
+    if not files.is_committed(spark, plan):
+        lowest, highest = readings.agg(F.zeroifnull(F.min("reading_id")), F.zeroifnull(F.max("reading_id"))).first()
+        edges = [lowest + (highest + 1 - lowest) * batch // batches for batch in range(batches + 1)]
+        files.write_document(spark, f"{plan}/edges.json", edges)
+        files.commit(spark, plan)
+    for batch, (start, end) in enumerate(pairwise(files.read_document(spark, f"{plan}/edges.json"))):
+        devices.merge(readings.where(F.col("reading_id").between(start, end - 1)), batch)
+    return devices.read()
+
+
+def merge_new_readings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    family: Family = COPPER,
+    batch: int | None = None,
+) -> DataFrame:
+    """Merge all readings in ``data_dir`` into ``<family>/devices`` as one batch, and return the table.
 
-    A load that was stopped goes on with the first batch that is missing.
+    Give each delivery a rising ``batch`` number, such as its date, and running it twice is harmless. Without one,
+    the readings count as the next batch.
     """
-    devices = DeviceTable(Workspace.at(spark, output_dir), COPPER)
-    readings = read_table(spark, data_dir, COPPER.table)
-    for batch in range(devices.table.next_batch(), batches):
-        devices.merge(readings.where(F.pmod(F.xxhash64("reading_id"), F.lit(batches)) == batch), batch)
+    devices = DeviceTable(Workspace.at(spark, output_dir), family)
+    devices.merge(read_table(spark, data_dir, family.table), devices.table.next_batch() if batch is None else batch)
     return devices.read()

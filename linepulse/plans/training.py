@@ -16,11 +16,11 @@ from linepulse.operators.cleaning import device_snapshot, last_readings
 from linepulse.operators.scoring import DECISION_COLUMNS, DECISION_SECTIONS_SCHEMA, decision_sections, with_decisions
 from linepulse.operators.small_tables import local_table
 from linepulse.operators.splitting import class_quotas, stratify
-from linepulse.session import side_by_side
+from linepulse.session import side_by_side, together
 from linepulse.sources import files
 from linepulse.sources.formats import read_records, write_parquet, write_records
 from linepulse.sources.tables import read_fleet, read_table
-from linepulse.sources.workspace import Workspace, materialize
+from linepulse.sources.workspace import Workspace, figures_of, materialize
 
 
 class GateFailedError(RuntimeError):
@@ -127,20 +127,18 @@ def read_split(workspace: Workspace, family: Family) -> DataFrame:
 
 def train_and_save(workspace: Workspace, snapshot: DataFrame, family: Family) -> PipelineModel:
     """Split a snapshot, fit the forest on the train part, and store split, model and ``training.json``."""
-    split = write_split(workspace, snapshot, family)
+    spark, split = workspace.spark, write_split(workspace, snapshot, family)
     model = health.fit_forest(train_part(split), family)
-    save_model(workspace.spark, model, workspace.path(family.name, "model"))
     figures = health.predict(model, split, family).selectExpr(
         "count_if(data_split = 'train') AS n_train",
         "count_if(data_split = 'test') AS n_test",
         "sort_array(collect_set(health_score) FILTER (WHERE data_split = 'train')) AS classes",
         "avg(double(predicted = health_score)) FILTER (WHERE data_split = 'train') AS train_accuracy",
     )
-    sizes = figures.first().asDict()
-    files.write_document(
-        workspace.spark, workspace.path(family.name, "training.json"), health.describe_forest(model, family) | sizes
-    )
-    workspace.report(f"{family.name}_training", **sizes)
+    sizes, _ = together(spark, figures.first, lambda: save_model(spark, model, workspace.path(family.name, "model")))
+    record = health.describe_forest(model, family) | sizes.asDict()
+    files.write_document(spark, workspace.path(family.name, "training.json"), record)
+    workspace.report(f"{family.name}_training", **sizes.asDict())
     return model
 
 
@@ -156,8 +154,7 @@ def evaluate_and_publish(workspace: Workspace, family: Family) -> Verdict:
     sections = [*evaluation.metrics_sections(), evaluation.report_text(F.col("test")).alias("report")]
     metrics = evaluation.evaluate(predictions, []).select(*sections).first().asDict(recursive=True)
     if family.has_vendors:
-        vendors = evaluation.vendor_scores(held_out_part(predictions), [], MAIN_VENDORS)
-        metrics["per_vendor"] = [row.asDict() for row in sorted(vendors.collect())]
+        metrics["per_vendor"] = figures_of(evaluation.vendor_scores(held_out_part(predictions), [], MAIN_VENDORS))
     files.write_text(spark, workspace.path(family.name, "report.txt"), metrics.pop("report") + "\n")
     files.write_document(spark, workspace.path(family.name, "metrics.json"), metrics)
 

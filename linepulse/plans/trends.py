@@ -9,18 +9,18 @@ from linepulse.operators import history, trend
 from linepulse.operators.scoring import is_unhealthy, latest_scores
 from linepulse.sources.formats import counting, read_csv, write_csv, write_parquet, write_records
 from linepulse.sources.tables import read_fleet, read_table
-from linepulse.sources.workspace import Workspace
+from linepulse.sources.workspace import Workspace, figures_of
 
 
 def fibre_trend_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn each fibre box's ten readings into one wide row with slope, band and risk, in ``fibre/trend_features``."""
+    """Turn each fibre box's ten readings into a wide row with slope, band and risk, in ``fibre/trend_features``."""
     workspace = Workspace.at(spark, output_dir)
     write_trend_features(workspace, data_dir, FIBRE)
     return read_trend_features(workspace, FIBRE)
 
 
 def copper_trend_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn each copper line's ten readings into one wide row with slope, band and risk, in ``copper/trend_features``."""
+    """Turn each copper line's ten readings into a wide row with slope, band and risk, in ``copper/trend_features``."""
     workspace = Workspace.at(spark, output_dir)
     write_trend_features(workspace, data_dir, COPPER)
     return read_trend_features(workspace, COPPER)
@@ -106,7 +106,7 @@ def alert_lead_time(spark: SparkSession, data_dir: str, output_dir: str | None =
         (F.count("alert_at") / F.count("*")).alias("share_warned"),
         F.avg("lead_hours").alias("mean_lead_hours"),
     )
-    workspace.report("alert_lead_time", families=[row.asDict() for row in sorted(summary.collect())])
+    workspace.report("alert_lead_time", families=figures_of(summary))
     return breaches
 
 

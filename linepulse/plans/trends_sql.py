@@ -1,7 +1,15 @@
 """The results of :mod:`linepulse.plans.trends` in DuckDB SQL."""
 
 from linepulse.functions.wording import ADVICE
-from linepulse.plans.common_sql import BOTH_FAMILIES, HISTORIES, LATEST_SCORES, METADATA, READINGS, ROLLING_TRENDS, TRENDS
+from linepulse.plans.common_sql import (
+    BOTH_FAMILIES,
+    HISTORIES,
+    LATEST_SCORES,
+    METADATA,
+    READINGS,
+    ROLLING_TRENDS,
+    TRENDS,
+)
 
 
 def _features(family: str, prefix: str) -> str:
@@ -52,7 +60,8 @@ COPPER_TREND_DIAGNOSTICS = _diagnostics(
 )
 
 TREND_SUMMARY = f"""
-    SELECT family, (SELECT count(DISTINCT device_id) FROM {READINGS} r WHERE r.family = families.family) AS devices_seen,
+    SELECT family,
+           (SELECT count(DISTINCT device_id) FROM {READINGS} r WHERE r.family = families.family) AS devices_seen,
            count(device_id) AS devices, avg(slope) AS mean_slope,
            count(*) FILTER (risk_level = 'critique') AS critique, count(*) FILTER (risk_level = 'eleve') AS eleve,
            count(*) FILTER (risk_level = 'modere') AS modere, count(*) FILTER (risk_level = 'faible') AS faible,
@@ -101,7 +110,8 @@ DAYS_TO_THRESHOLD = f"""
 
 LASER_BIAS_FORECAST = """
     SELECT *, CASE WHEN slope_per_day > 0 THEN (15000 - last_bias) / slope_per_day END AS days_to_limit,
-           CASE WHEN last_bias > 15000 THEN 'over_limit' WHEN slope_per_day > 0 THEN 'rising' ELSE 'steady' END AS status
+           CASE WHEN last_bias > 15000 THEN 'over_limit' WHEN slope_per_day > 0 THEN 'rising'
+                ELSE 'steady' END AS status
     FROM (SELECT device_id, count(*) AS readings, last(bias_current_ua ORDER BY measured_at, reading_id) AS last_bias,
                  (last_bias - first(bias_current_ua ORDER BY measured_at, reading_id))
                  / ((epoch_us(max(measured_at)) - epoch_us(min(measured_at))) / 86400e6) AS slope_per_day

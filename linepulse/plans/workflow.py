@@ -36,7 +36,11 @@ def _health(workspace: Workspace, _: str, family: Family) -> int:
 
 def _root_cause(workspace: Workspace, data_dir: str, family: Family) -> int:
     decisions = training.read_decisions(workspace, family).select(
-        "device_id", "prediction.predicted_class", "prediction.confidence", "health_metrics.risk_level", "decision_support.recommended_action"
+        "device_id",
+        "prediction.predicted_class",
+        "prediction.confidence",
+        "health_metrics.risk_level",
+        "decision_support.recommended_action",
     )
     unhealthy = decisions.where(is_unhealthy()).join(snapshots.read_snapshot(workspace, family), "device_id")
     catalog = read_table(workspace.spark, data_dir, "cause_catalog")

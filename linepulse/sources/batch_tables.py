@@ -51,6 +51,10 @@ class BatchLog:
             return local_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
 
+    def read_last(self) -> DataFrame:
+        """The rows of the last batch, for a table whose batches are full snapshots."""
+        return self.read(self.batches()[-1:])
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{batch:012d}"
 

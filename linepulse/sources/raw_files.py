@@ -1,17 +1,20 @@
-"""Raw CSV files on storage, as the input tables that the jobs read."""
+"""Raw CSV and JSON files on storage, as the input tables that the jobs read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linepulse.families import Family
+from linepulse.families import FAMILY_NAMES, Family
 from linepulse.operators.uploads import COPPER_LAYOUT, typed_value
 from linepulse.sources import files
 from linepulse.sources.schemas import TABLES
-from linepulse.sources.tables import require_columns
+from linepulse.sources.tables import per_family, require_columns
 
+_CAUSES = "ARRAY<STRUCT<Cause: STRING, Indicators: ARRAY<STRING>, Description: STRING>>"
+_BOUND = r"\A\s*(\w+)\s*([<>])\s*(-?\d+(?:\.\d+)?)"
 
-def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under ``<folder>/<feed>/``, one per row, in the shape of the table ``csv_uploads``."""
     found = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     steps = F.split(F.regexp_replace("path", r"\A[^/]*(//[^/]*)?/", ""), "/")
@@ -25,7 +28,7 @@ def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_csv_readings(spark: SparkSession, path: str, family: Family) -> DataFrame:
+def read_readings(spark: SparkSession, path: str, family: Family) -> DataFrame:
     """CSV exports with one common header, in the shape of the family's readings table.
 
     Fields are read as text and then coerced, so a bad number or time becomes null and never costs its line. Lines
@@ -45,3 +48,28 @@ def read_csv_readings(spark: SparkSession, path: str, family: Family) -> DataFra
             value = typed_value(field.name, value)
         columns.append(value.try_cast(field.dataType).alias(field.name))
     return text.select(*columns)
+
+
+def read_knowledge_base(spark: SparkSession, folder: str) -> DataFrame:
+    """The causes in ``<folder>/<family>.json``, numbered in the order written.
+
+    Each file is a JSON array of objects with ``Cause``, ``Indicators`` and ``Description``. An indicator that starts
+    like ``rx_power_dbm < -24`` also becomes a measurable check.
+    """
+
+    def causes(family: Family) -> DataFrame:
+        text = spark.read.text(f"{folder}/{family.name}.json", wholetext=True)
+        return text.select(F.posexplode(F.from_json("value", _CAUSES, {"mode": "FAILFAST"})).alias("place", "entry"))
+
+    def check(indicator: Column) -> Column:
+        feature, side, bound = (F.regexp_extract(indicator, _BOUND, group) for group in (1, 2, 3))
+        above, below = (F.when(side == sign, bound.cast("double")) for sign in "><")
+        return F.when(side != "", F.struct(feature.alias("feature"), above.alias("above"), below.alias("below")))
+
+    as_written = Window.orderBy(F.array_position(F.lit(list(FAMILY_NAMES)), F.col("family")), "place")
+    return per_family(causes).select(
+        F.row_number().over(as_written).alias("cause_id"),
+        "family",
+        "entry.*",
+        F.array_compact(F.transform("entry.Indicators", check)).alias("checks"),
+    )

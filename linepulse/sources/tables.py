@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linepulse.families import FAMILIES, Family
 from linepulse.sources.schemas import TABLES
@@ -34,6 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, require: Iterab
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store rows as a new input table, columns that they lack as null. An existing table is never replaced."""
+    rows.to(StructType.fromDDL(TABLES[name])).write.mode("errorifexists").parquet(table_path(data_dir, name))
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal out the rows of a table that was just read, if they are costly and its files are too few for the cores."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -53,6 +53,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def figures_of(summary: DataFrame) -> list[dict]:
+    """The few rows of a summary, such as one per family or vendor, in a fixed order for a report."""
+    return [row.asDict() for row in sorted(summary.collect())]
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The output folder of one or more jobs. Jobs that share a workspace find each other's results in it."""

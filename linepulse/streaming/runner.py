@@ -16,7 +16,9 @@ Writer = Callable[[DataFrame, int], None]
 
 # State the size of a fleet belongs on the executors' disks and not on their heaps.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -39,15 +41,18 @@ class StreamOptions:
         """A table as a stream with its declared schema."""
         return stream_table(spark, data_dir, table, self.bytes_per_batch)
 
-    def with_event_time(self, rows: DataFrame, column: str, name: str = EVENT_TIME) -> DataFrame:
+    def with_event_time(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add a wall-clock column as an instant, whatever the session's time zone, watermarked by ``lateness``."""
         instant = F.expr(f"timestamp_micros(0) + ({column} - TIMESTAMP_NTZ '1970-01-01')")
         timed = rows.withColumn(name, instant)
         return timed.withWatermark(name, f"{self.lateness.total_seconds()} seconds") if self.lateness else timed
 
-    def without_copies(self, rows: DataFrame, key: str, time: str) -> DataFrame:
-        """A stream with each ``key`` once. Copies share their ``time``, so a watermark can retire them together."""
-        return self.with_event_time(rows, time).dropDuplicates([key, EVENT_TIME]).drop(EVENT_TIME)
+    def without_copies(self, rows: DataFrame, key: str, time: str, keep_as: str = EVENT_TIME) -> DataFrame:
+        """A stream with each ``key`` once. Copies share their ``time``, so a watermark can retire them together.
+
+        The watermarked column is kept only if it is given a name.
+        """
+        return self.with_event_time(rows, time, keep_as).dropDuplicates([key, keep_as]).drop(EVENT_TIME)
 
 
 DRAIN = StreamOptions()

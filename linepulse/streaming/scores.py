@@ -38,7 +38,7 @@ def stream_gauge_refresh(
         folder,
         options,
     )
-    return snapshots.read(snapshots.batches()[-1:]).drop("refreshed_at")
+    return snapshots.read_last().drop("refreshed_at")
 
 
 def stream_auto_tickets(
@@ -73,34 +73,8 @@ def stream_reply_matching(
     for it, and the table keeps the best.
     """
     folder = Workspace.at(spark, output_dir).path("streams", "reply_matching")
-    shown = ["score_id", *DEVICE, "predicted_class"]
-    scores = (
-        with_predicted_class(usable_scores(options.read(spark, data_dir, "model_scores")))
-        .where(is_unhealthy())
-        .select(*shown, "scored_at")
-    )
-    replies = options.read(spark, data_dir, "diagnosis_replies").select(
-        F.col("score_id").alias("about"), "reply_id", "received_at"
-    )
-
-    # Joining on the clock hour too spreads the replies to a much-answered score, and none is compared in vain.
-    hour = floor_to_hours("scored_at")
-    asked = options.with_event_time(
-        scores.withColumn("due_hour", F.explode(F.array(hour, hour + HOUR))), "scored_at", "asked"
-    )
-    answered = options.with_event_time(
-        replies.withColumn("hour", floor_to_hours("received_at")), "received_at", "answered"
-    )
-    timely = asked.join(
-        answered,
-        F.expr("score_id = about AND due_hour = hour AND answered >= asked AND answered <= asked + INTERVAL 1 HOUR"),
-    )
-
-    wait = elapsed("scored_at", "received_at")
-    promptness = F.struct((-wait).alias("sooner"), F.bitwise_not("reply_id").alias("lower_id")).alias("promptness")
-    offers = timely.select(*shown, "reply_id", wait.alias("wait_seconds"), promptness).unionByName(
-        scores.select(*shown), allowMissingColumns=True
-    )
+    scores, replies = (options.read(spark, data_dir, table) for table in ("model_scores", "diagnosis_replies"))
+    offers = _offers(with_predicted_class(usable_scores(scores)).where(is_unhealthy()), replies, options)
     matches = KeyedTable(spark, f"{folder}/matches", offers.schema, ["score_id"], precedence=["promptness"])
 
     def keep_best(rows: DataFrame, batch: int) -> None:
@@ -108,3 +82,20 @@ def stream_reply_matching(
 
     run_stream(offers, "append", keep_best, matches.has, folder, options)
     return matches.read().drop("promptness")
+
+
+def _offers(scores: DataFrame, replies: DataFrame, options: StreamOptions) -> DataFrame:
+    """Each score without a reply, and with each of its timely replies, ranked by ``promptness``."""
+    shown, hour = ["score_id", *DEVICE, "predicted_class"], floor_to_hours("scored_at")
+    once = options.without_copies(scores.select(*shown, "scored_at"), "score_id", "scored_at", keep_as="asked")
+    # Joining on the clock hour too spreads the replies to a much-answered score over time.
+    asked = once.withColumn("due_hour", F.explode(F.array(hour, hour + HOUR)))
+    narrow = replies.select(F.col("score_id").alias("about"), "reply_id", "received_at")
+    answered = options.with_event_time(narrow, "received_at", "answered")
+    in_time = F.expr("answered >= asked AND answered <= asked + INTERVAL 1 HOUR")
+    same_key = (F.col("score_id") == F.col("about")) & (F.col("due_hour") == floor_to_hours("received_at"))
+
+    wait = elapsed("scored_at", "received_at")
+    promptness = F.struct((-wait).alias("sooner"), F.bitwise_not("reply_id").alias("lower_id")).alias("promptness")
+    timely = asked.join(answered, same_key & in_time).select(*shown, "reply_id", wait.alias("wait_seconds"), promptness)
+    return timely.unionByName(scores.select(*shown), allowMissingColumns=True)

@@ -119,7 +119,8 @@ def test_prompts_hold_the_device_its_measures_and_the_whole_knowledge_base(spark
         (row for row in awkward.tables()["cause_catalog"] if row["family"] == "fibre"), key=lambda row: row["cause_id"]
     )
     context = "".join(
-        f"Cause {number}: {row['cause']}\nIndicateurs: {', '.join(filter(None, row['indicators']))}\nDescription: {row['description']}\n\n"
+        f"Cause {number}: {row['cause']}\nIndicateurs: {', '.join(filter(None, row['indicators']))}\n"
+        f"Description: {row['description']}\n\n"
         for number, row in enumerate(catalog, start=1)
     )
     expected = connect(awkward_fleet).sql(diagnosis_sql.FIBRE_ROOT_CAUSE).filter("status != 'not_found'").df()

@@ -1,5 +1,6 @@
 """The CSV texts here, damage included, are made up for the tests."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -44,7 +45,7 @@ def test_only_plain_decimal_numbers_are_read(spark, data):
 
 def test_refused_lines_are_quarantined_and_odd_files_reported(spark, data, output):
     lines = [
-        "﻿city,timestamp,device_id",
+        "\ufeffcity,timestamp,device_id",
         '"Brô, ""Nord""",2026-03-02 10:00:00.5, a',
         "",
         '"open,,b',
@@ -107,3 +108,24 @@ def test_a_csv_export_feeds_the_snapshot(spark, tmp_path, data):
     assert (device.downstream_curr_rate_kbps, device.snr_margin_down_db, device.health_score) == (150, 15, 1)
     with pytest.raises(MissingColumnsError, match="rx_power_dbm"):
         ingest.import_readings(spark, f"{tmp_path}/export.csv", data)
+
+
+def test_a_knowledge_base_becomes_a_catalog_with_checks(spark, tmp_path, data):
+    causes = [
+        {
+            "Cause": "Usé",
+            "Indicators": ["bias_current_ua > 13000", "le soir", "rx_power_dbm < -24.5 dBm"],
+            "Description": "d",
+        },
+        {"Cause": "Autre", "Indicators": [], "Description": "e"},
+    ]
+    for name in ("fibre", "copper"):
+        (tmp_path / f"{name}.json").write_text(json.dumps(causes, indent=1), "utf-8")
+    catalog = ingest.import_knowledge_base(spark, str(tmp_path), data).orderBy("cause_id").collect()
+    assert [(row.cause_id, row.family, row.cause) for row in catalog][1:3] == [
+        (2, "fibre", "Autre"),
+        (3, "copper", "Usé"),
+    ]
+    assert list(map(tuple, catalog[0].checks)) == [("bias_current_ua", 13000, None), ("rx_power_dbm", None, -24.5)]
+    with pytest.raises(Exception, match="already exists"):
+        ingest.import_knowledge_base(spark, str(tmp_path), data)

@@ -1,7 +1,7 @@
 from datetime import timedelta
 from pathlib import Path
 
-from linepulse.plans.monitoring import monitoring_refresh
+from linepulse.plans.monitoring import dashboard_refresh, export_gauges, monitoring_refresh
 from tests.building import at, report, write_table
 
 
@@ -33,3 +33,15 @@ def test_a_broken_source_keeps_its_gauges_while_the_others_refresh(spark, data,
     assert "model_runs" in report(output, "headline_gauges")["failed_sources"]
     times = dict(spark.read.parquet(f"{output}/headline_gauges/000000000002").select("gauge", "refreshed_at").collect())
     assert times["accuracy"] < times["diagnosed_total"]
+
+
+def test_gauges_are_exported_with_their_labels_escaped(spark, data, output):
+    metrics = {"accuracy": 0.9, "per_vendor": [{"vendor": 'a "b"\\\n', "accuracy": 0.5}]}
+    write_table(
+        data, "model_runs", [{"run_id": 1, "site_id": 1, "family": "fibre", "finished_at": at(), "metrics": metrics}]
+    )
+    dashboard_refresh(spark, data, output)
+    export_gauges(spark, output, output)
+    lines = [line for file in Path(output, "exposition").glob("*.txt") for line in file.read_text().splitlines()]
+    assert 'linepulse_accuracy{family="fibre",vendor="ALL"} 0.9' in lines
+    assert r'linepulse_accuracy_by_vendor{family="fibre",vendor="a \"b\"\\\n"} 0.5' in lines

@@ -8,7 +8,7 @@ from linepulse.sources import files
 from linepulse.sources.tables import MissingColumnsError
 from linepulse.sources.workspace import Workspace
 from tests import awkward
-from tests.building import at, by, frame, report, write_table
+from tests.building import at, by, frame, report, series, write_table
 from tests.comparing import assert_matches_sql
 
 
@@ -37,6 +37,20 @@ def test_a_missing_column_stops_the_job(spark, data):
         snapshots.copper_snapshot(spark, data)
 
 
+def test_a_stopped_first_load_resumes_and_later_deliveries_count_once(spark, tmp_path, data, output, monkeypatch):
+    write_table(data, "copper_readings", series("line", "snr_margin_down_db", [10.0] * 6))
+    merge = snapshots.DeviceTable.merge
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(snapshots.DeviceTable, "merge", lambda *given: merge(*given) or 1 / 0)
+        snapshots.incremental_snapshot_merge(spark, data, output)
+    assert snapshots.incremental_snapshot_merge(spark, data, output, batches=2).first().row_count == 6
+
+    write_table(tmp_path / "delivery", "copper_readings", [{"reading_id": 9, "device_id": "line"}])
+    for _ in range(2):
+        line = snapshots.merge_new_readings(spark, f"{tmp_path}/delivery", output, batch=20260330).first()
+    assert (line.reading_id, line.row_count, line.snr_margin_down_db) == (9, 7, 10)
+
+
 def test_merging_survives_repeats_and_a_stop(spark, awkward_fleet, output, monkeypatch):
     rows = awkward.tables()["copper_readings"]
     first, second, third = (frame(spark, "copper_readings", rows[start::3]) for start in range(3))
