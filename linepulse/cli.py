@@ -33,9 +33,8 @@ from linepulse.plans import (
     trends,
     workflow,
 )
-from linepulse.session import start_session
+from linepulse.session import log, start_session
 from linepulse.sources.formats import write_csv, write_parquet, write_records
-from linepulse.sources.workspace import log
 from linepulse.streaming import readings, scores, triggers, uploads
 
 Job = Callable[..., DataFrame]

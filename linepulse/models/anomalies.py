@@ -8,9 +8,9 @@ is fitted on the whole fleet.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.operators.cleaning import keep_last
 from linepulse.operators.gateways import SAMPLE_ORDER
-from linepulse.operators.small_tables import broadcast_if_small
+from linepulse.toolkit.frames import keep_last
+from linepulse.toolkit.small_tables import broadcast_if_small
 
 # The total surprise, in nats, that scores one half.
 HALFWAY_SURPRISE = 6.0

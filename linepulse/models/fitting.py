@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.sources.tables import spread
+from linepulse.toolkit.frames import spread
 
 # Classifiers are asked for their probabilities only.
 PROBABILITY_ONLY = {"predictionCol": "", "rawPredictionCol": ""}

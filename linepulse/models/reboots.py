@@ -10,7 +10,7 @@ from linepulse.functions.numbers import finite
 from linepulse.functions.times import HOUR, elapsed
 from linepulse.models import fitting
 from linepulse.operators.gateways import shows_reboot, uptime_timeline, with_reboot_outcome
-from linepulse.operators.timeline import Nearby
+from linepulse.toolkit.timeline import Nearby
 
 LOOK_BACK = 8
 FEATURES = ("received_rate", "sent_rate", "received_surge", "sent_surge", "rx_power_dbm", "rx_fall", "uptime_s")

@@ -8,9 +8,10 @@ from linepulse.functions import wording
 from linepulse.functions.health import top_probability
 from linepulse.functions.numbers import look_up, share
 from linepulse.functions.vectors import is_usable, squared_distance
-from linepulse.operators.cleaning import evaluate_once, normal_label
+from linepulse.operators.cleaning import normal_label
 from linepulse.operators.replies import CAUSES_ASKED
-from linepulse.operators.small_tables import broadcast_if_small
+from linepulse.toolkit.frames import evaluate_once
+from linepulse.toolkit.small_tables import broadcast_if_small
 
 NEAREST_CAUSES = 3
 
@@ -77,9 +78,8 @@ def with_ranked_causes(devices: DataFrame, catalog: DataFrame) -> DataFrame:
         return F.struct((-score).alias("negated"), entry["cause_id"].alias("cause_id"), entry["cause"].alias("cause"))
 
     def ranked(entry: Column, at: Column) -> Column:
-        score, total = F.abs(entry["negated"]), F.aggregate(
-            "_best", F.lit(0.0), lambda sum_, each: sum_ - each["negated"]
-        )
+        score = F.abs(entry["negated"])
+        total = F.aggregate("_best", F.lit(0.0), lambda so_far, each: so_far - each["negated"])
         return F.struct(
             (at + 1).alias("cause_rank"),
             entry["cause_id"].alias("cause_id"),

@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.families import Family
-from linepulse.functions.numbers import as_column, finite
-
+from linepulse.families import FAMILY_NAMES, Family
+from linepulse.functions.health import is_health_class
+from linepulse.functions.numbers import all_finite, as_column, finite
+from linepulse.functions.times import week_start
+from linepulse.toolkit.frames import keep_last
+from linepulse.toolkit.small_tables import with_blanks
+
+DEVICE = ["family", "device_id"]
+TIME_ORDER = ("measured_at", "reading_id")
 MISSING_DEVICE = "nan"
 UNKNOWN = "UNKNOWN"
 
@@ -17,6 +23,11 @@ def reading_order() -> Column:
     return F.struct(F.col("measured_at").isNull(), "measured_at", "reading_id")
 
 
+def is_placed() -> Column:
+    """Whether a row has both a device and a time."""
+    return F.col("device_id").isNotNull() & F.col("measured_at").isNotNull()
+
+
 def named_device() -> Column:
     """``device_id``, with all rows that lack one gathered under one stand-in name."""
     return F.coalesce("device_id", F.lit(MISSING_DEVICE)).alias("device_id")
@@ -37,20 +48,9 @@ def finite_features(family: Family) -> list[Column]:
     return [finite(name).alias(name) for name in family.features]
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column in such a way that Spark does not copy its expression into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Column, /, **totals: Column) -> DataFrame:
-    """The last row of each key by ``order``, and any further aggregates of the key's rows.
-
-    Every task reduces its rows to one per key before the shuffle, so the size of a key does not matter.
-    """
-    values = [name for name in rows.columns if name not in keys and name not in totals]
-    last = F.max_by(F.struct(*values), order).alias("_last")
-    reduced = rows.groupBy(*keys).agg(last, *(total.alias(name) for name, total in totals.items()))
-    return reduced.select(*keys, "_last.*", *totals)
+def with_every_family(rows: DataFrame) -> DataFrame:
+    """Append a blank row per family, so that an aggregate also shows a family that has no rows."""
+    return with_blanks(rows, ["family"], zip(FAMILY_NAMES))
 
 
 def last_readings(readings: DataFrame, columns: Sequence[Column | str], **totals: Column) -> DataFrame:
@@ -74,3 +74,12 @@ def device_snapshot(readings: DataFrame, family: Family, attributes: Sequence[st
     """One row per device: the features of its latest reading, gaps filled with the fleet's means, and its labels."""
     attributes = ("health_score", *family.metadata) if attributes is None else attributes
     return fill_with_means(last_readings(readings, [*finite_features(family), *attributes]), readings, family.features)
+
+
+def weekly_cases(readings: DataFrame, family: Family) -> DataFrame:
+    """The features and label of each device's last complete, labelled reading of each week."""
+    usable = readings.where(is_placed() & is_health_class() & all_finite(family.features))
+    week = week_start("measured_at").alias("week_start")
+    narrow = usable.select("device_id", week, *TIME_ORDER, *finite_features(family), "health_score")
+    latest = keep_last(narrow, ["device_id", "week_start"], F.struct(*TIME_ORDER))
+    return latest.select("week_start", *family.features, "health_score")

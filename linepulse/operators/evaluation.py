@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from linepulse.families import HEALTH_CLASSES
 from linepulse.functions.health import class_name, is_health_class, most_probable
 from linepulse.functions.numbers import first_match, share
-from linepulse.operators.cleaning import evaluate_once
 from linepulse.operators.scoring import flat_scores, has_probabilities
+from linepulse.toolkit.frames import evaluate_once
 
 LABELS = range(len(HEALTH_CLASSES))
 

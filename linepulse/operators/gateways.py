@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from linepulse.functions.times import HOUR
-from linepulse.operators.timeline import Nearby, Timeline, following, preceding
+from linepulse.toolkit.timeline import Nearby, Timeline, distinct_by_key, following, preceding
 
 SAMPLE_ORDER = ("measured_at", "sample_id")
 REBOOT_HORIZON = 12 * HOUR
@@ -55,7 +55,8 @@ def _wifi_totals() -> list[Column]:
 
 def best_channels(counters: DataFrame) -> DataFrame:
     """Per box, its current Wi-Fi channel and the one with the fewest errors per station; ties keep the current one."""
-    per_channel = _wifi_samples(counters).distinct().groupBy("device_id", "wifi_channel")
+    samples = distinct_by_key(_wifi_samples(counters), ["device_id"], "sample_id")
+    per_channel = samples.groupBy("device_id", "wifi_channel")
     channels = per_channel.agg(*_wifi_totals(), F.max(F.struct(*SAMPLE_ORDER)).alias("last_used"))
     choice = F.expr("struct(errors / stations AS rate, wifi_channel AS channel)")
     boxes = channels.groupBy("device_id").agg(

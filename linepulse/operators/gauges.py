@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from linepulse.families import FAMILIES, FAMILY_NAMES
 from linepulse.functions.numbers import first_match, look_up
 from linepulse.functions.trend import is_urgent
-from linepulse.operators.cleaning import keep_last, or_unknown
+from linepulse.operators.cleaning import or_unknown, with_every_family
 from linepulse.operators.evaluation import meets_quality
 from linepulse.operators.promotion import RUN_ORDER
-from linepulse.operators.small_tables import with_blanks, with_every_family
+from linepulse.toolkit.frames import keep_last
+from linepulse.toolkit.small_tables import with_blanks
 
 ALL = "ALL"
 TOTAL = "total"

@@ -17,11 +17,10 @@ from linepulse.functions.trend import (
     is_urgent,
     readings_left,
 )
-from linepulse.operators.timeline import Nearby, Timeline
+from linepulse.operators.cleaning import DEVICE, TIME_ORDER, is_placed
 from linepulse.operators.trend import with_trend
+from linepulse.toolkit.timeline import Nearby, Timeline, distinct_by_key
 
-DEVICE = ("family", "device_id")
-ORDER = ("measured_at", "reading_id")
 STEPS_BACK = SERIES_LENGTH - 1
 FEWEST_STEPS_TO_ALERT = 2
 FLAT_DB_PER_DAY = 0.01
@@ -31,8 +30,8 @@ CURRENT_RISK_SCHEMA = """
 
 def usable_values(readings: DataFrame, measure: str) -> DataFrame:
     """The readings with a device, a time and a finite ``measure``, which is renamed ``signal``."""
-    usable = readings.where(F.col("device_id").isNotNull() & F.col("measured_at").isNotNull() & is_finite(measure))
-    return usable.select("device_id", *ORDER, F.col(measure).alias("signal"))
+    usable = readings.where(is_placed() & is_finite(measure))
+    return usable.select("device_id", *TIME_ORDER, F.col(measure).alias("signal"))
 
 
 def usable_signals(readings: DataFrame, family: Family) -> DataFrame:
@@ -52,7 +51,7 @@ def with_spread(rows: DataFrame, values: Sequence[str]) -> DataFrame:
 def rolling_series(signals: DataFrame, look_ahead: bool = False) -> DataFrame:
     """Each distinct reading with figures of its series: itself and the up to nine ``steps`` before it.
 
-    The series is laid out in columns, which is several times faster than aggregating a sliding frame anew per row.
+    The series is laid out in columns, since Spark would aggregate a sliding frame anew for every row.
     """
     earlier = {f"back_{step}": step for step in range(STEPS_BACK, 0, -1)}
 
@@ -62,7 +61,7 @@ def rolling_series(signals: DataFrame, look_ahead: bool = False) -> DataFrame:
         return columns | ({"next_signal": F.lead("signal").over(window)} if look_ahead else {})
 
     nearby = Nearby(neighbours, before=STEPS_BACK, after=int(look_ahead))
-    series = Timeline.of(signals, DEVICE, ORDER, distinct=True, nearby=nearby).rows()
+    series = Timeline.of(signals, DEVICE, TIME_ORDER, distinct=True, nearby=nearby).rows()
     return with_spread(series, [*earlier, "signal"]).withColumn("series_start", F.coalesce(*earlier, "signal"))
 
 
@@ -76,7 +75,7 @@ def rolling_risk(signals: DataFrame) -> DataFrame:
 
 def lead_times(signals: DataFrame) -> DataFrame:
     """Per device that falls below its threshold: when it first did, and when the trend first warned of it."""
-    signal, steps, position = F.col("signal"), F.col("steps"), F.struct(*ORDER)
+    signal, steps, position = F.col("signal"), F.col("steps"), F.struct(*TIME_ORDER)
     slope = F.when(steps >= FEWEST_STEPS_TO_ALERT, endpoint_slope(F.col("series_start"), signal, steps))
     firsts = (
         rolling_series(signals)
@@ -109,15 +108,15 @@ def backtest(signals: DataFrame) -> DataFrame:
     )
 
 
-def newest_series(signals: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
+def newest_series(signals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per device, ``series``: its ten newest distinct readings, or all if it has fewer, oldest first."""
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, ORDER))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, TIME_ORDER))
     newest = (
         signals.distinct()
         .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") <= SERIES_LENGTH)
     )
-    return newest.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*ORDER, "signal"))).alias("series"))
+    return newest.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*TIME_ORDER, "signal"))).alias("series"))
 
 
 def with_current_risk(series: DataFrame) -> DataFrame:
@@ -140,30 +139,33 @@ def fitted_crossings(signals: DataFrame) -> DataFrame:
     how much the line deserves to be believed. Figures are rounded like those of the published trend records.
     """
     day, signal = elapsed(F.expr("TIMESTAMP_NTZ '2000-01-01'"), "measured_at", DAY), F.col("signal")
-    lines = signals.distinct().groupBy(*DEVICE).agg(
+    explained, spread = F.regr_sxy(signal, day) ** 2, F.regr_sxx(signal, day) * F.regr_syy(signal, day)
+    devices = distinct_by_key(signals, DEVICE, "reading_id").groupBy(*DEVICE)
+    lines = devices.agg(
         F.count("*").alias("readings"),
         F.max("measured_at").alias("last_at"),
-        F.regr_slope(signal, day).alias("slope_per_day"),
-        F.try_divide(
-            F.regr_sxy(signal, day) ** 2, F.regr_sxx(signal, day) * F.regr_syy(signal, day)
-        ).alias("r_squared"),
-        (F.avg(signal) + F.regr_slope(signal, day) * (F.max(day) - F.avg(day))).alias("fitted_signal"),
+        F.regr_slope(signal, day).alias("slope"),
+        F.try_divide(explained, spread).alias("fit"),
+        (F.avg(signal) + F.regr_slope(signal, day) * (F.max(day) - F.avg(day))).alias("level"),
     )
-    fitted = lines.where("readings >= 3 AND slope_per_day IS NOT NULL")
-    slope = F.col("slope_per_day")
-    days_left = F.when(slope < -FLAT_DB_PER_DAY, (family_threshold() - F.col("fitted_signal")) / slope)
-    decimals = {"slope_per_day": 4, "r_squared": 4, "fitted_signal": 2, "days_to_threshold": 2}
-    return fitted.withColumn("days_to_threshold", days_left).withColumns(
-        {name: F.bround(name, scale) for name, scale in decimals.items()}
+    slope = F.col("slope")
+    days_left = F.when(slope < -FLAT_DB_PER_DAY, (family_threshold() - F.col("level")) / slope)
+    return lines.where("readings >= 3 AND slope IS NOT NULL").select(
+        *DEVICE,
+        "readings",
+        "last_at",
+        F.bround(slope, 4).alias("slope_per_day"),
+        F.bround("fit", 4).alias("r_squared"),
+        F.bround("level", 2).alias("fitted_signal"),
+        F.bround(days_left, 2).alias("days_to_threshold"),
     )
 
 
 def laser_wear(readings: DataFrame) -> DataFrame:
     """Per fibre box, how fast its laser current rises and in how many days it will pass the limit."""
-    position = F.struct(*ORDER, "signal")
+    position = F.struct(*TIME_ORDER, "signal")
     ends = (
-        usable_values(readings, "bias_current_ua")
-        .distinct()
+        distinct_by_key(usable_values(readings, "bias_current_ua"), ["device_id"], "reading_id")
         .groupBy("device_id")
         .agg(F.count("*").alias("readings"), F.min(position).alias("first"), F.max(position).alias("last"))
         .where(F.col("first.measured_at") < F.col("last.measured_at"))

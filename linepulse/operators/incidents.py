@@ -4,40 +4,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.health import is_health_class
-from linepulse.functions.times import HOUR, floor_to_hours
-from linepulse.sources.workspace import materialize
+from linepulse.functions.times import HOUR, elapsed, floor_to_hours
+from linepulse.operators.cleaning import is_placed
+from linepulse.toolkit.scratch import materialize
+from linepulse.toolkit.small_tables import broadcast_if_small
 
 WINDOW_HOURS = 6
 FEWEST_AFFECTED = 3
 
 
 def find_incidents(readings: DataFrame) -> DataFrame:
-    """One row per unbroken run of six-hour windows in which most of a city's reporting devices, and at least three,
-    are degraded or critical.
+    """One row per unbroken run of bad six-hour windows of a city.
+
+    A window is bad if most of the devices that report in it, and at least three, are degraded or critical.
     """
     city, length = ["family", "city"], WINDOW_HOURS * HOUR
-    usable = readings.where(is_health_class()).where(
-        "device_id IS NOT NULL AND measured_at IS NOT NULL AND city IS NOT NULL"
-    )
-    slot = floor_to_hours("measured_at", WINDOW_HOURS).alias("slot")
-    reports = materialize(
-        usable.groupBy(*city, slot, "device_id").agg(F.max(F.col("health_score") > 0).alias("affected"))
-    )
+    usable = readings.where(is_placed() & is_health_class() & F.col("city").isNotNull())
+    reporters = usable.groupBy(*city, floor_to_hours("measured_at", WINDOW_HOURS).alias("slot"), "device_id")
+    reports = materialize(reporters.agg(F.max(F.col("health_score") > 0).alias("affected")))
 
-    windows = reports.groupBy(*city, "slot").agg(
-        F.count_if("affected").alias("affected"), F.count("*").alias("reporting")
-    )
-    bad = windows.where(f"affected >= {FEWEST_AFFECTED} AND 2 * affected > reporting")
+    affected = F.count_if("affected")
+    is_bad = (affected >= FEWEST_AFFECTED) & (2 * affected > F.count("*"))
+    bad = reports.groupBy(*city, "slot").agg(is_bad.alias("is_bad")).where("is_bad")
     # A city has four windows a day however many devices it has, so this window function stays small.
     in_time = Window.partitionBy(*city).orderBy("slot")
     runs = bad.select(*city, "slot", (F.col("slot") - F.row_number().over(in_time) * F.lit(length)).alias("run"))
 
-    members = reports.where("affected").join(runs, [*city, "slot"])
+    members = reports.where("affected").join(broadcast_if_small(runs), [*city, "slot"])
     devices = members.groupBy(*city, "run", "device_id").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    started, ended = F.min("first"), F.max("last") + length
     incidents = devices.groupBy(*city, "run").agg(
-        F.min("first").alias("started_at"), (F.max("last") + length).alias("ended_at"), F.count("*").alias(
-            "affected_devices"
-        )
+        started.alias("started_at"),
+        ended.alias("ended_at"),
+        elapsed(started, ended, length).cast("int").alias("windows"),
+        F.count("*").alias("affected_devices"),
     )
-    count = ((F.col("ended_at") - F.col("started_at")).cast("long") / length.total_seconds()).cast("int")
-    return incidents.select(*city, "started_at", "ended_at", count.alias("windows"), "affected_devices")
+    return incidents.drop("run")

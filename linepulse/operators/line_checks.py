@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from linepulse.functions import line_rules
 from linepulse.functions.health import is_health_class
 from linepulse.functions.numbers import finite, is_finite, look_up
-from linepulse.operators.cleaning import normal_label
+from linepulse.operators.cleaning import is_placed, normal_label
+from linepulse.toolkit.timeline import distinct_by_key
 
 RATE, MAX_RATE = "downstream_curr_rate_kbps", "downstream_max_rate_kbps"
 SNR, ATTENUATION, ERRORS = "snr_margin_down_db", "attenuation_down_db", "crc_errors_total"
@@ -63,10 +64,11 @@ def capacity(copper: DataFrame) -> DataFrame:
 
 def evening_drop(copper: DataFrame) -> DataFrame:
     """Per line, its mean noise margin in and outside the evening peak; a clear drop is the sign of crosstalk."""
-    usable = copper.where(F.col("device_id").isNotNull() & F.col("measured_at").isNotNull() & is_finite(SNR))
+    usable = copper.where(is_placed() & is_finite(SNR))
     readings = usable.select("reading_id", "device_id", F.hour("measured_at").between(*PEAK_HOURS).alias("peak"), SNR)
     peak, drop = F.col("peak"), F.col("offpeak_snr") - F.col("peak_snr")
-    means = readings.distinct().groupBy("device_id").agg(
+    lines = distinct_by_key(readings, ["device_id"], "reading_id").groupBy("device_id")
+    means = lines.agg(
         F.count_if(peak).alias("peak_readings"),
         F.count_if(~peak).alias("offpeak_readings"),
         F.avg(F.when(peak, F.col(SNR))).alias("peak_snr"),

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from linepulse.families import SEED
 from linepulse.functions.vectors import DIMENSIONS, is_usable
-from linepulse.operators.ranking import first_per_group
-from linepulse.operators.small_tables import pin
-from linepulse.sources.workspace import log, materialize
+from linepulse.session import log
+from linepulse.toolkit.frames import first_per_group
+from linepulse.toolkit.scratch import materialize
+from linepulse.toolkit.small_tables import pin
 
 NEIGHBOURS = 5
 TARGET_RECALL = 0.95

@@ -10,11 +10,10 @@ from linepulse.functions.health import is_health_class
 from linepulse.functions.numbers import finite, is_finite
 from linepulse.functions.times import week_start
 from linepulse.functions.trend import SERIES_LENGTH
-from linepulse.operators.cleaning import named_device, or_unknown
+from linepulse.operators.cleaning import is_placed, named_device, or_unknown, with_every_family
 from linepulse.operators.gauges import ALL
-from linepulse.operators.small_tables import with_every_family
-from linepulse.operators.timeline import Timeline, overall, preceding
-from linepulse.sources.workspace import materialize
+from linepulse.toolkit.scratch import materialize
+from linepulse.toolkit.timeline import Timeline, distinct_by_key, overall, preceding
 
 FEATURE = ("family", "feature")
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -24,14 +23,9 @@ UNSTABLE_QUANTILE = 0.75
 UNSTABLE_MARGIN = 1e-6
 
 
-def feature_values(
-    readings: DataFrame, family: Family, keep: Sequence[Column | str], distinct: bool = False
-) -> DataFrame:
+def feature_values(readings: DataFrame, family: Family, keep: Sequence[str]) -> DataFrame:
     """One row of ``feature`` and ``value`` per finite feature of a reading, beside the columns to ``keep``."""
-    wide = readings.select(*(F.col(name).cast("double") for name in family.features), "reading_id", *keep)
-    kept = wide.columns[len(family.features) + 1 :]
-    long = (wide.distinct() if distinct else wide).unpivot(kept, list(family.features), "feature", "value")
-    return long.where(is_finite("value"))
+    return readings.unpivot(list(keep), list(family.features), "feature", "value").where(is_finite("value"))
 
 
 def fleet_shape(readings: DataFrame) -> DataFrame:
@@ -98,7 +92,7 @@ def class_quantiles(values: DataFrame) -> DataFrame:
 
 def active_devices(readings: DataFrame) -> DataFrame:
     """Estimated distinct devices per day and city; coarser groups merge those sketches instead of rereading."""
-    usable = readings.where(F.col("device_id").isNotNull() & F.col("measured_at").isNotNull())
+    usable = readings.where(is_placed())
     # The id is hashed first because the sketch would ignore an empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("device_id"), SKETCH_SIZE_LOG2).alias("sketch")
     daily = usable.groupBy("family", F.col("measured_at").cast("date").alias("day"), or_unknown("city")).agg(sketch)
@@ -115,7 +109,8 @@ def active_devices(readings: DataFrame) -> DataFrame:
 def weekly_values(readings: DataFrame, family: Family) -> DataFrame:
     """:func:`feature_values` of the distinct readings that have a time, with their ``week_start``."""
     timed = readings.where(F.col("measured_at").isNotNull())
-    return feature_values(timed, family, [week_start("measured_at").alias("week_start")], distinct=True)
+    weekly = timed.select("reading_id", week_start("measured_at").alias("week_start"), *family.features)
+    return feature_values(weekly.distinct(), family, ["week_start"])
 
 
 def weekly_drift(values: DataFrame) -> DataFrame:
@@ -146,7 +141,8 @@ def weekly_drift(values: DataFrame) -> DataFrame:
 
 def device_values(readings: DataFrame, family: Family) -> DataFrame:
     """:func:`feature_values` of the distinct readings that have a device."""
-    return feature_values(readings.where(F.col("device_id").isNotNull()), family, ["device_id"], distinct=True)
+    named = readings.where(F.col("device_id").isNotNull()).select("device_id", "reading_id", *family.features)
+    return feature_values(distinct_by_key(named, ["device_id"], "reading_id"), family, ["device_id"])
 
 
 def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, tie: str, fraction: float) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from linepulse.functions.health import top_probability
 from linepulse.functions.json_text import number_value, outer_braces, parse_object, string_value
 from linepulse.functions.numbers import first_match
-from linepulse.operators.cleaning import evaluate_once, keep_last
+from linepulse.operators.cleaning import DEVICE
 from linepulse.operators.scoring import with_decisions
+from linepulse.toolkit.frames import evaluate_once, keep_last
 
 CAUSES_ASKED = 3
 PERCENT_TEXT = r"\A *+(\d++(?:\.\d++)?) *+%? *+\z"
@@ -72,8 +73,7 @@ def parse_replies(replies: DataFrame, numbers_as_text: bool = False) -> DataFram
 
 def principal_causes(replies: DataFrame) -> DataFrame:
     """The ``principal_cause`` in each device's latest reply; null if that does not parse."""
-    device = ["family", "device_id"]
-    return parse_replies(latest_replies(replies, device)).select(*device, "principal_cause")
+    return parse_replies(latest_replies(replies, DEVICE)).select(*DEVICE, "principal_cause")
 
 
 def unparsed_text() -> Column:

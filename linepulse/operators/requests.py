@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from linepulse.families import ALL_FEATURES, FAMILIES, Family
 from linepulse.functions.json_text import parse_object
 from linepulse.functions.numbers import first_match, look_up, parse_decimal
-from linepulse.operators.cleaning import evaluate_once
 from linepulse.operators.scoring import decision_sections
+from linepulse.toolkit.frames import evaluate_once
 
 ACCEPTED = "ok"
 _PAYLOAD = f"instances: ARRAY<STRUCT<{', '.join(f'{name}: VARIANT' for name in ALL_FEATURES)}>>"

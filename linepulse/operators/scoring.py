@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linepulse.families import HEALTH_CLASSES
 from linepulse.functions import health
 from linepulse.functions.health import PROBABILITIES
-from linepulse.operators.cleaning import keep_last
+from linepulse.toolkit.frames import keep_last
 
 DECISION_COLUMNS = (
     "predicted_class",

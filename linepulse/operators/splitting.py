@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.families import SEED
-from linepulse.operators.timeline import Timeline, overall, preceding
+from linepulse.toolkit.timeline import Timeline, overall, preceding
 
 ONE_TEST_DEVICE_IN = 5
 

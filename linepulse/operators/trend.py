@@ -19,9 +19,8 @@ from linepulse.functions.trend import (
     tendency,
     trend_risk_level,
 )
-from linepulse.operators.cleaning import reading_order
-from linepulse.operators.ranking import first_with_count
-from linepulse.operators.small_tables import with_every_family
+from linepulse.operators.cleaning import reading_order, with_every_family
+from linepulse.toolkit.frames import first_with_count
 
 STEPS = range(1, SERIES_LENGTH + 1)
 STATISTICS = ("mean", "std", "min", "max", "first", "last")

@@ -11,8 +11,7 @@ from linepulse.functions.csv_text import header_line, split_fields, split_lines,
 from linepulse.functions.health import is_health_class
 from linepulse.functions.numbers import first_match, look_up, parse_decimal
 from linepulse.functions.times import parse_timestamp
-from linepulse.operators.cleaning import evaluate_once
-from linepulse.sources.tables import spread
+from linepulse.toolkit.frames import evaluate_once, spread
 
 COPPER_FEED = "copper"
 TEXT_COLUMNS = ("device_id", "DeviceID", "timestamp", "Timestamp", "product_class", "root_cause", "Root_Cause", "city")

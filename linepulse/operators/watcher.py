@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from linepulse.families import FAMILY_NAMES
 from linepulse.functions.numbers import first_match, look_up
 from linepulse.operators.promotion import RUN_ORDER, degradation_flags
-from linepulse.operators.succession import follow_hops, with_incumbent
-from linepulse.operators.timeline import Timeline, Total, following, preceding
-from linepulse.sources.tables import union_all
-from linepulse.sources.workspace import materialize
+from linepulse.toolkit.frames import union_all
+from linepulse.toolkit.scratch import materialize
+from linepulse.toolkit.succession import follow_hops, with_incumbent
+from linepulse.toolkit.timeline import Timeline, Total, following, preceding
 
 POLL_ORDER = ("polled_at", "poll_id")
 MODIFIED = tuple(f"{name}_modified_at" for name in FAMILY_NAMES)

@@ -7,17 +7,17 @@ from linepulse.families import COPPER, FIBRE, Family
 from linepulse.functions.health import needs_technician
 from linepulse.models import language
 from linepulse.operators import causes, neighbours, replies
-from linepulse.operators.cleaning import device_snapshot, last_readings, or_unknown
-from linepulse.operators.ranking import first_with_count
+from linepulse.operators.cleaning import DEVICE, device_snapshot, last_readings, or_unknown
 from linepulse.operators.scoring import is_unhealthy, latest_scores
-from linepulse.operators.small_tables import broadcast_if_small
 from linepulse.plans.snapshots import read_snapshot, write_snapshot
 from linepulse.session import together
 from linepulse.sources.formats import counting, write_parquet, write_records
 from linepulse.sources.tables import read_fleet, read_table
-from linepulse.sources.workspace import Workspace, figures_of, materialize
+from linepulse.sources.workspace import Workspace, figures_of
+from linepulse.toolkit.frames import first_with_count
+from linepulse.toolkit.scratch import materialize
+from linepulse.toolkit.small_tables import broadcast_if_small
 
-DEVICE = ["family", "device_id"]
 INDEX_SCHEMA = """
     cause_id BIGINT, slot INT, document STRING, dimensions INT, indexed BOOLEAN, cause STRING, embedding ARRAY<FLOAT>,
     family STRING"""

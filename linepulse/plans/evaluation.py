@@ -10,7 +10,8 @@ from linepulse.operators import evaluation
 from linepulse.operators.scoring import compare_versions
 from linepulse.sources.formats import counting, write_records
 from linepulse.sources.tables import read_table
-from linepulse.sources.workspace import Workspace, materialize
+from linepulse.sources.workspace import Workspace
+from linepulse.toolkit.scratch import materialize
 
 VERSION = ("family", "model_version")
 

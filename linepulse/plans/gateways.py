@@ -7,7 +7,8 @@ from linepulse.models.fitting import held_out_part, load_model, require_rows, sa
 from linepulse.operators import gateways
 from linepulse.operators.splitting import hold_out
 from linepulse.sources.tables import read_table
-from linepulse.sources.workspace import Workspace, materialize
+from linepulse.sources.workspace import Workspace
+from linepulse.toolkit.scratch import materialize
 
 COUNTERS = "gateway_counters"
 

@@ -10,9 +10,11 @@ from linepulse.models import line_rate, root_causes, signal_forecast
 from linepulse.models.fitting import NothingToLearnError, held_out_part, require_rows, save_model, train_part
 from linepulse.operators.causes import known_labels
 from linepulse.operators.splitting import hold_out
-from linepulse.session import side_by_side
-from linepulse.sources.tables import read_table, union_all
-from linepulse.sources.workspace import Workspace, figures_of, log, materialize
+from linepulse.session import log, side_by_side
+from linepulse.sources.tables import read_table
+from linepulse.sources.workspace import Workspace, figures_of
+from linepulse.toolkit.frames import union_all
+from linepulse.toolkit.scratch import materialize
 
 
 def root_cause_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

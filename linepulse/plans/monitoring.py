@@ -6,23 +6,25 @@ from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.families import FAMILIES, FAMILY_NAMES, HEALTH_CLASSES, Family
 from linepulse.functions.health import class_name
 from linepulse.functions.trend import RISK_LEVELS
 from linepulse.operators import gauges
+from linepulse.operators.cleaning import with_every_family
 from linepulse.operators.promotion import MODEL
 from linepulse.operators.replies import principal_causes
 from linepulse.operators.scoring import latest_scores
-from linepulse.operators.small_tables import with_every_family
 from linepulse.operators.trend import device_trends, signal_readings
-from linepulse.session import side_by_side
+from linepulse.session import log, side_by_side
 from linepulse.sources.batch_tables import BatchLog
 from linepulse.sources.formats import write_parquet
-from linepulse.sources.tables import read_fleet, read_table, union_all
-from linepulse.sources.workspace import Workspace, log, materialize, short_lived_folder
+from linepulse.sources.tables import read_fleet, read_table
+from linepulse.sources.workspace import Workspace
+from linepulse.toolkit.frames import union_all
+from linepulse.toolkit.scratch import materialize, short_lived_folder
 
 SNAPSHOT_SCHEMA = "source STRING, gauge STRING, labels MAP<STRING, STRING>, value DOUBLE, refreshed_at TIMESTAMP"
 REFRESH_INTERVAL = timedelta(seconds=30)
@@ -158,7 +160,7 @@ def _labelled_counts(counts: DataFrame, gauge: str, state: str) -> DataFrame:
     return _labelled(counts.withColumns(values).withColumnRenamed(state, "state").drop("devices"))
 
 
-def _per_family(rows: DataFrame, **totals) -> DataFrame:
+def _per_family(rows: DataFrame, **totals: Column) -> DataFrame:
     summed = with_every_family(rows).groupBy("family").agg(*(total.alias(name) for name, total in totals.items()))
     return _labelled(summed.select("family", gauges.gauge_rows(**{name: F.col(name) for name in totals})))
 

@@ -10,8 +10,10 @@ from linepulse.operators import requests, scoring
 from linepulse.plans.training import serving_model
 from linepulse.session import side_by_side
 from linepulse.sources.formats import counting, write_records, write_with_quarantine
-from linepulse.sources.tables import read_table, union_all
-from linepulse.sources.workspace import Workspace, materialize
+from linepulse.sources.tables import read_table
+from linepulse.sources.workspace import Workspace
+from linepulse.toolkit.frames import union_all
+from linepulse.toolkit.scratch import materialize
 
 
 def decision_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from linepulse.families import COPPER, FIBRE, HEALTH_CLASSES, Family
 from linepulse.functions.numbers import finite
 from linepulse.operators import cleaning
-from linepulse.sources import files
 from linepulse.sources.batch_tables import KeyedTable
 from linepulse.sources.formats import counting, read_csv, write_csv
 from linepulse.sources.tables import read_table
 from linepulse.sources.workspace import Workspace
+from linepulse.toolkit import files
 
 
 def fibre_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,13 +14,14 @@ from linepulse.models.fitting import held_out_part, load_model, save_model, trai
 from linepulse.operators import evaluation
 from linepulse.operators.cleaning import device_snapshot, last_readings
 from linepulse.operators.scoring import DECISION_COLUMNS, DECISION_SECTIONS_SCHEMA, decision_sections, with_decisions
-from linepulse.operators.small_tables import local_table
 from linepulse.operators.splitting import class_quotas, stratify
 from linepulse.session import side_by_side, together
-from linepulse.sources import files
 from linepulse.sources.formats import read_records, write_parquet, write_records
 from linepulse.sources.tables import read_fleet, read_table
-from linepulse.sources.workspace import Workspace, figures_of, materialize
+from linepulse.sources.workspace import Workspace, figures_of
+from linepulse.toolkit import files
+from linepulse.toolkit.scratch import materialize
+from linepulse.toolkit.small_tables import local_table
 
 
 class GateFailedError(RuntimeError):

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from linepulse.families import FAMILIES, Family
 from linepulse.operators.causes import with_ranked_causes
 from linepulse.operators.scoring import is_unhealthy
-from linepulse.operators.small_tables import local_table
 from linepulse.operators.trend import diagnose_trends
 from linepulse.plans import snapshots, training, trends
-from linepulse.session import side_by_side
-from linepulse.sources import files
+from linepulse.session import log, side_by_side
 from linepulse.sources.formats import counting, write_records
 from linepulse.sources.tables import read_table
-from linepulse.sources.workspace import Workspace, log
+from linepulse.sources.workspace import Workspace
+from linepulse.toolkit import files
+from linepulse.toolkit.small_tables import local_table
 
 
 class Stage(NamedTuple):

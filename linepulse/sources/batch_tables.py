@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linepulse.operators.cleaning import keep_last
-from linepulse.operators.small_tables import local_table
-from linepulse.sources import files
+from linepulse.toolkit import files
+from linepulse.toolkit.frames import keep_last
+from linepulse.toolkit.small_tables import local_table
 
 BATCH = "_batch"
 BATCHES_PER_BASE = 16

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from linepulse.families import FAMILY_NAMES, Family
 from linepulse.operators.uploads import COPPER_LAYOUT, typed_value
-from linepulse.sources import files
 from linepulse.sources.schemas import TABLES
 from linepulse.sources.tables import per_family, require_columns
+from linepulse.toolkit import files
 
 _CAUSES = "ARRAY<STRUCT<Cause: STRING, Indicators: ARRAY<STRING>, Description: STRING>>"
 _BOUND = r"\A\s*(\w+)\s*([<>])\s*(-?\d+(?:\.\d+)?)"

@@ -1,7 +1,6 @@
 """Reading the input tables. Table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from linepulse.families import FAMILIES, Family
 from linepulse.sources.schemas import TABLES
+from linepulse.toolkit.frames import union_all
 
 
 class MissingColumnsError(ValueError):
@@ -41,12 +41,6 @@ def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return read_table(rows.sparkSession, data_dir, name)
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal out the rows of a table that was just read, if they are costly and its files are too few for the cores."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> DataFrame:
     """Follow a table as a stream of its files, at most about ``bytes_per_batch`` of them in each micro-batch."""
     # As a glob, the path may name a single file as well as a folder.
@@ -54,11 +48,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Append DataFrames by column name; a column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
 def per_family(build: Callable[[Family], DataFrame]) -> DataFrame:
     """Append what ``build`` gives for each family, under a leading ``family`` column."""
     return union_all(build(family).select(F.lit(family.name).alias("family"), "*") for family in FAMILIES)

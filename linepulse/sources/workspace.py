@@ -1,56 +1,14 @@
-"""Where jobs keep their results and their intermediate tables."""
+"""Where jobs keep their results."""
 
 import json
-import logging
-import re
-import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linepulse.sources import files
-
-log = logging.getLogger("linepulse")
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach: ``spark.checkpoint.dir``, which only local sessions may leave unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linepulse-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, kept for as long as the application runs."""
-    folder = f"{shared_folder(spark)}/linepulse-{uuid.uuid4().hex}"
-    files.make_transient_folder(spark, folder)
-    return folder
-
-
-@contextmanager
-def short_lived_folder(spark: SparkSession) -> Iterator[str]:
-    """A scratch folder that goes at the end of the block, for jobs that repeat without end."""
-    folder = scratch_folder(spark)
-    try:
-        yield folder
-    finally:
-        files.drop_transient_folder(spark, folder)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table, which cuts the lineage and outlives any executor."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+from linepulse.session import log
+from linepulse.toolkit import files
+from linepulse.toolkit.scratch import scratch_folder
 
 
 def figures_of(summary: DataFrame) -> list[dict]:

@@ -8,13 +8,14 @@ from linepulse.functions.numbers import all_finite, finite
 from linepulse.functions.times import floor_to_hours
 from linepulse.models.health import predict
 from linepulse.operators import history
-from linepulse.operators.cleaning import finite_features, keep_last, named_device, or_unknown, reading_order
+from linepulse.operators.cleaning import DEVICE, finite_features, named_device, or_unknown, reading_order
 from linepulse.operators.scoring import DECISION_COLUMNS, with_decisions
 from linepulse.plans.training import serving_model
 from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.tables import per_family
 from linepulse.sources.workspace import Workspace
 from linepulse.streaming.runner import DRAIN, StreamOptions, caching, run_stream
+from linepulse.toolkit.frames import keep_last
 
 SERIES_SCHEMA = """
     family STRING, device_id STRING,
@@ -45,11 +46,11 @@ def stream_rolling_trend(
     batch by a top-ten per task, which a stateful operator could not do for a device id shared by many boxes.
     """
     folder = Workspace.at(spark, output_dir).path("streams", "rolling_trend")
-    risks = KeyedTable(spark, f"{folder}/risks", f"{SERIES_SCHEMA}, {history.CURRENT_RISK_SCHEMA}", history.DEVICE)
+    risks = KeyedTable(spark, f"{folder}/risks", f"{SERIES_SCHEMA}, {history.CURRENT_RISK_SCHEMA}", DEVICE)
 
     def merge(signals: DataFrame, batch: int) -> None:
-        known = risks.read(only=signals.select(*history.DEVICE).distinct()).select(*history.DEVICE, F.inline("series"))
-        risks.upsert(history.with_current_risk(history.newest_series(signals.unionByName(known))), batch)
+        known = risks.read(only=signals.select(*DEVICE).distinct()).select(*DEVICE, F.inline("series"))
+        risks.upsert(history.with_current_risk(history.newest_series(signals.unionByName(known), DEVICE)), batch)
 
     signals = per_family(lambda family: history.usable_signals(options.read(spark, data_dir, family.table), family))
     run_stream(signals, "append", caching(merge), risks.has, folder, options)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.health import auto_ticket
 from linepulse.functions.times import HOUR, elapsed, floor_to_hours
-from linepulse.operators.cleaning import keep_last, or_unknown
+from linepulse.operators.cleaning import DEVICE, or_unknown
 from linepulse.operators.scoring import is_unhealthy, latest_scores, score_order, usable_scores, with_predicted_class
 from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.workspace import Workspace
 from linepulse.streaming.runner import DRAIN, StreamOptions, run_stream
+from linepulse.toolkit.frames import keep_last
 
-DEVICE = ["family", "device_id"]
 GAUGE_SCHEMA = "family STRING, city STRING, predicted_class STRING, devices BIGINT, refreshed_at TIMESTAMP"
 
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linepulse.operators.cleaning import keep_last
 from linepulse.operators.watcher import DEFAULT_POLICY, POLL_ORDER, Policy, replay_polls
 from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.schemas import TABLES
-from linepulse.sources.tables import union_all
 from linepulse.sources.workspace import Workspace
 from linepulse.streaming.runner import DRAIN, StreamOptions, run_stream
+from linepulse.toolkit.frames import keep_last, union_all
 
 LAUNCH = ["site_id", "launch_no"]
 LAUNCH_SCHEMA = """
@@ -78,12 +77,6 @@ def stream_retraining_triggers(
 ) -> DataFrame:
     """Run the retraining watcher continuously: launch on new data or on schedule, never within the cooldown."""
     triggers = TriggerTable(Workspace.at(spark, output_dir), policy)
-    run_stream(
-        options.read(spark, data_dir, "watcher_polls"),
-        "append",
-        triggers.add,
-        triggers.table.has,
-        triggers.folder,
-        options,
-    )
+    polls = options.read(spark, data_dir, "watcher_polls")
+    run_stream(polls, "append", triggers.add, triggers.table.has, triggers.folder, options)
     return triggers.launches().select(*LAUNCH, "poll_id", "polled_at", "reasons")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.operators.cleaning import keep_last
 from linepulse.operators.uploads import COPPER_FEED, FIBRE_LAYOUT, latest_uploads, typed_lines, upload_order
 from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.workspace import Workspace
 from linepulse.streaming.runner import DRAIN, StreamOptions, run_stream
+from linepulse.toolkit.frames import keep_last
 
 FILE_SCHEMA = """
     object_key STRING, upload_id BIGINT, modified_at TIMESTAMP_NTZ, feed STRING,

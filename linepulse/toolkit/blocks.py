@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linepulse.operators.small_tables import Pinned, pin
+from linepulse.toolkit.small_tables import Pinned, pin
 
 BLOCK, BORROWED = "_block", "_borrowed"
 BLOCK_ROWS_SETTING = "spark.linepulse.blockRows"

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linepulse.families import FAMILY_NAMES
-
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -48,8 +46,3 @@ def with_blanks(rows: DataFrame, columns: Sequence[str], keys: Iterable[Sequence
     """Append a row that is null but for ``columns`` per given key, so that an aggregate shows that key in any case."""
     blanks = local_table(rows.sparkSession, rows.select(*columns).schema, keys)
     return rows.unionByName(blanks, allowMissingColumns=True)
-
-
-def with_every_family(rows: DataFrame) -> DataFrame:
-    """:func:`with_blanks` for each family."""
-    return with_blanks(rows, ["family"], zip(FAMILY_NAMES))

@@ -11,11 +11,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.operators.blocks import BLOCK
-from linepulse.operators.cleaning import evaluate_once
-from linepulse.operators.small_tables import pin
-from linepulse.operators.timeline import Timeline
-from linepulse.sources.workspace import materialize
+from linepulse.toolkit.blocks import BLOCK
+from linepulse.toolkit.frames import evaluate_once
+from linepulse.toolkit.scratch import materialize
+from linepulse.toolkit.small_tables import pin
+from linepulse.toolkit.timeline import Timeline
 
 Rule = Callable[[Column, Column], Column]
 Foresight = Callable[[Timeline], DataFrame]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linepulse.functions.numbers import as_column
-from linepulse.operators.blocks import BLOCK, BORROWED, Cuts
+from linepulse.toolkit.blocks import BLOCK, BORROWED, Cuts
 
 Kind = Literal["sum", "min", "max"]
 _AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -134,3 +134,12 @@ class Timeline:
         )
         blocks = self.blocked.where(F.col(BLOCK).isNotNull()).groupBy(*self.partition).agg(*own)
         return blocks.select(*self.partition, F.struct(*others).alias("_outside"))
+
+
+def distinct_by_key(rows: DataFrame, keys: Sequence[str], identifier: str) -> DataFrame:
+    """The distinct rows, gathered by key as far as a task can hold them.
+
+    After a plain ``distinct``, an aggregate by key would shuffle all rows a second time. After this one it shuffles
+    at most one partial result per key and block.
+    """
+    return Timeline.of(rows, keys, [identifier], distinct=True).rows()

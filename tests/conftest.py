@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from linepulse.operators.blocks import BLOCK_ROWS_SETTING
 from linepulse.session import start_session
+from linepulse.toolkit.blocks import BLOCK_ROWS_SETTING
 from tests import awkward
 from tests.building import write_table
 

@@ -1,8 +1,8 @@
 """The language model's replies here, damaged ones included, are made up for the tests."""
 
-from linepulse.operators import small_tables
 from linepulse.plans import diagnosis, diagnosis_sql
 from linepulse.sources.workspace import Workspace
+from linepulse.toolkit import small_tables
 from tests import awkward
 from tests.building import at, by, records, report, write_table
 from tests.comparing import assert_matches_sql, connect

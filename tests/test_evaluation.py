@@ -3,8 +3,8 @@ from pathlib import Path
 import pytest
 
 from linepulse.operators.evaluation import evaluate
-from linepulse.operators.small_tables import local_table
 from linepulse.plans import evaluation
+from linepulse.toolkit.small_tables import local_table
 from tests.building import at, records, report, write_table
 
 PERFECT = [[5, 0, 0], [0, 5, 0], [0, 0, 5]]

@@ -36,6 +36,9 @@ def test_the_wide_table_takes_one_shuffle_with_a_limit_before_it(spark, tiny_fle
     [
         (diagnosis.nearest_causes, 0),
         (trends.rolling_trend_risk, 1),
+        (trends.laser_bias_forecast, 1),
+        (lines.peak_hour_snr, 1),
+        (gateways.wifi_channel_choice, 1),
         (gateways.reboot_labels, 1),
         (lifecycle.promotion_history, 1),
         (lifecycle.degradation_alerts, 1),

@@ -6,9 +6,9 @@ import pytest
 
 from linepulse.families import COPPER, FIBRE
 from linepulse.operators.scoring import with_decisions
-from linepulse.operators.small_tables import local_table
 from linepulse.plans import serving
 from linepulse.streaming.readings import stream_health_scoring
+from linepulse.toolkit.small_tables import local_table
 from tests import awkward
 from tests.building import at, by, records, report, write_table
 from tests.comparing import connect

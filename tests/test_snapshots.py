@@ -4,9 +4,9 @@ import pytest
 
 from linepulse.families import COPPER
 from linepulse.plans import snapshots, snapshots_sql
-from linepulse.sources import files
 from linepulse.sources.tables import MissingColumnsError
 from linepulse.sources.workspace import Workspace
+from linepulse.toolkit import files
 from tests import awkward
 from tests.building import at, by, frame, report, series, write_table
 from tests.comparing import assert_matches_sql

@@ -5,12 +5,12 @@ import pytest
 from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
-from linepulse.operators import small_tables
-from linepulse.operators.small_tables import broadcast_if_small, local_table
-from linepulse.sources import batch_tables, files
+from linepulse.sources import batch_tables
 from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.formats import read_csv, read_records, write_csv, write_records
-from linepulse.sources.workspace import materialize, shared_folder
+from linepulse.toolkit import files, small_tables
+from linepulse.toolkit.scratch import materialize, shared_folder
+from linepulse.toolkit.small_tables import broadcast_if_small, local_table
 from tests.building import START
 from tests.comparing import assert_same_rows
 

@@ -6,10 +6,10 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linepulse.sources import files
 from linepulse.sources.workspace import Workspace
 from linepulse.streaming import readings, results_sql, scores, triggers, uploads
 from linepulse.streaming.runner import StreamOptions
+from linepulse.toolkit import files
 from tests import awkward
 from tests.building import at, write_table
 from tests.comparing import assert_matches_sql

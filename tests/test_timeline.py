@@ -4,10 +4,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from linepulse.operators.blocks import SAMPLES_PER_BLOCK
-from linepulse.operators.small_tables import local_table
-from linepulse.operators.succession import with_incumbent
-from linepulse.operators.timeline import Nearby, Timeline, following, overall, preceding
+from linepulse.toolkit.blocks import SAMPLES_PER_BLOCK
+from linepulse.toolkit.small_tables import local_table
+from linepulse.toolkit.succession import with_incumbent
+from linepulse.toolkit.timeline import Nearby, Timeline, following, overall, preceding
 from tests.comparing import assert_same_rows
 
 SCHEMA = "key STRING, time INT, id INT, value BIGINT"

@@ -9,10 +9,10 @@ from linepulse.families import FIBRE
 from linepulse.models import health
 from linepulse.models.champions import Champions
 from linepulse.models.fitting import NothingToLearnError
-from linepulse.operators.small_tables import local_table
 from linepulse.operators.splitting import hold_out, stratify
 from linepulse.plans import lifecycle, training
 from linepulse.sources.workspace import Workspace
+from linepulse.toolkit.small_tables import local_table
 from tests.building import at, by, document, records, report, write_table
 from tests.comparing import assert_same_rows
 from tests.expectations import accuracy_and_f1, assert_decisions, assert_fifth_held_out, assert_stratified, held_out
