@@ -58,6 +58,28 @@ BATCH_MODULES = (
 STREAM_MODULES = (uploads, readings, scores, triggers)
 WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_records}
 TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+OPTION_HELP = {
+    "batch": "the delivery's number, which must rise from one delivery to the next",
+    "batches": "how many batches the first load takes",
+    "bytes_per_batch": "the most input that one micro-batch reads",
+    "cooldown": "the least time between two launches, such as 30m",
+    "family": "fibre or copper",
+    "follow": "keep looking for new files instead of stopping after those present",
+    "index_dir": "the output folder of cause_index_build, to search instead of the catalog",
+    "interval": "the time between two refreshes, such as 30s",
+    "lateness": "how late a record may be, such as 7d; bounds the state of streams that remember records",
+    "length": "the number of devices on each list",
+    "margin": "by how much a challenger's accuracy must exceed the champion's",
+    "model": "the language model's client, as package.module:function",
+    "model_dir": "the folder that holds the champions, if not the output folder",
+    "rebuild": "first rebuild the stored table that the job reads",
+    "refreshes": "how many refreshes to run; 0 for no end",
+    "retrain": "first train a new model instead of taking the saved one",
+    "schedule": "the time without a launch after which one is due, such as 6h",
+    "strict": "end in failure when a gate or a stage fails",
+    "target_recall": "the share of true neighbours at which the search stops",
+    "vendors": "the vendors to compare",
+}
 
 
 def jobs() -> dict[str, Job]:
@@ -101,8 +123,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: typing.Any, de
         details = {"nargs": "+"}
     else:
         details = {"type": {timedelta: duration, Family: family}.get(kind, kind)}
-    shown = getattr(default, "name", default)
-    parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {shown}", **details)
+    about = OPTION_HELP[name] + ("" if default is None else f" (default: {getattr(default, 'name', default)})")
+    parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, **details)
 
 
 def build_parser() -> argparse.ArgumentParser:

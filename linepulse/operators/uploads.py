@@ -70,10 +70,14 @@ def upload_order() -> Column:
     return F.struct("modified_at", "upload_id")
 
 
+def latest_ids(uploads: DataFrame) -> DataFrame:
+    """The ``upload_id`` of each object's latest version, found without reading any text."""
+    return uploads.groupBy("object_key").agg(F.max_by("upload_id", upload_order()).alias("upload_id"))
+
+
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """The latest version of each object, spread over the cores. Versions are compared without reading their text."""
-    latest = uploads.groupBy("object_key").agg(F.max_by("upload_id", upload_order()).alias("upload_id"))
-    return spread(uploads).join(latest, "upload_id", "left_semi")
+    """The latest version of each object, spread over the cores."""
+    return spread(uploads).join(latest_ids(uploads), "upload_id", "left_semi")
 
 
 def header_names(old_names: Mapping[str, str] | None = None) -> Column:

@@ -19,9 +19,10 @@ def fibre_vendor_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     files whose columns are not those that the vendors share.
     """
     workspace = Workspace.at(spark, output_dir)
-    latest = uploads.latest_uploads(read_table(spark, data_dir, "csv_uploads"))
-    fibre = latest.where(F.col("feed") != uploads.COPPER_FEED)
-    odd = uploads.layout_differences(fibre, uploads.FIBRE_LAYOUT)
+    files, is_fibre = read_table(spark, data_dir, "csv_uploads"), F.col("feed") != uploads.COPPER_FEED
+    fibre = uploads.latest_uploads(files).where(is_fibre)
+    differences = uploads.layout_differences(files.where(is_fibre), uploads.FIBRE_LAYOUT)
+    odd = differences.join(uploads.latest_ids(files), "upload_id", "left_semi")
     accepted, _ = together(
         spark,
         lambda: _store_lines(workspace, fibre, FIBRE, uploads.FIBRE_LAYOUT),

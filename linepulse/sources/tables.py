@@ -45,7 +45,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     """Follow a table as a stream of its files, at most about ``bytes_per_batch`` of them in each micro-batch."""
     # As a glob, the path may name a single file as well as a folder.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    # By default, Spark would pass over a file that is dated a week before the newest one.
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(TABLES[name]).parquet(pattern)
 
 
 def per_family(build: Callable[[Family], DataFrame]) -> DataFrame:

@@ -1,10 +1,13 @@
 """Reading streams and running them into idempotent batch writers."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,23 +55,39 @@ class StreamOptions:
 
         The watermarked column is kept only if it is given a name.
         """
-        return self.with_event_time(rows, time, keep_as).dropDuplicates([key, keep_as]).drop(EVENT_TIME)
+        timed = self.with_event_time(_thin_copies(rows, key), time, keep_as)
+        return timed.dropDuplicates([key, keep_as]).drop(EVENT_TIME)
 
 
 DRAIN = StreamOptions()
+_STARTING = threading.Lock()
+
+
+def _thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that lie close together, before any shuffle.
+
+    In a stream, ``dropDuplicates`` has no partial step, so all copies of a much-redelivered row would go to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply :data:`STATE_SETTINGS` where the session has no opinion. A query copies the settings when it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def caching(write: Writer) -> Writer:

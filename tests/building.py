@@ -1,6 +1,7 @@
 """Building small input tables and reading what jobs wrote."""
 
 import json
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linepulse.sources.schemas import TABLES
+from linepulse.toolkit.blocks import BLOCK_ROWS_SETTING
 
 START = datetime(2026, 3, 2)
 
@@ -18,6 +20,16 @@ def at(**offset) -> datetime:
     return START + timedelta(**offset)
 
 
+@contextmanager
+def oversized_keys(spark):
+    """Make keys of a few dozen rows count as oversized."""
+    spark.conf.set(BLOCK_ROWS_SETTING, 60)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BLOCK_ROWS_SETTING)
+
+
 def _arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES[name])))
 

@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from linepulse.session import start_session
-from linepulse.toolkit.blocks import BLOCK_ROWS_SETTING
 from tests import awkward
-from tests.building import write_table
+from tests.building import oversized_keys, write_table
 
 
 @pytest.fixture(scope="session")
@@ -28,10 +27,8 @@ def spark():
 
 @pytest.fixture
 def small_blocks(spark):
-    """Make keys of a few dozen rows count as oversized."""
-    spark.conf.set(BLOCK_ROWS_SETTING, 60)
-    yield
-    spark.conf.unset(BLOCK_ROWS_SETTING)
+    with oversized_keys(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -2,13 +2,14 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from linepulse.cli import jobs
-from linepulse.session import side_by_side
 from linepulse.sources.schemas import TABLES
-from tests.building import write_table
+from tests.building import oversized_keys, write_table
 from tests.comparing import assert_matches_sql
 
 
@@ -20,25 +21,32 @@ def _statement(job):
 STATED = {name: job for name, job in jobs().items() if _statement(job)}
 
 
-def _check(spark, name, folder):
-    assert_matches_sql(STATED[name](spark, folder), _statement(STATED[name]), folder)
-
-
 def test_the_statements_are_found():
     assert len(STATED) >= 71
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_ordinary_tables(spark, fleet, name):
-    _check(spark, name, fleet)
+@pytest.fixture(scope="module")
+def empty_fleet(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_table(folder, table, [])
+    return str(folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_with_oversized_keys(spark, awkward_fleet, small_blocks, name):
-    _check(spark, name, awkward_fleet)
+@pytest.fixture(scope="module", params=["fleet", "awkward_fleet", "empty_fleet"])
+def comparisons(request, spark):
+    """The finished comparisons of the selected jobs on one set of tables. They run several at a time."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
 
+    def compare(job):
+        assert_matches_sql(job(spark, folder), _statement(job), folder)
 
-def test_empty_tables(spark, data):
-    for table in TABLES:
-        write_table(data, table, [])
-    side_by_side(spark, lambda name: _check(spark, name, data), STATED)
+    blocks = oversized_keys(spark) if request.param == "awkward_fleet" else nullcontext()
+    with blocks, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, STATED[name]) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_result_matches_sql(comparisons, name):
+    comparisons[name].result()

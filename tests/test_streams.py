@@ -1,7 +1,11 @@
 """Streams fed out of order in several batches, and stopped at the worst moments, end with the same tables."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,3 +103,26 @@ def test_readings_beyond_the_lateness_limit_are_ignored(spark, data, output):
         write_table(data, "fibre_readings", [{"reading_id": reading_id, "measured_at": at(days=day)}])
         hours = readings.stream_city_health(spark, data, output, options=StreamOptions(lateness=timedelta(days=7)))
     assert [row.window_start for row in hours.collect()] == [at(days=10)]
+
+
+def test_a_following_stream_picks_up_a_file_that_lands_later_with_an_old_date(spark, tmp_path, data, output):
+    def wait_for_batch(number):
+        while not Path(output, "streams", "latest_reading", "checkpoint", "commits", str(number)).exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    write_table(data, "fibre_readings", [{"reading_id": 1, "device_id": "a"}])
+    write_table(tmp_path, "fibre_readings", [{"reading_id": 2, "device_id": "a"}])
+    late = tmp_path / "fibre_readings.parquet" / "part-0.parquet"
+    os.utime(late, (1, 1))
+    options, deadline = StreamOptions(follow=True, interval=timedelta(seconds=0.2)), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(readings.stream_latest_reading, spark, data, output, options=options)
+        try:
+            wait_for_batch(0)
+            Path(data, "fibre_readings.parquet", "late.parquet").hardlink_to(late)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().first().reading_id == 2
