@@ -8,8 +8,6 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linepulse.operators.replies import CAUSES_ASKED
-
 PROMPTS_PER_CALL = 16
 PAUSES_SECONDS = (1, 4)
 
@@ -45,7 +43,7 @@ def ask(prompt: Column, factory: str) -> Column:
 
 def knowledge_base_reply() -> Column:
     """A reply in the form that the model is asked for, worded from a device's ``ranking`` and ``sentence``."""
-    ranking = F.slice("ranking", 1, CAUSES_ASKED)
+    ranking = F.col("ranking")
     best = F.get(ranking, 0)
 
     def member(entry: Column) -> Column:

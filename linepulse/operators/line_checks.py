@@ -82,7 +82,8 @@ def unexplained_errors(copper: DataFrame) -> DataFrame:
     """The readings with fewer or more CRC errors than their noise margin explains."""
     band, errors = line_rules.expected_crc_errors(F.col(SNR)), F.col(ERRORS)
     outliers = copper.where(is_finite(SNR) & ~errors.between(band["crc_low"], band["crc_high"]))
-    return outliers.select("reading_id", "device_id", SNR, ERRORS).distinct().withColumns(
+    distinct = outliers.select("reading_id", "device_id", SNR, ERRORS).distinct()
+    return distinct.withColumns(
         {
             "crc_low": band["crc_low"],
             "crc_high": band["crc_high"],

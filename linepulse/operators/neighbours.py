@@ -1,13 +1,12 @@
 """Approximate nearest neighbours among all symptom vectors, with work that grows in step with their number.
 
-Each vector gets a signature: the side on which it lies of each of many planes through the data. Sorted by signature,
-similar vectors end up close together, so each is compared only with the rows around it (an LSH forest; Bawa, Condie
-and Ganesan, 2005). A sort has no buckets that could overflow, however many vectors are equal. One ordering misses
-some neighbours, so orderings with new planes are added until an exact search for a sample of vectors shows that
-enough have been found.
+Each vector gets a signature: the side on which it lies of each of many planes through the data. Spark sorts by
+signature, which brings similar vectors close together (an LSH forest; Bawa, Condie and Ganesan, 2005), and each run
+of consecutive rows is searched on its own. A sort has no buckets that could overflow, however many vectors are
+equal. One ordering parts some neighbours, so orderings with new planes are added until an exact search for a sample
+of vectors shows that enough have been found.
 """
 
-import math
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -30,9 +29,10 @@ NEIGHBOURS = 5
 TARGET_RECALL = 0.95
 SAMPLE_SIZE = 400
 PLANES = 192
-REACH = 384
-RUN_ROWS = 16_384
-FIRST_ORDERINGS, MOST_ORDERINGS = 4, 512
+FIRST_ORDERINGS, MOST_ORDERINGS = 2, 512
+RUN_ROWS = 32_768
+CELL_ROWS, CELLS_SEARCHED = 64, 8
+DISTANCES_AT_ONCE = 2_000_000
 
 _PAIRS = "vector_id BIGINT, neighbour_id BIGINT, squared_distance DOUBLE"
 
@@ -70,10 +70,10 @@ def _nearest(pairs: DataFrame, count: int) -> DataFrame:
 
 def _pairs_in_orderings(vectors: DataFrame, total: int, sample: pa.Table, orderings: range, count: int) -> DataFrame:
     schema = "vector_id BIGINT, family STRING, embedding ARRAY<FLOAT>, ordering BIGINT, signature BINARY"
-    signed = vectors.mapInArrow(partial(_sign, sample=_points(sample), orderings=orderings), schema)
+    signed = vectors.mapInArrow(partial(_sign, sample=_Vectors.of(sample).points, orderings=orderings), schema)
     key = ["family", "ordering", "signature", "vector_id"]
     most = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(most, math.floor(total * len(orderings) / (8 * REACH))))
+    partitions = max(1, min(most, total * len(orderings) // (RUN_ROWS // 2)))
     return (
         signed.repartitionByRange(partitions, *key)
         .sortWithinPartitions(*key)
@@ -93,8 +93,19 @@ def _recall(found: DataFrame, radii: DataFrame) -> float:
     return found.join(F.broadcast(radii), "vector_id").agg(F.coalesce(F.avg(within), F.lit(1.0))).first()[0]
 
 
-def _points(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, DIMENSIONS)
+class _Vectors:
+    """Some of a task's vectors, as arrays."""
+
+    def __init__(self, ids: np.ndarray, points: np.ndarray):
+        self.ids, self.points = ids, points
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Vectors":
+        values = rows["embedding"].combine_chunks().flatten().to_numpy()
+        return cls(rows["vector_id"].to_numpy(), values.astype(np.float64).reshape(-1, DIMENSIONS))
+
+    def take(self, places: np.ndarray) -> "_Vectors":
+        return _Vectors(self.ids[places], self.points[places])
 
 
 def _family_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -114,45 +125,67 @@ def _family_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield from split(held)
 
 
-def _closest(queries: pa.Table, candidates: pa.Table, count: int) -> pa.RecordBatch:
-    """Each query's ``count`` nearest candidates other than itself."""
-    left, right = _points(queries), _points(candidates)
-    left_ids, right_ids = queries["vector_id"].to_numpy(), candidates["vector_id"].to_numpy()
-    relative = (right**2).sum(axis=1) - 2 * left @ right.T
-    relative[left_ids[:, None] == right_ids] = np.inf
-    kept = min(count, len(right))
-    chosen = np.argpartition(relative, kept - 1, axis=1)[:, :kept].ravel()
-    asking = np.repeat(np.arange(len(left)), kept)
-    pairs = pa.record_batch(
-        [left_ids[asking], right_ids[chosen], ((left[asking] - right[chosen]) ** 2).sum(axis=1)],
-        names=["vector_id", "neighbour_id", "squared_distance"],
+def _closest(queries: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
+    """For each query, the places of its ``count`` nearest candidates, or of all if there are fewer."""
+    kept, lengths = min(count, len(candidates)), (candidates**2).sum(axis=1)
+    pieces = np.array_split(queries, 1 + len(queries) * len(candidates) // DISTANCES_AT_ONCE)
+    return np.concatenate(
+        [np.argpartition(lengths - 2 * piece @ candidates.T, kept - 1)[:, :kept].copy() for piece in pieces]
     )
-    return pairs.filter(left_ids[asking] != right_ids[chosen])
+
+
+def _best_pairs(queries: _Vectors, searches: Iterable[tuple[np.ndarray, _Vectors]], count: int) -> pa.RecordBatch:
+    """Each query's nearest others, with true distances. A search names places of queries and their candidates."""
+    distances = np.full((len(queries.ids), count), np.inf)
+    neighbours = np.zeros(distances.shape, np.int64)
+    for places, candidates in searches:
+        asking = queries.take(places)
+        near = candidates.take(_closest(asking.points, candidates.points, count + 1))
+        measured = ((asking.points[:, None] - near.points) ** 2).sum(axis=2)
+        offered = np.hstack([distances[places], np.where(near.ids == asking.ids[:, None], np.inf, measured)])
+        best = np.argsort(offered)[:, :count]
+        distances[places] = np.take_along_axis(offered, best, axis=1)
+        neighbours[places] = np.take_along_axis(np.hstack([neighbours[places], near.ids]), best, axis=1)
+    found = np.isfinite(distances)
+    columns = [np.repeat(queries.ids, found.sum(axis=1)), neighbours[found], distances[found]]
+    return pa.record_batch(columns, names=["vector_id", "neighbour_id", "squared_distance"])
+
+
+def _search_run(run: _Vectors, count: int, seed: int) -> pa.RecordBatch:
+    """Search a run by its cells: each vector belongs to the nearest of some random pivots and searches a few."""
+    _, firsts, kinds = np.unique(run.points, axis=0, return_index=True, return_inverse=True)
+    pivots = run.points[np.random.default_rng(seed).choice(firsts, 1 + len(firsts) // CELL_ROWS, replace=False)]
+    # Of equal vectors, no more than can be neighbours need to be candidates.
+    by_kind = np.argsort(kinds, kind="stable")
+    copy_number = np.arange(len(kinds)) - np.searchsorted(kinds[by_kind], kinds[by_kind])
+    candidates = run.take(by_kind[copy_number <= count])
+    homes = _closest(candidates.points, pivots, 1)[:, 0]
+    searched_by = np.zeros((len(pivots), len(kinds)), bool)
+    np.put_along_axis(searched_by.T, _closest(run.points, pivots, CELLS_SEARCHED), True, axis=1)
+    searches = ((np.flatnonzero(searched_by[cell]), candidates.take(homes == cell)) for cell in np.unique(homes))
+    return _best_pairs(run, searches, count)
 
 
 def _sign(batches: Iterable[pa.RecordBatch], sample: np.ndarray, orderings: range) -> Iterator[pa.RecordBatch]:
     """Every vector once per ordering, with its signature. Each plane lies midway between two sampled vectors."""
     for batch in batches:
-        points = _points(pa.table(batch))
+        points = _Vectors.of(pa.table(batch)).points
         for ordering in orderings:
             here, there = sample[np.random.default_rng(ordering).integers(len(sample), size=(2, PLANES))]
             sides = points @ (here - there).T > ((here - there) * (here + there)).sum(axis=1) / 2
             packed = pa.py_buffer(np.packbits(sides, axis=1).tobytes())
             signatures = pa.Array.from_buffers(pa.binary(PLANES // 8), len(batch), [None, packed]).cast(pa.binary())
-            yield batch.append_column("ordering", pa.repeat(ordering, len(batch))).append_column(
-                "signature", signatures
-            )
+            numbered = batch.append_column("ordering", pa.repeat(ordering, len(batch)))
+            yield numbered.append_column("signature", signatures)
 
 
 def _scan(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Compare each row of a sorted task with at least :data:`REACH` rows on either side in the same ordering."""
     for run in _family_runs(batches):
-        for ordering in run["ordering"].unique():
-            rows = run.filter(pc.field("ordering") == ordering)
-            for start in range(0, len(rows), REACH):
-                yield _closest(rows[start : start + REACH], rows[max(0, start - REACH) : start + 2 * REACH], count)
+        for ordering in run["ordering"].unique().to_pylist():
+            yield _search_run(_Vectors.of(run.filter(pc.field("ordering") == ordering)), count, ordering)
 
 
 def _search_exactly(batches: Iterable[pa.RecordBatch], sample: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
     for run in _family_runs(batches):
-        yield _closest(sample.filter(pc.field("family") == run["family"][0]), run, count)
+        queries = _Vectors.of(sample.filter(pc.field("family") == run["family"][0]))
+        yield _best_pairs(queries, [(np.arange(len(queries.ids)), _Vectors.of(run))], count)

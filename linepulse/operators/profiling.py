@@ -10,7 +10,7 @@ from linepulse.functions.health import is_health_class
 from linepulse.functions.numbers import finite, is_finite
 from linepulse.functions.times import week_start
 from linepulse.functions.trend import SERIES_LENGTH
-from linepulse.operators.cleaning import is_placed, named_device, or_unknown, with_every_family
+from linepulse.operators.cleaning import finite_features, is_placed, named_device, or_unknown, with_every_family
 from linepulse.operators.gauges import ALL
 from linepulse.toolkit.scratch import materialize
 from linepulse.toolkit.timeline import Timeline, distinct_by_key, overall, preceding
@@ -83,9 +83,7 @@ def class_quantiles(values: DataFrame) -> DataFrame:
     """Estimated :data:`PERCENTILES` of each feature per health class, from mergeable summaries."""
     estimates = F.percentile_approx("value", [pct / 100 for pct in PERCENTILES], QUANTILE_ACCURACY)
     groups = values.where(is_health_class()).groupBy(*FEATURE, "health_score")
-    summaries = groups.agg(F.count("*").alias("n"), estimates.alias("estimate")).withColumn(
-        "pct", F.lit(list(PERCENTILES))
-    )
+    summaries = groups.agg(F.count("*").alias("n"), F.lit(list(PERCENTILES)).alias("pct"), estimates.alias("estimate"))
     listed = summaries.select(*FEATURE, "health_score", "n", F.inline(F.arrays_zip("pct", "estimate")))
     return listed.select(*FEATURE, "health_score", "pct", "n", "estimate")
 
@@ -101,9 +99,8 @@ def active_devices(readings: DataFrame) -> DataFrame:
         F.get(F.lit(["day_city", "day", "city", "total"]), F.grouping_id().cast("int")).alias("breakdown"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"),
     )
-    return merged.select(
-        "family", "breakdown", F.col("day").cast("string").alias("report_day"), "city", "devices"
-    ).fillna(ALL)
+    report_day = F.col("day").cast("string").alias("report_day")
+    return merged.select("family", "breakdown", report_day, "city", "devices").fillna(ALL)
 
 
 def weekly_values(readings: DataFrame, family: Family) -> DataFrame:
@@ -133,16 +130,24 @@ def weekly_drift(values: DataFrame) -> DataFrame:
         n=overall("sum", "now"),
         n_before=overall("sum", "before"),
     )
-    return cumulative.rows().where("n > 0 AND n_before > 0").groupBy(*keys, "n", "n_before").agg(
+    comparable = cumulative.rows().where("n > 0 AND n_before > 0")
+    return comparable.groupBy(*keys, "n", "n_before").agg(
         F.expr("sum(value * now) / n - sum(value * before) / n_before AS mean_shift"),
         F.expr("max(abs((below + now) / n - (below_before + before) / n_before)) AS ks_distance"),
     )
 
 
-def device_values(readings: DataFrame, family: Family) -> DataFrame:
-    """:func:`feature_values` of the distinct readings that have a device."""
-    named = readings.where(F.col("device_id").isNotNull()).select("device_id", "reading_id", *family.features)
-    return feature_values(distinct_by_key(named, ["device_id"], "reading_id"), family, ["device_id"])
+def device_spreads(readings: DataFrame, family: Family) -> DataFrame:
+    """Per device and feature, the number of distinct finite ``readings`` and, from two on, their ``deviation``."""
+
+    def spread(name: str) -> Column:
+        figures = {"feature": F.lit(name), "readings": F.count(name), "deviation": F.stddev_samp(name)}
+        return F.struct(*(value.alias(key) for key, value in figures.items()))
+
+    named = readings.where(F.col("device_id").isNotNull()).select("device_id", "reading_id", *finite_features(family))
+    devices = distinct_by_key(named, ["device_id"], "reading_id").groupBy("device_id")
+    spreads = devices.agg(F.array(*map(spread, family.features)).alias("features"))
+    return spreads.select("device_id", F.inline("features")).where("readings > 1")
 
 
 def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, tie: str, fraction: float) -> DataFrame:
@@ -156,12 +161,9 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, tie: str, f
     return around.groupBy(*keys).agg((F.min(value) + between * (F.max(value) - F.min(value))).alias("quantile"))
 
 
-def fluctuating_devices(values: DataFrame) -> DataFrame:
-    """The devices and features whose standard deviation is above that of three quarters of the fleet."""
-    spreads = values.groupBy("family", "device_id", "feature").agg(
-        F.count("*").alias("readings"), F.stddev_samp("value").alias("deviation")
-    )
-    spreads = materialize(spreads.where("readings > 1"))
+def fluctuating_devices(spreads: DataFrame) -> DataFrame:
+    """The rows of :func:`device_spreads` whose deviation is above that of three quarters of their family."""
+    spreads = materialize(spreads)
     limits = exact_quantile(spreads, FEATURE, "deviation", "device_id", UNSTABLE_QUANTILE)
     # One limit per feature: nine rows at most.
     compared = spreads.join(F.broadcast(limits), list(FEATURE))

@@ -110,11 +110,8 @@ def generate_diagnoses(
         "if(parsed, 'language_model', 'knowledge_base') AS answered_by",
         "if(parsed, raw_response, fallback) AS raw_response",
     )
-    diagnoses = replies.parse_replies(answers, numbers_as_text=True).select(
-        *DEVICE, "score_id", "answered_by", "principal_cause", replies.cause_summary().alias(
-            "summary"
-        ), "explanation", "advice"
-    )
+    read = replies.parse_replies(answers, numbers_as_text=True).withColumn("summary", replies.cause_summary())
+    diagnoses = read.select(*DEVICE, "score_id", "answered_by", "principal_cause", "summary", "explanation", "advice")
     return write_records(diagnoses, workspace.path("generated_diagnoses"))
 
 

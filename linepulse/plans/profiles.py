@@ -42,7 +42,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unstable_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices whose measures fluctuate more than those of most of the fleet."""
-    return profiling.fluctuating_devices(read_fleet(spark, data_dir, profiling.device_values))
+    return profiling.fluctuating_devices(read_fleet(spark, data_dir, profiling.device_spreads))
 
 
 def city_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

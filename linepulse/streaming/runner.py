@@ -117,9 +117,8 @@ def run_stream(
         else:
             write(batch, number)
 
-    trigger = {
-        "processingTime": f"{options.interval.total_seconds()} seconds"
-    } if options.follow else {"availableNow": True}
+    every = f"{options.interval.total_seconds()} seconds"
+    trigger = {"processingTime": every} if options.follow else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
     with _state_on_disk(rows.sparkSession):
         query = writer.foreachBatch(write_once).start()

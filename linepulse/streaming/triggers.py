@@ -9,6 +9,7 @@ from linepulse.sources.schemas import TABLES
 from linepulse.sources.workspace import Workspace
 from linepulse.streaming.runner import DRAIN, StreamOptions, run_stream
 from linepulse.toolkit.frames import keep_last, union_all
+from linepulse.toolkit.small_tables import broadcast_if_small
 
 LAUNCH = ["site_id", "launch_no"]
 LAUNCH_SCHEMA = """
@@ -40,15 +41,11 @@ class TriggerTable:
         touched = self.polls.read([batch]).groupBy("site_id").agg(F.min(position).alias("earliest"))
         stored = self.launches(touched.select("site_id")).join(touched, "site_id")
         resume = keep_last(stored.where(position < F.col("earliest")), ["site_id"], position)
-        starts = touched.join(
-            resume.select("site_id", position.alias("resumed"), F.col("launch_no").alias("standing")), "site_id", "left"
-        )
+        points = resume.select("site_id", position.alias("resumed"), F.col("launch_no").alias("standing"))
+        starts = broadcast_if_small(touched.join(points, "site_id", "left"))
 
-        since = (
-            self._polls_near(starts)
-            .join(starts, "site_id")
-            .where(F.col("resumed").isNull() | (position > F.col("resumed")))
-        )
+        is_open = F.col("resumed").isNull() | (position > F.col("resumed"))
+        since = self._polls_near(starts).join(starts, "site_id").where(is_open)
         replayed = replay_polls(since, self.policy, resume_from=resume).where(F.col("outcome") == "launched")
         # The cooldown bounds a site's launches by the calendar, however many polls it has.
         number = F.zeroifnull("standing") + F.row_number().over(Window.partitionBy("site_id").orderBy(*POLL_ORDER))

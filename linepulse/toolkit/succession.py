@@ -57,10 +57,8 @@ def follow_hops(starts: DataFrame, hops: DataFrame, key: str) -> DataFrame:
         if further.isEmpty():
             return reached
         reached = materialize(reached.unionByName(further))
-        halves = hops.withColumnRenamed("target", "halfway").join(
-            hops.withColumnRenamed("origin", "halfway"), [key, "halfway"]
-        )
-        hops = materialize(halves.drop("halfway"))
+        first, second = (hops.withColumnRenamed(end, "halfway") for end in ("target", "origin"))
+        hops = materialize(first.join(second, [key, "halfway"]).drop("halfway"))
 
 
 def _no_row(blocks: DataFrame) -> Column:

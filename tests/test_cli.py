@@ -32,9 +32,8 @@ def test_a_job_writes_its_own_outputs(spark, tiny_fleet, output):
 
 
 def test_options_reach_the_job(spark, tiny_fleet, output):
-    assert cli.main(
-        ["retraining_watcher", "--input", tiny_fleet, "--output", output, "--cooldown", "365d", "--schedule", "0s"]
-    ) == 0
+    once_a_year = ["--cooldown", "365d", "--schedule", "0s"]
+    assert cli.main(["retraining_watcher", "--input", tiny_fleet, "--output", output, *once_a_year]) == 0
     sites = [row.site_id for row in spark.read.parquet(f"{output}/triggers/*").collect()]
     assert sites and len(sites) == len(set(sites))
 

@@ -90,13 +90,8 @@ def test_reboots_are_foreseen(spark, fleet, output):
 def test_odd_traffic_and_rare_firmware_stand_out(spark, data):
     def box(number, **others):
         traffic = {"bytes_received": (1 + number % 5) * 10**9, "bytes_sent": (1 + number % 3) * 10**8}
-        return {
-            "sample_id": number,
-            "device_id": str(number),
-            "measured_at": at(),
-            "uptime_s": 90_000,
-            "software_version": "4.2",
-        } | traffic | others
+        state = {"measured_at": at(), "uptime_s": 90_000, "software_version": "4.2"}
+        return {"sample_id": number, "device_id": str(number)} | state | traffic | others
 
     senders = [box(number, bytes_sent=10**10) for number in (301, 302, 303)]
     write_table(data, "gateway_counters", [*map(box, range(300)), *senders, box(315, software_version=None)])

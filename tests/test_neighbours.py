@@ -51,10 +51,10 @@ def test_families_with_fewer_than_five_others(spark, data, sizes):
     assert _recall(approx_similar_cases(spark, data).collect(), vectors) == 1
 
 
-def test_orderings_are_added_until_a_short_reach_finds_enough(spark, data, monkeypatch):
-    monkeypatch.setattr(neighbours, "REACH", 12)
+def test_orderings_are_added_until_enough_neighbours_are_found(spark, data, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
     dice = np.random.default_rng(0)
-    points = dice.normal(size=(1200, 6)) @ dice.normal(size=(6, 32))
+    points = dice.normal(size=(1200, 32))
     vectors = _vectors([*points, *[points[0]] * 600])
     write_table(data, "symptom_vectors", vectors)
     assert _recall(approx_similar_cases(spark, data, target_recall=0).collect(), vectors) < 0.9

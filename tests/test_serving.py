@@ -50,16 +50,9 @@ def champions(spark, fleet, tmp_path_factory):
     ],
 )
 def test_decisions_at_their_limits(spark, probabilities, expected):
-    row = with_decisions(
-        local_table(spark, "p_optimal DOUBLE, p_degraded DOUBLE, p_critical DOUBLE", [probabilities])
-    ).first()
-    assert (
-        row.predicted_class,
-        row.risk_level,
-        row.priority_level,
-        row.recommended_action,
-        row.auto_ticket,
-    ) == expected
+    scores = local_table(spark, "p_optimal DOUBLE, p_degraded DOUBLE, p_critical DOUBLE", [probabilities])
+    decision = ["predicted_class", "risk_level", "priority_level", "recommended_action", "auto_ticket"]
+    assert tuple(with_decisions(scores).select(*decision).first()) == expected
 
 
 def test_decision_records_are_nested_and_rounded_to_even(spark, data, output):
@@ -88,9 +81,8 @@ def test_refusals_name_the_first_fault(spark, data, output):
     _write_requests(data, verdicts)
     rows = serving.request_validation(spark, data, output).orderBy("request_id").collect()
     assert [tuple(row)[2:] for row in rows] == list(verdicts.values())
-    assert by(
-        spark.read.parquet(f"{output}/requests/outcome=quarantined"), "payload"
-    ).keys() == verdicts.keys() - {good}
+    quarantined = spark.read.parquet(f"{output}/requests/outcome=quarantined")
+    assert by(quarantined, "payload").keys() == verdicts.keys() - {good}
 
 
 def test_requests_are_answered_in_order_by_the_saved_champion(spark, champions, data, output):
