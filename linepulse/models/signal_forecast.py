@@ -43,6 +43,7 @@ def fit_forecaster(train: DataFrame) -> PipelineModel:
 def forecasts(model: PipelineModel, devices: DataFrame) -> DataFrame:
     """Each device's last known signal, the forecast of the tenth, and what the tenth really was."""
     return model.transform(_with_offsets(devices)).select(
+        "family",
         "device_id",
         "data_split",
         F.col("signals")[KNOWN - 1].alias("last_known"),

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.families import SEED
+from linepulse.families import SEED, Family
+from linepulse.toolkit.scratch import materialize
 from linepulse.toolkit.timeline import Timeline, overall, preceding
 
 ONE_TEST_DEVICE_IN = 5
@@ -53,15 +54,16 @@ def stratify(devices: DataFrame, seed: int = SEED) -> DataFrame:
     return placed.select(*devices.columns, "class_test_size", part.alias("data_split"))
 
 
-def hold_out(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``data_split`` to a stored table: ``test`` for all rows of a random fifth of its devices, rounded up.
+def hold_out(rows: DataFrame, family: Family, seed: int = SEED) -> DataFrame:
+    """Store a family's rows and add ``family`` and ``data_split``: ``test`` for a fifth of the devices, rounded up.
 
     Only the ids are ranked, to find the last device of that fifth. The rows are then compared with it where they are.
     """
-    lots = rows.select(F.lit("all").alias("fleet"), _lot(seed), "device_id")
-    drawn = Timeline.of(lots, ["fleet"], ["_lot", "device_id"], distinct=True)
+    stored = materialize(rows.select(F.lit(family.name).alias("family"), "*"))
+    lots = stored.select("family", _lot(seed), "device_id")
+    drawn = Timeline.of(lots, ["family"], ["_lot", "device_id"], distinct=True)
     placed = drawn.accumulate(ahead=preceding("sum", F.lit(1)), devices=overall("sum", F.lit(1))).rows()
     tested = placed.where(F.col("ahead") * ONE_TEST_DEVICE_IN < F.col("devices"))
     lot, device = tested.agg(F.max(F.struct("_lot", "device_id"))).first()[0] or (0, "")
     last = F.struct(F.lit(lot).cast("long").alias("_lot"), F.lit(device).alias("device_id"))
-    return rows.withColumn("data_split", F.when(F.struct(_lot(seed), "device_id") <= last, "test").otherwise("train"))
+    return stored.withColumn("data_split", F.when(F.struct(_lot(seed), "device_id") <= last, "test").otherwise("train"))

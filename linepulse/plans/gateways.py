@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linepulse.families import FIBRE
 from linepulse.models import anomalies, reboots
 from linepulse.models.fitting import held_out_part, load_model, require_rows, save_model, train_part
 from linepulse.operators import gateways
@@ -24,8 +25,7 @@ def reboot_prediction(spark: SparkSession, data_dir: str, output_dir: str | None
     Whole devices are held out, since the samples of one device resemble each other.
     """
     workspace = Workspace.at(spark, output_dir)
-    cases = materialize(reboots.reboot_cases(read_table(spark, data_dir, COUNTERS)))
-    split = hold_out(cases)
+    split = hold_out(reboots.reboot_cases(read_table(spark, data_dir, COUNTERS)), FIBRE)
     model = reboots.fit_reboot_model(require_rows(train_part(split), "samples with a known outcome"))
     save_model(spark, model, workspace.path("reboot_model"))
     # A freshly fitted binary forest holds on to the session in its training summary and cannot be sent to tasks.

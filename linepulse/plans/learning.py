@@ -14,7 +14,6 @@ from linepulse.session import log, side_by_side
 from linepulse.sources.tables import read_table
 from linepulse.sources.workspace import Workspace, figures_of
 from linepulse.toolkit.frames import union_all
-from linepulse.toolkit.scratch import materialize
 
 
 def root_cause_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,14 +25,15 @@ def root_cause_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 
     def classify(family: Family) -> DataFrame:
         labels = known_labels(read_table(spark, data_dir, "cause_catalog"), family)
-        devices = _split(root_causes.labelled_faults(read_table(spark, data_dir, family.table), family, labels))
+        readings = read_table(spark, data_dir, family.table)
+        devices = hold_out(root_causes.labelled_faults(readings, family, labels), family)
         train = require_rows(train_part(devices), f"{family.name} devices with a known cause")
         model = root_causes.fit_cause_model(train, family, labels)
         save_model(spark, model, workspace.path(family.name, "cause_model"))
         scored = root_causes.with_candidates(model, devices, labels)
         accuracies = root_causes.accuracy_per_cause(held_out_part(scored))
         workspace.report(f"{family.name}_cause_model", causes=figures_of(accuracies))
-        listed = scored.select(F.lit(family.name).alias("family"), "*", F.inline("candidates"))
+        listed = scored.select("*", F.inline("candidates"))
         return listed.select("family", "device_id", "candidate", "true_cause", "data_split", "probability")
 
     return _for_each_family(spark, classify)
@@ -42,7 +42,7 @@ def root_cause_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 def line_rate_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the rate that a copper line should reach, show each line's gap to it, and save ``copper/rate_model``."""
     workspace = Workspace.at(spark, output_dir)
-    lines = _split(line_rate.measured_lines(read_table(spark, data_dir, COPPER.table)))
+    lines = hold_out(line_rate.measured_lines(read_table(spark, data_dir, COPPER.table)), COPPER)
     model = line_rate.fit_rate_model(require_rows(train_part(lines), "fully measured lines"))
     save_model(spark, model, workspace.path(COPPER.name, "rate_model"))
     gaps = line_rate.rate_gaps(model, lines)
@@ -57,7 +57,7 @@ def signal_sequence_forecast(spark: SparkSession, data_dir: str, output_dir: str
     workspace = Workspace.at(spark, output_dir)
 
     def forecast(family: Family) -> DataFrame:
-        devices = _split(signal_forecast.recent_signals(read_table(spark, data_dir, family.table), family))
+        devices = hold_out(signal_forecast.recent_signals(read_table(spark, data_dir, family.table), family), family)
         model = signal_forecast.fit_forecaster(
             require_rows(train_part(devices), f"{family.name} devices with ten readings")
         )
@@ -67,15 +67,11 @@ def signal_sequence_forecast(spark: SparkSession, data_dir: str, output_dir: str
             "avg(abs(forecast - actual)) AS mae", "avg(abs(last_known - actual)) AS naive_mae"
         )
         workspace.report(f"{family.name}_signal_model", **errors.first().asDict())
-        return forecasts.select(F.lit(family.name).alias("family"), "*")
+        return forecasts
 
     return _for_each_family(spark, forecast)
 
 
-def _split(devices: DataFrame) -> DataFrame:
-    return hold_out(materialize(devices))
-
-
 def _for_each_family(spark: SparkSession, learn: Callable[[Family], DataFrame]) -> DataFrame:
     """The results of all families that have something to learn from. At least one must."""
 

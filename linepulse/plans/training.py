@@ -12,7 +12,7 @@ from linepulse.models import health
 from linepulse.models.champions import Champions, beats
 from linepulse.models.fitting import held_out_part, load_model, save_model, train_part
 from linepulse.operators import evaluation
-from linepulse.operators.cleaning import device_snapshot, last_readings
+from linepulse.operators.cleaning import DEVICE, device_snapshot, last_readings
 from linepulse.operators.scoring import DECISION_COLUMNS, DECISION_SECTIONS_SCHEMA, decision_sections, with_decisions
 from linepulse.operators.splitting import class_quotas, stratify
 from linepulse.session import side_by_side, together
@@ -122,7 +122,7 @@ def write_split(workspace: Workspace, snapshot: DataFrame, family: Family) -> Da
 def read_split(workspace: Workspace, family: Family) -> DataFrame:
     """The family's stored split."""
     columns = [*(f"{name} STRING" for name in family.metadata), *(f"{name} DOUBLE" for name in family.features)]
-    schema = ", ".join(["device_id STRING, health_score INT, data_split STRING", *columns])
+    schema = ", ".join(["family STRING, device_id STRING, health_score INT, data_split STRING", *columns])
     return workspace.spark.read.schema(schema).parquet(workspace.path(family.name, "split"))
 
 
@@ -165,14 +165,14 @@ def evaluate_and_publish(workspace: Workspace, family: Family) -> Verdict:
     )
     decided = with_decisions(predictions)
     if metrics["gate_passed"]:
-        records = held_out_part(decided).select("device_id", *family.metadata, *decision_sections())
+        records = held_out_part(decided).select(*DEVICE, *family.metadata, *decision_sections())
         write_records(records, workspace.path(family.name, "decisions"))
     return Verdict(model, metrics, decided)
 
 
 def read_decisions(workspace: Workspace, family: Family) -> DataFrame:
     """The family's published decision records."""
-    schema = ", ".join([*(f"{name} STRING" for name in ("device_id", *family.metadata)), DECISION_SECTIONS_SCHEMA])
+    schema = ", ".join([*(f"{name} STRING" for name in (*DEVICE, *family.metadata)), DECISION_SECTIONS_SCHEMA])
     return read_records(workspace.spark, workspace.path(family.name, "decisions"), schema)
 
 

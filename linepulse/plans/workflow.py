@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linepulse.families import FAMILIES, Family
 from linepulse.operators.causes import with_ranked_causes
+from linepulse.operators.cleaning import DEVICE
 from linepulse.operators.scoring import is_unhealthy
 from linepulse.operators.trend import diagnose_trends
 from linepulse.plans import snapshots, training, trends
@@ -36,7 +37,7 @@ def _health(workspace: Workspace, _: str, family: Family) -> int:
 
 def _root_cause(workspace: Workspace, data_dir: str, family: Family) -> int:
     decisions = training.read_decisions(workspace, family).select(
-        "device_id",
+        *DEVICE,
         "prediction.predicted_class",
         "prediction.confidence",
         "health_metrics.risk_level",
@@ -44,7 +45,7 @@ def _root_cause(workspace: Workspace, data_dir: str, family: Family) -> int:
     )
     unhealthy = decisions.where(is_unhealthy()).join(snapshots.read_snapshot(workspace, family), "device_id")
     catalog = read_table(workspace.spark, data_dir, "cause_catalog")
-    ranked = with_ranked_causes(unhealthy.withColumn("family", F.lit(family.name)), catalog)
+    ranked = with_ranked_causes(unhealthy, catalog)
     records, seen = counting(ranked.select(*decisions.columns, "ranking"), records=F.count("*"))
     write_records(records, workspace.path(family.name, "cause_rankings"))
     return seen.get["records"]

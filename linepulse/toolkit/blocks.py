@@ -37,9 +37,10 @@ class Cuts:
         first_rate = _sampling_rate(_rows_per_block(spark, 0))
         sample = rows.select(*keys, *order).sample(first_rate, seed=0).persist()
         try:
-            total = round(sample.count() / first_rate)
+            sizes = sample.groupBy(*keys).agg((F.count("*") / first_rate).cast("long").alias("rows"))
+            total, largest = sizes.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(F.max("rows"))).first()
             per_block = _rows_per_block(spark, total)
-            if total <= per_block:
+            if largest <= per_block:
                 return cls(keys, order)
             thinned = sample.sample(_sampling_rate(per_block) / first_rate, seed=1_000_003)
             return cls(keys, order, pin(_cuts_per_key(thinned, keys, order, before, after)))

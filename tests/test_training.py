@@ -34,7 +34,7 @@ def trained(spark, fleet, tmp_path_factory):
 @pytest.mark.parametrize("sizes", [(50, 30, 20), (1, 1, 1), (7, 0, 4), (1,)])
 def test_split_sizes_are_exact(spark, sizes):
     assert_stratified(stratify(_devices(spark, sizes)).collect())
-    assert_fifth_held_out(hold_out(_devices(spark, sizes)).collect())
+    assert_fifth_held_out(hold_out(_devices(spark, sizes).drop("family"), FIBRE).collect())
 
 
 def test_the_split_depends_on_neither_row_order_nor_blocks(spark, request):
