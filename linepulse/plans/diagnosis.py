@@ -28,6 +28,9 @@ def fibre_root_cause(
 ) -> DataFrame:
     """Give each degraded or critical fibre box its measures and its parsed diagnosis, in ``fibre/diagnoses``.
 
+    Returns one row per box whose latest score is not optimal. Its ``status`` tells a diagnosis from a box without
+    readings, without a reply, or with a reply that cannot be read.
+
     Without ``rebuild``, the snapshot already stored in ``output_dir`` is taken.
     """
     return _root_cause(Workspace.at(spark, output_dir), data_dir, FIBRE, rebuild)
@@ -38,13 +41,19 @@ def copper_root_cause(
 ) -> DataFrame:
     """Give each degraded or critical copper line its measures and its parsed diagnosis, in ``copper/diagnoses``.
 
+    Returns one row per line whose latest score is not optimal. Its ``status`` tells a diagnosis from a line without
+    readings, without a reply, or with a reply that cannot be read.
+
     Without ``rebuild``, the snapshot already stored in ``output_dir`` is taken.
     """
     return _root_cause(Workspace.at(spark, output_dir), data_dir, COPPER, rebuild)
 
 
 def cause_index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the knowledge base as one document and vector per cause, in ``cause_index``, a folder per family."""
+    """Store the knowledge base as one document and vector per cause, in ``cause_index``, a folder per family.
+
+    Returns one row per cause. One whose vector is missing, short or not finite keeps its slot but is not searched.
+    """
     workspace = Workspace.at(spark, output_dir)
     documents = causes.cause_documents(read_table(spark, data_dir, "cause_catalog"))
     observed, seen = counting(documents, indexed=F.count_if("indexed"), unusable_vectors=F.count_if(~F.col("indexed")))
@@ -59,7 +68,11 @@ def read_cause_index(workspace: Workspace) -> DataFrame:
 
 
 def nearest_causes(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
-    """The three causes closest to every symptom embedding, from the index built in ``index_dir`` or the catalog."""
+    """The three causes closest to every symptom embedding, from the index built in ``index_dir`` or the catalog.
+
+    The search is exact, by squared Euclidean distance within the vector's family. It narrows a description of
+    symptoms down to the causes worth checking.
+    """
     known = read_cause_index(Workspace.at(spark, index_dir)) if index_dir else read_table(
         spark, data_dir, "cause_catalog"
     )
@@ -69,19 +82,31 @@ def nearest_causes(spark: SparkSession, data_dir: str, *, index_dir: str | None
 def approx_similar_cases(
     spark: SparkSession, data_dir: str, *, target_recall: float = neighbours.TARGET_RECALL
 ) -> DataFrame:
-    """Five similar cases for every symptom embedding, found without comparing all pairs."""
+    """Five similar cases for every symptom embedding, found without comparing all pairs.
+
+    They show support how like symptoms ended elsewhere. Distances are true, but a few of the five may not be the very
+    nearest.
+    """
     return neighbours.similar_vectors(read_table(spark, data_dir, "symptom_vectors"), target_recall=target_recall)
 
 
 def diagnosis_prompts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write to ``prompts`` what the language model is asked about every degraded or critical device."""
+    """Write to ``prompts`` what the language model is asked about every degraded or critical device.
+
+    Each prompt holds the device's latest measures and its family's whole knowledge base, and asks for three causes in
+    JSON. Devices without readings get none.
+    """
     prompted = causes.with_prompts(_unhealthy_devices(spark, data_dir), read_table(spark, data_dir, "cause_catalog"))
     records = prompted.select(*DEVICE, "score_id", "health_label", "context", "sentence", "prompt")
     return write_records(records, Workspace.at(spark, output_dir).path("prompts"))
 
 
 def rank_causes_by_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three likeliest causes of every degraded or critical device, by the knowledge base's measurable checks."""
+    """The three likeliest causes of every degraded or critical device, by the knowledge base's measurable checks.
+
+    A cause scores the share of its checks that the latest reading meets, so the ranking needs no model and can be
+    explained.
+    """
     ranked = causes.with_ranked_causes(
         _unhealthy_devices(spark, data_dir), read_table(spark, data_dir, "cause_catalog")
     )
@@ -116,12 +141,19 @@ def generate_diagnoses(
 
 
 def parse_diagnosis_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Causes and percentages out of every raw reply, with the text kept of those that cannot be read."""
+    """Causes and percentages out of every raw reply, with the text kept of those that cannot be read.
+
+    Returns one row per distinct reply. Prose around the JSON is tolerated; damage inside it is not repaired.
+    """
     return replies.tabulate_replies(read_table(spark, data_dir, "diagnosis_replies"))
 
 
 def diagnosis_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One line per diagnosed device with its probable causes and their percentages, for support staff."""
+    """One line per diagnosed device with its probable causes and their percentages, for support staff.
+
+    Only a device's latest reply counts. If that cannot be read the device has no line, since an older diagnosis could
+    mislead.
+    """
     workspace = Workspace.at(spark, output_dir)
     latest = replies.latest_replies(read_table(spark, data_dir, "diagnosis_replies"), DEVICE)
     lines = replies.parse_replies(latest, numbers_as_text=True).select(
@@ -136,7 +168,11 @@ def diagnosis_summary(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def diagnosis_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the language model's principal cause is the one that the technician found."""
+    """How often the language model's principal cause is the one that the technician found.
+
+    Returns one row per family and true cause, over the devices whose latest label is in the knowledge base. An
+    unreadable reply counts as wrong.
+    """
 
     def labels(readings: DataFrame, _: Family) -> DataFrame:
         return last_readings(readings.where(F.col("device_id").isNotNull()), ["root_cause"])
@@ -147,7 +183,11 @@ def diagnosis_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_worklist(spark: SparkSession, data_dir: str, *, length: int = 20) -> DataFrame:
-    """Per city, the devices that most surely need a technician, with the diagnosed cause where there is one."""
+    """Per city, the devices that most surely need a technician, with the diagnosed cause where there is one.
+
+    The surest come first, then those waiting longest. Both families share a city's list, and ``waiting`` counts all
+    its devices that need a visit.
+    """
     waiting = latest_scores(read_table(spark, data_dir, "model_scores"), ["city"]).where(needs_technician())
     narrow = waiting.select(or_unknown("city"), *DEVICE, "score_id", "scored_at", "p_critical")
     order = [F.desc("p_critical"), "scored_at", "score_id"]

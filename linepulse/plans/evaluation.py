@@ -19,6 +19,9 @@ VERSION = ("family", "model_version")
 def model_evaluation_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every logged model version and hold it against the deployment gate.
 
+    A version passes with a test accuracy of 0.80, a macro F1 of 0.75 and less than 0.15 between train and test
+    accuracy. Recalling under 0.55 of the degraded devices flags it for retraining.
+
     Writes ``version_metrics``: one nested JSON document per version that has test rows, whether it passes or not.
     """
     workspace = Workspace.at(spark, output_dir)
@@ -46,12 +49,19 @@ def model_evaluation_gate(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True against predicted classes on the test rows of every model version, with row percentages."""
+    """True against predicted classes on the test rows of every model version, with row percentages.
+
+    Returns all nine cells per version, which tells a harmless confusion from a missed critical device.
+    """
     return evaluation.matrix_cells(_test_predictions(spark, data_dir, VERSION), VERSION)
 
 
 def classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Precision, recall, F1 and support per class and model version; also as text, in ``version_reports``."""
+    """Precision, recall, F1 and support per class and model version; also as text, in ``version_reports``.
+
+    Each version has a row for every class that occurs in it, and three for its accuracy and its plain and weighted
+    averages.
+    """
     scored = materialize(evaluation.score_groups(_test_predictions(spark, data_dir, VERSION), VERSION))
     texts = scored.select(*VERSION, evaluation.report_text(F.col("scores")).alias("report"))
     texts.write.mode("overwrite").partitionBy(*VERSION).text(Workspace.at(spark, output_dir).path("version_reports"))
@@ -59,13 +69,21 @@ def classification_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def per_vendor_evaluation(spark: SparkSession, data_dir: str, *, vendors: Sequence[str] = MAIN_VENDORS) -> DataFrame:
-    """Whether each fibre model version works equally well for the main vendors."""
+    """Whether each fibre model version works equally well for the main vendors.
+
+    A good overall score can hide a vendor whose optics the model misreads. Returns one row per version and vendor;
+    names are matched exactly.
+    """
     predictions = _test_predictions(spark, data_dir, [*VERSION, "vendor"]).where(F.col("family") == FIBRE.name)
     return evaluation.vendor_scores(predictions, ["model_version"], vendors)
 
 
 def version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many devices change class from one model version to another, to check before a rollout."""
+    """How many devices change class from one model version to another, to check before a rollout.
+
+    Returns one row per family and pair of versions, over the devices that both have scored, each by its latest score
+    under that version.
+    """
     return compare_versions(read_table(spark, data_dir, "model_scores"))
 
 

@@ -15,7 +15,10 @@ COUNTERS = "gateway_counters"
 
 
 def reboot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect reboots from the uptime counter, and label every sample by whether one follows within twelve hours."""
+    """Detect reboots from the uptime counter, and label every sample by whether one follows within twelve hours.
+
+    Returns one row per distinct sample. The label is null where the box's samples end too soon to tell.
+    """
     return gateways.label_reboots(read_table(spark, data_dir, COUNTERS))
 
 
@@ -35,15 +38,27 @@ def reboot_prediction(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def fleet_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score, without labels, how abnormal each box's uptime, traffic and firmware are against the fleet."""
+    """Score, without labels, how abnormal each box's uptime, traffic and firmware are against the fleet.
+
+    It finds trouble that nobody has named yet. Returns one row per box, by its latest complete sample, with a score
+    from 0 to 1.
+    """
     return anomalies.anomaly_scores(materialize(anomalies.latest_behaviour(read_table(spark, data_dir, COUNTERS))))
 
 
 def wifi_channel_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend to every box the Wi-Fi channel on which it has had the fewest errors per connected station."""
+    """Recommend to every box the Wi-Fi channel on which it has had the fewest errors per connected station.
+
+    Only channels that the box has used compete, and a tie keeps the current one, since a change interrupts its
+    stations.
+    """
     return gateways.best_channels(read_table(spark, data_dir, COUNTERS))
 
 
 def wifi_switch_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wi-Fi error rates before and after a change of channel, for every pair of channels."""
+    """Wi-Fi error rates before and after a change of channel, for every pair of channels.
+
+    It tells whether changing channel pays. ``improved`` counts the changes after which a box had fewer errors per
+    station.
+    """
     return gateways.switch_effects(read_table(spark, data_dir, COUNTERS))

@@ -15,6 +15,9 @@ from linepulse.sources.workspace import Workspace, figures_of
 def fibre_vendor_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the latest version of every fibre vendor's CSV files into one typed dataset, tagged by vendor.
 
+    Returns one row per accepted line. A value that is not a number becomes null; a line with broken quoting, the
+    wrong number of fields or an impossible time is refused.
+
     Writes ``fibre/lines``, with refused lines quarantined beside the accepted ones, and ``fibre/odd_layouts``: the
     files whose columns are not those that the vendors share.
     """
@@ -34,6 +37,9 @@ def fibre_vendor_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
 def copper_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the latest version of every copper CSV file, in the current or the older layout, into one typed dataset.
 
+    Returns one row per accepted line. The older layout's CamelCase names are translated, and the columns that it
+    lacks are null.
+
     Writes ``copper/lines``, with refused lines quarantined beside the accepted ones.
     """
     latest = uploads.latest_uploads(read_table(spark, data_dir, "csv_uploads"))
@@ -42,7 +48,11 @@ def copper_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and column, how many raw values of all uploads are usable, empty or lost when made numbers."""
+    """Per feed and column, how many raw values of all uploads are usable, empty or lost when made numbers.
+
+    Ingest turns a bad number into null without complaint, so this is where a feed that has gone wrong shows. Older
+    versions of a file count too.
+    """
     return uploads.field_quality(read_table(spark, data_dir, "csv_uploads"))
 
 

@@ -40,7 +40,11 @@ def root_cause_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def line_rate_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the rate that a copper line should reach, show each line's gap to it, and save ``copper/rate_model``."""
+    """Learn the rate that a copper line should reach, show each line's gap to it, and save ``copper/rate_model``.
+
+    Returns one row per fully measured line. A large gap marks a subscriber who gets less than others with the same
+    wire.
+    """
     workspace = Workspace.at(spark, output_dir)
     lines = hold_out(line_rate.measured_lines(read_table(spark, data_dir, COPPER.table)), COPPER)
     model = line_rate.fit_rate_model(require_rows(train_part(lines), "fully measured lines"))
@@ -53,7 +57,11 @@ def line_rate_regression(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def signal_sequence_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn to forecast each device's signal three readings ahead, and save ``<family>/signal_model``."""
+    """Learn to forecast each device's signal three readings ahead, and save ``<family>/signal_model``.
+
+    Of a device's ten newest readings, the first seven forecast the tenth. Returns one row per device, with the real
+    value beside the forecast.
+    """
     workspace = Workspace.at(spark, output_dir)
 
     def forecast(family: Family) -> DataFrame:

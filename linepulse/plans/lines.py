@@ -8,30 +8,53 @@ from linepulse.sources.tables import read_table
 
 
 def fibre_rule_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every fibre reading by the temperature and laser-current limits, and compare with its label."""
+    """Classify every fibre reading by the temperature and laser-current limits, and compare with its label.
+
+    Returns one row per distinct reading. The rule is the baseline that a model has to beat, and a check on the
+    labels.
+    """
     return line_checks.classify_optics(read_table(spark, data_dir, FIBRE.table))
 
 
 def copper_rule_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every copper reading twice: by rate ratio and errors, and by noise margin and attenuation."""
+    """Classify every copper reading twice: by rate ratio and errors, and by noise margin and attenuation.
+
+    Returns one row per distinct reading. The first class says what the subscriber gets, the second what state the
+    wire is in.
+    """
     return line_checks.classify_lines(read_table(spark, data_dir, COPPER.table))
 
 
 def copper_profile_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify copper readings by the rule that belongs to their fault profile."""
+    """Classify copper readings by the rule that belongs to their fault profile.
+
+    The same noise margin means different things under crosstalk and on a worn line. Readings with another root cause
+    or incomplete measures are left out.
+    """
     return line_checks.classify_by_profile(read_table(spark, data_dir, COPPER.table))
 
 
 def line_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each copper reading's theoretical rate, its efficiency and the bandwidth that the subscriber misses."""
+    """Each copper reading's theoretical rate, its efficiency and the bandwidth that the subscriber misses.
+
+    A line far below what its margin and attenuation allow is held back by something other than the wire.
+    """
     return line_checks.capacity(read_table(spark, data_dir, COPPER.table))
 
 
 def peak_hour_snr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each copper line's noise margin drops in the evening, the sign of crosstalk."""
+    """How far each copper line's noise margin drops in the evening, the sign of crosstalk.
+
+    Returns one row per line. It is a suspect if its mean margin from 18:00 to midnight is at least 2 dB below that of
+    the other hours.
+    """
     return line_checks.evening_drop(read_table(spark, data_dir, COPPER.table))
 
 
 def crc_band_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The copper readings whose error count their noise margin cannot explain."""
+    """The copper readings whose error count their noise margin cannot explain.
+
+    Too many errors suggest impulse noise, too few a broken counter. Each row gives the expected range and the side on
+    which it was missed.
+    """
     return line_checks.unexplained_errors(read_table(spark, data_dir, COPPER.table))

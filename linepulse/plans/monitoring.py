@@ -33,32 +33,53 @@ Panel = Callable[[DataFrame], DataFrame]
 
 
 def model_kpi_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality gauges of every site's current models, overall and by vendor."""
+    """The quality gauges of every site's current models, overall and by vendor.
+
+    They come from the latest run that has metrics; a gauge without a value has no row. Unlike the deployment gate,
+    ``gatekeeping`` ignores overfitting.
+    """
     return gauges.model_gauges(read_table(spark, data_dir, "model_runs"), MODEL)
 
 
 def class_count_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices per predicted health class, in total and by vendor, city and both."""
+    """Devices per predicted health class, in total and by vendor, city and both.
+
+    Each device counts once, by its latest usable score. Totals show every class, even at 0; breakdowns show what
+    occurs.
+    """
     return _class_counts(read_table(spark, data_dir, "model_scores"))
 
 
 def cause_bucket_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagnosed devices per group of principal causes."""
+    """Diagnosed devices per group of principal causes.
+
+    The language model words its causes freely, so they are grouped by keyword. A device whose latest reply cannot be
+    read counts only in ``diagnosed_total``.
+    """
     return gauges.count_cause_buckets(principal_causes(read_table(spark, data_dir, "diagnosis_replies")))
 
 
 def risk_level_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices per trend risk level, in total and by vendor, city and both."""
+    """Devices per trend risk level, in total and by vendor, city and both.
+
+    Vendor and city are those of the tenth reading. Totals show every level, even at 0; breakdowns show what occurs.
+    """
     return gauges.count_devices(_fleet_trends(spark, data_dir), "risk_level", RISK_LEVELS)
 
 
 def urgency_slope_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices within seven readings of their threshold, and the mean slope, in total and by vendor and city."""
+    """Devices within seven readings of their threshold, and the mean slope, in total and by vendor and city.
+
+    Together they show where visits are due now and where the network is getting worse.
+    """
     return gauges.trend_gauges(_fleet_trends(spark, data_dir))
 
 
 def population_state_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All devices that have a trend, counted by their labelled health state, by vendor, city and both."""
+    """All devices that have a trend, counted by their labelled health state, by vendor, city and both.
+
+    These are the technicians' labels and not predictions, which makes them the yardstick for the class counts.
+    """
     return _state_counts(_fleet_trends(spark, data_dir))
 
 
@@ -81,7 +102,10 @@ def monitoring_refresh(
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every gauge of the dashboard, with all its breakdowns, as one snapshot in ``dashboard_gauges``."""
+    """Publish every gauge of the dashboard, with all its breakdowns, as one snapshot in ``dashboard_gauges``.
+
+    Returns one row per gauge and combination of labels, with ``ALL`` for a label that does not apply.
+    """
     snapshot = refresh(Workspace.at(spark, output_dir), data_dir, "dashboard_gauges", DASHBOARD_PANELS)
     labels = (
         F.coalesce(F.col("labels")[name], F.lit(gauges.ALL)).alias(name)

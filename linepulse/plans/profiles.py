@@ -8,22 +8,36 @@ from linepulse.sources.tables import read_fleet
 
 
 def fleet_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, devices, superseded readings and trend-ready devices, per family and vendor id prefix."""
+    """Rows, devices, superseded readings and trend-ready devices, per family and vendor id prefix.
+
+    It shows what the snapshot and the trend will leave out, and exposes ids that many boxes share.
+    """
     return profiling.fleet_shape(_columns(spark, data_dir, "device_id"))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings per health class and per root cause, with their share of the dataset."""
+    """Readings per health class and per root cause, with their share of the dataset.
+
+    Labels are counted as written, so invalid classes and stray spellings show. Unlabelled readings have no row but
+    count in the total.
+    """
     return read_fleet(spark, data_dir, lambda readings, _: profiling.label_shares(readings))
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model feature's gaps and range, ranked by its correlation with the health class."""
+    """Every model feature's gaps and range, ranked by its correlation with the health class.
+
+    Returns one row per family and feature. Glitch values are kept in, so that the range reveals them.
+    """
     return profiling.rank_by_strength(read_fleet(spark, data_dir, profiling.describe_features))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's estimated distribution per health class, to check the alarm limits against the real fleet."""
+    """Each feature's estimated distribution per health class, to check the alarm limits against the real fleet.
+
+    Returns seven percentiles per family, feature and class. Each estimate is a real value whose rank is off by far
+    less than a percent.
+    """
     values = read_fleet(
         spark, data_dir, lambda readings, family: profiling.feature_values(readings, family, ["health_score"])
     )
@@ -31,22 +45,37 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct devices that report, per day and city and over all of either."""
+    """The estimated number of distinct devices that report, per day and city and over all of either.
+
+    A sudden drop in one city points to a collector or an outage. The estimates are typically within one percent.
+    """
     return profiling.active_devices(_columns(spark, data_dir, "device_id", "measured_at", "city"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each model feature has drifted, week by week, from the week before."""
+    """How far each model feature has drifted, week by week, from the week before.
+
+    A drifted feature warns of a stale model before any label does. Returns one row per family, feature and week, with
+    the shift of the mean and the Kolmogorov-Smirnov distance.
+    """
     return profiling.weekly_drift(read_fleet(spark, data_dir, profiling.weekly_values))
 
 
 def unstable_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices whose measures fluctuate more than those of most of the fleet."""
+    """The devices whose measures fluctuate more than those of most of the fleet.
+
+    Several causes show as instability and not as a bad level. Returns one row per device and feature whose deviation
+    is above its family's upper quartile.
+    """
     return profiling.fluctuating_devices(read_fleet(spark, data_dir, profiling.device_spreads))
 
 
 def city_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which most devices of a city were degraded together."""
+    """The periods in which most devices of a city were degraded together.
+
+    That points to the network and not to the boxes. Returns one row per unbroken run of six-hour windows, with the
+    devices affected in it.
+    """
     return find_incidents(_columns(spark, data_dir, "device_id", "measured_at", "city", "health_score"))
 
 

@@ -19,6 +19,9 @@ from linepulse.toolkit.scratch import materialize
 def decision_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each logged score into health and risk scores, an action, a priority and a ticket flag.
 
+    Returns one row per distinct score. Scores with a missing or impossible probability are left out and counted in
+    the report.
+
     Writes them as nested JSON records to ``decision_records``.
     """
     workspace = Workspace.at(spark, output_dir)
@@ -39,6 +42,9 @@ def decision_records(spark: SparkSession, data_dir: str, output_dir: str | None
 def request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every scoring request against its model's features and say why it would be refused.
 
+    Returns one row per distinct request with its status and, for a missing or unreadable feature, the instance and
+    name of the first.
+
     Writes ``requests``, where the refused ones are quarantined with their payload.
     """
     checked = _checked_requests(Workspace.at(spark, output_dir), data_dir)
@@ -50,15 +56,14 @@ def request_scoring(
 ) -> DataFrame:
     """Answer the logged scoring requests with each family's champion: one decision per accepted instance.
 
-    Champions are loaded from ``model_dir``, by default ``output_dir``; a family without one gets its first from the
+    Champions come from ``model_dir``, or else from ``output_dir``, where a family without one gets its first from the
     readings. Writes one nested JSON response per request to ``responses`` and quarantines the refused requests.
     """
     workspace = Workspace.at(spark, output_dir)
-    models = Workspace.at(spark, model_dir) if model_dir else workspace
     checked = _checked_requests(workspace, data_dir)
 
     def answer(family: Family) -> DataFrame:
-        model, version = serving_model(models, data_dir, family)
+        model, version = serving_model(workspace, data_dir, family, model_dir)
         scored = predict(model, requests.accepted_instances(checked, family), family)
         labels = [F.lit(family.name).alias("family"), F.lit(version).alias("model_version")]
         return scored.select("request_id", "instance_no", *labels, *PROBABILITIES)

@@ -16,12 +16,20 @@ from linepulse.toolkit import files
 
 
 def fibre_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each fibre box's latest reading, fill its gaps with the fleet's means and write ``fibre/snapshot``."""
+    """Keep each fibre box's latest reading, fill its gaps with the fleet's means and write ``fibre/snapshot``.
+
+    This is the health model's input, one row per device. A reading without a time counts as the newest, and readings
+    without an id form the device ``nan``.
+    """
     return stored_snapshot(Workspace.at(spark, output_dir), data_dir, FIBRE)
 
 
 def copper_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each copper line's latest reading, fill its gaps with the fleet's means and write ``copper/snapshot``."""
+    """Keep each copper line's latest reading, fill its gaps with the fleet's means and write ``copper/snapshot``.
+
+    This is the health model's input, one row per device. A reading without a time counts as the newest, and readings
+    without an id form the device ``nan``.
+    """
     return stored_snapshot(Workspace.at(spark, output_dir), data_dir, COPPER)
 
 

@@ -48,12 +48,20 @@ class Verdict(NamedTuple):
 
 
 def fibre_health_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the fibre health forest on a stratified split, and save model, split and training record."""
+    """Train the fibre health forest on a stratified split, and save model, split and training record.
+
+    Returns every labelled device with its part of the split, its predicted class and its three probabilities. Classes
+    are weighted, because critical devices are few and matter most.
+    """
     return _training(Workspace.at(spark, output_dir), data_dir, FIBRE)
 
 
 def copper_health_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the copper health forest on a stratified split, and save model, split and training record."""
+    """Train the copper health forest on a stratified split, and save model, split and training record.
+
+    Returns every labelled device with its part of the split, its predicted class and its three probabilities. Classes
+    are weighted, because critical devices are few and matter most.
+    """
     return _training(Workspace.at(spark, output_dir), data_dir, COPPER)
 
 
@@ -78,7 +86,11 @@ def copper_gated_scoring(
 
 
 def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split each family's labelled devices into parts that keep the class proportions, in ``<family>/split``."""
+    """Split each family's labelled devices into parts that keep the class proportions, in ``<family>/split``.
+
+    Exactly a fifth of the devices, rounded up, is held out. A hash of the id chooses which, so a rerun gives the same
+    parts.
+    """
     workspace = Workspace.at(spark, output_dir)
 
     def split(family: Family) -> DataFrame:
@@ -90,13 +102,19 @@ def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per family and health class: its devices, how they are split, and its balanced training weight."""
+    """Per family and health class: its devices, how they are split, and its balanced training weight.
+
+    It shows before any training whether a class is too thin to learn from or to test on.
+    """
     devices = read_fleet(spark, data_dir, lambda readings, _: last_readings(readings, ["health_score"]))
     return class_quotas(devices.where(is_health_class()))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the measures by how much each family's health forest relies on them."""
+    """Rank the measures by how much each family's health forest relies on them.
+
+    Returns one row per family and feature, with its share of the impurity that the trees remove.
+    """
     workspace = Workspace.at(spark, None)
 
     def rank(family: Family) -> list[tuple]:
@@ -177,9 +195,14 @@ def read_decisions(workspace: Workspace, family: Family) -> DataFrame:
 
 
 def boosted_health_challenger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the fibre forest and boosted trees on the same split, and make the better of the two the champion."""
+    """Train the fibre forest and boosted trees on the same split, and make the better of the two the champion.
+
+    Returns both models' class for every labelled device. Test accuracy decides, then macro F1; a tie goes to the
+    forest.
+    """
     workspace = Workspace.at(spark, output_dir)
-    split = write_split(workspace, fresh_snapshot(spark, data_dir, FIBRE), FIBRE)
+    # Kept apart from the workspace's split, which belongs to the model saved beside it.
+    split = write_split(Workspace.at(spark, None), fresh_snapshot(spark, data_dir, FIBRE), FIBRE)
     trainers = {"forest": health.fit_forest, "boosted": health.fit_boosted}
 
     def contend(kind: str) -> tuple[PipelineModel, dict]:
@@ -209,10 +232,17 @@ def measure(model: PipelineModel, cases: DataFrame, family: Family) -> dict:
     return scores.select("scores.accuracy", "scores.f1_macro").first().asDict()
 
 
-def serving_model(workspace: Workspace, data_dir: str, family: Family) -> tuple[PipelineModel, str]:
-    """Load the family's champion and its version. If there is none yet, train one on all labelled devices first."""
-    champions = Champions(workspace, family)
+def serving_model(
+    workspace: Workspace, data_dir: str, family: Family, model_dir: str | None
+) -> tuple[PipelineModel, str]:
+    """Load the family's champion and its version from ``model_dir``, which must hold one, or else from the workspace.
+
+    A workspace that has no champion yet gets its first, trained on all labelled devices.
+    """
+    champions = Champions(Workspace.at(workspace.spark, model_dir) if model_dir else workspace, family)
     version = champions.reigning()
+    if version is None and model_dir:
+        raise FileNotFoundError(f"{model_dir} holds no {family.name} champion")
     if version is None:
         labelled = materialize(fresh_snapshot(workspace.spark, data_dir, family).where(is_health_class()))
         version = champions.promote(health.fit_forest(labelled, family), {"kind": "forest"})

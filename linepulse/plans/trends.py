@@ -13,14 +13,22 @@ from linepulse.sources.workspace import Workspace, figures_of
 
 
 def fibre_trend_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn each fibre box's ten readings into a wide row with slope, band and risk, in ``fibre/trend_features``."""
+    """Turn each fibre box's ten readings into a wide row with slope, band and risk, in ``fibre/trend_features``.
+
+    Only boxes with exactly ten readings are kept. The slope of the received power, from the first to the tenth, is
+    extended to -28 dBm to tell how many readings are left.
+    """
     workspace = Workspace.at(spark, output_dir)
     write_trend_features(workspace, data_dir, FIBRE)
     return read_trend_features(workspace, FIBRE)
 
 
 def copper_trend_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn each copper line's ten readings into a wide row with slope, band and risk, in ``copper/trend_features``."""
+    """Turn each copper line's ten readings into a wide row with slope, band and risk, in ``copper/trend_features``.
+
+    Only lines with exactly ten readings are kept. The slope of the noise margin, from the first to the tenth, is
+    extended to 6 dB to tell how many readings are left.
+    """
     workspace = Workspace.at(spark, output_dir)
     write_trend_features(workspace, data_dir, COPPER)
     return read_trend_features(workspace, COPPER)
@@ -73,17 +81,28 @@ def write_trend_records(workspace: Workspace, diagnosed: DataFrame, family: Fami
 
 
 def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per family: the devices seen and kept, their mean slope and the devices at each risk level."""
+    """Per family: the devices seen and kept, their mean slope and the devices at each risk level.
+
+    Only devices with exactly ten readings have a trend, so the gap between seen and kept is the part of the fleet
+    that goes unwatched.
+    """
     return trend.summarise_trends(read_fleet(spark, data_dir, trend.signal_readings))
 
 
 def critical_shortlist(spark: SparkSession, data_dir: str, *, length: int = 5) -> DataFrame:
-    """Each family's first few devices at critical trend risk, for the run report."""
+    """Each family's first few devices at critical trend risk, for the run report.
+
+    They are taken in the order of their ids, and each row also says how many critical devices its family has in all.
+    """
     return trend.first_critical(read_fleet(spark, data_dir, trend.signal_readings), length)
 
 
 def hidden_risk_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that the health model calls optimal although they are about to cross their threshold."""
+    """The devices that the health model calls optimal although they are about to cross their threshold.
+
+    The model sees only the latest reading, so it misses a device that is still fine but falling fast: one within
+    seven readings of its threshold.
+    """
     trends = trend.device_trends(read_fleet(spark, data_dir, trend.signal_readings), ["city"])
     optimal = latest_scores(read_table(spark, data_dir, "model_scores")).where(~is_unhealthy())
     hidden = trends.where(is_urgent(F.col("remaining"))).join(optimal, ["family", "device_id"])
@@ -91,12 +110,19 @@ def hidden_risk_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_trend_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend risk of the last ten readings at every reading, which also covers devices with long histories."""
+    """The trend risk of the last ten readings at every reading, which also covers devices with long histories.
+
+    Returns one row per distinct reading that has nine usable readings before it, however long ago.
+    """
     return history.rolling_risk(read_fleet(spark, data_dir, history.usable_signals))
 
 
 def alert_lead_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """How long before each device really crossed its threshold the trend alert would have fired."""
+    """How long before each device really crossed its threshold the trend alert would have fired.
+
+    Returns one row per device that fell below its threshold, with no alert if nothing warned of it. This is the time
+    that operations would have had to act; the report gives its mean per family.
+    """
     workspace = Workspace.at(spark, output_dir)
     breaches = write_parquet(
         history.lead_times(read_fleet(spark, data_dir, history.usable_signals)), workspace.path("lead_times")
@@ -111,7 +137,10 @@ def alert_lead_time(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slope forecast and its confidence band against the reading that really came next, per family and day."""
+    """The slope forecast and its confidence band against the reading that really came next, per family and day.
+
+    The slope is worth having only where its error is below that of assuming no change, which is given beside it.
+    """
     return history.backtest(read_fleet(spark, data_dir, history.usable_signals))
 
 
@@ -121,7 +150,11 @@ def days_to_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def laser_bias_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each fibre box's laser current will pass its limit, so that the box is swapped in time."""
+    """When each fibre box's laser current will pass its limit, so that the box is swapped in time.
+
+    A wearing laser draws ever more current. Returns one row per box that was read at two different times, with the
+    daily rise between its first and last reading.
+    """
     return history.laser_wear(read_table(spark, data_dir, FIBRE.table))
 
 

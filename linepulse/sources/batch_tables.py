@@ -19,16 +19,17 @@ BATCHES_PER_BASE = 16
 
 
 class BatchLog:
-    """An append-only table."""
+    """An append-only table with one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._known_batches: list[int] = []
 
     def batches(self) -> list[int]:
-        """The committed batch numbers, ascending."""
-        return [int(name) for name in files.committed_folders(self.spark, self.path)]
+        """The committed batch numbers, ascending. The writer keeps count, so a long stream lists its table once."""
+        return self._known_batches or [int(name) for name in files.committed_folders(self.spark, self.path)]
 
     def next_batch(self) -> int:
         """The number after the last committed batch."""
@@ -43,6 +44,7 @@ class BatchLog:
         if not self.has(batch):
             rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch))
             files.commit(self.spark, self._folder(batch))
+            self._known_batches = sorted({*self.batches(), batch})
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches; by default of all."""

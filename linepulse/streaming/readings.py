@@ -25,7 +25,10 @@ SERIES_SCHEMA = """
 def stream_latest_reading(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
 ) -> DataFrame:
-    """Keep every fibre box's latest reading current while readings arrive late, repeated and out of order."""
+    """Keep every fibre box's latest reading current while readings arrive late, repeated and out of order.
+
+    Returns one row per box. An older reading never replaces a newer one, and gaps are left as they are.
+    """
     folder = Workspace.at(spark, output_dir).path("streams", "latest_reading")
     readings = options.read(spark, data_dir, FIBRE.table)
     clean = readings.select(
@@ -60,7 +63,10 @@ def stream_rolling_trend(
 def stream_city_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
 ) -> DataFrame:
-    """Keep hourly health counts and received power per city and vendor, corrected when late readings arrive."""
+    """Keep hourly health counts and received power per city and vendor, corrected when late readings arrive.
+
+    Returns one row per hour, city and vendor, the newest hours included. A redelivered reading counts once.
+    """
     folder = Workspace.at(spark, output_dir).path("streams", "city_health")
     keys = ["window_start", "city", "vendor"]
     timed = options.read(spark, data_dir, FIBRE.table).where(F.col("measured_at").isNotNull())
@@ -102,7 +108,7 @@ def stream_health_scoring(
     """
     workspace = Workspace.at(spark, output_dir)
     folder = workspace.path("streams", "health_scoring")
-    model, version = serving_model(Workspace.at(spark, model_dir) if model_dir else workspace, data_dir, COPPER)
+    model, version = serving_model(workspace, data_dir, COPPER, model_dir)
     usable = all_finite(COPPER.features)
 
     def decide(readings: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class StreamOptions:
 
         The watermarked column is kept only if it is given a name.
         """
-        timed = self.with_event_time(_thin_copies(rows, key), time, keep_as)
+        timed = self.with_event_time(thin_copies(rows, key), time, keep_as)
         return timed.dropDuplicates([key, keep_as]).drop(EVENT_TIME)
 
 
@@ -63,10 +63,10 @@ DRAIN = StreamOptions()
 _STARTING = threading.Lock()
 
 
-def _thin_copies(rows: DataFrame, key: str) -> DataFrame:
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     """Drop the copies that lie close together, before any shuffle.
 
-    In a stream, ``dropDuplicates`` has no partial step, so all copies of a much-redelivered row would go to one task.
+    A stream's ``dropDuplicates`` and joins have no partial step, so all copies of a row would go to one task.
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

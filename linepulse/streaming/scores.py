@@ -9,7 +9,7 @@ from linepulse.operators.cleaning import DEVICE, or_unknown
 from linepulse.operators.scoring import is_unhealthy, latest_scores, score_order, usable_scores, with_predicted_class
 from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.workspace import Workspace
-from linepulse.streaming.runner import DRAIN, StreamOptions, run_stream
+from linepulse.streaming.runner import DRAIN, StreamOptions, run_stream, thin_copies
 from linepulse.toolkit.frames import keep_last
 
 GAUGE_SCHEMA = "family STRING, city STRING, predicted_class STRING, devices BIGINT, refreshed_at TIMESTAMP"
@@ -44,7 +44,10 @@ def stream_gauge_refresh(
 def stream_auto_tickets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
 ) -> DataFrame:
-    """Raise one ticket per device whose scores are surely critical, and update it instead of raising another."""
+    """Raise one ticket per device whose scores are surely critical, and update it instead of raising another.
+
+    A ticket holds its first and last signal, their number, and whether the device's latest score still signals.
+    """
     folder = Workspace.at(spark, output_dir).path("streams", "auto_tickets")
     signals = F.col("signals")
     scores = usable_scores(options.read(spark, data_dir, "model_scores")).select(
@@ -91,7 +94,7 @@ def _offers(scores: DataFrame, replies: DataFrame, options: StreamOptions) -> Da
     # Joining on the clock hour too spreads the replies to a much-answered score over time.
     asked = once.withColumn("due_hour", F.explode(F.array(hour, hour + HOUR)))
     narrow = replies.select(F.col("score_id").alias("about"), "reply_id", "received_at")
-    answered = options.with_event_time(narrow, "received_at", "answered")
+    answered = options.with_event_time(thin_copies(narrow, "reply_id"), "received_at", "answered")
     in_time = F.expr("answered >= asked AND answered <= asked + INTERVAL 1 HOUR")
     same_key = (F.col("score_id") == F.col("about")) & (F.col("due_hour") == floor_to_hours("received_at"))
 

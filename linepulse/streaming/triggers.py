@@ -72,7 +72,10 @@ def stream_retraining_triggers(
     policy: Policy = DEFAULT_POLICY,
     options: StreamOptions = DRAIN,
 ) -> DataFrame:
-    """Run the retraining watcher continuously: launch on new data or on schedule, never within the cooldown."""
+    """Run the retraining watcher continuously: launch on new data or on schedule, never within the cooldown.
+
+    Returns each site's launches, numbered from 1.
+    """
     triggers = TriggerTable(Workspace.at(spark, output_dir), policy)
     polls = options.read(spark, data_dir, "watcher_polls")
     run_stream(polls, "append", triggers.add, triggers.table.has, triggers.folder, options)

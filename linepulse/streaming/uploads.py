@@ -68,7 +68,11 @@ class IngestedFiles:
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = DRAIN
 ) -> DataFrame:
-    """Ingest fibre CSV files as they land, replacing the rows of any file that is uploaded again."""
+    """Ingest fibre CSV files as they land, replacing the rows of any file that is uploaded again.
+
+    Returns each object's current upload with its accepted and refused lines counted. The lines themselves are read
+    through ``IngestedFiles``.
+    """
     ingested = IngestedFiles(Workspace.at(spark, output_dir))
     run_stream(
         options.read(spark, data_dir, "csv_uploads"),

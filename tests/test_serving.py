@@ -99,6 +99,11 @@ def test_requests_are_answered_in_order_by_the_saved_champion(spark, champions,
     ]
 
 
+def test_a_model_folder_without_champions_is_an_error(spark, tiny_fleet, output):
+    with pytest.raises(FileNotFoundError, match="no copper champion"):
+        stream_health_scoring(spark, tiny_fleet, model_dir=output)
+
+
 def test_streamed_readings_are_scored_accurately(spark, champions, fleet):
     rows = stream_health_scoring(spark, fleet, model_dir=champions).collect()
     assert_decisions(rows)

@@ -94,3 +94,11 @@ def test_ordinary_keys_are_left_whole(spark):
 def test_a_window_may_not_reach_beyond_the_next_block(spark):
     with pytest.raises(ValueError, match="at most"):
         _timeline(spark, _rows(), nearby=Nearby(lambda window: {}, before=SAMPLES_PER_BLOCK + 1))
+
+
+def test_nothing_depends_on_what_executors_hold(spark, small_blocks):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(held())
+    replayed = with_incumbent(_timeline(spark, _rows()), lambda incumbent, row: row["value"] > 90)
+    assert set(held()) <= before
+    assert replayed.inputFiles() and replayed.count() == len(set(_rows()))
