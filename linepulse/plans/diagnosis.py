@@ -191,8 +191,9 @@ def dispatch_worklist(spark: SparkSession, data_dir: str, *, length: int = 20) -
     waiting = latest_scores(read_table(spark, data_dir, "model_scores"), ["city"]).where(needs_technician())
     narrow = waiting.select(or_unknown("city"), *DEVICE, "score_id", "scored_at", "p_critical")
     order = [F.desc("p_critical"), "scored_at", "score_id"]
-    listed = broadcast_if_small(first_with_count(narrow, "city", order, length, "waiting"))
-    relevant = read_table(spark, data_dir, "diagnosis_replies").join(listed, "score_id", "left_semi")
+    listed = materialize(first_with_count(narrow, "city", order, length, "waiting"))
+    wanted = broadcast_if_small(listed.select("score_id"))
+    relevant = read_table(spark, data_dir, "diagnosis_replies").join(wanted, "score_id", "left_semi")
     diagnosed = replies.parse_replies(listed.join(replies.latest_replies(relevant, ["score_id"]), "score_id", "left"))
     return diagnosed.select("city", "place", *DEVICE, "score_id", "p_critical", "principal_cause", "waiting")
 
