@@ -19,7 +19,7 @@ from linepulse.functions.trend import (
 )
 from linepulse.operators.cleaning import DEVICE, TIME_ORDER, is_placed
 from linepulse.operators.trend import with_trend
-from linepulse.toolkit.timeline import Nearby, Timeline, distinct_by_key
+from linepulse.toolkit.timeline import Nearby, Timeline, distinct_by_key, overall
 
 STEPS_BACK = SERIES_LENGTH - 1
 FEWEST_STEPS_TO_ALERT = 2
@@ -136,29 +136,23 @@ def fitted_crossings(signals: DataFrame) -> DataFrame:
     """Per device with three readings or more, a least-squares line through time and its days to the threshold.
 
     Unlike the slope between two ends, this uses every reading and the real time between them. ``r_squared`` tells
-    how much the line deserves to be believed. Figures are rounded like those of the published trend records.
+    how much the line deserves to be believed.
     """
-    day, signal = elapsed(F.expr("TIMESTAMP_NTZ '2000-01-01'"), "measured_at", DAY), F.col("signal")
+    timeline = Timeline.of(signals, DEVICE, TIME_ORDER, distinct=True)
+    devices = timeline.accumulate(last_at=overall("max", "measured_at")).rows().groupBy(*DEVICE)
+    # Days count from the device's last reading. From a fixed date they would lose digits that short series need.
+    day, signal = elapsed("last_at", "measured_at", DAY), F.col("signal")
     explained, spread = F.regr_sxy(signal, day) ** 2, F.regr_sxx(signal, day) * F.regr_syy(signal, day)
-    devices = distinct_by_key(signals, DEVICE, "reading_id").groupBy(*DEVICE)
     lines = devices.agg(
         F.count("*").alias("readings"),
-        F.max("measured_at").alias("last_at"),
-        F.regr_slope(signal, day).alias("slope"),
-        F.try_divide(explained, spread).alias("fit"),
-        (F.avg(signal) + F.regr_slope(signal, day) * (F.max(day) - F.avg(day))).alias("level"),
-    )
-    slope = F.col("slope")
-    days_left = F.when(slope < -FLAT_DB_PER_DAY, (family_threshold() - F.col("level")) / slope)
-    return lines.where("readings >= 3 AND slope IS NOT NULL").select(
-        *DEVICE,
-        "readings",
-        "last_at",
-        F.bround(slope, 4).alias("slope_per_day"),
-        F.bround("fit", 4).alias("r_squared"),
-        F.bround("level", 2).alias("fitted_signal"),
-        F.bround(days_left, 2).alias("days_to_threshold"),
+        F.max("last_at").alias("last_at"),
+        F.regr_slope(signal, day).alias("slope_per_day"),
+        F.try_divide(explained, spread).alias("r_squared"),
+        F.regr_intercept(signal, day).alias("fitted_signal"),
     )
+    slope = F.col("slope_per_day")
+    days_left = F.when(slope < -FLAT_DB_PER_DAY, (family_threshold() - F.col("fitted_signal")) / slope)
+    return lines.where("readings >= 3 AND slope_per_day IS NOT NULL").withColumn("days_to_threshold", days_left)
 
 
 def laser_wear(readings: DataFrame) -> DataFrame:

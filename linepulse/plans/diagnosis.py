@@ -14,7 +14,7 @@ from linepulse.session import together
 from linepulse.sources.formats import counting, write_parquet, write_records
 from linepulse.sources.tables import read_fleet, read_table
 from linepulse.sources.workspace import Workspace, figures_of
-from linepulse.toolkit.frames import first_with_count
+from linepulse.toolkit.frames import first_with_count, spread
 from linepulse.toolkit.scratch import materialize
 from linepulse.toolkit.small_tables import broadcast_if_small
 
@@ -76,7 +76,7 @@ def nearest_causes(spark: SparkSession, data_dir: str, *, index_dir: str | None
     known = read_cause_index(Workspace.at(spark, index_dir)) if index_dir else read_table(
         spark, data_dir, "cause_catalog"
     )
-    return causes.closest_causes(read_table(spark, data_dir, "symptom_vectors"), known)
+    return causes.closest_causes(spread(read_table(spark, data_dir, "symptom_vectors")), known)
 
 
 def approx_similar_cases(

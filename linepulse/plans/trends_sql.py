@@ -103,9 +103,8 @@ DAYS_TO_THRESHOLD = f"""
         FROM (SELECT *, epoch_us(measured_at - max(measured_at) OVER (PARTITION BY family, device_id)) / 864e8 AS day
               FROM {HISTORIES})
         GROUP BY ALL HAVING count(*) >= 3 AND min(day) < 0)
-    SELECT family, device_id, readings, last_at, round_even(slope, 4) AS slope_per_day,
-           round_even(fit ** 2, 4) AS r_squared, round_even(level, 2) AS fitted_signal,
-           CASE WHEN slope < -0.01 THEN round_even((threshold - level) / slope, 2) END AS days_to_threshold
+    SELECT family, device_id, readings, last_at, slope AS slope_per_day, fit ** 2 AS r_squared, level AS fitted_signal,
+           CASE WHEN slope < -0.01 THEN (threshold - level) / slope END AS days_to_threshold
     FROM lines"""
 
 LASER_BIAS_FORECAST = """

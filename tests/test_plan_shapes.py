@@ -8,6 +8,7 @@ from linepulse.families import FIBRE
 from linepulse.operators import trend
 from linepulse.plans import diagnosis, evaluation, gateways, lifecycle, lines, monitoring, trends
 from linepulse.sources.tables import read_table
+from tests.building import write_table
 
 
 @pytest.fixture
@@ -34,7 +35,6 @@ def test_the_wide_table_takes_one_shuffle_with_a_limit_before_it(spark, tiny_fle
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
-        (diagnosis.nearest_causes, 0),
         (trends.rolling_trend_risk, 1),
         (trends.laser_bias_forecast, 1),
         (lines.peak_hour_snr, 1),
@@ -51,6 +51,15 @@ def test_number_of_shuffles(spark, tiny_fleet, plan, job, shuffles):
     assert _shuffles(plan(job(spark, tiny_fleet))) == shuffles
 
 
+def test_vectors_are_shuffled_only_when_their_files_are_fewer_than_the_cores(spark, tiny_fleet, data, plan):
+    assert _shuffles(plan(diagnosis.nearest_causes(spark, tiny_fleet))) <= 1
+    for name in ("symptom_vectors", "cause_catalog"):
+        rows = read_table(spark, tiny_fleet, name).toArrow().to_pylist()
+        for _ in range(2 * spark.sparkContext.defaultParallelism if name == "symptom_vectors" else 1):
+            write_table(data, name, rows)
+    assert _shuffles(plan(diagnosis.nearest_causes(spark, data))) == 0
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_fleet, plan):
     assert re.search(
         r"PushedFilters: .*EqualTo\(data_split,test\)", plan(evaluation.per_vendor_evaluation(spark, tiny_fleet))

@@ -83,6 +83,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_only_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)) == "/shared"
+    assert chosen == [None]
+    assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_transient_folder(spark, str(tmp_path))
