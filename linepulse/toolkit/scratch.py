@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +40,18 @@ def short_lived_folder(spark: SparkSession) -> Iterator[str]:
         files.drop_transient_folder(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`materialize` whose tables go at the end of the block, for the steps of a loop."""
+    with short_lived_folder(spark) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, which cuts the lineage and outlives any executor."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    return _stored(rows, f"{scratch_folder(rows.sparkSession)}/rows", options)
+
+
+def _stored(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
