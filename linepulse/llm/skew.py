@@ -1,0 +1,41 @@
+"""Joins and numberings, in DataFrame operations only, that stay even when one key holds much of a table.
+
+Each splits the rows of a key into as many salted parts as there are shuffle partitions. Only one summary row per part
+ever meets the others.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(SALT, F.pmod(F.hash(spread_by, F.lit(SALT)), F.lit(parts)))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join ``table``, which has one row per ``key``. Column ``spread_by`` varies among the rows of a key."""
+    salted = _salted(rows, spread_by)
+    answers = salted.select(key, SALT).distinct().join(table, key)
+    return salted.join(answers, [key, SALT], "left").drop(SALT)
+
+
+def with_group_summary(rows: DataFrame, key: str, order: Column, spread_by: str) -> DataFrame:
+    """Add ``group_first``, the least ``order`` among the rows of the same ``key`` (never null), and ``group_size``."""
+    salted, group = _salted(rows, spread_by), Window.partitionBy(key)
+    parts = salted.groupBy(key, SALT).agg(F.min(order).alias("group_first"), F.count("*").alias("group_size"))
+    totals = {"group_first": F.min("group_first").over(group), "group_size": F.sum("group_size").over(group)}
+    return salted.join(parts.withColumns(totals), [key, SALT]).drop(SALT)
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], tier: Column, unique: str, name: str) -> DataFrame:
+    """Number the rows of each key from 0 without gaps, lower tiers first. Tiers are few; no key or tier is null."""
+    salted, part = _salted(rows, unique).withColumn("_tier", tier), [*keys, "_tier", SALT]
+    so_far = Window.partitionBy(*keys).orderBy("_tier", SALT)
+    starts = salted.groupBy(*part).count().select(*part, (F.sum("count").over(so_far) - F.col("count")).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*part).orderBy(unique)) - 1
+    return salted.join(starts, part).select(*rows.columns, (F.col("_start") + place).alias(name))
