@@ -4,9 +4,10 @@ A batch becomes visible only once its folder is committed, and a committed batch
 therefore stop at any moment and repeat its last batch: readers see each batch whole, and once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,8 @@ from linepulse.toolkit.frames import keep_last
 from linepulse.toolkit.small_tables import local_table
 
 BATCH = "_batch"
+NOTE = "_note.json"
+UNDATED = -(2**31)
 BATCHES_PER_BASE = 16
 
 
@@ -39,10 +42,12 @@ class BatchLog:
         """Whether a batch is committed."""
         return files.is_committed(self.spark, self._folder(batch))
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as the given batch, unless that batch is already there."""
+    def append(self, rows: DataFrame, batch: int, note: Any = None) -> None:
+        """Store ``rows`` as the given batch, unless it is already there. A JSON ``note`` is committed with them."""
         if not self.has(batch):
             rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch))
+            if note is not None:
+                files.write_document(self.spark, f"{self._folder(batch)}/{NOTE}", note)
             files.commit(self.spark, self._folder(batch))
             self._known_batches = sorted({*self.batches(), batch})
 
@@ -57,6 +62,11 @@ class BatchLog:
         """The rows of the last batch, for a table whose batches are full snapshots."""
         return self.read(self.batches()[-1:])
 
+    def last_note(self) -> Any:
+        """The note of the last batch, if it has one."""
+        path = f"{self._folder(self.next_batch() - 1)}/{NOTE}"
+        return files.read_document(self.spark, path) if files.exists(self.spark, path) else None
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{batch:012d}"
 
@@ -92,9 +102,17 @@ class KeyedTable:
         """The number after the last batch applied."""
         return self._changes.next_batch()
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
+    def last_note(self) -> Any:
+        """The note that was committed with the last batch, if any."""
+        return self._changes.last_note()
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._changes.read([batch]).drop(BATCH)
+
+    def upsert(self, rows: DataFrame, batch: int, note: Any = None) -> None:
         """Apply ``rows``, at most one per key, as the given batch. Numbers must rise; a repeat changes nothing."""
-        self._changes.append(rows.withColumn(BATCH, F.lit(batch).cast("long")), batch)
+        self._changes.append(rows.withColumn(BATCH, F.lit(batch).cast("long")), batch, note)
         base, changes = self._current()
         if len(changes) >= BATCHES_PER_BASE:
             self._bases.append(self._merge(base, changes, None), changes[-1])
@@ -117,3 +135,38 @@ class KeyedTable:
         if len(base) + len(changes) > 1:
             rows = keep_last(rows, self.keys, F.struct(*self.precedence, BATCH))
         return rows.select(*columns)
+
+
+def day_number(moment: str) -> Column:
+    """The days from 1970 to a timestamp, or :data:`UNDATED`."""
+    return F.coalesce(F.unix_date(F.col(moment).cast("date")), F.lit(UNDATED))
+
+
+class DailyLog:
+    """What a stream has seen, filed by the day of a ``time`` column, so that a batch opens only the days it touches.
+
+    A batch that is repeated after a stop adds its rows again, so readers must not mind copies.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time: str):
+        self.spark, self.path, self.time = spark, path, time
+        self.schema = StructType(list(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+        self.schema.add(BATCH, "long")
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch."""
+        numbered = rows.withColumn(BATCH, F.lit(batch).cast("long"))
+        dated = numbered.select(*self.schema.names, day_number(self.time).alias("day"))
+        dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
+
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The numbers of the days that some rows touch."""
+        return {day for (day,) in rows.select(day_number(self.time)).distinct().collect()}
+
+    def read(self, is_wanted: Callable[[int], bool], before: int) -> DataFrame:
+        """The rows of the wanted days, from the batches before the given one."""
+        stored = files.matching_names(self.spark, f"{self.path}/day=*")
+        folders = [f"{self.path}/{name}" for name in stored if is_wanted(int(name.removeprefix("day=")))]
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(*folders) if folders else local_table(self.spark, self.schema)
+        return rows.where(F.col(BATCH) < before).drop(BATCH)

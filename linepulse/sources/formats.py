@@ -29,13 +29,18 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_with_quarantine(rows: DataFrame, path: str, refused: Column) -> DataFrame:
-    """Overwrite ``path/outcome=accepted`` and ``path/outcome=quarantined`` in one pass, and return both as stored."""
-    sorted_out = rows.withColumn("outcome", F.when(refused, "quarantined").otherwise("accepted"))
+def write_by_outcome(rows: DataFrame, path: str, outcome: Column) -> DataFrame:
+    """Overwrite a Parquet table with a folder per ``outcome`` in one pass, and return it as stored."""
+    sorted_out = rows.withColumn("outcome", outcome)
     sorted_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(path)
     return rows.sparkSession.read.schema(sorted_out.schema).parquet(path)
 
 
+def write_with_quarantine(rows: DataFrame, path: str, refused: Column) -> DataFrame:
+    """:func:`write_by_outcome` with the outcomes ``accepted`` and ``quarantined``."""
+    return write_by_outcome(rows, path, F.when(refused, "quarantined").otherwise("accepted"))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files, each with a header."""
     rows.write.mode("overwrite").options(timestampNTZFormat=TIME_FORMAT, **CSV_DIALECT).csv(path)

@@ -1,15 +1,22 @@
 """Reading the input tables. Table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from linepulse.families import FAMILIES, Family
 from linepulse.sources.schemas import TABLES
+from linepulse.toolkit import files
 from linepulse.toolkit.frames import union_all
 
+FILES_CHECKED = 64
+_TOP_LEVEL_FIELD = re.compile(r"^  \w+ \S+ (\w+)", re.MULTILINE)
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job cannot do without."""
@@ -27,17 +34,58 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise MissingColumnsError(f"{source} lacks the column(s) {', '.join(missing)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, require: Iterable[str] = ()) -> DataFrame:
-    """Read a table with its declared schema. Absent columns read as null, unless ``require`` names them."""
-    path = table_path(data_dir, name)
-    if require:
-        require_columns(spark.read.parquet(path).columns, require, path)
-    return spark.read.schema(TABLES[name]).parquet(path)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, require: Iterable[str] = (), only: Sequence[str] = ()
+) -> DataFrame:
+    """Read a table with its declared types; with ``only``, just those files of its listing.
+
+    A column that the files lack is left out, so a job that uses it fails instead of seeing nulls. If ``require`` names
+    it, the failure comes at once.
+    """
+    path, declared = table_path(data_dir, name), _declared(name)
+    paths, options = [path + file for file in only or [""]], {"basePath": path} if any(only) else {}
+    rows = spark.read.schema(declared).options(**options).parquet(*paths)
+    found = _columns_present(rows)
+    require_columns(found, require, path)
+    if len(found) == len(declared):
+        return rows
+    return spark.read.schema(StructType([declared[column] for column in found])).options(**options).parquet(*paths)
+
+
+@cache
+def _declared(name: str) -> StructType:
+    return StructType.fromDDL(TABLES[name])
+
+
+def _columns_present(rows: DataFrame) -> list[str]:
+    """The columns that all files have. Of very many files, evenly spaced ones from first to last are looked at."""
+    spark, paths, columns = rows.sparkSession, rows._jdf.inputFiles(), rows.columns
+    footers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    count = len(paths)
+    for place in {step * (count - 1) // (FILES_CHECKED - 1) for step in range(FILES_CHECKED) if count}:
+        path = unquote(paths[place])
+        schema = footers.readFooter(spark._jsc.hadoopConfiguration(), location(path)).getFileMetaData().getSchema()
+        stored = _TOP_LEVEL_FIELD.findall(schema.toString().lower())
+        columns = [name for name in columns if name in stored or f"/{name}=" in path]
+    return columns
+
+
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Rows in the shape of an input table. Whole-number columns are rounded; what is absent or too large is null."""
+
+    def converted(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        if (field.name, "double") in rows.dtypes and isinstance(field.dataType, IntegralType):
+            value = F.round(value)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(converted, _declared(name)))
 
 
 def create_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Store rows as a new input table, columns that they lack as null. An existing table is never replaced."""
-    rows.to(StructType.fromDDL(TABLES[name])).write.mode("errorifexists").parquet(table_path(data_dir, name))
+    rows.to(_declared(name)).write.mode("errorifexists").parquet(table_path(data_dir, name))
     return read_table(rows.sparkSession, data_dir, name)
 
 
@@ -47,7 +95,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     pattern = table_path(data_dir, f"{{{name}}}")
     # By default, Spark would pass over a file that is dated a week before the newest one.
     reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-    return reader.schema(TABLES[name]).parquet(pattern)
+    has_begun = files.exists(spark, table_path(data_dir, name))
+    return reader.schema(read_table(spark, data_dir, name).schema if has_begun else _declared(name)).parquet(pattern)
 
 
 def per_family(build: Callable[[Family], DataFrame]) -> DataFrame:

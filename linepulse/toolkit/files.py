@@ -1,5 +1,6 @@
 """Small documents and markers, on any file system that the session can reach."""
 
+import hashlib
 import json
 from typing import Any
 
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 
+Listing = dict[str, list[int]]
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,6 +28,28 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(location).depth()
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def listing(spark: SparkSession, path: str) -> Listing:
+    """The size and modification time of each data file at or under ``path``, by what its name adds to ``path``."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return {"": [status.getLen(), status.getModificationTime()]}
+    found = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    rows, root = found.selectExpr("path", "length", "unix_millis(modificationTime)").collect(), str(status.getPath())
+    return {name.removeprefix(root): [size, modified] for name, size, modified in sorted(rows)}
+
+
+def fingerprint(found: Listing) -> str:
+    """A short text that changes whenever a :func:`listing` does."""
+    return hashlib.sha256(json.dumps(found).encode()).hexdigest()[:32]
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends. An existing one is refused."""
     system, location = _locate(spark, path)
@@ -86,6 +111,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a glob."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+
+
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the committed folders directly under ``parent``, sorted."""
     system, pattern = _locate(spark, f"{parent}/*/{COMMIT_MARKER}")

@@ -3,13 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.toolkit import files
 
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch folders of the current scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``, which only local sessions may leave unset."""
@@ -24,12 +27,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, kept for as long as the application runs."""
+    """A new, empty folder in the shared folder, kept until the application or a :func:`scratch_scope` ends."""
     folder = f"{shared_folder(spark)}/linepulse-{uuid.uuid4().hex}"
     files.make_transient_folder(spark, folder)
+    if (made := _SCOPE.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders that this thread makes inside the block, whose results must be stored elsewhere."""
+    made = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            files.drop_transient_folder(spark, folder)
+
+
 @contextmanager
 def short_lived_folder(spark: SparkSession) -> Iterator[str]:
     """A scratch folder that goes at the end of the block, for jobs that repeat without end."""
@@ -47,11 +65,14 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table, which cuts the lineage and outlives any executor."""
-    return _stored(rows, f"{scratch_folder(rows.sparkSession)}/rows", options)
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a shared Parquet table, which cuts the lineage and outlives any executor.
+
+    ``options`` go to the writer, and the columns ``by`` partition the table.
+    """
+    return _stored(rows, f"{scratch_folder(rows.sparkSession)}/rows", options, by)
 
 
-def _stored(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    rows.write.options(**options or {}).parquet(path)
+def _stored(rows: DataFrame, path: str, options: Mapping[str, str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    rows.write.options(**options or {}).parquet(path, partitionBy=list(by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

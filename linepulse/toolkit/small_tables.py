@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
+FILTER_WORDS = 2 * 1024 * 1024
 
 
 class Pinned(NamedTuple):
@@ -35,6 +36,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(head.table) if is_small else rows
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others, chosen without shuffling ``rows``.
+
+    However many keys are wanted, they are broadcast as a Bloom filter of at most :data:`FILTER_WORDS` longs.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).alias("_word")
+    bits = F.expr(f"shiftleft(1L, hash({key}, 1) & 63) | shiftleft(1L, hash({key}, 2) & 63)")
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
 def local_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A handful of rows as a DataFrame. Going through Arrow puts them in the plan, with no Python tasks to run."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

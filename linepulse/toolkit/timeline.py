@@ -3,7 +3,7 @@
 A window function runs all rows of a key in one task, and a factory-default device id can hold a third of a table.
 :class:`Timeline` cuts such keys into blocks of consecutive rows, runs the window per block and hands each block
 what it needs from the others: a few neighbouring rows, or their totals. Where no key is oversized, the plan is a
-plain window. Either way the table is shuffled once.
+plain window with one shuffle. Where one is, totals take a second scan, of which only that key's rows go any further.
 """
 
 from collections.abc import Callable, Sequence

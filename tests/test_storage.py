@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 from linepulse.sources import batch_tables
 from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.formats import read_csv, read_records, write_csv, write_records
+from linepulse.sources.tables import read_table
 from linepulse.toolkit import files, small_tables
-from linepulse.toolkit.scratch import materialize, shared_folder
-from linepulse.toolkit.small_tables import broadcast_if_small, local_table
-from tests.building import START
+from linepulse.toolkit.scratch import materialize, scratch_scope, shared_folder, working_tables
+from linepulse.toolkit.small_tables import broadcast_if_small, local_table, probably_among
+from tests.building import START, frame, write_table
 from tests.comparing import assert_same_rows
 
 ODD_TEXTS = ["", None, " a ", "a,b", 'a"b', '""', "a\nb", "a\r\nb", "\r", "\\", "#x", "null", "é"]
@@ -102,3 +103,28 @@ def test_only_tables_that_prove_small_are_broadcast(spark, monkeypatch):
     assert broadcast_if_small(large) is large
     assert broadcast_if_small(small) is not small
     assert broadcast_if_small(small).collect() == small.collect()
+
+
+def test_scratch_tables_go_with_their_scope(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        scoped = materialize(spark.range(3)).inputFiles()
+    with working_tables(spark) as keep:
+        kept = keep(spark.range(3)).inputFiles()
+    assert outside.count() == 3 and not any(files.exists(spark, name) for name in scoped + kept)
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 5000), (small_tables.FILTER_WORDS, 510)])
+def test_a_key_filter_loses_no_wanted_row(spark, monkeypatch, words, most):
+    monkeypatch.setattr(small_tables, "FILTER_WORDS", words)
+    passed = [row.id for row in probably_among(spark.range(5000), spark.range(0, 5000, 10), "id").collect()]
+    assert set(range(0, 5000, 10)) <= set(passed) and len(passed) <= most
+
+
+def test_a_column_counts_only_if_every_file_or_the_folder_names_have_it(spark, tmp_path, data):
+    rows = frame(spark, "fibre_readings", [{"reading_id": 1, "city": "Brô, Nord"}])
+    rows.write.partitionBy("city").parquet(f"{tmp_path}/fibre_readings.parquet")
+    assert read_table(spark, str(tmp_path), "fibre_readings").first().city == "Brô, Nord"
+    write_table(data, "fibre_readings", [])
+    rows.drop("vendor").write.mode("append").parquet(f"{data}/fibre_readings.parquet")
+    assert read_table(spark, data, "fibre_readings").columns == rows.drop("vendor").columns
