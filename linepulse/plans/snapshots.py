@@ -1,6 +1,7 @@
 """Jobs that keep the models' input table: one clean row per device."""
 
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from linepulse.functions.numbers import finite
 from linepulse.operators import cleaning
 from linepulse.sources.batch_tables import KeyedTable
 from linepulse.sources.formats import counting, read_csv, write_csv
-from linepulse.sources.tables import read_table
+from linepulse.sources.tables import read_table, table_path
 from linepulse.sources.workspace import Workspace
 from linepulse.toolkit import files
 
@@ -45,16 +46,22 @@ def write_snapshot(workspace: Workspace, data_dir: str, family: Family) -> int:
     needed = ["reading_id", "device_id", "measured_at", *family.features, *attributes]
     readings = read_table(workspace.spark, data_dir, family.table, require=needed)
     latest = cleaning.last_readings(readings, [*cleaning.finite_features(family), *attributes], rows=F.count("*"))
+    return store_snapshot(workspace, cleaning.fill_with_means(latest, readings, family.features), family)["devices"]
+
+
+def store_snapshot(workspace: Workspace, devices: DataFrame, family: Family) -> dict[str, int]:
+    """Overwrite the family's snapshot with filled devices, each with its number of ``rows``, and return the report."""
     snapshot, seen = counting(
-        cleaning.fill_with_means(latest, readings, family.features),
+        devices,
         rows_read=F.zeroifnull(F.sum("rows")),
         rows_removed=F.zeroifnull(F.sum(F.col("rows") - 1)),
         devices=F.count("*"),
         **{name: F.count_if(F.col("health_score") == label) for label, name in enumerate(HEALTH_CLASSES)},
     )
-    write_csv(snapshot.drop("rows"), workspace.path(family.name, "snapshot"))
+    columns = ["device_id", *family.features, "health_score", *family.metadata]
+    write_csv(snapshot.select(*columns), workspace.path(family.name, "snapshot"))
     workspace.report(f"{family.name}_snapshot", **seen.get)
-    return seen.get["devices"]
+    return seen.get
 
 
 def read_snapshot(workspace: Workspace, family: Family) -> DataFrame:
@@ -84,7 +91,7 @@ class DeviceTable:
             workspace.spark, workspace.path(family.name, "devices"), ", ".join(schema), ["device_id"]
         )
 
-    def merge(self, readings: DataFrame, batch: int) -> None:
+    def merge(self, readings: DataFrame, batch: int, note: Any = None) -> None:
         """Upsert the devices of one numbered batch of readings. A batch that was applied before changes nothing."""
         if self.table.has(batch):
             return
@@ -97,7 +104,8 @@ class DeviceTable:
         fresh = cleaned.select(cleaning.named_device(), *self.columns).withColumns(tallies)
         both = fresh.unionByName(self.table.read(only=fresh.select("device_id").distinct()))
         totals = {name: F.sum(name) for name in tallies}
-        self.table.upsert(cleaning.keep_last(both, ["device_id"], cleaning.reading_order(), **totals), batch)
+        merged = cleaning.keep_last(both, ["device_id"], cleaning.reading_order(), **totals)
+        self.table.upsert(merged, batch, note or self.table.last_note())
 
     def read(self) -> DataFrame:
         """The snapshot as of the last complete batch."""
@@ -112,21 +120,32 @@ class DeviceTable:
 def incremental_snapshot_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
-    """Load a history of copper readings into the device table ``copper/devices``, batch by batch, and return it.
+    """Merge the files of copper readings not seen before into the device table ``copper/devices``, and return it.
 
-    A batch is a range of record numbers, so it reads only the part of the table that holds them. The ranges are
-    kept with the table, and a load that was stopped goes on with the first one that is missing.
+    The first load goes in so many ``batches`` of record numbers, and each later delivery as one. Every batch commits,
+    with its rows, the list of files taken in and what is left of them, so a stopped job goes on where it was. A file
+    may be deleted once it is merged, but one that has changed its size is an error.
     """
-    workspace = Workspace.at(spark, output_dir)
-    devices, readings = DeviceTable(workspace, COPPER), read_table(spark, data_dir, COPPER.table)
-    plan = workspace.path(COPPER.name, "devices", "first_load")
-    if not files.is_committed(spark, plan):
+    devices = DeviceTable(Workspace.at(spark, output_dir), COPPER)
+    present = {name: size for name, (size, _) in files.listing(spark, table_path(data_dir, COPPER.table)).items()}
+
+    def finish(taken: dict[str, int], loading: list[str], ranges: list) -> None:
+        for done, (start, stop) in enumerate(ranges, 1):
+            readings = read_table(spark, data_dir, COPPER.table, only=loading)
+            left = {"taken": taken, "loading": loading, "ranges": ranges[done:]}
+            part = readings.where(F.col("reading_id").between(start, stop - 1))
+            devices.merge(part, devices.table.next_batch(), left)
+
+    progress = devices.table.last_note() or {"taken": {}, "loading": [], "ranges": []}
+    taken = progress["taken"]
+    if changed := [name for name, size in present.items() if taken.get(name, size) != size]:
+        raise ValueError(f"{table_path(data_dir, COPPER.table)}{changed[0]} has changed since it was merged")
+    finish(**progress)
+    if new := [name for name in present if name not in taken]:
+        readings, parts = read_table(spark, data_dir, COPPER.table, only=new), 1 if taken else batches
         lowest, highest = readings.agg(F.zeroifnull(F.min("reading_id")), F.zeroifnull(F.max("reading_id"))).first()
-        edges = [lowest + (highest + 1 - lowest) * batch // batches for batch in range(batches + 1)]
-        files.write_document(spark, f"{plan}/edges.json", edges)
-        files.commit(spark, plan)
-    for batch, (start, end) in enumerate(pairwise(files.read_document(spark, f"{plan}/edges.json"))):
-        devices.merge(readings.where(F.col("reading_id").between(start, end - 1)), batch)
+        edges = (lowest + (highest + 1 - lowest) * part // parts for part in range(parts + 1))
+        finish(taken | present, new, list(pairwise(edges)))
     return devices.read()
 
 

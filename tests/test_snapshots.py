@@ -51,6 +51,22 @@ def test_a_stopped_first_load_resumes_and_later_deliveries_count_once(spark, tmp
     assert (line.reading_id, line.row_count, line.snr_margin_down_db) == (9, 7, 10)
 
 
+def test_files_added_after_a_load_are_merged_once_whatever_their_ids(spark, awkward_fleet, data, output):
+    rows, table = awkward.tables()["copper_readings"], Path(data, "copper_readings.parquet")
+    for part in range(3):
+        write_table(data, "copper_readings", rows[part::3])
+        snapshots.incremental_snapshot_merge(spark, data, output)
+        # Blanked for the test: a file that has been merged must never be opened again.
+        merged = table / f"part-{part}.parquet"
+        merged.write_bytes(bytes(merged.stat().st_size))
+    result = snapshots.incremental_snapshot_merge(spark, data, output)
+    assert_matches_sql(result, snapshots_sql.INCREMENTAL_SNAPSHOT_MERGE, awkward_fleet)
+
+    merged.write_bytes(b"shorter")
+    with pytest.raises(ValueError, match="part-2.parquet has changed"):
+        snapshots.incremental_snapshot_merge(spark, data, output)
+
+
 def test_merging_survives_repeats_and_a_stop(spark, awkward_fleet, output, monkeypatch):
     rows = awkward.tables()["copper_readings"]
     first, second, third = (frame(spark, "copper_readings", rows[start::3]) for start in range(3))
