@@ -19,11 +19,12 @@ from linepulse.functions.trend import (
 )
 from linepulse.operators.cleaning import DEVICE, TIME_ORDER, is_placed
 from linepulse.operators.trend import with_trend
-from linepulse.toolkit.timeline import Nearby, Timeline, distinct_by_key, overall
+from linepulse.toolkit.timeline import Nearby, Timeline, distinct_by_key
 
 STEPS_BACK = SERIES_LENGTH - 1
 FEWEST_STEPS_TO_ALERT = 2
-FLAT_DB_PER_DAY = 0.01
+TIME_ORIGIN = "2026-01-01"
+ROUNDING_NOISE_DB = 1e-9
 CURRENT_RISK_SCHEMA = """
     last_at TIMESTAMP_NTZ, last_signal DOUBLE, slope DOUBLE, signal_std DOUBLE, remaining DOUBLE, risk_level STRING"""
 
@@ -132,27 +133,47 @@ def with_current_risk(series: DataFrame) -> DataFrame:
     )
 
 
+def timed_signals(readings: DataFrame, family: Family) -> DataFrame:
+    """Every reading that names its device. Time and ``signal`` are null unless both are usable."""
+    usable = is_placed() & is_finite(family.signal)
+    return readings.where(F.col("device_id").isNotNull()).select(
+        "device_id",
+        "reading_id",
+        F.when(usable, F.col("measured_at")).alias("measured_at"),
+        F.when(usable, F.col(family.signal)).alias("signal"),
+    )
+
+
 def fitted_crossings(signals: DataFrame) -> DataFrame:
-    """Per device with three readings or more, a least-squares line through time and its days to the threshold.
+    """Per device, a least-squares line through its :func:`timed_signals` and the days until that meets the threshold.
 
     Unlike the slope between two ends, this uses every reading and the real time between them. ``r_squared`` tells
-    how much the line deserves to be believed.
+    how much the line deserves to be believed. A device not read at two different times has no line.
     """
-    timeline = Timeline.of(signals, DEVICE, TIME_ORDER, distinct=True)
-    devices = timeline.accumulate(last_at=overall("max", "measured_at")).rows().groupBy(*DEVICE)
-    # Days count from the device's last reading. From a fixed date they would lose digits that short series need.
-    day, signal = elapsed("last_at", "measured_at", DAY), F.col("signal")
-    explained, spread = F.regr_sxy(signal, day) ** 2, F.regr_sxx(signal, day) * F.regr_syy(signal, day)
+    # Whole microseconds are exact in a double, and a near origin leaves their means many decimals.
+    tick = F.timestamp_diff("MICROSECOND", F.lit(TIME_ORIGIN).cast("timestamp_ntz"), F.col("measured_at"))
+    signal, rate = F.col("signal"), F.col("rate")
+    explained, spread = F.regr_sxy(signal, tick) ** 2, F.regr_sxx(signal, tick) * F.regr_syy(signal, tick)
+    devices = distinct_by_key(signals, DEVICE, "reading_id").groupBy(*DEVICE)
     lines = devices.agg(
-        F.count("*").alias("readings"),
-        F.max("last_at").alias("last_at"),
-        F.regr_slope(signal, day).alias("slope_per_day"),
+        F.count(signal).alias("readings"),
+        F.max("measured_at").alias("last_at"),
+        F.regr_slope(signal, tick).alias("rate"),
         F.try_divide(explained, spread).alias("r_squared"),
-        F.regr_intercept(signal, day).alias("fitted_signal"),
+        F.avg(signal).alias("level"),
+        (F.max(tick) - F.avg(tick)).alias("since_middle"),
+    )
+    change, slope = rate * F.col("since_middle"), rate * (DAY / DAY.resolution)
+    fitted = F.col("level") + change
+    return lines.select(
+        *DEVICE,
+        "readings",
+        "last_at",
+        slope.alias("slope_per_day"),
+        "r_squared",
+        fitted.alias("fitted_signal"),
+        F.when(change < -ROUNDING_NOISE_DB, (family_threshold() - fitted) / slope).alias("days_to_threshold"),
     )
-    slope = F.col("slope_per_day")
-    days_left = F.when(slope < -FLAT_DB_PER_DAY, (family_threshold() - F.col("fitted_signal")) / slope)
-    return lines.where("readings >= 3 AND slope_per_day IS NOT NULL").withColumn("days_to_threshold", days_left)
 
 
 def laser_wear(readings: DataFrame) -> DataFrame:

@@ -145,8 +145,12 @@ def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_to_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar days until each device reaches its threshold, by a least-squares line through its whole history."""
-    return history.fitted_crossings(read_fleet(spark, data_dir, history.usable_signals))
+    """The calendar days until each device reaches its threshold, by a least-squares line through its whole history.
+
+    Returns one row per device. The days count from its last usable reading, are negative once the line has crossed,
+    and are null where there is no line or it does not fall.
+    """
+    return history.fitted_crossings(read_fleet(spark, data_dir, history.timed_signals))
 
 
 def laser_bias_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,14 +98,17 @@ TREND_BACKTEST = f"""
 DAYS_TO_THRESHOLD = f"""
     WITH lines AS (
         SELECT family, device_id, threshold, count(*) AS readings, max(measured_at) AS last_at,
-               regr_slope(signal, day) AS slope, regr_intercept(signal, day) AS level,
+               CASE WHEN min(day) < 0 THEN regr_slope(signal, day) END AS slope, avg(day) AS middle,
+               CASE WHEN min(day) < 0 THEN regr_intercept(signal, day) END AS level,
                nullif(corr(signal, day), 'nan') AS fit
         FROM (SELECT *, epoch_us(measured_at - max(measured_at) OVER (PARTITION BY family, device_id)) / 864e8 AS day
               FROM {HISTORIES})
-        GROUP BY ALL HAVING count(*) >= 3 AND min(day) < 0)
-    SELECT family, device_id, readings, last_at, slope AS slope_per_day, fit ** 2 AS r_squared, level AS fitted_signal,
-           CASE WHEN slope < -0.01 THEN (threshold - level) / slope END AS days_to_threshold
-    FROM lines"""
+        GROUP BY ALL)
+    SELECT family, device_id, coalesce(readings, 0) AS readings, last_at, slope AS slope_per_day,
+           fit ** 2 AS r_squared, level AS fitted_signal,
+           CASE WHEN slope * middle > 1e-9 THEN (threshold - level) / slope END AS days_to_threshold
+    FROM (SELECT DISTINCT family, device_id FROM {READINGS} WHERE device_id IS NOT NULL)
+    LEFT JOIN lines USING (family, device_id)"""
 
 LASER_BIAS_FORECAST = """
     SELECT *, CASE WHEN slope_per_day > 0 THEN (15000 - last_bias) / slope_per_day END AS days_to_limit,

@@ -37,6 +37,7 @@ def test_the_wide_table_takes_one_shuffle_with_a_limit_before_it(spark, tiny_fle
     [
         (trends.rolling_trend_risk, 1),
         (trends.laser_bias_forecast, 1),
+        (trends.days_to_threshold, 1),
         (lines.peak_hour_snr, 1),
         (gateways.wifi_channel_choice, 1),
         (gateways.reboot_labels, 1),
@@ -51,6 +52,18 @@ def test_number_of_shuffles(spark, tiny_fleet, plan, job, shuffles):
     assert _shuffles(plan(job(spark, tiny_fleet))) == shuffles
 
 
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles"),
+    [(trends.rolling_trend_risk, 2, 1), (trends.days_to_threshold, 2, 2), (lifecycle.new_data_signals, 2, 3)],
+)
+def test_cutting_an_oversized_key_adds_at_most_a_pass_for_its_totals(
+    spark, tiny_fleet, small_blocks, plan, job, scans, shuffles
+):
+    text = plan(job(spark, tiny_fleet))
+    assert "_block" in text
+    assert (len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE)), _shuffles(text)) == (scans, shuffles)
+
+
 def test_vectors_are_shuffled_only_when_their_files_are_fewer_than_the_cores(spark, tiny_fleet, data, plan):
     assert _shuffles(plan(diagnosis.nearest_causes(spark, tiny_fleet))) <= 1
     for name in ("symptom_vectors", "cause_catalog"):

@@ -110,4 +110,13 @@ def test_a_straight_line_gives_its_own_days_to_the_threshold(spark, data):
     write_table(data, "fibre_readings", _readings(FIBRE, box=_line(-25, -0.25, 6)))
     write_table(data, "copper_readings", [])
     box = trends.days_to_threshold(spark, data).first()
-    assert (box.slope_per_day, box.r_squared, box.fitted_signal, box.days_to_threshold) == (-1, 1, -25, 3)
+    figures = (box.slope_per_day, box.r_squared, box.fitted_signal, box.days_to_threshold)
+    assert figures == pytest.approx((-1, 1, -25, 3), rel=1e-12)
+
+
+def test_slow_declines_and_short_histories_get_their_days_too(spark, data):
+    boxes = {"slow": [-27.97 - 0.002 * step for step in range(5)], "two": [-26.0, -26.5], "one": [-27.0]}
+    write_table(data, "fibre_readings", _readings(FIBRE, **boxes, stuck=[-27.1] * 7, blind=[None]))
+    write_table(data, "copper_readings", [])
+    days = dict(trends.days_to_threshold(spark, data).select("device_id", "days_to_threshold").collect())
+    assert days == pytest.approx({"slow": 2.75, "two": 0.75, "one": None, "stuck": None, "blind": None})
