@@ -3,8 +3,8 @@
 Each vector gets a signature: the side on which it lies of each of many planes through the data. Spark sorts by
 signature, which brings similar vectors close together (an LSH forest; Bawa, Condie and Ganesan, 2005), and each run
 of consecutive rows is searched on its own. A sort has no buckets that could overflow, however many vectors are
-equal. One ordering parts some neighbours, so orderings with new planes are added until an exact search for a sample
-of vectors shows that enough have been found.
+equal. One ordering parts some neighbours. Until an exact search for a sample of vectors shows that enough have been
+found, two more orderings are added at a time, and lists that have just improved try their neighbours' neighbours.
 """
 
 import sys
@@ -19,17 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.families import SEED
-from linepulse.functions.vectors import DIMENSIONS, is_usable
-from linepulse.session import log
-from linepulse.toolkit.frames import first_per_group
-from linepulse.toolkit.scratch import materialize
+from linepulse.functions.vectors import DIMENSIONS, is_usable, squared_distance
+from linepulse.toolkit.frames import first_per_group, union_all
+from linepulse.toolkit.scratch import materialize, scratch_scope, working_tables
 from linepulse.toolkit.small_tables import pin
 
 NEIGHBOURS = 5
 TARGET_RECALL = 0.95
 SAMPLE_SIZE = 400
 PLANES = 192
-FIRST_ORDERINGS, MOST_ORDERINGS = 2, 512
+ORDERINGS_AT_ONCE, MOST_ORDERINGS = 2, 512
 RUN_ROWS = 32_768
 CELL_ROWS, CELLS_SEARCHED = 64, 8
 DISTANCES_AT_ONCE = 2_000_000
@@ -40,24 +39,45 @@ _PAIRS = "vector_id BIGINT, neighbour_id BIGINT, squared_distance DOUBLE"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class RecallNotReachedError(RuntimeError):
+    """The search has not found the share of true neighbours that was asked for."""
+
+
 def similar_vectors(vectors: DataFrame, count: int = NEIGHBOURS, target_recall: float = TARGET_RECALL) -> DataFrame:
-    """For each usable vector, ``count`` near ones of its family with their true distances, nearest first."""
+    """For each usable vector, ``count`` near ones of its family with their true distances, nearest first.
+
+    Every list is as long as its family allows and the estimated recall reaches the target, or the search raises.
+    """
     usable = vectors.where(is_usable(F.col("embedding"))).select("vector_id", "family", "embedding")
-    total = usable.count()
+    size = F.col("count")
+    sums = (F.zeroifnull(F.sum(each)) for each in (size, size * F.least(size - 1, F.lit(count))))
+    total, places = usable.groupBy("family").count().agg(*sums).first()
     sample = usable.sample(min(1.0, SAMPLE_SIZE / max(total, 1)), seed=SEED).toArrow()
     radii = _true_radii(usable, sample, count)
-    found, orderings = None, range(FIRST_ORDERINGS)
-    while True:
-        pairs = _pairs_in_orderings(usable, total, sample, orderings, count)
-        pairs = pairs if found is None else pairs.unionByName(found.drop("neighbour_rank"))
-        found = materialize(_nearest(pairs, count))
-        recall = _recall(found, radii)
-        if recall >= target_recall:
-            return found
-        if orderings.stop >= MOST_ORDERINGS:
-            log.warning("neighbour search stopped at an estimated recall of %.3f", recall)
-            return found
-        orderings = range(orderings.stop, 2 * orderings.stop)
+    with working_tables(vectors.sparkSession) as keep:
+        earlier = found = None
+        for first in range(0, MOST_ORDERINGS, ORDERINGS_AT_ONCE):
+            with scratch_scope(vectors.sparkSession):
+                pairs = _pairs_in_orderings(usable, total, sample, range(first, first + ORDERINGS_AT_ONCE), count)
+                if found is not None:
+                    pairs = union_all([pairs, found, _second_neighbours(usable, found, earlier)])
+                earlier, found = found, keep(_nearest(pairs, count))
+            recall = _recall(found, radii)
+            if recall >= target_recall and found.count() == places:
+                return materialize(found)
+    raise RecallNotReachedError(f"after {MOST_ORDERINGS} orderings, recall is {recall:.3f} or some lists are short")
+
+
+def _second_neighbours(vectors: DataFrame, found: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Measure each vector against the neighbours of those neighbours that it has only just gained."""
+    pair = ["vector_id", "neighbour_id"]
+    gained = found if earlier is None else found.join(earlier, pair, "left_anti")
+    steps = gained.select(*pair).toDF("vector_id", "via").join(found.select(*pair).toDF("via", "neighbour_id"), "via")
+    here, there = (vectors.select(F.col("vector_id").alias(end), F.col("embedding").alias(f"{end}_at")) for end in pair)
+    candidates = steps.select(*pair).where("vector_id != neighbour_id").distinct()
+    located = candidates.join(here, "vector_id").join(there, "neighbour_id")
+    distance = squared_distance(F.col("vector_id_at"), F.col("neighbour_id_at"))
+    return located.select(*pair, distance.alias("squared_distance"))
 
 
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
@@ -74,8 +94,10 @@ def _pairs_in_orderings(vectors: DataFrame, total: int, sample: pa.Table, orderi
     key = ["family", "ordering", "signature", "vector_id"]
     most = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(1, min(most, total * len(orderings) // (RUN_ROWS // 2)))
+    # Stored, or choosing the ranges would sign every vector a second time.
     return (
-        signed.repartitionByRange(partitions, *key)
+        materialize(signed)
+        .repartitionByRange(partitions, *key)
         .sortWithinPartitions(*key)
         .mapInArrow(partial(_scan, count=count), _PAIRS)
     )
@@ -85,12 +107,15 @@ def _true_radii(vectors: DataFrame, sample: pa.Table, count: int) -> DataFrame:
     """For each sampled vector, the exact distance within which its neighbours lie, from one scan of all vectors."""
     pairs = vectors.mapInArrow(partial(_search_exactly, sample=sample, count=count), _PAIRS)
     nearest = first_per_group(pairs, ["vector_id"], ["squared_distance"], count, "place")
-    return pin(nearest.groupBy("vector_id").agg(F.max("squared_distance").alias("radius"))).table
+    radii = nearest.groupBy("vector_id").agg(F.max("squared_distance").alias("radius"), F.count("*").alias("places"))
+    return pin(radii).table
 
 
 def _recall(found: DataFrame, radii: DataFrame) -> float:
-    within = (F.col("squared_distance") <= F.col("radius")).cast("double")
-    return found.join(F.broadcast(radii), "vector_id").agg(F.coalesce(F.avg(within), F.lit(1.0))).first()[0]
+    """The share of the sample's places that hold a true neighbour; an empty place is a miss."""
+    hits = found.join(F.broadcast(radii), "vector_id").where("squared_distance <= radius * (1 + 1e-12)").count()
+    places = radii.agg(F.sum("places")).first()[0]
+    return hits / places if places else 1.0
 
 
 class _Vectors:

@@ -59,3 +59,15 @@ def test_orderings_are_added_until_enough_neighbours_are_found(spark, data, monk
     write_table(data, "symptom_vectors", vectors)
     assert _recall(approx_similar_cases(spark, data, target_recall=0).collect(), vectors) < 0.9
     assert _recall(approx_similar_cases(spark, data).collect(), vectors) >= 0.9
+
+    monkeypatch.setattr(neighbours, "MOST_ORDERINGS", 2)
+    with pytest.raises(neighbours.RecallNotReachedError):
+        approx_similar_cases(spark, data)
+
+
+def test_short_lists_are_filled_even_if_no_recall_is_asked_for(spark, data, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 3)
+    monkeypatch.setattr(neighbours, "CELLS_SEARCHED", 1)
+    vectors = _vectors(np.random.default_rng(0).normal(size=(60, 32)))
+    write_table(data, "symptom_vectors", vectors)
+    assert _recall(approx_similar_cases(spark, data, target_recall=0).collect(), vectors) > 0
