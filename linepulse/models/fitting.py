@@ -8,8 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.toolkit.frames import spread
-
+FEWEST_PARTITIONS, PARTITION_ROWS = 8, 1_000_000
 # Classifiers are asked for their probabilities only.
 PROBABILITY_ONLY = {"predictionCol": "", "rawPredictionCol": ""}
 
@@ -46,10 +45,17 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
+def in_fixed_order(train: DataFrame) -> DataFrame:
+    """Arrange stored rows by their content alone, so that a seed gives the same model on any files and any cluster."""
+    content = F.xxhash64(*sorted(train.columns))
+    partitions = max(FEWEST_PARTITIONS, train.count() // PARTITION_ROWS)
+    return train.repartition(partitions, content).sortWithinPartitions(content)
+
+
 def fit(estimator: Estimator, train: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit an estimator on named feature columns of a stored table."""
     first = assembler(features)
-    return PipelineModel([first, estimator.fit(first.transform(spread(train)))])
+    return PipelineModel([first, estimator.fit(first.transform(in_fixed_order(train)))])
 
 
 def class_probabilities(column: str = "probability") -> Column:

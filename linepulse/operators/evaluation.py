@@ -87,6 +87,11 @@ def meets_quality(accuracy: Column, f1_macro: Column) -> Column:
     return F.coalesce((accuracy >= LEAST_ACCURACY) & (f1_macro >= LEAST_F1), F.lit(False))
 
 
+def passes_gate(accuracy: Column, f1_macro: Column, gap: Column) -> Column:
+    """Whether a model is good enough to deploy and its train accuracy not too far above its test accuracy."""
+    return meets_quality(accuracy, f1_macro) & F.coalesce(gap < MODERATE_GAP_BELOW, F.lit(False))
+
+
 def evaluate(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: the ``train`` and ``test`` scores, overfitting, the retraining flag and the deployment gate."""
     matrices = predictions.groupBy(*keys).agg(
@@ -96,13 +101,12 @@ def evaluate(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     gap = F.col("train.accuracy") - F.col("test.accuracy")
     status = [(gap < GOOD_GAP_BELOW, "good"), (gap < MODERATE_GAP_BELOW, "moderate"), (gap.isNotNull(), "high")]
-    generalises = F.coalesce(gap < MODERATE_GAP_BELOW, F.lit(False))
     return with_scores(with_scores(matrices, "train"), "test").withColumns(
         {
             "gap": gap,
             "overfit_status": first_match(status),
             "trigger_retraining": F.col("test.degraded_recall") < LEAST_DEGRADED_RECALL,
-            "gate_passed": meets_quality(F.col("test.accuracy"), F.col("test.f1_macro")) & generalises,
+            "gate_passed": passes_gate(F.col("test.accuracy"), F.col("test.f1_macro"), gap),
         }
     )
 

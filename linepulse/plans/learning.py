@@ -36,7 +36,7 @@ def root_cause_classifier(spark: SparkSession, data_dir: str, output_dir: str |
         listed = scored.select("*", F.inline("candidates"))
         return listed.select("family", "device_id", "candidate", "true_cause", "data_split", "probability")
 
-    return _for_each_family(spark, classify)
+    return _for_each_family(workspace, "root_cause_classifier", classify)
 
 
 def line_rate_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,20 +77,23 @@ def signal_sequence_forecast(spark: SparkSession, data_dir: str, output_dir: str
         workspace.report(f"{family.name}_signal_model", **errors.first().asDict())
         return forecasts
 
-    return _for_each_family(spark, forecast)
+    return _for_each_family(workspace, "signal_sequence_forecast", forecast)
 
 
-def _for_each_family(spark: SparkSession, learn: Callable[[Family], DataFrame]) -> DataFrame:
-    """The results of all families that have something to learn from. At least one must."""
+def _for_each_family(workspace: Workspace, job: str, learn: Callable[[Family], DataFrame]) -> DataFrame:
+    """The results of all families that have something to learn from. At least one must; the rest are reported."""
+    left_out = {}
 
     def attempt(family: Family) -> DataFrame | None:
         try:
             return learn(family)
         except NothingToLearnError as error:
             log.warning("%s", error)
+            left_out[family.name] = str(error)
             return None
 
-    results = [result for result in side_by_side(spark, attempt, FAMILIES) if result is not None]
+    results = [result for result in side_by_side(workspace.spark, attempt, FAMILIES) if result is not None]
+    workspace.report(job, families_left_out=left_out)
     if not results:
         raise NothingToLearnError("no family has devices to train on")
     return union_all(results)

@@ -1,5 +1,6 @@
 """Jobs that split the fleet, train the health model, hold it against the quality gate and promote it."""
 
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -17,6 +18,7 @@ from linepulse.operators.scoring import DECISION_COLUMNS, DECISION_SECTIONS_SCHE
 from linepulse.operators.splitting import class_quotas, stratify
 from linepulse.session import side_by_side, together
 from linepulse.sources.formats import read_records, write_parquet, write_records
+from linepulse.sources.schemas import TABLES
 from linepulse.sources.tables import read_fleet, read_table
 from linepulse.sources.workspace import Workspace, figures_of
 from linepulse.toolkit import files
@@ -144,21 +146,26 @@ def read_split(workspace: Workspace, family: Family) -> DataFrame:
     return workspace.spark.read.schema(schema).parquet(workspace.path(family.name, "split"))
 
 
-def train_and_save(workspace: Workspace, snapshot: DataFrame, family: Family) -> PipelineModel:
-    """Split a snapshot, fit the forest on the train part, and store split, model and ``training.json``."""
+def train_and_save(workspace: Workspace, snapshot: DataFrame, family: Family) -> DataFrame:
+    """Fit the forest on a split of a snapshot, store split, model and ``training.json``, and return its predictions."""
     spark, split = workspace.spark, write_split(workspace, snapshot, family)
     model = health.fit_forest(train_part(split), family)
-    figures = health.predict(model, split, family).selectExpr(
+    shown = ["device_id", "health_score", "data_split", "predicted", *PROBABILITIES]
+    predictions, _ = together(
+        spark,
+        lambda: materialize(health.predict(model, split, family).select(*shown)),
+        lambda: save_model(spark, model, workspace.path(family.name, "model")),
+    )
+    sizes = predictions.selectExpr(
         "count_if(data_split = 'train') AS n_train",
         "count_if(data_split = 'test') AS n_test",
         "sort_array(collect_set(health_score) FILTER (WHERE data_split = 'train')) AS classes",
         "avg(double(predicted = health_score)) FILTER (WHERE data_split = 'train') AS train_accuracy",
-    )
-    sizes, _ = together(spark, figures.first, lambda: save_model(spark, model, workspace.path(family.name, "model")))
+    ).first()
     record = health.describe_forest(model, family) | sizes.asDict()
     files.write_document(spark, workspace.path(family.name, "training.json"), record)
     workspace.report(f"{family.name}_training", **sizes.asDict())
-    return model
+    return predictions
 
 
 def evaluate_and_publish(workspace: Workspace, family: Family) -> Verdict:
@@ -194,11 +201,25 @@ def read_decisions(workspace: Workspace, family: Family) -> DataFrame:
     return read_records(workspace.spark, workspace.path(family.name, "decisions"), schema)
 
 
+def read_metrics(workspace: Workspace, family: Family) -> DataFrame:
+    """The family's stored metrics as one row of ``model_runs``, without a site, numbered and dated by their file."""
+    spark, path = workspace.spark, workspace.path(family.name, "metrics.json")
+    stored, written = files.read_document(spark, path), files.modified_millis(spark, path)
+    metrics = {
+        **{name: stored["test"][name] for name in ("accuracy", "f1_macro")},
+        **{name: stored["monitoring_kpi"][name] for name in ("degraded_recall", "trigger_retraining")},
+        "train_test_gap": stored["overfitting"]["train_test_gap"],
+        "per_vendor": stored.get("per_vendor"),
+    }
+    finished_at = datetime.fromtimestamp(written / 1000, UTC).replace(tzinfo=None)
+    return local_table(spark, TABLES["model_runs"], [(written, None, family.name, finished_at, metrics)])
+
+
 def boosted_health_challenger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the fibre forest and boosted trees on the same split, and make the better of the two the champion.
+    """Train the fibre forest and boosted trees on the same split, and keep the better in ``fibre/boosted_champions``.
 
     Returns both models' class for every labelled device. Test accuracy decides, then macro F1; a tie goes to the
-    forest.
+    forest. The winner goes on to serve only if it passes the gate and beats the serving champion.
     """
     workspace = Workspace.at(spark, output_dir)
     # Kept apart from the workspace's split, which belongs to the model saved beside it.
@@ -211,9 +232,13 @@ def boosted_health_challenger(spark: SparkSession, data_dir: str, output_dir: st
 
     (forest, forest_scores), (boosted, boosted_scores) = side_by_side(spark, contend, trainers)
     winner = (boosted, boosted_scores) if beats(spark, boosted_scores, forest_scores) else (forest, forest_scores)
-    version = Champions(workspace, FIBRE).promote(*winner)
     workspace.report(
-        "boosted_challenger", forest=forest_scores, boosted=boosted_scores, winner=winner[1]["kind"], version=version
+        "boosted_challenger",
+        forest=forest_scores,
+        boosted=boosted_scores,
+        winner=winner[1]["kind"],
+        version=Champions(workspace, FIBRE, "boosted_champions").promote(*winner),
+        serving=offer_for_serving(workspace, FIBRE, *winner, train_part(split)),
     )
 
     classified = split
@@ -232,6 +257,22 @@ def measure(model: PipelineModel, cases: DataFrame, family: Family) -> dict:
     return scores.select("scores.accuracy", "scores.f1_macro").first().asDict()
 
 
+def offer_for_serving(
+    workspace: Workspace, family: Family, model: PipelineModel, scores: dict, train: DataFrame
+) -> str:
+    """Let a model with these test ``scores`` challenge the serving champion, and return the outcome."""
+    gap = measure(model, train, family)["accuracy"] - scores["accuracy"]
+    return Champions(workspace, family).challenge(model, scores | {"train_test_gap": gap})
+
+
+def saved_model(workspace: Workspace, family: Family) -> tuple[PipelineModel, str] | None:
+    """The family's champion and its version; else the model trained last, as version ``saved``; else None."""
+    champions, path = Champions(workspace, family), workspace.path(family.name, "model")
+    if version := champions.reigning():
+        return champions.model(version), version
+    return (load_model(workspace.spark, path), "saved") if files.exists(workspace.spark, path) else None
+
+
 def serving_model(
     workspace: Workspace, data_dir: str, family: Family, model_dir: str | None
 ) -> tuple[PipelineModel, str]:
@@ -250,9 +291,7 @@ def serving_model(
 
 
 def _training(workspace: Workspace, data_dir: str, family: Family) -> DataFrame:
-    model = train_and_save(workspace, fresh_snapshot(workspace.spark, data_dir, family), family)
-    scored = health.predict(model, read_split(workspace, family), family)
-    return scored.select("device_id", "health_score", "data_split", "predicted", *PROBABILITIES)
+    return train_and_save(workspace, fresh_snapshot(workspace.spark, data_dir, family), family)
 
 
 def _gated_scoring(workspace: Workspace, data_dir: str, family: Family, retrain: bool, strict: bool) -> DataFrame:

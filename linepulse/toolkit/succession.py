@@ -1,26 +1,29 @@
 """Replaying decisions that each depend on the last row accepted: the reigning champion, the latest launch.
 
 Such a replay is sequential, but its whole state is one row. Each block of a :class:`Timeline` is folded on its own
-from the row that it inherits. For an oversized key those inherited rows are found by folding all its blocks in
-parallel and passing each block's outcome on, until no block inherits anything new.
+from the row that it inherits. For an oversized key those inherited rows are found by trial: all its blocks are folded
+in parallel from rows that they might inherit, until the outcomes known form an unbroken line from first to last.
 """
 
-from collections.abc import Callable
-from itertools import count
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count, groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.toolkit.blocks import BLOCK
 from linepulse.toolkit.frames import evaluate_once
-from linepulse.toolkit.scratch import materialize
-from linepulse.toolkit.small_tables import pin
+from linepulse.toolkit.scratch import materialize, working_tables
+from linepulse.toolkit.small_tables import local_table
 from linepulse.toolkit.timeline import Timeline
 
 Rule = Callable[[Column, Column], Column]
 Foresight = Callable[[Timeline], DataFrame]
+# A block, as its key and number, with a row or none.
+Trial = tuple[tuple, dict | None]
 
-PASSES_BEFORE_FORESIGHT = 12
+PASSES_BEFORE_FORESIGHT = 8
+PAGE_PLACES = 256
 
 
 def with_incumbent(timeline: Timeline, succeeds: Rule, foresee: Foresight | None = None) -> DataFrame:
@@ -28,9 +31,9 @@ def with_incumbent(timeline: Timeline, succeeds: Rule, foresee: Foresight | None
 
     ``succeeds(incumbent, row)`` tells whether a row is accepted, and so becomes the incumbent of those after it.
 
-    The passes usually end early, because folds from different rows soon accept the same one. For a rule under which
-    they need not, ``foresee`` picks out of a timeline the rows that it expects to be accepted. The passes go on from
-    that guess, so it decides only how long they take.
+    Few passes are needed where folds from different rows soon accept the same one, or where one row reigns long. For
+    other cases, ``foresee`` picks out of a timeline the rows that it expects to be accepted. They are tried as well,
+    so the guess decides only how long the passes take.
     """
     payload = [name for name in timeline.blocked.columns if name not in (*timeline.partition, *timeline.order)]
     ordered = F.sort_array(F.collect_list(F.struct(*timeline.order, *payload)))
@@ -51,14 +54,15 @@ def follow_hops(starts: DataFrame, hops: DataFrame, key: str) -> DataFrame:
 
     The hops are joined with themselves, so their length doubles in each pass and a path of n takes log n passes.
     """
-    reached, hops = materialize(starts), materialize(hops)
-    while True:
-        further = reached.join(hops, [key, "origin"]).select(key, F.col("target").alias("origin"))
-        if further.isEmpty():
-            return reached
-        reached = materialize(reached.unionByName(further))
-        first, second = (hops.withColumnRenamed(end, "halfway") for end in ("target", "origin"))
-        hops = materialize(first.join(second, [key, "halfway"]).drop("halfway"))
+    with working_tables(starts.sparkSession) as keep:
+        reached, hops = keep(starts), keep(hops)
+        while True:
+            further = reached.join(hops, [key, "origin"]).select(key, F.col("target").alias("origin"))
+            if further.isEmpty():
+                return materialize(reached)
+            reached = keep(reached.unionByName(further))
+            first, second = (hops.withColumnRenamed(end, "halfway") for end in ("target", "origin"))
+            hops = keep(first.join(second, [key, "halfway"]).drop("halfway"))
 
 
 def _no_row(blocks: DataFrame) -> Column:
@@ -66,19 +70,24 @@ def _no_row(blocks: DataFrame) -> Column:
 
 
 def _accepted_places(succeeds: Rule) -> Column:
-    """The places, from 1, of the accepted rows of a block."""
+    """The places, from 1, of the accepted rows of a block.
 
-    def state(incumbent: Column, seen: Column, places: Column) -> Column:
-        return F.struct(incumbent.alias("incumbent"), seen.alias("seen"), places.alias("places"))
+    Appending copies an array, so places gather on a short page that is filed away when it is full.
+    """
+
+    def state(incumbent: Column, seen: Column, page: Column, filed: Column) -> Column:
+        return F.struct(incumbent.alias("incumbent"), seen.alias("seen"), page.alias("page"), filed.alias("filed"))
 
     def step(before: Column, row: Column) -> Column:
-        seen = before["seen"] + 1
-        accepted = state(row, seen, F.array_append(before["places"], seen))
-        passed_over = state(before["incumbent"], seen, before["places"])
+        seen, page, filed = before["seen"] + 1, before["page"], before["filed"]
+        on_this_page = state(row, seen, F.array_append(page, seen), filed)
+        on_a_new_page = state(row, seen, F.array(seen), F.array_append(filed, page))
+        accepted = F.when(F.size(page) < PAGE_PLACES, on_this_page).otherwise(on_a_new_page)
+        passed_over = state(before["incumbent"], seen, page, filed)
         return F.when(succeeds(before["incumbent"], row), accepted).otherwise(passed_over)
 
-    start = state(F.col("_inherited"), F.lit(0), F.array().cast("array<int>"))
-    return F.aggregate("_rows", start, step)["places"]
+    start = state(F.col("_inherited"), F.lit(0), F.array().cast("array<int>"), F.array().cast("array<array<int>>"))
+    return F.aggregate("_rows", start, step, lambda end: F.concat(F.flatten(end["filed"]), end["page"]))
 
 
 def _reigns() -> Column:
@@ -91,31 +100,76 @@ def _reigns() -> Column:
     return F.zip_with(F.array_prepend("_accepted", 0), F.array_append("_accepted", F.size("_rows")), reign)
 
 
+class _Outcomes:
+    """What each block bequeaths, its last accepted row, for every inherited row that has been tried."""
+
+    def __init__(self, order: Sequence[str]):
+        self.order, self.tried, self.expected = order, {}, {}
+
+    def _name(self, block: tuple, row: dict | None) -> tuple:
+        return block, row and tuple(row[column] for column in self.order)
+
+    def add(self, block: tuple, inherited: dict | None, bequest: dict | None) -> None:
+        self.tried[self._name(block, inherited)] = bequest
+        self.expected.setdefault(block, bequest)
+
+    def expect(self, block: tuple, inherited: dict | None) -> bool:
+        """Expect of a block what it gave from this row, and tell whether that is known."""
+        self.expected[block] = self.tried.get(self._name(block, inherited), self.expected[block])
+        return self._name(block, inherited) in self.tried
+
+    def follow(self, bequests: dict | None = None) -> tuple[list[Trial], list[Trial]]:
+        """Pass rows from block to block, by the given ``bequests`` or by those known or expected.
+
+        Returns what each block inherits that way, and each block that is still in doubt with the last row that is not.
+        """
+        line, long_reigns = [], []
+        for _, blocks in groupby(sorted(self.expected), lambda block: block[:-1]):
+            incumbent, settled, is_certain = None, None, True
+            for block in blocks:
+                line.append((block, incumbent))
+                settled = incumbent if is_certain else settled
+                is_certain &= self.expect(block, incumbent)
+                if not is_certain:
+                    long_reigns.append((block, settled))
+                incumbent = (self.expected if bequests is None else bequests).get(block) or incumbent
+        return line, long_reigns
+
+    def untried(self, trials: Iterable[Trial]) -> list[Trial]:
+        named = {self._name(*trial): trial for trial in trials}
+        return [trial for name, trial in named.items() if name not in self.tried]
+
+
 def _settle_inheritance(blocks: DataFrame, timeline: Timeline, succeeds: Rule, foresee: Foresight | None) -> DataFrame:
-    """The row that each block of an oversized key inherits; one small row per block.
+    """The row that each block of an oversized key inherits. A pass fetches at most three small rows per block.
 
-    A pass folds only the blocks whose inheritance has changed. The first of those always inherits its final row, so
-    the passes do end.
+    Nothing that was tried is forgotten, and each pass settles at least the first block in doubt, so the passes end.
     """
-    partition, fields = list(timeline.partition), blocks.schema["_rows"].dataType.elementType.names
-    earlier = Window.partitionBy(*timeline.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    due = F.last("_bequest", ignorenulls=True).over(earlier)
+    partition, row_type = list(timeline.partition), blocks.schema["_rows"].dataType.elementType.toNullable()
     bequest = F.try_element_at("_rows", F.try_element_at(_accepted_places(succeeds), F.lit(-1)))
+    heirs = blocks.withColumn("_inherited", _no_row(blocks))
 
-    def fold(heirs: DataFrame) -> DataFrame:
-        return heirs.select(*partition, "_inherited", bequest.alias("_bequest"))
+    def fetch(rows: DataFrame, *columns: Column) -> list[tuple]:
+        typed = (column.cast(row_type).alias(f"row_{place}") for place, column in enumerate(columns))
+        fetched = rows.select(F.struct(*partition), *typed).toArrow().to_pylist()
+        return [(tuple(block.values()), *values) for block, *values in map(dict.values, fetched)]
 
-    def refold(inheritance: DataFrame) -> DataFrame:
-        return fold(blocks.join(F.broadcast(inheritance.select(*partition, "_inherited")), partition))
+    def table(trials: list[Trial]) -> DataFrame:
+        schema = heirs.select(*partition, "_inherited").schema.toNullable()
+        return local_table(blocks.sparkSession, schema, ((*block, row) for block, row in trials))
 
-    outcomes = fold(blocks.withColumn("_inherited", _no_row(blocks)))
+    outcomes, line = _Outcomes(timeline.order), []
     for passes in count(1):
-        found, state = pin(outcomes.withColumns({"_stale": ~due.eqNullSafe(F.col("_inherited")), "_inherited": due}))
-        if not any(found["_stale"].to_pylist()):
-            return state.select(*partition, "_inherited")
+        for outcome in fetch(heirs, F.col("_inherited"), bequest):
+            outcomes.add(*outcome)
+        for trial in line:
+            outcomes.expect(*trial)
+        line, long_reigns = outcomes.follow()
+        if not long_reigns:
+            return table(line)
+        trials = line + long_reigns
         if foresee and passes == PASSES_BEFORE_FORESIGHT:
             expected = foresee(timeline.apply(lambda _: blocks.select(*partition, F.inline("_rows"))))
-            bequests = expected.groupBy(*partition).agg(F.max(F.struct(*fields)).alias("_bequest"))
-            outcomes = refold(state.select(*partition).join(bequests, partition, "left").withColumn("_inherited", due))
-        else:
-            outcomes = state.where("NOT _stale").drop("_stale").unionByName(refold(state.where("_stale")))
+            lasts = expected.groupBy(*partition).agg(F.max(F.struct(*row_type.names)).alias("_last"))
+            trials += outcomes.follow(dict(fetch(lasts, F.col("_last"))))[0]
+        heirs = blocks.join(F.broadcast(table(outcomes.untried(trials))), partition)

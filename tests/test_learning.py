@@ -116,3 +116,9 @@ def test_odd_traffic_and_rare_firmware_stand_out(spark, data):
 def test_awkward_tables_still_give_finite_predictions(spark, awkward_fleet, small_blocks, job, column):
     rows = job(spark, awkward_fleet).collect()
     assert rows and all(math.isfinite(row[column]) for row in rows)
+
+
+def test_boxes_that_send_more_than_they_receive_stand_out_in_a_large_fleet(spark, fleet):
+    rows = gateways.fleet_anomaly_score(spark, fleet.replace("sf0.01", "sf0.1")).collect()
+    senders = [row.anomaly_score for row in rows if row.send_rate > row.receive_rate]
+    assert len(rows) >= 1000 and median(senders) > quantiles([row.anomaly_score for row in rows], n=10)[-1]

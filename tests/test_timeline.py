@@ -102,3 +102,9 @@ def test_nothing_depends_on_what_executors_hold(spark, small_blocks):
     replayed = with_incumbent(_timeline(spark, _rows()), lambda incumbent, row: row["value"] > 90)
     assert set(held()) <= before
     assert replayed.inputFiles() and replayed.count() == len(set(_rows()))
+
+
+def test_a_block_may_accept_more_rows_than_a_page_holds(spark):
+    timeline = _timeline(spark, [("key", number, number, 0) for number in range(1000)])
+    faced = with_incumbent(timeline, lambda incumbent, row: F.lit(True)).select("id", "incumbent.id")
+    assert_same_rows(faced.collect(), [(number, number - 1 if number else None) for number in range(1000)])

@@ -125,8 +125,9 @@ def test_the_better_of_forest_and_boosted_trees_becomes_champion(spark, fleet, o
         for kind in ("forest", "boosted")
     }
     assert all(accuracy >= 0.80 and f1 >= 0.75 for accuracy, f1 in scores.values())
-    champions = Champions(Workspace.at(spark, output), FIBRE)
-    assert champions.metrics(champions.reigning())["kind"] == max(scores, key=scores.get)
+    for slot in ("boosted_champions", "champions"):
+        champions = Champions(Workspace.at(spark, output), FIBRE, slot)
+        assert champions.metrics(champions.reigning())["kind"] == max(scores, key=scores.get)
 
 
 def test_boosted_trees_serve_like_a_forest(spark, trained, output):
@@ -145,3 +146,36 @@ def test_promotion_keeps_an_equal_champion_and_isolates_a_failing_family(spark,
             "v000001",
             "crashed",
         )
+
+
+def test_the_copper_forest_is_accurate_and_passes_the_gate(spark, fleet, output):
+    trained = held_out(training.copper_health_training(spark, fleet, output).collect())
+    accuracy, f1 = accuracy_and_f1([(row.health_score, row.predicted) for row in trained])
+    assert accuracy >= 0.80 and f1 >= 0.75
+    rows = training.copper_gated_scoring(spark, fleet, output).collect()
+    assert_decisions(rows)
+    assert all(row.gate_passed for row in rows) and len(records(output, "copper", "decisions")) == len(trained)
+
+
+def test_the_same_devices_give_the_same_forest_however_they_are_laid_out(spark, trained):
+    split = training.read_split(Workspace.at(spark, trained[0]), FIBRE)
+    layouts = (split.coalesce(1), split.repartition(13))
+    one, other = (health.importances(health.fit_forest(layout, FIBRE), FIBRE) for layout in layouts)
+    assert dict(one) == pytest.approx(dict(other), rel=1e-3)
+
+
+def test_only_a_better_model_that_passes_the_gate_takes_over_serving(spark, fleet, awkward_fleet, output):
+    rows = lifecycle.health_model_promotion(spark, fleet, output, strict=True).collect()
+    assert [(row.outcome, row.champion_version) for row in rows] == [("promoted", "v000001")] * 2
+
+    training.boosted_health_challenger(spark, awkward_fleet, output)
+    assert report(output, "boosted_challenger")["serving"] == "gate_failed"
+    with pytest.raises(RuntimeError, match="fibre gate_failed"):
+        lifecycle.health_model_promotion(spark, awkward_fleet, output, strict=True)
+    serving = Champions(Workspace.at(spark, output), FIBRE)
+    model, reigning = serving.model("v000001"), serving.metrics("v000001")
+    assert serving.challenge(model, reigning | {"accuracy": 0.85}) == "kept"
+    assert serving.challenge(model, reigning | {"accuracy": 0.999, "f1_macro": 0.5}) == "gate_failed"
+    assert training.serving_model(Workspace.at(spark, output), fleet, FIBRE, None)[1] == "v000001"
+    assert serving.challenge(model, reigning | {"accuracy": 0.999}) == "promoted"
+    assert training.serving_model(Workspace.at(spark, output), fleet, FIBRE, None)[1] == "v000002"
