@@ -14,8 +14,9 @@ from linepulse.plans.training import serving_model
 from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.tables import per_family
 from linepulse.sources.workspace import Workspace
-from linepulse.streaming.runner import DRAIN, StreamOptions, caching, run_stream
+from linepulse.streaming.runner import DRAIN, StreamOptions, caching, run_distinct_readings, run_stream
 from linepulse.toolkit.frames import keep_last
+from linepulse.toolkit.scratch import materialize
 
 SERIES_SCHEMA = """
     family STRING, device_id STRING,
@@ -78,20 +79,31 @@ def stream_city_health(
         "health_score",
         finite(FIBRE.signal).alias("rx"),
     )
-    hourly = (
-        options.without_copies(narrow, "reading_id", "measured_at")
-        .withColumn("window_start", floor_to_hours("measured_at"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("readings"),
-            *(F.count_if(F.col("health_score") == label).alias(name) for label, name in enumerate(HEALTH_CLASSES)),
-            F.avg("rx").alias("mean_rx"),
-            F.min("rx").alias("min_rx"),
+    tallies = {
+        "readings": F.count("*"),
+        **{name: F.count_if(F.col("health_score") == label) for label, name in enumerate(HEALTH_CLASSES)},
+        "rx_sum": F.sum("rx"),
+        "rx_count": F.count("rx"),
+    }
+
+    def summarise(readings: DataFrame) -> DataFrame:
+        totals = (total.alias(name) for name, total in tallies.items())
+        return readings.withColumn("window_start", floor_to_hours("measured_at")).groupBy(*keys).agg(
+            *totals, F.min("rx").alias("min_rx")
         )
-    )
-    hours = KeyedTable(spark, f"{folder}/hours", hourly.schema, keys)
-    run_stream(hourly, "update", hours.upsert, hours.has, folder, options)
-    return hours.read()
+
+    hours = KeyedTable(spark, f"{folder}/hours", summarise(narrow).schema, keys)
+
+    def add(readings: DataFrame, batch: int) -> None:
+        fresh = materialize(summarise(readings))
+        earliest = F.lit(fresh.selectExpr("string(min(window_start))").first()[0]).cast("timestamp_ntz")
+        known = hours.read(only=fresh.select(*keys)).where(F.col("window_start") >= earliest)
+        sums = (F.sum(name).alias(name) for name in tallies)
+        hours.upsert(fresh.unionByName(known).groupBy(*keys).agg(*sums, F.min("min_rx").alias("min_rx")), batch)
+
+    run_distinct_readings(narrow, add, hours.has, folder, options)
+    mean = F.try_divide("rx_sum", "rx_count").alias("mean_rx")
+    return hours.read().select(*keys, "readings", *HEALTH_CLASSES, mean, "min_rx")
 
 
 def stream_health_scoring(
@@ -129,12 +141,5 @@ def stream_health_scoring(
         decisions.append(decide(readings), batch)
         quarantine.append(refuse(readings), batch)
 
-    run_stream(
-        options.without_copies(narrow, "reading_id", "measured_at"),
-        "append",
-        caching(append),
-        quarantine.has,
-        folder,
-        options,
-    )
+    run_distinct_readings(narrow, append, quarantine.has, folder, options)
     return decisions.read().drop("model_version")

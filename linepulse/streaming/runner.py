@@ -11,7 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.sources.batch_tables import DailyLog
 from linepulse.sources.tables import stream_table
+from linepulse.toolkit import files
+from linepulse.toolkit.scratch import materialize, scratch_scope
 
 EVENT_TIME = "event_time"
 
@@ -31,8 +34,8 @@ class StreamOptions:
     """How a stream runs.
 
     By default it works off the files that are there and stops; with ``follow`` it keeps looking every ``interval``.
-    Jobs that must remember single records, to spot copies or to match them, do so for good unless ``lateness`` is
-    given. That bounds their state, at the price of ignoring records that come even later.
+    Jobs that must spot copies remember records for good unless ``lateness`` is given. That bounds what they keep, at
+    the price of ignoring records that come even later.
     """
 
     follow: bool = False
@@ -50,13 +53,14 @@ class StreamOptions:
         timed = rows.withColumn(name, instant)
         return timed.withWatermark(name, f"{self.lateness.total_seconds()} seconds") if self.lateness else timed
 
-    def without_copies(self, rows: DataFrame, key: str, time: str, keep_as: str = EVENT_TIME) -> DataFrame:
-        """A stream with each ``key`` once. Copies share their ``time``, so a watermark can retire them together.
+    def without_copies(self, rows: DataFrame, key: str, time: str) -> DataFrame:
+        """A stream with each ``key`` once. Copies share their ``time``, so a watermark can retire them together."""
+        timed = self.with_event_time(thin_copies(rows, key), time, EVENT_TIME)
+        return timed.dropDuplicates([key, EVENT_TIME]).drop(EVENT_TIME)
 
-        The watermarked column is kept only if it is given a name.
-        """
-        timed = self.with_event_time(thin_copies(rows, key), time, keep_as)
-        return timed.dropDuplicates([key, keep_as]).drop(EVENT_TIME)
+
+class CheckpointMismatchError(RuntimeError):
+    """A stream's tables were not written with its present checkpoint, so their batch numbers do not agree."""
 
 
 DRAIN = StreamOptions()
@@ -66,7 +70,7 @@ _STARTING = threading.Lock()
 def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     """Drop the copies that lie close together, before any shuffle.
 
-    A stream's ``dropDuplicates`` and joins have no partial step, so all copies of a row would go to one task.
+    A stream's ``dropDuplicates`` has no partial step, so all copies of a row would go to one task.
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,21 +112,58 @@ def run_stream(
     """Run a stream into ``write`` until it ends, with its checkpoint under ``folder``.
 
     After a stop, Spark may present the last batch again under the same number. If it ``is_stored``, it is computed
-    without being written, since computing it is what advances the stream's state.
+    without being written, since computing it is what advances the stream's state. That is only right for the
+    checkpoint that wrote the tables, so its id is kept beside them, and any other is refused.
     """
+    spark, metadata, owner = rows.sparkSession, f"{folder}/checkpoint/metadata", f"{folder}/query.json"
+
+    def query_id(path: str) -> str | None:
+        return files.read_document(spark, path)["id"] if files.exists(spark, path) else None
+
+    if is_stored(0) and (query_id(metadata) is None or query_id(owner) not in (None, query_id(metadata))):
+        raise CheckpointMismatchError(f"the tables in {folder} have lost their checkpoint; use a new output folder")
+    committed = files.matching_names(spark, f"{folder}/checkpoint/commits/[0-9]*")
+    if committed and not is_stored(max(map(int, committed))):
+        raise CheckpointMismatchError(f"the checkpoint in {folder} is ahead of its tables; use a new output folder")
 
     def write_once(batch: DataFrame, number: int) -> None:
         if is_stored(number):
             batch.write.format("noop").mode("overwrite").save()
-        else:
+            return
+        if number == 0:
+            files.write_document(spark, owner, {"id": query_id(metadata)})
+        with scratch_scope(spark):
             write(batch, number)
 
     every = f"{options.interval.total_seconds()} seconds"
     trigger = {"processingTime": every} if options.follow else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
-    with _state_on_disk(rows.sparkSession):
+    with _state_on_disk(spark):
         query = writer.foreachBatch(write_once).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_distinct_readings(
+    readings: DataFrame, write: Writer, is_stored: Callable[[int], bool], folder: str, options: StreamOptions
+) -> None:
+    """Run a stream of readings into ``write``, which sees each reading once however often it is delivered.
+
+    Copies share their time, so a batch is held only against the stored ids of the days that it touches, and costs no
+    more as history grows. With a ``lateness`` limit, Spark's bounded state does the same.
+    """
+    if options.lateness:
+        once = options.without_copies(readings, "reading_id", "measured_at")
+        return run_stream(once, "append", caching(write), is_stored, folder, options)
+    seen = DailyLog(readings.sparkSession, f"{folder}/seen", "reading_id BIGINT", "measured_at")
+
+    def write_unseen(batch: DataFrame, number: int) -> None:
+        distinct = materialize(batch.distinct())
+        days = seen.days_of(distinct)
+        unseen = materialize(distinct.join(seen.read(lambda day: day in days, number), "reading_id", "left_anti"))
+        seen.append(unseen, number)
+        write(unseen, number)
+
+    return run_stream(readings, "append", write_unseen, is_stored, folder, options)

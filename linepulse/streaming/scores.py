@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.health import auto_ticket
-from linepulse.functions.times import HOUR, elapsed, floor_to_hours
+from linepulse.functions.times import HOUR, elapsed
 from linepulse.operators.cleaning import DEVICE, or_unknown
 from linepulse.operators.scoring import is_unhealthy, latest_scores, score_order, usable_scores, with_predicted_class
-from linepulse.sources.batch_tables import BatchLog, KeyedTable
+from linepulse.sources.batch_tables import BatchLog, DailyLog, KeyedTable
 from linepulse.sources.workspace import Workspace
-from linepulse.streaming.runner import DRAIN, StreamOptions, run_stream, thin_copies
-from linepulse.toolkit.frames import keep_last
+from linepulse.streaming.runner import DRAIN, StreamOptions, run_stream
+from linepulse.toolkit.frames import keep_last, union_all
+from linepulse.toolkit.salting import salted_join
+from linepulse.toolkit.scratch import materialize
+from linepulse.toolkit.small_tables import probably_among
 
 GAUGE_SCHEMA = "family STRING, city STRING, predicted_class STRING, devices BIGINT, refreshed_at TIMESTAMP"
+MATCH_SCHEMA = """
+    score_id BIGINT, family STRING, device_id STRING, predicted_class STRING, reply_id BIGINT, wait_seconds DOUBLE,
+    promptness STRUCT<sooner: DOUBLE, lower_id: BIGINT>"""
 
 
 def stream_gauge_refresh(
@@ -72,33 +78,39 @@ def stream_reply_matching(
 ) -> DataFrame:
     """Pair each degraded or critical score with its first reply within the hour, and show those without one.
 
-    A score enters the table unanswered. Every timely reply, whichever of the two arrives first, offers a better row
-    for it, and the table keeps the best.
+    Scores and replies are logged by day. A batch is matched against itself and the logs of the days around it, so
+    either may arrive first and however late. A score enters the table unanswered, and the table keeps the best reply.
     """
     folder = Workspace.at(spark, output_dir).path("streams", "reply_matching")
     scores, replies = (options.read(spark, data_dir, table) for table in ("model_scores", "diagnosis_replies"))
-    offers = _offers(with_predicted_class(usable_scores(scores)).where(is_unhealthy()), replies, options)
-    matches = KeyedTable(spark, f"{folder}/matches", offers.schema, ["score_id"], precedence=["promptness"])
+    asked = with_predicted_class(usable_scores(scores)).where(is_unhealthy())
+    events = union_all(
+        [
+            asked.select("score_id", *DEVICE, "predicted_class", F.col("scored_at").alias("happened_at")),
+            replies.select("score_id", "reply_id", F.col("received_at").alias("happened_at")),
+        ]
+    )
+    earlier = DailyLog(spark, f"{folder}/events", events.schema, "happened_at")
+    matches = KeyedTable(spark, f"{folder}/matches", MATCH_SCHEMA, ["score_id"], precedence=["promptness"])
 
-    def keep_best(rows: DataFrame, batch: int) -> None:
-        matches.upsert(keep_last(rows, ["score_id"], F.struct("promptness")), batch)
+    def match(batch: DataFrame, number: int) -> None:
+        new = materialize(batch.distinct())
+        days = {day + step for day in earlier.days_of(new) for step in (-1, 0, 1)}
+        related = probably_among(earlier.read(lambda day: day in days, number), new, "score_id")
+        earlier.append(new, number)
+        matches.upsert(_first_replies(new.unionByName(related)), number)
 
-    run_stream(offers, "append", keep_best, matches.has, folder, options)
+    run_stream(events, "append", match, matches.has, folder, options)
     return matches.read().drop("promptness")
 
 
-def _offers(scores: DataFrame, replies: DataFrame, options: StreamOptions) -> DataFrame:
-    """Each score without a reply, and with each of its timely replies, ranked by ``promptness``."""
-    shown, hour = ["score_id", *DEVICE, "predicted_class"], floor_to_hours("scored_at")
-    once = options.without_copies(scores.select(*shown, "scored_at"), "score_id", "scored_at", keep_as="asked")
-    # Joining on the clock hour too spreads the replies to a much-answered score over time.
-    asked = once.withColumn("due_hour", F.explode(F.array(hour, hour + HOUR)))
-    narrow = replies.select(F.col("score_id").alias("about"), "reply_id", "received_at")
-    answered = options.with_event_time(thin_copies(narrow, "reply_id"), "received_at", "answered")
-    in_time = F.expr("answered >= asked AND answered <= asked + INTERVAL 1 HOUR")
-    same_key = (F.col("score_id") == F.col("about")) & (F.col("due_hour") == floor_to_hours("received_at"))
-
-    wait = elapsed("scored_at", "received_at")
+def _first_replies(events: DataFrame) -> DataFrame:
+    """Each score among the events with its first timely reply, if any, ranked by ``promptness``."""
+    shown, is_reply = ["score_id", *DEVICE, "predicted_class"], F.col("reply_id").isNotNull()
+    scores = events.where(~is_reply).select(*shown, F.col("happened_at").alias("scored_at")).distinct()
+    replies = events.where(is_reply).select("score_id", "reply_id", "happened_at")
+    wait = elapsed("scored_at", "happened_at")
+    timely = salted_join(replies, scores, "score_id", spread_by="reply_id").where(wait.between(0, HOUR.total_seconds()))
     promptness = F.struct((-wait).alias("sooner"), F.bitwise_not("reply_id").alias("lower_id")).alias("promptness")
-    timely = asked.join(answered, same_key & in_time).select(*shown, "reply_id", wait.alias("wait_seconds"), promptness)
-    return timely.unionByName(scores.select(*shown), allowMissingColumns=True)
+    offers = timely.select(*shown, "reply_id", wait.alias("wait_seconds"), promptness)
+    return keep_last(union_all([offers, scores.select(*shown)]), ["score_id"], F.struct("promptness"))

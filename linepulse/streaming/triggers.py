@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.operators.watcher import DEFAULT_POLICY, POLL_ORDER, Policy, replay_polls
-from linepulse.sources.batch_tables import BatchLog, KeyedTable
+from linepulse.sources.batch_tables import DailyLog, KeyedTable, day_number
 from linepulse.sources.schemas import TABLES
 from linepulse.sources.workspace import Workspace
 from linepulse.streaming.runner import DRAIN, StreamOptions, run_stream
 from linepulse.toolkit.frames import keep_last, union_all
+from linepulse.toolkit.scratch import materialize
 from linepulse.toolkit.small_tables import broadcast_if_small
 
 LAUNCH = ["site_id", "launch_no"]
@@ -21,13 +22,15 @@ class TriggerTable:
     """Each site's launches, revised when a late poll changes what should have happened.
 
     A launch holds its site's whole state: both clocks start at it, and it records the newest data seen. New polls
-    therefore rewind their site only to the last launch before them, and the polls since are replayed from the log.
+    therefore rewind their site only to the last launch before them, and the polls since are replayed from the log,
+    of which no earlier day is opened.
     """
 
     def __init__(self, workspace: Workspace, policy: Policy):
         self.policy = policy
         self.folder = workspace.path("streams", "retraining_triggers")
-        self.polls = BatchLog(workspace.spark, f"{self.folder}/polls", TABLES["watcher_polls"])
+        self.polls = DailyLog(workspace.spark, f"{self.folder}/polls", TABLES["watcher_polls"], "polled_at")
+        self.sites = KeyedTable(workspace.spark, f"{self.folder}/sites", "site_id BIGINT, first_day INT", ["site_id"])
         self.table = KeyedTable(workspace.spark, f"{self.folder}/launches", LAUNCH_SCHEMA, LAUNCH)
 
     def launches(self, only: DataFrame | None = None) -> DataFrame:
@@ -36,16 +39,21 @@ class TriggerTable:
 
     def add(self, polls: DataFrame, batch: int) -> None:
         """Log a batch of polls and bring the launches of their sites up to date."""
+        polls, position = materialize(polls), F.struct(*POLL_ORDER)
         self.polls.append(polls, batch)
-        position = F.struct(*POLL_ORDER)
-        touched = self.polls.read([batch]).groupBy("site_id").agg(F.min(position).alias("earliest"))
+        touched = polls.groupBy("site_id").agg(F.min(position).alias("earliest"))
+        touched = touched.join(self.sites.read(), "site_id", "left")
+        touched = materialize(touched.withColumn("first_day", F.least("first_day", day_number("earliest.polled_at"))))
+        self.sites.upsert(touched, batch)
         stored = self.launches(touched.select("site_id")).join(touched, "site_id")
         resume = keep_last(stored.where(position < F.col("earliest")), ["site_id"], position)
         points = resume.select("site_id", position.alias("resumed"), F.col("launch_no").alias("standing"))
         starts = broadcast_if_small(touched.join(points, "site_id", "left"))
 
         is_open = F.col("resumed").isNull() | (position > F.col("resumed"))
-        since = self._polls_near(starts).join(starts, "site_id").where(is_open)
+        oldest = starts.agg(F.min(F.greatest("first_day", day_number("resumed.polled_at")))).first()[0]
+        logged = self.polls.read(lambda day: oldest is not None and day >= oldest, batch)
+        since = polls.unionByName(logged).join(starts, "site_id").where(is_open)
         replayed = replay_polls(since, self.policy, resume_from=resume).where(F.col("outcome") == "launched")
         # The cooldown bounds a site's launches by the calendar, however many polls it has.
         number = F.zeroifnull("standing") + F.row_number().over(Window.partitionBy("site_id").orderBy(*POLL_ORDER))
@@ -53,16 +61,6 @@ class TriggerTable:
         withdrawn = stored.where(position >= F.col("earliest")).select(*LAUNCH)
         self.table.upsert(keep_last(union_all([numbered, withdrawn]), LAUNCH, F.col("poll_id").isNotNull()), batch)
 
-    def _polls_near(self, starts: DataFrame) -> DataFrame:
-        """The log without the files that cannot matter: too old for the sites that resume, and free of the others."""
-        oldest, lowest, highest = starts.selectExpr(
-            "string(min(resumed.polled_at))",
-            "min(site_id) FILTER (WHERE resumed IS NULL)",
-            "max(site_id) FILTER (WHERE resumed IS NULL)",
-        ).first()
-        recent = F.col("polled_at") >= F.lit(oldest).cast("timestamp_ntz")
-        return self.polls.read().where(recent | F.col("site_id").between(F.lit(lowest), F.lit(highest)))
-
 
 def stream_retraining_triggers(
     spark: SparkSession,

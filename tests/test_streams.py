@@ -1,6 +1,7 @@
 """Streams fed out of order in several batches, and stopped at the worst moments, end with the same tables."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from linepulse.sources.workspace import Workspace
 from linepulse.streaming import readings, results_sql, scores, triggers, uploads
-from linepulse.streaming.runner import StreamOptions
+from linepulse.streaming.runner import CheckpointMismatchError, StreamOptions
 from linepulse.toolkit import files
 from tests import awkward
 from tests.building import at, write_table
@@ -60,6 +61,41 @@ def test_batches_stops_and_late_rows_change_nothing(spark, data, output, monkeyp
     assert_matches_sql(job(spark, data, output), getattr(results_sql, job.__name__.upper()), data)
 
 
+@pytest.mark.parametrize("lost", ["checkpoint", "devices"])
+def test_tables_and_checkpoint_must_belong_together(spark, tmp_path, data, output, lost):
+    write_table(data, "fibre_readings", [{"reading_id": 1, "device_id": "a"}])
+    readings.stream_latest_reading(spark, data, output)
+    partial = shutil.copytree(output, tmp_path / "restored", ignore=shutil.ignore_patterns(lost))
+    write_table(data, "fibre_readings", [{"reading_id": 2, "device_id": "b"}])
+    for _ in range(2):
+        with pytest.raises(CheckpointMismatchError):
+            readings.stream_latest_reading(spark, data, str(partial))
+
+
+@pytest.mark.parametrize(
+    "job", [readings.stream_city_health, scores.stream_reply_matching, triggers.stream_retraining_triggers]
+)
+def test_a_batch_opens_no_log_of_days_long_past(spark, data, output, job):
+    def deliver(day):
+        rows = [
+            dict.fromkeys(("reading_id", "score_id", "reply_id", "poll_id"), 24 * day + hour)
+            | dict.fromkeys(("measured_at", "scored_at", "received_at", "polled_at"), at(days=day, hours=hour))
+            | {"site_id": 1, "launcher_up": True, "class_probabilities": {"optimal": 0, "degraded": 0, "critical": 1}}
+            for hour in (0, 12)
+        ]
+        for name in SOURCES[job]:
+            write_table(data, name, rows)
+        return job(spark, data, output)
+
+    deliver(0)
+    old = list(Path(output).rglob("day=*/*.parquet"))
+    deliver(5)
+    for file in old:
+        file.write_text("damage made up for the test")
+    assert old
+    assert_matches_sql(deliver(10), getattr(results_sql, job.__name__.upper()), data)
+
+
 def test_a_newer_upload_replaces_rows_and_a_late_older_one_does_not(spark, data, output):
     for upload_id, lines in ((2, "second,\nbad"), (3, "third,\nworse"), (1, "first,")):
         upload = {"upload_id": upload_id, "object_key": "a.csv", "feed": "ZORVEK", "modified_at": at()}
