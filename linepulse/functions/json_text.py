@@ -14,11 +14,12 @@ def parse_object(text: Column, members: str) -> Column:
     """
     marker = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"_values":['), text, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]}"))
-    parsed = F.from_json(wrapped, f"_values ARRAY<STRUCT<{members}, _end: BIGINT>>, _damaged STRING", _STRICT)
+    parsed = F.from_json(wrapped, f"_values ARRAY<STRUCT<{members}, _end: VARIANT>>, _damaged STRING", _STRICT)
 
     def sole_value(outcome: Column) -> Column:
         values = outcome["_values"]
-        return F.when(outcome["_damaged"].isNull() & (F.get(values, 1)["_end"] == marker), F.get(values, 0))
+        is_followed_by_marker = F.get(values, 1)["_end"].try_cast("bigint") == marker
+        return F.when(outcome["_damaged"].isNull() & is_followed_by_marker, F.get(values, 0))
 
     return F.get(F.transform(F.array(parsed), sole_value), 0)
 

@@ -33,10 +33,10 @@ def decision_records(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     usable = scoring.has_probabilities()
     observed, seen = counting(logged, written=F.count_if(usable), left_out=F.count("*") - F.count_if(usable))
-    records = scoring.with_decisions(observed.where(usable)).select(*identity, *scoring.decision_sections())
-    write_records(records, workspace.path("decision_records"))
+    decided = scoring.with_decisions(materialize(observed.where(usable)))
+    write_records(decided.select(*identity, *scoring.decision_sections()), workspace.path("decision_records"))
     workspace.report("decision_records", **seen.get)
-    return scoring.with_decisions(logged.where(usable)).select(*identity, *scoring.DECISION_COLUMNS)
+    return decided.select(*identity, *scoring.DECISION_COLUMNS)
 
 
 def request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

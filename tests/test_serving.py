@@ -124,3 +124,21 @@ def test_each_streamed_reading_is_scored_or_quarantined_once(spark, champions, d
     refused = spark.read.parquet(f"{output}/streams/health_scoring/quarantine/*").collect()
     assert sorted(row.reading_id for row in scored + refused) == sorted({reading["reading_id"] for reading in readings})
     assert all(row.unusable_features and set(row.unusable_features) <= set(COPPER.features) for row in refused)
+
+
+def test_an_extra_member_is_ignored_whatever_its_name(spark, data):
+    _write_requests(data, [json.dumps({"instances": [HEALTHY], name: "x"}) for name in ("_end", "_values", "_damaged")])
+    assert [row.status for row in serving.request_validation(spark, data).collect()] == ["ok"] * 3
+
+
+def test_most_instances_far_below_the_threshold_are_critical(spark, champions, fleet):
+    payloads = dict(connect(fleet).sql("SELECT request_id, payload FROM score_requests").fetchall())
+    rows = serving.request_scoring(spark, fleet, model_dir=champions).collect()
+    for family, limit in ((FIBRE, -29), (COPPER, 5)):
+        dark = [
+            row.predicted_class
+            for row in rows
+            if row.family == family.name
+            and float(json.loads(payloads[row.request_id])["instances"][row.instance_no - 1][family.signal]) < limit
+        ]
+        assert dark.count("critical") > len(dark) / 2
