@@ -42,7 +42,7 @@ def ask(prompt: Column, factory: str) -> Column:
 
 
 def knowledge_base_reply() -> Column:
-    """A reply in the form that the model is asked for, worded from a device's ``ranking`` and ``sentence``."""
+    """A reply in the form asked of the model, from a device's ``ranking`` and ``sentence``; null if no check holds."""
     ranking = F.col("ranking")
     best = F.get(ranking, 0)
 
@@ -61,4 +61,4 @@ def knowledge_base_reply() -> Column:
         ).alias("explication"),
         F.format_string("Contrôler en premier : %s", best["cause"]).alias("action_recommandee"),
     )
-    return F.when(best.isNotNull(), F.to_json(F.struct("device_id", diagnostic.alias("diagnostic"))))
+    return F.when(best["score"] > 0, F.to_json(F.struct("device_id", diagnostic.alias("diagnostic"))))

@@ -11,6 +11,7 @@ from linepulse.functions.numbers import first_match
 from linepulse.operators.cleaning import DEVICE
 from linepulse.operators.scoring import with_decisions
 from linepulse.toolkit.frames import evaluate_once, keep_last
+from linepulse.toolkit.small_tables import probably_among
 
 CAUSES_ASKED = 3
 PERCENT_TEXT = r"\A *+(\d++(?:\.\d++)?) *+%? *+\z"
@@ -28,6 +29,16 @@ def latest_replies(replies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_last(narrow, keys, F.struct("received_at", "reply_id"))
 
 
+def replies_about(replies: DataFrame, scores: DataFrame) -> DataFrame:
+    """:func:`latest_replies` by ``score_id``, to be joined to ``scores``; what it holds for other scores means nothing.
+
+    The replies are chosen by their ids and times first, so hardly any text but theirs is sorted or shuffled.
+    """
+    narrow = probably_among(replies.select("score_id", "received_at", "reply_id"), scores, "score_id")
+    chosen = keep_last(narrow, ["score_id"], F.struct("received_at", "reply_id"))
+    return latest_replies(probably_among(replies, chosen, "reply_id"), ["score_id"])
+
+
 def parse_replies(replies: DataFrame, numbers_as_text: bool = False) -> DataFrame:
     """Add ``parsed``, ``principal_cause``, ``explanation``, ``advice`` and ``causes``; the last four null if unparsed.
 

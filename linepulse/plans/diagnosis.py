@@ -85,7 +85,7 @@ def approx_similar_cases(
     """Five similar cases for every symptom embedding, found without comparing all pairs.
 
     They show support how like symptoms ended elsewhere. Distances are true, but a few of the five may not be the very
-    nearest.
+    nearest. The job fails rather than return short lists or miss ``target_recall``.
     """
     return neighbours.similar_vectors(read_table(spark, data_dir, "symptom_vectors"), target_recall=target_recall)
 
@@ -113,18 +113,16 @@ def rank_causes_by_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*DEVICE, F.inline("ranking"))
 
 
-def generate_diagnoses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None
-) -> DataFrame:
+def generate_diagnoses(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str) -> DataFrame:
     """Have a language model explain every degraded or critical device, and write ``generated_diagnoses``.
 
-    ``model`` names the client; see :func:`linepulse.models.language.ask`. Where there is no model, or its reply
-    cannot be read, the knowledge base's checks answer instead, and ``answered_by`` says so.
+    ``model`` names the client; see :func:`linepulse.models.language.ask`. Where its reply cannot be read, the
+    knowledge base's checks answer instead if any of them holds. ``answered_by`` says who did, or is null.
     """
     workspace = Workspace.at(spark, output_dir)
     catalog = read_table(spark, data_dir, "cause_catalog")
     devices = causes.with_ranked_causes(causes.with_prompts(_unhealthy_devices(spark, data_dir), catalog), catalog)
-    reply = language.ask(F.col("prompt"), model) if model else F.lit(None).cast("string")
+    reply = language.ask(F.col("prompt"), model)
     asked = devices.select(
         *DEVICE, "score_id", reply.alias("raw_response"), language.knowledge_base_reply().alias("fallback")
     )
@@ -132,7 +130,7 @@ def generate_diagnoses(
     answers = replies.parse_replies(write_parquet(asked, workspace.path("model_replies"))).selectExpr(
         *DEVICE,
         "score_id",
-        "if(parsed, 'language_model', 'knowledge_base') AS answered_by",
+        "CASE WHEN parsed THEN 'language_model' WHEN fallback IS NOT NULL THEN 'knowledge_base' END AS answered_by",
         "if(parsed, raw_response, fallback) AS raw_response",
     )
     read = replies.parse_replies(answers, numbers_as_text=True).withColumn("summary", replies.cause_summary())
@@ -214,7 +212,7 @@ def _root_cause(workspace: Workspace, data_dir: str, family: Family, rebuild: bo
         lambda: rebuild and write_snapshot(workspace, data_dir, family),
     )
     snapshot = read_snapshot(workspace, family).select("device_id", F.struct(*family.features).alias("measurements"))
-    answers = replies.latest_replies(read_table(spark, data_dir, "diagnosis_replies"), ["score_id"])
+    answers = replies.replies_about(read_table(spark, data_dir, "diagnosis_replies"), candidates)
     joined = candidates.join(snapshot, "device_id", "left").join(answers, "score_id", "left")
     counters = {name: F.count_if(F.col("status") == name) for name in replies.STATUSES}
     records, seen = counting(replies.diagnosis_records(joined), **counters)

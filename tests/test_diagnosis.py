@@ -138,17 +138,13 @@ def test_prompts_hold_the_device_its_measures_and_the_whole_knowledge_base(spark
     assert len(records(output, "prompts")) > len(prompts)
 
 
-def test_the_model_answers_where_it_can_and_the_knowledge_base_elsewhere(spark, tiny_fleet):
-    rows = diagnosis.generate_diagnoses(spark, tiny_fleet, model=f"{__name__}:scripted_client").collect()
-    labels = by(diagnosis.diagnosis_prompts(spark, tiny_fleet), "device_id")
-    ranked = by(diagnosis.rank_causes_by_checks(spark, tiny_fleet).where("cause_rank = 1"), "device_id")
-    assert len(rows) == len(labels)
-    for row in rows:
-        is_critical = labels[row.device_id].health_label == "Critique"
-        expected = ("language_model", "Atténuation") if is_critical else ("knowledge_base", ranked[row.device_id].cause)
-        assert (row.answered_by, row.principal_cause) == expected
-
-
-def test_without_a_model_every_answer_says_that_it_is_the_knowledge_base(spark, awkward_fleet):
-    rows = diagnosis.generate_diagnoses(spark, awkward_fleet).collect()
-    assert rows and all(row.answered_by == "knowledge_base" and row.summary.count(" | ") == 2 for row in rows)
+def test_the_model_answers_where_it_can_and_the_knowledge_base_where_a_check_holds(spark, tiny_fleet, awkward_fleet):
+    for folder in (tiny_fleet, awkward_fleet):
+        rows = diagnosis.generate_diagnoses(spark, folder, model=f"{__name__}:scripted_client").collect()
+        labels = {row[:2]: row.health_label for row in diagnosis.diagnosis_prompts(spark, folder).collect()}
+        best = {row[:2]: row for row in diagnosis.rank_causes_by_checks(spark, folder).collect() if row.cause_rank == 1}
+        assert len(rows) == len(labels)
+        for row in rows:
+            fallback = ("knowledge_base", best[row[:2]].cause) if best[row[:2]].score else (None, None)
+            expected = ("language_model", "Atténuation") if labels[row[:2]] == "Critique" else fallback
+            assert (row.answered_by, row.principal_cause) == expected
