@@ -19,7 +19,13 @@ from linepulse.functions.trend import (
     tendency,
     trend_risk_level,
 )
-from linepulse.operators.cleaning import reading_order, with_every_family
+from linepulse.operators.cleaning import (
+    fill_with_means,
+    finite_features,
+    last_readings,
+    reading_order,
+    with_every_family,
+)
 from linepulse.toolkit.frames import first_with_count
 
 STEPS = range(1, SERIES_LENGTH + 1)
@@ -68,6 +74,40 @@ def device_trends(signals: DataFrame, attributes: Sequence[str] = ()) -> DataFra
     return series_ends(signals, attributes).where("complete").drop("complete")
 
 
+def single_readings(signals: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Each reading of a named device as a series of its own, for :func:`join_series`."""
+    end = F.struct(F.col("measured_at").isNull().alias("untimed"), "measured_at", "reading_id", "signal", *attributes)
+    return signals.where(F.col("device_id").isNotNull()).select(
+        "device_id", F.lit(1).cast("long").alias("readings"), end.alias("first"), end.alias("last")
+    )
+
+
+def join_series(parts: DataFrame) -> DataFrame:
+    """Join parts of each device's series, in any order, into its number of ``readings``, ``first`` and ``last``."""
+    return parts.groupBy("device_id").agg(
+        F.sum("readings").alias("readings"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+
+
+def joined_trends(series: DataFrame, family: Family) -> DataFrame:
+    """The trends and last attributes of the rows of :func:`join_series` that have exactly ten readings."""
+    complete = series.where(F.col("readings") == SERIES_LENGTH).withColumn("family", F.lit(family.name))
+    return with_trend(complete, F.col("first.signal"), F.col("last.signal")).select("*", "last.*")
+
+
+def snapshot_with_trend(readings: DataFrame, family: Family) -> DataFrame:
+    """The family's snapshot with a struct ``trend``, null unless exactly ten readings name the device."""
+    order = F.when(F.col("is_named"), reading_order())
+    ends = F.struct(F.min_by(family.signal, order).alias("first"), F.max_by(family.signal, order).alias("last"))
+    kept = [*finite_features(family), "health_score", *family.metadata, F.isnotnull("device_id").alias("is_named")]
+    latest = last_readings(readings, kept, ends=F.when(F.count_if("is_named") == SERIES_LENGTH, ends))
+    filled = fill_with_means(latest, readings, family.features).withColumn("family", F.lit(family.name))
+    trend = F.struct("slope", F.col("remaining").alias("readings_to_threshold"), "risk_level")
+    return with_trend(filled, F.col("ends.first"), F.col("ends.last")).select(
+        *filled.drop("is_named", "ends").columns, F.when(F.col("ends").isNotNull(), trend).alias("trend")
+    )
+
+
 def wide_schema(family: Family) -> str:
     """The schema of :func:`wide_trends`."""
     prefix = family.signal_prefix

@@ -2,34 +2,49 @@
 
 import itertools
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.families import FAMILIES, FAMILY_NAMES, HEALTH_CLASSES, Family
 from linepulse.functions.health import class_name
+from linepulse.functions.numbers import finite
 from linepulse.functions.trend import RISK_LEVELS
-from linepulse.operators import gauges
-from linepulse.operators.cleaning import with_every_family
+from linepulse.operators import gauges, trend
+from linepulse.operators.cleaning import DEVICE, with_every_family
 from linepulse.operators.promotion import MODEL
 from linepulse.operators.replies import principal_causes
 from linepulse.operators.scoring import latest_scores
-from linepulse.operators.trend import device_trends, signal_readings
 from linepulse.session import log, side_by_side
-from linepulse.sources.batch_tables import BatchLog
+from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.formats import write_parquet
-from linepulse.sources.tables import read_fleet, read_table
+from linepulse.sources.schemas import TABLES
+from linepulse.sources.tables import read_fleet, read_table, table_path
 from linepulse.sources.workspace import Workspace
+from linepulse.toolkit import files
+from linepulse.toolkit.files import Listing
 from linepulse.toolkit.frames import union_all
-from linepulse.toolkit.scratch import materialize, short_lived_folder
+from linepulse.toolkit.scratch import materialize, scratch_scope, short_lived_folder
+from linepulse.toolkit.small_tables import local_table
 
 SNAPSHOT_SCHEMA = "source STRING, gauge STRING, labels MAP<STRING, STRING>, value DOUBLE, refreshed_at TIMESTAMP"
 REFRESH_INTERVAL = timedelta(seconds=30)
+# The snapshots that are exported, with the prefix that keeps their gauges apart.
+EXPORTED = {"headline_gauges": "", "dashboard_gauges": "", "workflow_gauges": "workflow_"}
 
 Panel = Callable[[DataFrame], DataFrame]
+TrendPanel = Callable[[DataFrame, Family], DataFrame]
+
+
+class Source(NamedTuple):
+    """The files at ``path``, and the way from a listing of them to ``gauges`` in snapshot form."""
+
+    path: str
+    gauges: Callable[[Listing], DataFrame]
 
 
 def model_kpi_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,23 +105,34 @@ def monitoring_refresh(
     *,
     refreshes: int = 1,
     interval: timedelta = REFRESH_INTERVAL,
+    strict: bool = False,
 ) -> DataFrame:
-    """Publish the headline gauges as one snapshot in ``headline_gauges``: so many times, or with 0 until stopped."""
+    """Publish the headline gauges as one snapshot in ``headline_gauges``: so many times, or with 0 until stopped.
+
+    A table without new files is not read, and of the readings only the new files are. With ``strict``, the job raises
+    in the end if its last refresh left out a source.
+    """
     workspace = Workspace.at(spark, output_dir)
+    sources = _logged_sources(workspace, data_dir, "headline_gauges", HEADLINE_PANELS, _headline_trends, detailed=False)
     for done in itertools.count(1):
-        snapshot = refresh(workspace, data_dir, "headline_gauges", HEADLINE_PANELS)
+        snapshot = refresh(workspace, "headline_gauges", sources, strict and done == refreshes)
         if done == refreshes:
             break
         time.sleep(interval.total_seconds())
     return snapshot.selectExpr("labels.family AS family", "gauge", "value AS gauge_value")
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Publish every gauge of the dashboard, with all its breakdowns, as one snapshot in ``dashboard_gauges``.
 
-    Returns one row per gauge and combination of labels, with ``ALL`` for a label that does not apply.
+    Returns one row per gauge and combination of labels, with ``ALL`` for a label that does not apply. With ``strict``,
+    the job raises after publishing if it had to leave out a source.
     """
-    snapshot = refresh(Workspace.at(spark, output_dir), data_dir, "dashboard_gauges", DASHBOARD_PANELS)
+    workspace = Workspace.at(spark, output_dir)
+    sources = _logged_sources(workspace, data_dir, "dashboard_gauges", DASHBOARD_PANELS, trend_panel, detailed=True)
+    snapshot = refresh(workspace, "dashboard_gauges", sources, strict)
     labels = (
         F.coalesce(F.col("labels")[name], F.lit(gauges.ALL)).alias(name)
         for name in ("breakdown", "vendor", "city", "state")
@@ -119,46 +145,97 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 def export_gauges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the latest gauges published in ``data_dir`` to ``exposition``, as text for a metric scraper to pick up."""
     published = Workspace.at(spark, data_dir)
-    tables = (
-        BatchLog(spark, published.path(name), SNAPSHOT_SCHEMA) for name in ("headline_gauges", "dashboard_gauges")
-    )
-    lines = gauges.exposition_lines(union_all(table.read_last() for table in tables))
+
+    def latest(name: str, prefix: str) -> DataFrame:
+        snapshot = BatchLog(spark, published.path(name), SNAPSHOT_SCHEMA).read_last()
+        return snapshot.withColumn("gauge", F.concat(F.lit(prefix), "gauge"))
+
+    lines = gauges.exposition_lines(union_all(itertools.starmap(latest, EXPORTED.items())))
     lines.write.mode("overwrite").text(Workspace.at(spark, output_dir).path("exposition"))
     return lines
 
 
-def refresh(workspace: Workspace, data_dir: str, name: str, panels: Mapping[str, Panel]) -> DataFrame:
-    """Compute each panel from its source table and publish them together as the next snapshot of ``name``.
+def refresh(workspace: Workspace, name: str, sources: Mapping[str, Source], strict: bool = False) -> DataFrame:
+    """Publish the gauges of all sources together as the next snapshot of ``name``.
 
-    A source that is missing or broken is reported and keeps its gauges, with their old refresh time.
+    A source whose files have not changed is not read again. One that is missing or broken is reported and keeps its
+    gauges, with their old refresh time.
     """
     spark = workspace.spark
     snapshots = BatchLog(spark, workspace.path(name), SNAPSHOT_SCHEMA)
-    previous, failures = snapshots.read_last(), {}
+    previous, versions, failures = snapshots.read_last(), snapshots.last_note() or {}, {}
 
     def update(staging: str, source: str) -> DataFrame:
+        shown = previous.where(F.col("source") == source)
         try:
-            fresh = panels[source](read_table(spark, data_dir, source))
-            stamped = fresh.withColumns({"source": F.lit(source), "refreshed_at": F.current_timestamp()})
-            return write_parquet(stamped, f"{staging}/{source}")
+            found = files.listing(spark, sources[source].path)
+            if versions.get(source) != files.fingerprint(found):
+                with scratch_scope(spark):
+                    shown = write_parquet(sources[source].gauges(found), f"{staging}/{source}")
+                versions[source] = files.fingerprint(found)
+            return shown.withColumns({"source": F.lit(source), "refreshed_at": F.current_timestamp()})
         except Exception as error:
             log.warning("the gauges from %s were not refreshed", source, exc_info=True)
-            failures[source] = str(error).partition("\n")[0]
-            return previous.where(F.col("source") == source)
+            failures[source] = " ".join(str(error).splitlines()[:2])
+            return shown
 
     batch = snapshots.next_batch()
     with short_lived_folder(spark) as staging:
-        snapshots.append(union_all(side_by_side(spark, partial(update, staging), panels)), batch)
+        snapshots.append(union_all(side_by_side(spark, partial(update, staging), sources)), batch, versions)
     workspace.report(name, snapshot=batch, failed_sources=failures)
+    if strict and failures:
+        raise RuntimeError(f"not refreshed: {', '.join(sorted(failures))}")
     return snapshots.read([batch])
 
 
-def _fleet_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return device_trends(read_fleet(spark, data_dir, signal_readings), ["vendor", "city", "health_score"])
+def _logged_sources(
+    workspace: Workspace, data_dir: str, name: str, panels: Mapping[str, Panel], trends: TrendPanel, detailed: bool
+) -> dict[str, Source]:
+    """The input tables as sources. ``detailed`` trends carry each device's vendor, city and label."""
+
+    def of_table(table: str, _: Listing) -> DataFrame:
+        return panels[table](read_table(workspace.spark, data_dir, table))
 
+    def of_readings(family: Family, found: Listing) -> DataFrame:
+        attributes = [*family.metadata, "health_score"] if detailed else []
+        folder = workspace.path(f"{name}_series", family.name)
+        series = _current_series(workspace.spark, folder, data_dir, family, attributes, found)
+        return trends(trend.joined_trends(series, family), family)
 
-def _family_trends(readings: DataFrame, family: Family, *attributes: str) -> DataFrame:
-    return device_trends(signal_readings(readings, family).withColumn("family", F.lit(family.name)), attributes)
+    computed = {table: partial(of_table, table) for table in panels}
+    computed |= {family.table: partial(of_readings, family) for family in FAMILIES}
+    return {table: Source(table_path(data_dir, table), compute) for table, compute in computed.items()}
+
+
+def _current_series(
+    spark: SparkSession, folder: str, data_dir: str, family: Family, attributes: Sequence[str], found: Listing
+) -> DataFrame:
+    """Each device's series, kept in ``folder`` and brought up to date from the files that are new.
+
+    What a file added cannot be taken back, so if one has gone or changed, a new generation starts from all files.
+    """
+
+    def parts(readings: DataFrame) -> DataFrame:
+        return trend.single_readings(readings.withColumn("signal", finite(family.signal)), attributes)
+
+    schema = parts(local_table(spark, TABLES[family.table])).schema
+    generation = int(max(files.committed_folders(spark, folder), default=0))
+    series = KeyedTable(spark, f"{folder}/{generation:06d}", schema, ["device_id"])
+    taken = series.last_note() or {}
+    if any(found.get(name) != stamp for name, stamp in taken.items()):
+        files.commit(spark, f"{folder}/{generation + 1:06d}")
+        return _current_series(spark, folder, data_dir, family, attributes, found)
+    if new := [name for name in found if name not in taken]:
+        fresh = trend.join_series(parts(read_table(spark, data_dir, family.table, only=new)))
+        if taken:
+            fresh = materialize(fresh)
+            fresh = trend.join_series(fresh.unionByName(series.read(only=fresh.select("device_id"))))
+        series.upsert(fresh, series.next_batch(), found)
+    return series.read()
+
+
+def _fleet_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trend.device_trends(read_fleet(spark, data_dir, trend.signal_readings), ["vendor", "city", "health_score"])
 
 
 def _class_counts(scores: DataFrame) -> DataFrame:
@@ -170,7 +247,7 @@ def _state_counts(trends: DataFrame) -> DataFrame:
     return gauges.count_devices(states, "health_state").where(F.col("breakdown") != gauges.TOTAL)
 
 
-def _labelled(rows: DataFrame) -> DataFrame:
+def labelled(rows: DataFrame) -> DataFrame:
     """Rows of ``gauge`` and ``gauge_value`` in snapshot form, with all their other columns as labels."""
     names = [name for name in rows.columns if name not in ("gauge", "gauge_value")]
     labels = F.map_from_arrays(F.lit(names), F.array(*names))
@@ -179,14 +256,15 @@ def _labelled(rows: DataFrame) -> DataFrame:
     )
 
 
-def _labelled_counts(counts: DataFrame, gauge: str, state: str) -> DataFrame:
+def labelled_counts(counts: DataFrame, gauge: str, state: str) -> DataFrame:
+    """Counts of ``devices`` as one gauge, with the column ``state`` under that label."""
     values = {"gauge": F.lit(gauge), "gauge_value": F.col("devices").cast("double")}
-    return _labelled(counts.withColumns(values).withColumnRenamed(state, "state").drop("devices"))
+    return labelled(counts.withColumns(values).withColumnRenamed(state, "state").drop("devices"))
 
 
 def _per_family(rows: DataFrame, **totals: Column) -> DataFrame:
     summed = with_every_family(rows).groupBy("family").agg(*(total.alias(name) for name, total in totals.items()))
-    return _labelled(summed.select("family", gauges.gauge_rows(**{name: F.col(name) for name in totals})))
+    return labelled(summed.select("family", gauges.gauge_rows(**{name: F.col(name) for name in totals})))
 
 
 def _headline_accuracy(runs: DataFrame) -> DataFrame:
@@ -202,35 +280,40 @@ def _headline_diagnoses(replies: DataFrame) -> DataFrame:
     return _per_family(replies, diagnosed_total=F.count_distinct("device_id"))
 
 
-def _headline_trends(readings: DataFrame, family: Family) -> DataFrame:
+def _headline_trends(trends: DataFrame, family: Family) -> DataFrame:
     totals = {name: F.zeroifnull(total) for name, total in gauges.urgency_and_slope().items()}
-    both = _per_family(_family_trends(readings, family), total_devices=F.count("device_id"), **totals)
-    return both.where(F.col("labels.family") == family.name)
+    return of_family(_per_family(trends, total_devices=F.count("device_id"), **totals), family)
 
 
-def _trend_panel(readings: DataFrame, family: Family) -> DataFrame:
-    trends = _family_trends(readings, family, *family.metadata, "health_score")
-    trends = materialize(trends if family.has_vendors else trends.withColumn("vendor", F.lit(None).cast("string")))
+def trend_panel(trends: DataFrame, family: Family) -> DataFrame:
+    """All the dashboard's gauges about one family's device trends."""
+    vendor = F.col("vendor") if family.has_vendors else F.lit(None).cast("string").alias("vendor")
+    trends = materialize(trends.select(*DEVICE, vendor, "city", "health_score", "slope", "remaining", "risk_level"))
+    total = gauges.by_breakdown(with_every_family(trends), [], gauge_value=F.count("device_id").cast("double"))
     parts = [
-        _labelled_counts(gauges.count_devices(trends, "risk_level", RISK_LEVELS), "devices_by_risk", "risk_level"),
-        _labelled_counts(_state_counts(trends), "devices_by_label", "health_state"),
-        _labelled(gauges.trend_gauges(trends)),
+        labelled_counts(gauges.count_devices(trends, "risk_level", RISK_LEVELS), "devices_by_risk", "risk_level"),
+        labelled_counts(_state_counts(trends), "devices_by_label", "health_state"),
+        labelled(gauges.trend_gauges(trends)),
+        labelled(total.where(F.col("breakdown") == gauges.TOTAL).withColumn("gauge", F.lit("total_devices"))),
     ]
-    return union_all(parts).where(F.col("labels.family") == family.name)
+    return of_family(union_all(parts), family)
+
+
+def of_family(snapshot: DataFrame, family: Family) -> DataFrame:
+    """The gauges that are labelled with one family."""
+    return snapshot.where(F.col("labels.family") == family.name)
 
 
 HEADLINE_PANELS: dict[str, Panel] = {
     "model_runs": _headline_accuracy,
     "model_scores": _headline_classes,
     "diagnosis_replies": _headline_diagnoses,
-    **{family.table: partial(_headline_trends, family=family) for family in FAMILIES},
 }
 
 DASHBOARD_PANELS: dict[str, Panel] = {
-    "model_runs": lambda runs: _labelled(gauges.model_gauges(runs, ["family"])),
-    "model_scores": lambda scores: _labelled_counts(_class_counts(scores), "devices_by_class", "predicted_class"),
-    "diagnosis_replies": lambda replies: _labelled_counts(
+    "model_runs": lambda runs: labelled(gauges.model_gauges(runs, ["family"])),
+    "model_scores": lambda scores: labelled_counts(_class_counts(scores), "devices_by_class", "predicted_class"),
+    "diagnosis_replies": lambda replies: labelled_counts(
         gauges.count_cause_buckets(principal_causes(replies)), "devices_by_cause", "bucket"
     ),
-    **{family.table: partial(_trend_panel, family=family) for family in FAMILIES},
 }

@@ -117,6 +117,9 @@ DASHBOARD_REFRESH = f"""
     UNION ALL
     SELECT family, 'devices_by_risk', breakdown, vendor, city, risk_level, devices FROM ({RISK_LEVEL_GAUGES})
     UNION ALL
+    SELECT family, 'total_devices', 'total', 'ALL', 'ALL', 'ALL', sum(devices)::DOUBLE
+    FROM ({RISK_LEVEL_GAUGES}) WHERE breakdown = 'total' GROUP BY family
+    UNION ALL
     SELECT family, 'devices_by_label', breakdown, vendor, city, health_state, devices FROM ({POPULATION_STATE_GAUGES})
     UNION ALL
     SELECT family, gauge, breakdown, vendor, city, 'ALL', gauge_value FROM ({URGENCY_SLOPE_GAUGES})"""

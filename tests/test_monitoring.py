@@ -1,8 +1,50 @@
+import os
 from datetime import timedelta
 from pathlib import Path
 
+from linepulse.plans import monitoring_sql
 from linepulse.plans.monitoring import dashboard_refresh, export_gauges, monitoring_refresh
-from tests.building import at, report, write_table
+from tests import awkward
+from tests.building import at, frame, report, series, write_table
+from tests.comparing import assert_matches_sql
+
+SOURCES = ("fibre_readings", "copper_readings", "model_runs", "model_scores", "diagnosis_replies")
+
+
+def _make_unreadable(file: Path) -> None:
+    """Damage made up for the tests: it shows only to a job that opens the file again."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_refresh_opens_only_new_readings_and_no_unchanged_table(spark, awkward_fleet, data, output):
+    tables = awkward.tables()
+    for name in SOURCES[2:]:
+        write_table(data, name, tables[name])
+    for part in range(2):
+        for name in SOURCES[:2]:
+            write_table(data, name, tables[name][part::2])
+        dashboard_refresh(spark, data, output, strict=True)
+        for file in Path(data).glob("*/*.parquet"):
+            _make_unreadable(file)
+    result = dashboard_refresh(spark, data, output, strict=True)
+    assert_matches_sql(result, monitoring_sql.DASHBOARD_REFRESH, awkward_fleet)
+
+
+def test_a_missing_column_gives_no_false_all_clear_and_a_rewritten_table_is_read_anew(spark, data, output):
+    def urgent_after(readings, mode):
+        readings.write.mode(mode).parquet(f"{data}/fibre_readings.parquet")
+        shown = monitoring_refresh(spark, data, output).where("family = 'fibre' AND gauge = 'urgent_devices'")
+        return shown.first().gauge_value, report(output, "headline_gauges")["failed_sources"].get("fibre_readings", "")
+
+    falling = frame(spark, "fibre_readings", series("box", "rx_power_dbm", [-18.0 - step for step in range(10)]))
+    assert urgent_after(falling, "append") == (1, "")
+    for mode in ("append", "overwrite"):
+        urgent, failure = urgent_after(falling.drop("rx_power_dbm"), mode)
+        assert urgent == 1 and "rx_power_dbm" in failure
+    steady = frame(spark, "fibre_readings", series("other", "rx_power_dbm", [-18.0] * 10))
+    assert urgent_after(steady, "overwrite") == (0, "")
 
 
 def test_a_broken_source_keeps_its_gauges_while_the_others_refresh(spark, data, output):
