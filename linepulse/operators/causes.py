@@ -1,5 +1,7 @@
 """The knowledge base of causes, and matching devices against it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,13 +46,13 @@ def cause_documents(catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_prompts(devices: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_prompts(devices: DataFrame, catalog: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """Add ``health_label``, ``context``, ``sentence`` and ``prompt`` to scored devices that carry their features."""
     numbered = F.transform("causes", lambda entry, at: _entry_text(F.format_string("Cause %d", at + 1), entry))
     context = F.concat(F.array_join(numbered, "\n\n"), F.lit("\n\n")).alias("context")
     contexts = _causes_per_family(catalog, "indicators", "description").select("family", context)
     label = look_up("predicted_class", wording.HEALTH_LABELS)
-    sentences = {family.name: wording.measurement_sentence(F.col("device_id"), label, family) for family in FAMILIES}
+    sentences = {family.name: wording.measurement_sentence(F.col("device_id"), label, family) for family in families}
     return (
         devices.join(broadcast_if_small(contexts), "family", "left")
         .withColumns(
@@ -77,6 +79,13 @@ def with_ranked_causes(devices: DataFrame, catalog: DataFrame) -> DataFrame:
         score = share(F.array_size(F.filter(entry["checks"], holds)), F.array_size(entry["checks"]))
         return F.struct((-score).alias("negated"), entry["cause_id"].alias("cause_id"), entry["cause"].alias("cause"))
 
+    known = devices.join(broadcast_if_small(_causes_per_family(catalog, "checks")), "family", "left")
+    return with_best_causes(known, F.transform("causes", scored)).drop("causes")
+
+
+def with_best_causes(devices: DataFrame, scored: Column) -> DataFrame:
+    """Add ``ranking``, given each row's causes as structs of their ``negated`` score, ``cause_id`` and ``cause``."""
+
     def ranked(entry: Column, at: Column) -> Column:
         score = F.abs(entry["negated"])
         total = F.aggregate("_best", F.lit(0.0), lambda so_far, each: so_far - each["negated"])
@@ -88,9 +97,8 @@ def with_ranked_causes(devices: DataFrame, catalog: DataFrame) -> DataFrame:
             share(100 * score, total).alias("probability"),
         )
 
-    known = devices.join(broadcast_if_small(_causes_per_family(catalog, "checks")), "family", "left")
-    best = evaluate_once(known, "_best", F.slice(F.sort_array(F.transform("causes", scored)), 1, CAUSES_ASKED))
-    return best.withColumn("ranking", F.transform("_best", ranked)).drop("causes", "_best")
+    best = evaluate_once(devices, "_best", F.slice(F.sort_array(scored), 1, CAUSES_ASKED))
+    return best.withColumn("ranking", F.transform("_best", ranked)).drop("_best")
 
 
 def closest_causes(vectors: DataFrame, catalog: DataFrame) -> DataFrame:

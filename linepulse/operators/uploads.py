@@ -12,8 +12,11 @@ from linepulse.functions.health import is_health_class
 from linepulse.functions.numbers import first_match, look_up, parse_decimal
 from linepulse.functions.times import parse_timestamp
 from linepulse.toolkit.frames import evaluate_once, spread
+from linepulse.toolkit.timeline import Timeline, preceding
 
 COPPER_FEED = "copper"
+HEADER = "header"
+LINE_BITS = 31
 TEXT_COLUMNS = ("device_id", "DeviceID", "timestamp", "Timestamp", "product_class", "root_cause", "Root_Cause", "city")
 
 
@@ -90,11 +93,11 @@ def header_names(old_names: Mapping[str, str] | None = None) -> Column:
     return F.transform(split_fields(header_line(F.col("csv_text"))), current_name)
 
 
-def data_lines(uploads: DataFrame, **per_file: Column) -> DataFrame:
-    """One row per non-empty line after the header, with its ``fields`` and columns computed once per file."""
-    files = uploads.select("upload_id", "feed", "csv_text", *(value.alias(name) for name, value in per_file.items()))
+def file_lines(uploads: DataFrame, **per_file: Column) -> DataFrame:
+    """One row per header and non-empty data line, with its ``fields`` and columns computed once per file."""
+    files = uploads.where("csv_text != ''").withColumns(per_file)
     exploded = F.posexplode(split_lines(F.col("csv_text"))).alias("line_no", "line")
-    lines = files.select("upload_id", "feed", *per_file, exploded).where("line_no > 0 AND line != ''")
+    lines = files.select("upload_id", "feed", *per_file, exploded).where("line_no = 0 OR line != ''")
     return evaluate_once(lines.withColumn("line_no", F.col("line_no") + 1), "fields", split_fields(F.col("line")))
 
 
@@ -109,15 +112,16 @@ def typed_value(name: str, text: Column) -> Column:
 
 
 def typed_lines(uploads: DataFrame, layout: Layout) -> DataFrame:
-    """Every data line, typed. A line that must be refused has a ``reject_reason`` and keeps its text in ``line``."""
+    """Every line, typed. Headers and refused lines have a ``reject_reason`` and keep their text in ``line``."""
     headed = evaluate_once(uploads, "header", header_names(layout.old_names))
     places = F.struct(*((F.array_position("header", name) - 1).cast("int").alias(name) for name in layout.columns))
-    lines = data_lines(headed, places=places, width=F.array_size("header"))
+    lines = file_lines(headed, places=places, width=F.array_size("header"))
     texts = F.struct(*(unquote(F.get("fields", F.col("places")[name])).alias(name) for name in layout.columns))
     typed = evaluate_once(lines, "texts", texts).select(
         "*", *(typed_value(name, F.col("texts")[name]) for name in layout.columns)
     )
     faults = {
+        HEADER: "line_no = 1",
         "unusable_header": "width IS NULL OR places.device_id < 0 OR places.timestamp < 0",
         "broken_quoting": "fields IS NULL",
         "wrong_field_count": "array_size(fields) != width",
@@ -134,10 +138,24 @@ def typed_lines(uploads: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def layout_differences(uploads: DataFrame, layout: Layout) -> DataFrame:
-    """The non-empty files that lack columns of the layout shared by all feeds, or have others."""
+def with_reading_ids(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Give each line a ``reading_id`` of its own that rises with its upload's id and then with its place in the file.
+
+    Where upload ids fit 32 bits they are part of the number, so a line keeps it for good. Larger ones are ranked first.
+    """
+    lowest, highest = uploads.agg(F.zeroifnull(F.min("upload_id")), F.zeroifnull(F.max("upload_id"))).first()
+    upload = F.col("upload_id")
+    if max(-lowest, highest) >> (63 - LINE_BITS):
+        ids = uploads.select(F.isnull("upload_id").alias("unnamed"), "upload_id")
+        ranks = Timeline.of(ids, ["unnamed"], ["upload_id"]).accumulate(upload_rank=preceding("sum", F.lit(1))).rows()
+        lines, upload = lines.join(ranks.drop("unnamed"), "upload_id"), F.col("upload_rank")
+    return lines.withColumn("reading_id", F.shiftleft(upload, LINE_BITS) + F.col("line_no"))
+
+
+def layout_differences(headers: DataFrame, layout: Layout) -> DataFrame:
+    """The files, given by their header ``line``, that lack columns of the shared layout or have others."""
     expected = F.lit(list(layout.columns))
-    headed = evaluate_once(uploads.where("csv_text != ''"), "header", header_names(layout.old_names))
+    headed = evaluate_once(headers.withColumnRenamed("line", "csv_text"), "header", header_names(layout.old_names))
     header = F.coalesce("header", F.array())
     compared = headed.select(
         "upload_id",
@@ -151,7 +169,8 @@ def layout_differences(uploads: DataFrame, layout: Layout) -> DataFrame:
 
 def field_quality(uploads: DataFrame) -> DataFrame:
     """Per feed and numeric column, how many raw fields are empty, hold a number, or would be lost in coercion."""
-    lines = data_lines(spread(uploads), header=header_names()).where("array_size(fields) = array_size(header)")
+    lines = file_lines(spread(uploads), header=header_names())
+    lines = lines.where("line_no > 1 AND array_size(fields) = array_size(header)")
     cells = lines.select("feed", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "raw"))
     text = unquote(F.col("raw"))
     counted = (

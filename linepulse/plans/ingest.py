@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.families import COPPER, FIBRE, Family
+from linepulse.families import ALL_FEATURES, COPPER, FAMILIES, FAMILY_NAMES, FIBRE, Family
+from linepulse.functions.numbers import first_match
 from linepulse.operators import uploads
-from linepulse.session import together
+from linepulse.operators.cleaning import DEVICE, fill_with_means, last_readings
+from linepulse.plans.snapshots import store_snapshot
+from linepulse.session import side_by_side, together
 from linepulse.sources import raw_files
-from linepulse.sources.formats import write_records, write_with_quarantine
-from linepulse.sources.tables import create_table, read_table
+from linepulse.sources.formats import write_by_outcome, write_parquet, write_records
+from linepulse.sources.knowledge_base import read_knowledge_base
+from linepulse.sources.tables import as_table, create_table, read_table, table_path
 from linepulse.sources.workspace import Workspace, figures_of
+from linepulse.toolkit import files
+from linepulse.toolkit.frames import union_all
+from linepulse.toolkit.scratch import materialize
+
+LAYOUTS = {FIBRE: uploads.FIBRE_LAYOUT, COPPER: uploads.COPPER_LAYOUT}
 
 
 def fibre_vendor_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,17 +30,16 @@ def fibre_vendor_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes ``fibre/lines``, with refused lines quarantined beside the accepted ones, and ``fibre/odd_layouts``: the
     files whose columns are not those that the vendors share.
     """
-    workspace = Workspace.at(spark, output_dir)
-    files, is_fibre = read_table(spark, data_dir, "csv_uploads"), F.col("feed") != uploads.COPPER_FEED
-    fibre = uploads.latest_uploads(files).where(is_fibre)
-    differences = uploads.layout_differences(files.where(is_fibre), uploads.FIBRE_LAYOUT)
-    odd = differences.join(uploads.latest_ids(files), "upload_id", "left_semi")
-    accepted, _ = together(
+    workspace, delivered = Workspace.at(spark, output_dir), read_table(spark, data_dir, "csv_uploads")
+    lines = _store_lines(workspace, delivered, FIBRE)
+    headers, keys = lines.where(F.col("outcome") == uploads.HEADER), delivered.select("upload_id", "object_key")
+    odd = uploads.layout_differences(headers.join(keys, "upload_id"), uploads.FIBRE_LAYOUT)
+    together(
         spark,
-        lambda: _store_lines(workspace, fibre, FIBRE, uploads.FIBRE_LAYOUT),
+        lambda: _report_lines(workspace, lines, FIBRE),
         lambda: write_records(odd, workspace.path(FIBRE.name, "odd_layouts")),
     )
-    return accepted.withColumnRenamed("feed", "vendor")
+    return _accepted(lines, FIBRE).withColumnRenamed("feed", "vendor")
 
 
 def copper_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,9 +50,41 @@ def copper_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``copper/lines``, with refused lines quarantined beside the accepted ones.
     """
-    latest = uploads.latest_uploads(read_table(spark, data_dir, "csv_uploads"))
-    copper = latest.where(F.col("feed") == uploads.COPPER_FEED)
-    return _store_lines(Workspace.at(spark, output_dir), copper, COPPER, uploads.COPPER_LAYOUT).drop("feed")
+    workspace = Workspace.at(spark, output_dir)
+    lines = _store_lines(workspace, read_table(spark, data_dir, "csv_uploads"), COPPER)
+    _report_lines(workspace, lines, COPPER)
+    return _accepted(lines, COPPER).drop("feed")
+
+
+def csv_to_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take both families' CSV uploads through validation and gap filling to the snapshots that training reads.
+
+    Returns one row per family and device, from its last accepted line. Everything is rebuilt from each object's
+    latest upload, so late and replaced uploads leave no trace of earlier runs.
+
+    Writes ``<family>/lines`` with its quarantine, ``<family>/snapshot``, and the folder ``readings``, which any job on
+    readings takes as its input. There, rates and error counts are rounded to whole numbers.
+    """
+    workspace, delivered = Workspace.at(spark, output_dir), read_table(spark, data_dir, "csv_uploads")
+
+    def prepare(family: Family) -> tuple[DataFrame, dict]:
+        lines = _store_lines(workspace, delivered, family)
+        readings = uploads.with_reading_ids(_accepted(lines, family), delivered).withColumnRenamed("feed", "vendor")
+        kept = [*family.features, "health_score", *family.metadata]
+        origin = F.struct("upload_id", "measured_at").alias("origin")
+        latest = last_readings(readings, [origin, *kept], rows=F.count("*"))
+        table = table_path(workspace.path("readings"), family.table)
+        devices, counts, _ = together(
+            spark,
+            lambda: materialize(fill_with_means(latest, readings, family.features)),
+            lambda: _report_lines(workspace, lines, family),
+            lambda: write_parquet(as_table(readings, family.table), table),
+        )
+        return devices.withColumn("family", F.lit(family.name)), counts | store_snapshot(workspace, devices, family)
+
+    snapshots, reports = zip(*side_by_side(spark, prepare, FAMILIES), strict=True)
+    workspace.report("csv_to_snapshot", **dict(zip(FAMILY_NAMES, reports, strict=True)))
+    return union_all(snapshots).select(*DEVICE, "origin.*", *ALL_FEATURES, "health_score", "vendor", "city")
 
 
 def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,21 +104,65 @@ def collect_uploads(spark: SparkSession, data_dir: str, output_dir: str | None =
 def import_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, family: Family = FIBRE
 ) -> DataFrame:
-    """Turn CSV exports of any size, all with the same header, into a new table of readings in ``output_dir``."""
-    readings = raw_files.read_readings(spark, data_dir, family)
-    return create_table(readings, Workspace.at(spark, output_dir).root, family.table)
+    """Add CSV exports of any size, all with the same header, to the table of readings in ``output_dir``.
+
+    Each delivery is numbered after the readings already there, and importing the same files again adds nothing. Lines
+    that cannot be trusted are quarantined under ``imports``.
+    """
+    workspace = Workspace.at(spark, output_dir)
+    found = {data_dir + name: stamp for name, stamp in files.listing(spark, data_dir).items()}
+    delivery = workspace.path("imports", family.table, files.fingerprint(found))
+    if not files.is_committed(spark, delivery):
+        reading_id = F.col("line_id") + _first_id(workspace, delivery, family)
+        lines = materialize(raw_files.read_readings(spark, data_dir, family).withColumn("reading_id", reading_id))
+        refused = write_parquet(lines.select("reject_reason", "line").dropna(how="all"), f"{delivery}/quarantine")
+        accepted = as_table(lines.where("reject_reason IS NULL"), family.table)
+        accepted.write.mode("append").parquet(table_path(workspace.root, family.table))
+        workspace.report(f"{family.name}_import", folder=delivery, lines=lines.count(), refused=refused.count())
+        files.commit(spark, delivery)
+    return read_table(spark, workspace.root, family.table)
 
 
 def import_knowledge_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the lists of causes in ``fibre.json`` and ``copper.json`` into a new ``cause_catalog`` in ``output_dir``."""
-    catalog = raw_files.read_knowledge_base(spark, data_dir)
-    return create_table(catalog, Workspace.at(spark, output_dir).root, "cause_catalog")
+    """Turn the lists of causes in ``fibre.json`` and ``copper.json`` into a new ``cause_catalog`` in ``output_dir``.
+
+    Indicators that bound a latest value become the catalog's checks. All that are understood, those about ratios and
+    histories too, go to ``cause_rules.json`` for the history rankings. The others are listed in the report.
+    """
+    workspace, known = Workspace.at(spark, output_dir), read_knowledge_base(spark, data_dir)
+    catalog = create_table(known.catalog, workspace.root, "cause_catalog")
+    files.write_document(spark, workspace.path("cause_rules.json"), known.rules)
+    workspace.report("import_knowledge_base", unread_indicators=known.unread)
+    return catalog
+
+
+def _first_id(workspace: Workspace, delivery: str, family: Family) -> int:
+    """Where a delivery's ids start. That is fixed once, so an import repeated after a stop adds nothing but copies."""
+    spark, path = workspace.spark, f"{delivery}/first_id.json"
+    if not files.exists(spark, path):
+        highest = None
+        if files.exists(spark, table_path(workspace.root, family.table)):
+            highest = read_table(spark, workspace.root, family.table).agg(F.max("reading_id")).first()[0]
+        files.write_document(spark, path, 0 if highest is None else highest + 1)
+    return files.read_document(spark, path)
 
 
-def _store_lines(workspace: Workspace, files: DataFrame, family: Family, layout: uploads.Layout) -> DataFrame:
-    refused = F.col("reject_reason").isNotNull()
-    stored = write_with_quarantine(uploads.typed_lines(files, layout), workspace.path(family.name, "lines"), refused)
+def _store_lines(workspace: Workspace, delivered: DataFrame, family: Family) -> DataFrame:
+    """Overwrite ``<family>/lines`` in one pass over the texts of the family's latest uploads."""
+    own = uploads.latest_uploads(delivered).where((F.col("feed") == uploads.COPPER_FEED) == (family is COPPER))
+    reason = F.col("reject_reason")
+    outcome = first_match([(reason.isNull(), "accepted"), (reason == uploads.HEADER, uploads.HEADER)], "quarantined")
+    return write_by_outcome(uploads.typed_lines(own, LAYOUTS[family]), workspace.path(family.name, "lines"), outcome)
+
+
+def _report_lines(workspace: Workspace, lines: DataFrame, family: Family) -> dict[str, int]:
     outcome = F.coalesce("reject_reason", "outcome").alias("outcome")
-    counts = stored.groupBy("feed", outcome).agg(F.count("*").alias("lines"))
-    workspace.report(f"{family.name}_ingest", lines=figures_of(counts))
-    return stored.where(F.col("outcome") == "accepted").select("upload_id", "line_no", *layout.typed_columns, "feed")
+    data = lines.where(F.col("outcome") != uploads.HEADER)
+    counts = figures_of(data.groupBy("feed", outcome).agg(F.count("*").alias("lines")))
+    workspace.report(f"{family.name}_ingest", lines=counts)
+    accepted = sum(each["lines"] for each in counts if each["outcome"] == "accepted")
+    return {"lines_accepted": accepted, "lines_rejected": sum(each["lines"] for each in counts) - accepted}
+
+
+def _accepted(lines: DataFrame, family: Family) -> DataFrame:
+    return lines.where("outcome = 'accepted'").select("upload_id", "line_no", *LAYOUTS[family].typed_columns, "feed")

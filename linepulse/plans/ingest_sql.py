@@ -1,6 +1,6 @@
 """The results of :mod:`linepulse.plans.ingest` in DuckDB SQL."""
 
-from linepulse.plans.common_sql import FEATURES, decimal_number
+from linepulse.plans.common_sql import FEATURES, METADATA, decimal_number, for_both
 
 _FIELD = '"([^"]|"")*"|[^",]*'
 
@@ -79,3 +79,19 @@ CSV_QUALITY_REPORT = f"""
     WHERE column_name NOT IN
           ('device_id', 'DeviceID', 'timestamp', 'Timestamp', 'product_class', 'root_cause', 'Root_Cause', 'city')
     GROUP BY ALL"""
+
+
+def _snapshot_of_lines(family: str) -> str:
+    filled = (f"coalesce({name}, avg({name}) OVER ()) AS {name}" for name in FEATURES[family])
+    return f"""
+        SELECT coalesce(lines.device_id, 'nan') AS device_id, upload_id, measured_at, {", ".join(filled)},
+               health_score, {METADATA[family]}
+        FROM ({FIBRE_VENDOR_MERGE if family == "fibre" else COPPER_CSV_INGEST}) lines
+        QUALIFY row_number() OVER (PARTITION BY coalesce(lines.device_id, 'nan')
+                                   ORDER BY measured_at DESC NULLS FIRST, upload_id DESC, line_no DESC) = 1"""
+
+
+CSV_TO_SNAPSHOT = f"""
+    SELECT family, device_id, upload_id, measured_at, {", ".join(FEATURES["fibre"] + FEATURES["copper"])},
+           health_score, vendor, city
+    FROM {for_both(_snapshot_of_lines)}"""

@@ -1,18 +1,16 @@
-"""Raw CSV and JSON files on storage, as the input tables that the jobs read."""
+"""Raw CSV files on storage, as the input tables that the jobs read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linepulse.families import FAMILY_NAMES, Family
+from linepulse.families import Family
+from linepulse.functions.numbers import first_match
 from linepulse.operators.uploads import COPPER_LAYOUT, typed_value
 from linepulse.sources.schemas import TABLES
-from linepulse.sources.tables import per_family, require_columns
+from linepulse.sources.tables import require_columns
 from linepulse.toolkit import files
 
-_CAUSES = "ARRAY<STRUCT<Cause: STRING, Indicators: ARRAY<STRING>, Description: STRING>>"
-_BOUND = r"\A\s*(\w+)\s*([<>])\s*(-?\d+(?:\.\d+)?)"
-
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under ``<folder>/<feed>/``, one per row, in the shape of the table ``csv_uploads``."""
@@ -29,47 +27,33 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, path: str, family: Family) -> DataFrame:
-    """CSV exports with one common header, in the shape of the family's readings table.
+    """The typed lines of CSV exports with one common header, with a ``line_id`` that rises as they are read.
 
-    Fields are read as text and then coerced, so a bad number or time becomes null and never costs its line. Lines
-    are numbered as they are read, which later breaks ties between readings of the same time.
+    A bad number becomes null. A line with the wrong number of fields or an impossible time gets a ``reject_reason``
+    and keeps its text in ``line``, since without a time it would pass for its device's newest reading.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False).withColumnsRenamed(
-        dict(COPPER_LAYOUT.old_names)
-    )
+    dialect = {"header": True, "escape": '"', "enforceSchema": False}
+    schema = spark.read.options(**dialect).csv(path).schema.add("_damaged", "string")
+    text = spark.read.options(**dialect).csv(path, schema, columnNameOfCorruptRecord="_damaged")
+    text = text.withColumnsRenamed(dict(COPPER_LAYOUT.old_names))
     require_columns(text.columns, ["device_id", "timestamp", *family.features], path)
-    known = {"reading_id": F.monotonically_increasing_id(), "measured_at": F.col("timestamp")}
-    columns = []
-    for field in StructType.fromDDL(TABLES[family.table]):
-        value = F.col(field.name) if field.name in text.columns else F.lit(None).cast("string")
-        if field.name in known:
-            value = known[field.name]
-        elif field.dataType.typeName() != "string":
-            value = typed_value(field.name, value)
-        columns.append(value.try_cast(field.dataType).alias(field.name))
-    return text.select(*columns)
-
 
-def read_knowledge_base(spark: SparkSession, folder: str) -> DataFrame:
-    """The causes in ``<folder>/<family>.json``, numbered in the order written.
-
-    Each file is a JSON array of objects with ``Cause``, ``Indicators`` and ``Description``. An indicator that starts
-    like ``rx_power_dbm < -24`` also becomes a measurable check.
-    """
-
-    def causes(family: Family) -> DataFrame:
-        text = spark.read.text(f"{folder}/{family.name}.json", wholetext=True)
-        return text.select(F.posexplode(F.from_json("value", _CAUSES, {"mode": "FAILFAST"})).alias("place", "entry"))
-
-    def check(indicator: Column) -> Column:
-        feature, side, bound = (F.regexp_extract(indicator, _BOUND, group) for group in (1, 2, 3))
-        above, below = (F.when(side == sign, bound.cast("double")) for sign in "><")
-        return F.when(side != "", F.struct(feature.alias("feature"), above.alias("above"), below.alias("below")))
-
-    as_written = Window.orderBy(F.array_position(F.lit(list(FAMILY_NAMES)), F.col("family")), "place")
-    return per_family(causes).select(
-        F.row_number().over(as_written).alias("cause_id"),
-        "family",
-        "entry.*",
-        F.array_compact(F.transform("entry.Indicators", check)).alias("checks"),
+    moment = F.col("timestamp").try_cast("timestamp_ntz")
+    faults = [
+        (F.col("_damaged").isNotNull(), "wrong_field_count"),
+        (F.col("timestamp").isNotNull() & moment.isNull(), "invalid_timestamp"),
+    ]
+    reason, line = first_match(faults), F.coalesce("_damaged", F.to_csv(F.struct(text.colRegex("`(?!_damaged$).*`"))))
+    fields = (field for field in StructType.fromDDL(TABLES[family.table]) if field.name in text.columns)
+    values = (
+        field.name if field.dataType.typeName() == "string" else typed_value(field.name, F.col(field.name))
+        for field in fields
+        if field.name not in ("reading_id", "measured_at")
+    )
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        moment.alias("measured_at"),
+        *values,
+        reason.alias("reject_reason"),
+        F.when(reason.isNotNull(), line).alias("line"),
     )

@@ -76,7 +76,8 @@ def test_a_second_run_replaces_the_dataset(spark, data, output):
     write_table(data, "csv_uploads", [_upload(2, "SNRMargin,DeviceID,Timestamp\n9.5,b,", feed="copper", key="1.csv")])
     (line,) = ingest.copper_csv_ingest(spark, data, output).collect()
     assert (line.device_id, line.snr_margin_down_db) == ("b", 9.5)
-    assert spark.read.parquet(f"{output}/copper/lines").count() == 1
+    stored = spark.read.parquet(f"{output}/copper/lines").select("upload_id", "outcome")
+    assert sorted(map(tuple, stored.collect())) == [(2, "accepted"), (2, "header")]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, data):
