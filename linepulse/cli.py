@@ -20,6 +20,7 @@ from linepulse.families import FAMILIES, Family
 from linepulse.plans import (
     diagnosis,
     evaluation,
+    fleet,
     gateways,
     ingest,
     learning,
@@ -32,6 +33,7 @@ from linepulse.plans import (
     training,
     trends,
     workflow,
+    workflow_results,
 )
 from linepulse.session import log, start_session
 from linepulse.sources.formats import write_csv, write_parquet, write_records
@@ -46,8 +48,10 @@ BATCH_MODULES = (
     evaluation,
     serving,
     diagnosis,
+    fleet,
     trends,
     workflow,
+    workflow_results,
     lifecycle,
     monitoring,
     profiles,
@@ -71,12 +75,14 @@ OPTION_HELP = {
     "length": "the number of devices on each list",
     "margin": "by how much a challenger's accuracy must exceed the champion's",
     "model": "the language model's client, as package.module:function",
-    "model_dir": "the folder that holds the champions, if not the output folder",
+    "model_dir": "the output folder of the jobs whose models or metrics are to be used",
     "rebuild": "first rebuild the stored table that the job reads",
     "refreshes": "how many refreshes to run; 0 for no end",
+    "resume": "go on with the last run instead of beginning a new one",
     "retrain": "first train a new model instead of taking the saved one",
+    "rules_file": "a JSON file of causes and their indicators, such as import_knowledge_base writes",
     "schedule": "the time without a launch after which one is due, such as 6h",
-    "strict": "end in failure when a gate or a stage fails",
+    "strict": "end in failure when a gate, a stage or a source fails",
     "target_recall": "the share of true neighbours at which the search stops",
     "vendors": "the vendors to compare",
 }
@@ -86,8 +92,8 @@ def jobs() -> dict[str, Job]:
     """All jobs and reports by name."""
 
     def is_job(function: Job) -> bool:
-        parameters = inspect.signature(function).parameters.values()
-        return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+        positional = (each for each in inspect.signature(function).parameters.values() if each.kind < each.KEYWORD_ONLY)
+        return [each.name for each in positional if each.default is each.empty] == ["spark", "data_dir"]
 
     return {
         name: value
@@ -123,6 +129,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: typing.Any, de
         details = {"nargs": "+"}
     else:
         details = {"type": {timedelta: duration, Family: family}.get(kind, kind)}
+    if default is inspect.Parameter.empty:
+        default, details = None, details | {"required": True}
     about = OPTION_HELP[name] + ("" if default is None else f" (default: {getattr(default, 'name', default)})")
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, **details)
 

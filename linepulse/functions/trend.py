@@ -9,6 +9,7 @@ from linepulse.functions.numbers import first_match, look_up
 SERIES_LENGTH = 10
 BAND_DEVIATIONS = 1.96
 RISK_LEVELS = ("critique", "eleve", "modere", "faible", "stable")
+URGENT_LEVELS = RISK_LEVELS[:2]
 
 # Limits on the readings left. They are 0, 2, 7 and 30 inclusive for a figure that is published with two decimals.
 CROSSED_BELOW = 0.005

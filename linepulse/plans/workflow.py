@@ -67,18 +67,22 @@ STAGES = (
 
 
 def diagnostic_workflow(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, resume: bool = True, strict: bool = False
 ) -> DataFrame:
     """Run all stages for both families, and return each stage's status and the records that it wrote.
 
     A family stops at its first failure, such as a failed gate, without affecting the other. Started again on the
-    same ``output_dir``, the workflow goes on from the first unfinished stage; a new run takes a new folder. With
-    ``strict``, a failure raises once both families have ended.
+    same ``output_dir``, the workflow goes on from the first unfinished stage; without ``resume``, it begins a new run.
+    With ``strict``, a failure raises once both families have ended.
     """
     workspace = Workspace.at(spark, output_dir)
+    run = len(files.committed_folders(spark, workspace.path("runs")))
+    if not resume:
+        run += 1
+        files.commit(spark, workspace.path("runs", str(run)))
     outcomes = [
         row
-        for rows in side_by_side(spark, lambda family: _run_family(workspace, data_dir, family), FAMILIES)
+        for rows in side_by_side(spark, lambda family: _run_family(workspace, data_dir, family, run), FAMILIES)
         for row in rows
     ]
     failed = [f"{family} {stage}" for family, stage, status, _ in outcomes if status == "failed"]
@@ -88,19 +92,19 @@ def diagnostic_workflow(
     return local_table(spark, "family STRING, stage STRING, status STRING, output_rows BIGINT", outcomes)
 
 
-def _run_family(workspace: Workspace, data_dir: str, family: Family) -> list[tuple]:
+def _run_family(workspace: Workspace, data_dir: str, family: Family, run: int) -> list[tuple]:
     outcomes, stopped = [], False
     for stage in STAGES:
-        written = None if stopped else _finish(stage, workspace, data_dir, family)
+        written = None if stopped else _finish(stage, workspace, data_dir, family, run)
         status = "skipped" if stopped else "failed" if written is None else "done"
         outcomes.append((family.name, stage.name, status, written))
         stopped = written is None
     return outcomes
 
 
-def _finish(stage: Stage, workspace: Workspace, data_dir: str, family: Family) -> int | None:
+def _finish(stage: Stage, workspace: Workspace, data_dir: str, family: Family, run: int) -> int | None:
     """Run a stage unless it has a receipt. That is issued last, so no later stage starts on half an output."""
-    spark, receipt = workspace.spark, workspace.path(family.name, "receipts", stage.name)
+    spark, receipt = workspace.spark, workspace.path("runs", str(run), family.name, stage.name)
     if files.is_committed(spark, receipt):
         return files.read_document(spark, f"{receipt}/records.json")
     for attempt in range(1 + stage.retries):

@@ -10,7 +10,8 @@ from tests.building import records, report
 def test_every_job_is_a_documented_command():
     parser = cli.build_parser()
     for name in cli.jobs():
-        assert parser.parse_args([name, "--input", "in", "--output", "out"]).job == name
+        required = ["--model", "some:client"] if name == "generate_diagnoses" else []
+        assert parser.parse_args([name, "--input", "in", "--output", "out", *required]).job == name
         assert name in parser.format_help()
 
 
@@ -24,6 +25,8 @@ def test_options_follow_the_jobs_parameters():
     assert parse("import_readings", "--family", "copper").family is COPPER
     with pytest.raises(SystemExit):
         parse("retraining_watcher", "--cooldown", "soon")
+    with pytest.raises(SystemExit):
+        parse("generate_diagnoses")
 
 
 def test_a_job_writes_its_own_outputs(spark, tiny_fleet, output):
@@ -34,7 +37,7 @@ def test_a_job_writes_its_own_outputs(spark, tiny_fleet, output):
 def test_options_reach_the_job(spark, tiny_fleet, output):
     once_a_year = ["--cooldown", "365d", "--schedule", "0s"]
     assert cli.main(["retraining_watcher", "--input", tiny_fleet, "--output", output, *once_a_year]) == 0
-    sites = [row.site_id for row in spark.read.parquet(f"{output}/triggers/*").collect()]
+    sites = [row.site_id for row in spark.read.parquet(f"{output}/triggers/changes/*").collect()]
     assert sites and len(sites) == len(set(sites))
 
 
@@ -43,5 +46,8 @@ def test_a_report_is_saved_in_the_chosen_format(spark, tiny_fleet, output):
     assert sorted(record["family"] for record in records(output, "trend_summary")) == ["copper", "fibre"]
 
 
-def test_a_missing_input_ends_in_failure(spark, data, output):
-    assert cli.main(["trend_summary", "--input", data, "--output", output]) == 1
+@pytest.mark.parametrize(
+    "job", ["trend_summary", "health_model_promotion", "monitoring_refresh", "dashboard_refresh", "workflow_monitoring"]
+)
+def test_a_missing_input_ends_in_failure(spark, data, output, job):
+    assert cli.main([job, "--input", data, "--output", output]) == 1

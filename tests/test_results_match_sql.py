@@ -22,7 +22,7 @@ STATED = {name: job for name, job in jobs().items() if _statement(job)}
 
 
 def test_the_statements_are_found():
-    assert len(STATED) >= 71
+    assert len(STATED) >= 74
 
 
 @pytest.fixture(scope="module")

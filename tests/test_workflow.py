@@ -1,10 +1,13 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from linepulse.plans import snapshots_sql, trends_sql, workflow
+from linepulse.plans import lifecycle, monitoring_sql, snapshots_sql, trends_sql, workflow
+from linepulse.plans.workflow_results import MODEL_GAUGES, workflow_monitoring
+from linepulse.toolkit import files
 from tests import awkward
-from tests.building import records, write_table
+from tests.building import at, document, records, report, write_table
 from tests.comparing import connect
 
 
@@ -55,3 +58,55 @@ def test_crashes_are_retried_and_a_restart_skips_what_is_done(spark, output, mon
         workflow.diagnostic_workflow(spark, "not read", output, strict=True)
     assert _statuses(workflow.diagnostic_workflow(spark, "not read", output), "copper") == ["done"] * 4
     assert all(count == crashes[stage] + 1 for stage, count in attempts.items())
+    workflow.diagnostic_workflow(spark, "not read", output, resume=False)
+    assert all(count == crashes[stage] + 2 for stage, count in attempts.items())
+
+
+def _gauges(result, family) -> dict:
+    return {row.gauge: row.gauge_value for row in result if row.family == family}
+
+
+def test_dashboard_prompts_and_watcher_follow_the_stored_results(spark, fleet, data, output):
+    result = workflow_monitoring(spark, fleet, output, strict=True).collect()
+    headlines = connect(fleet).sql(monitoring_sql.MONITORING_REFRESH).fetchall()
+    snapshot = spark.read.parquet(f"{output}/workflow_gauges/000000000000").collect()
+    assert len(result) == 26 + 24
+    for family in ("fibre", "copper"):
+        shown, decisions = _gauges(result, family), records(output, family, "decisions")
+        assert None not in shown.values() and (shown["gatekeeping"], shown["retraining_due"]) == (1, 0)
+        assert shown["accuracy"] == document(output, family, "metrics.json")["test"]["accuracy"]
+        counted = Counter(f"boxes_{record['prediction']['predicted_class']}" for record in decisions)
+        trends = records(output, family, "trend_records")
+        counted += Counter(f"risk_{record['prediction']['risk_level']}" for record in trends)
+        assert counted == Counter({name: value for name, value in shown.items() if name.startswith(("boxes", "risk"))})
+        unhealthy = shown["boxes_degraded"] + shown["boxes_critical"]
+        assert unhealthy == shown["diagnosed_total"] == len(records(output, family, "prompts"))
+        assert unhealthy == sum(value for name, value in shown.items() if name.startswith("cause_"))
+        for name in ("total_devices", "urgent_devices", "avg_slope"):
+            assert (family, name, pytest.approx(shown[name])) in headlines
+        by_city = {
+            (row.labels["city"], row.labels["state"]): row.value
+            for row in snapshot
+            if (row.gauge, row.labels["family"], row.labels.get("breakdown")) == ("devices_by_class", family, "city")
+        }
+        places = ((record["city"] or "UNKNOWN", record["prediction"]["predicted_class"]) for record in decisions)
+        assert by_city == Counter(places)
+
+    # A damaged record and a worse score, made up for the test.
+    Path(output, "fibre", "trend_records", "extra.json").write_text('{"device_id": "no prediction"}')
+    metrics = document(output, "copper", "metrics.json")
+    metrics["test"]["accuracy"] = 0.5
+    files.write_document(spark, f"{output}/copper/metrics.json", metrics)
+    again = workflow_monitoring(spark, "not read", output, retrain=False).collect()
+    assert list(report(output, "workflow_gauges")["failed_sources"]) == ["fibre_trend_records"]
+    assert _gauges(again, "fibre") == _gauges(result, "fibre") and _gauges(again, "copper")["retraining_due"] == 1
+
+    write_table(data, "watcher_polls", [{"poll_id": 1, "site_id": 1, "polled_at": at(), "launcher_up": True}])
+    (launch,) = lifecycle.retraining_watcher(spark, data, output, model_dir=output).collect()
+    assert (launch.reasons, launch.outcome) == ("accuracy:copper", "launched")
+
+
+def test_a_failed_gate_leaves_only_the_gauges_of_the_metrics(spark, awkward_fleet):
+    shown = _gauges(workflow_monitoring(spark, awkward_fleet).collect(), "copper")
+    assert {name for name, value in shown.items() if value is not None} == set(MODEL_GAUGES)
+    assert (len(shown), shown["gatekeeping"], shown["retraining_due"]) == (24, 0, 1)
