@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.llm.skew import look_up
 from linepulse.llm.workers import prepare_workers
+from linepulse.toolkit.salting import salted_join
 from linepulse.toolkit.scratch import materialize, working_tables
 
 TASK_EDGES = 500_000
@@ -31,12 +31,12 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         while edges.count() > task_edges:
             merges.append(keep(_choose_parents(edges, seed=len(merges))))
             for _ in range(2):
-                merged = look_up(edges, merges[-1].withColumnRenamed("node", "a"), "a", spread_by="b")
+                merged = salted_join(edges, merges[-1].withColumnRenamed("node", "a"), "a", spread_by="b")
                 edges = keep(merged.select(F.col("b").alias("a"), F.col("parent").alias("b")).distinct())
             edges = keep(_simple(edges))
         roots = edges.coalesce(1).mapInArrow(_join_in_memory, "node long, root long")
         for parents in reversed(merges):
-            found = look_up(parents, roots.withColumnRenamed("node", "parent"), "parent", spread_by="node")
+            found = salted_join(parents, roots.withColumnRenamed("node", "parent"), "parent", spread_by="node")
             roots = keep(found.select("node", F.coalesce("root", "parent").alias("root")))
         return materialize(roots)
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.columns import document_id, document_text, id_order, single_spaced
-from linepulse.llm.skew import with_group_summary
 from linepulse.toolkit.frames import evaluate_once
+from linepulse.toolkit.salting import with_group_summary
 from linepulse.toolkit.scratch import materialize
 
 FILTER_WORDS = 1 << 22

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.columns import document_id, document_text
-from linepulse.llm.skew import look_up, number_rows, with_group_summary
 from linepulse.session import log
+from linepulse.toolkit.salting import number_rows, salted_join, with_group_summary
 from linepulse.toolkit.scratch import materialize, working_tables
 
 MOST_SHARDS = 512
@@ -104,7 +104,7 @@ def _wishes(arcs: DataFrame, placed: DataFrame, number: int) -> DataFrame:
         return F.xxhash64(node, F.lit(number)) if number % 2 else F.col(node)
 
     theirs = placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("there"))
-    seen = look_up(arcs, theirs, "neighbour", spread_by="node")
+    seen = salted_join(arcs, theirs, "neighbour", spread_by="node")
     # A node only follows neighbours that rank before it, or two linked nodes would swap shards for ever.
     votes = seen.groupBy("node", "there").agg(
         F.count("there").alias("votes"), F.bool_or(rank("neighbour") < rank("node")).alias("led")

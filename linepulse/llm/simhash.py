@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from linepulse.llm.columns import document_id, document_text, id_order
 from linepulse.llm.components import connected_components, unite
-from linepulse.llm.skew import look_up, with_group_summary
 from linepulse.llm.words import BASE, mix
 from linepulse.llm.workers import prepare_workers, text_function
 from linepulse.toolkit.frames import first_per_group, union_all
+from linepulse.toolkit.salting import salted_join, with_group_summary
 from linepulse.toolkit.scratch import materialize, working_tables
 from linepulse.toolkit.small_tables import broadcast_if_small
 
@@ -111,7 +111,7 @@ def _grouped(documents: DataFrame, shingle: int, max_distance: int, table_rows:
     prints = fingerprint(documents.sparkSession, document_text(), shingle).alias("fingerprint")
     rows = documents.select(document_id(), _text_hash(), prints)
     rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
-    rooted = look_up(rows, link_fingerprints(rows, max_distance, table_rows), "fingerprint", spread_by="serial")
+    rooted = salted_join(rows, link_fingerprints(rows, max_distance, table_rows), "fingerprint", spread_by="serial")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     grouped = with_group_summary(materialize(rooted), "root", id_order("text_hash", "serial"), spread_by="serial")
     return grouped.withColumn("kept", F.col("serial") == F.col("group_first.serial"))
