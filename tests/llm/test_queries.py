@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from linepulse.llm import queries, queries_sql
+from linepulse.llm.__main__ import main
 from linepulse.toolkit.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.brute_force import packed, sha256
@@ -135,3 +136,9 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, corpus
     assert Counter((row.doc_id, *row.ids) for row in corpus_pipeline.run(spark, corpus).collect()) == Counter(
         (row.doc_id, *brute_force.rank_encoder()(row.text or "")) for row in docs.collect()
     )
+
+
+@pytest.mark.parametrize("job", ["exact_dedup", "token_files"])
+def test_a_command_saves_its_result(spark, tiny_fleet, output, job):
+    main([job, "--input", tiny_fleet, "--output", output])
+    assert spark.read.parquet(f"{output}/{job}").count() == len(texts(tiny_fleet))
