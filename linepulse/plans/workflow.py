@@ -85,13 +85,18 @@ def diagnostic_workflow(
         for rows in side_by_side(spark, lambda family: _run_family(workspace, data_dir, family, run), FAMILIES)
         for row in rows
     ]
-    failed = [f"{family} {stage}" for family, stage, status, _ in outcomes if status == "failed"]
     workspace.report("diagnostic_workflow", stages=outcomes)
-    if strict and failed:
-        raise RuntimeError(f"failed stages: {', '.join(failed)}")
+    if strict:
+        require_success(outcomes)
     return local_table(spark, "family STRING, stage STRING, status STRING, output_rows BIGINT", outcomes)
 
 
+def require_success(outcomes: list[tuple]) -> None:
+    """Raise if any of the workflow's rows shows a failed stage."""
+    if failed := [f"{family} {stage}" for family, stage, status, _ in outcomes if status == "failed"]:
+        raise RuntimeError(f"failed stages: {', '.join(failed)}")
+
+
 def _run_family(workspace: Workspace, data_dir: str, family: Family, run: int) -> list[tuple]:
     outcomes, stopped = [], False
     for stage in STAGES:

@@ -43,14 +43,14 @@ def workflow_monitoring(
 
     The workflow is run anew first; without ``retrain``, what it left in ``output_dir`` is taken. The snapshot has all
     vendor and city breakdowns. Returns each family's totals, null for those whose source has never been stored. A
-    result that is missing or broken is reported and keeps its gauges, and with ``strict`` the job then raises.
+    result that is missing or broken is reported and keeps its gauges. With ``strict``, that or a failed stage raises
+    once the snapshot is published.
 
     Also writes ``<family>/prompts`` for the degraded and critical records. ``retraining_watcher`` acts on the same
     metrics when it is given this folder as its ``model_dir``.
     """
     workspace = Workspace.at(spark, output_dir)
-    if retrain:
-        workflow.diagnostic_workflow(spark, data_dir, workspace.root, resume=False)
+    stages = workflow.diagnostic_workflow(spark, data_dir, workspace.root, resume=False).collect() if retrain else []
 
     def source(family: Family, result: str, panel: Callable[[Workspace, Family], DataFrame]) -> Source:
         path = workspace.path(family.name, result)
@@ -64,7 +64,10 @@ def workflow_monitoring(
         "trend_records": ("trend_records", _trend_panel),
     }
     sources = {f"{family.name}_{name}": source(family, *panel) for family in FAMILIES for name, panel in panels.items()}
-    return _totals(monitoring.refresh(workspace, "workflow_gauges", sources, strict))
+    snapshot = monitoring.refresh(workspace, "workflow_gauges", sources, strict)
+    if strict:
+        workflow.require_success(stages)
+    return _totals(snapshot)
 
 
 def _records(workspace: Workspace, family: Family, result: str, members: str, is_sound: Column) -> DataFrame:

@@ -32,13 +32,20 @@ def small_blocks(spark):
 
 
 @pytest.fixture(scope="session")
-def tiny_fleet():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def fleet():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_fleet(samples):
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def fleet(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

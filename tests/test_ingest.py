@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from linepulse.families import COPPER
-from linepulse.plans import ingest, snapshots
+from linepulse.families import COPPER, FIBRE
+from linepulse.plans import ingest, ingest_sql, snapshots, trends
 from linepulse.sources.tables import MissingColumnsError
+from linepulse.sources.workspace import Workspace
+from tests import awkward
 from tests.building import at, by, records, report, write_table
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def _upload(upload_id, text, feed="ZORVEK", key=None, hours=0):
@@ -111,6 +114,43 @@ def test_a_csv_export_feeds_the_snapshot(spark, tmp_path, data):
         ingest.import_readings(spark, f"{tmp_path}/export.csv", data)
 
 
+def test_imports_quarantine_corrupt_lines_and_number_deliveries_apart(spark, tmp_path, data):
+    deliveries = {
+        "monday": ["a,2026-03-02 10:00:00,1,1,1,1", "a,2026-02-30 10:00:00,2,2,2,2", "a,,3"],
+        "tuesday": ["b,2026-03-03 10:00:00,4,4,4,4"],
+    }
+    for name in ("monday", "monday", "tuesday"):
+        export = tmp_path / f"{name}.csv"
+        if not export.exists():
+            export.write_text("\n".join([f"device_id,timestamp,{','.join(FIBRE.features)}", *deliveries[name]]))
+        readings = ingest.import_readings(spark, str(export), data).collect()
+    assert len(readings) == len(by(readings, "reading_id")) == 2
+    assert {row[:2] for row in snapshots.fibre_snapshot(spark, data).collect()} == {("a", 1), ("b", 4)}
+    refused = spark.read.parquet(f"{data}/imports/fibre_readings/*/quarantine").collect()
+    assert dict(refused) == {"invalid_timestamp": deliveries["monday"][1], "wrong_field_count": "a,,3"}
+
+
+def test_late_and_replaced_uploads_give_the_snapshots_and_readings_of_a_fresh_run(spark, data, output):
+    lines_by_id = {}
+    for part in range(2):
+        write_table(data, "csv_uploads", awkward.tables()["csv_uploads"][part::2])
+        result = ingest.csv_to_snapshot(spark, data, output)
+        readings = spark.read.parquet(f"{output}/readings/fibre_readings.parquet").collect()
+        assert all(lines_by_id.setdefault(row.reading_id, row) == row for row in readings)
+    assert_matches_sql(result, ingest_sql.CSV_TO_SNAPSHOT, data)
+    assert report(output, "csv_to_snapshot")["fibre"]["lines_accepted"] == len(by(readings, "reading_id"))
+    stored = snapshots.read_snapshot(Workspace.at(spark, output), FIBRE).collect()
+    assert_same_rows(snapshots.fibre_snapshot(spark, f"{output}/readings").collect(), stored)
+    assert all(row.devices_seen for row in trends.trend_summary(spark, f"{output}/readings").collect())
+
+
+def test_ties_go_to_the_later_line_of_the_greater_upload_id_however_large(spark, data):
+    texts = {2**62: "a,,1\na,,2", -(2**62): "a,,3\na,,4\nb,,x"}
+    write_table(data, "csv_uploads", [_upload(id_, f"device_id,timestamp,rx_power_dbm\n{texts[id_]}") for id_ in texts])
+    found = ingest.csv_to_snapshot(spark, data).select("device_id", "upload_id", "rx_power_dbm")
+    assert_same_rows(found.collect(), [("a", 2**62, 2.0), ("b", -(2**62), 2.5)])
+
+
 def test_a_knowledge_base_becomes_a_catalog_with_checks(spark, tmp_path, data):
     causes = [
         {

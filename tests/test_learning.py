@@ -118,7 +118,15 @@ def test_awkward_tables_still_give_finite_predictions(spark, awkward_fleet, smal
     assert rows and all(math.isfinite(row[column]) for row in rows)
 
 
-def test_boxes_that_send_more_than_they_receive_stand_out_in_a_large_fleet(spark, fleet):
-    rows = gateways.fleet_anomaly_score(spark, fleet.replace("sf0.01", "sf0.1")).collect()
+def test_boxes_that_send_more_than_they_receive_stand_out_in_a_large_fleet(spark, samples):
+    rows = gateways.fleet_anomaly_score(spark, f"{samples}/sf0.1").collect()
     senders = [row.anomaly_score for row in rows if row.send_rate > row.receive_rate]
     assert len(rows) >= 1000 and median(senders) > quantiles([row.anomaly_score for row in rows], n=10)[-1]
+
+
+def test_a_family_with_nothing_to_learn_from_is_reported(spark, data, output):
+    boxes = (series(str(n), "rx_power_dbm", [-20.0 - n * step / 50 for step in range(10)], 10 * n) for n in range(20))
+    write_table(data, "fibre_readings", [reading for box in boxes for reading in box])
+    write_table(data, "copper_readings", [])
+    assert learning.signal_sequence_forecast(spark, data, output).count() == 20
+    assert list(report(output, "signal_sequence_forecast")["families_left_out"]) == ["copper"]
