@@ -151,11 +151,11 @@ def fitted_crossings(signals: DataFrame) -> DataFrame:
     how much the line deserves to be believed. A device not read at two different times has no line.
     """
     # Whole microseconds are exact in a double, and a near origin leaves their means many decimals.
-    tick = F.timestamp_diff("MICROSECOND", F.lit(TIME_ORIGIN).cast("timestamp_ntz"), F.col("measured_at"))
-    signal, rate = F.col("signal"), F.col("rate")
+    seconds = (F.col("measured_at") - F.lit(TIME_ORIGIN).cast("timestamp_ntz")).cast("decimal(18,6)")
+    timed = distinct_by_key(signals, DEVICE, "reading_id").withColumn("tick", (seconds * 1_000_000).cast("double"))
+    signal, tick, rate = F.col("signal"), F.col("tick"), F.col("rate")
     explained, spread = F.regr_sxy(signal, tick) ** 2, F.regr_sxx(signal, tick) * F.regr_syy(signal, tick)
-    devices = distinct_by_key(signals, DEVICE, "reading_id").groupBy(*DEVICE)
-    lines = devices.agg(
+    lines = timed.groupBy(*DEVICE).agg(
         F.count(signal).alias("readings"),
         F.max("measured_at").alias("last_at"),
         F.regr_slope(signal, tick).alias("rate"),

@@ -35,7 +35,7 @@ class IngestedFiles:
     def add(self, uploads: DataFrame, batch: int) -> None:
         """Store the lines of a batch of uploads, then register the uploads."""
         fibre = latest_uploads(uploads).where(F.col("feed") != COPPER_FEED)
-        self.lines.append(typed_lines(fibre, FIBRE_LAYOUT), batch)
+        self.lines.append(typed_lines(fibre, FIBRE_LAYOUT).where("line_no > 1"), batch)
         counts = self.lines.read([batch]).groupBy("upload_id").agg(
             F.expr("count_if(reject_reason IS NULL) AS accepted"),
             F.expr("count(reject_reason) AS rejected"),
