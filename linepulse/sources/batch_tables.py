@@ -157,7 +157,7 @@ class DailyLog:
         """Add the rows of a batch."""
         numbered = rows.withColumn(BATCH, F.lit(batch).cast("long"))
         dated = numbered.select(*self.schema.names, day_number(self.time).alias("day"))
-        dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
+        dated.write.mode("append").partitionBy("day").parquet(self.path)
 
     def days_of(self, rows: DataFrame) -> set[int]:
         """The numbers of the days that some rows touch."""
