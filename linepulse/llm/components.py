@@ -1,7 +1,7 @@
 """Connected components of a graph of any size or shape.
 
 While the edges are too many for a task, every node merges into whichever of itself and its neighbours comes first in
-a fresh random order. That shrinks any component by a constant factor per round, long chains and huge stars alike
+a fresh random order. That shrinks any component by a constant factor per pass, long chains and huge stars alike
 (randomised contraction; Bögeholz, Brand and Todor, 2020). The counted remainder is joined up in memory.
 """
 

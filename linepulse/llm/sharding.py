@@ -1,6 +1,6 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013), in DataFrame operations only.
 
-Linked nodes start in a shard chosen by hash. In each round, joins count every node's neighbours by shard, and a node
+Linked nodes start in a shard chosen by hash. In each pass, joins count every node's neighbours by shard, and a node
 asks to move to where it has most. Requests are granted, largest gain first, as far as they can be paired with opposite
 ones or the target is below its quota. Nodes without links cut nothing wherever they lie, so they are dealt last and
 fill every shard exactly to its quota. Only counts per pair of shards leave the cluster.

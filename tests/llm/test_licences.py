@@ -17,7 +17,7 @@ NOTICES = {
     "Licensed under CC BY 4.0.": "CC-BY-4.0",
     "Copyright (c) 2031 Made-Up Company, all rights reserved.": "All-Rights-Reserved",
     "// SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
-    "The driver was released under caution and kept the license.": None,
+    "The pilot was released under caution and kept the license.": None,
 }
 
 
