@@ -5,7 +5,7 @@ wherever a match is certain to end, and most of the resulting pieces have been s
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which white space beyond ASCII starts in UTF-8.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 REMEMBERED_PIECES, LONGEST_REMEMBERED = 500_000, 64
+PIECES_PER_STRING = 128
 
 ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 OTHER_ASCII = bytes(byte < 0x80 and not ALPHANUMERIC[byte] for byte in range(256))
@@ -74,6 +75,16 @@ def piece_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def strung_together(pieces: Sequence[bytes]) -> Iterator[bytes]:
+    """The pieces in order, joined wherever the next one's leading space keeps the matches of both as they are."""
+    start = 0
+    for place, piece in enumerate(pieces):
+        if place - start == PIECES_PER_STRING or len(piece) < 2 or piece[0] != ord(" ") or not SURELY_INK[piece[1]]:
+            yield b"".join(pieces[start:place])
+            start = place
+    yield b"".join(pieces[start:])
+
+
 class PieceMemory:
     """Encodes texts through ``encode_new``, which maps pieces not seen lately to their packed 32-bit ids."""
 

@@ -10,10 +10,9 @@ written last, says where each part starts in the corpus.
 
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +21,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from linepulse.llm.columns import document_id, document_text
-from linepulse.llm.pieces import PieceMemory, read_vocabulary_file
+from linepulse.llm.pieces import PieceMemory, binary_array, read_vocabulary_file, strung_together
 from linepulse.llm.wavelet import WaveletMatrix
 from linepulse.llm.words import offsets_of
 from linepulse.llm.workers import BATCH_BYTES, portions, prepare_workers, utf8
@@ -33,7 +33,6 @@ from linepulse.toolkit.small_tables import local_table
 
 SHARD_TOKENS = 4 << 20
 TOKENS_PER_BATCH = 1 << 20
-PIECES_AT_ONCE = 2048
 SHARDS = (
     "part long, offset long, n_tokens long, doc_ids array<bigint>, lengths array<bigint>, planes binary, ranks binary"
 )
@@ -148,6 +147,9 @@ class TextTokenizer:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not settings["normalizer"]
+            and settings["model"]["type"] == "BPE"
+            and not (settings["model"].get("continuing_subword_prefix") or settings["model"].get("end_of_word_suffix"))
+            and all(character in settings["model"]["vocab"] for character in ByteLevel.alphabet())
             and all(token["special"] for token in settings["added_tokens"])
         )
 
@@ -163,18 +165,28 @@ class TextTokenizer:
 
     @cached_property
     def _memory(self) -> PieceMemory:
-        return PieceMemory(lambda pieces: [array("i", ids).tobytes() for ids in self._encode_each(pieces)])
+        return PieceMemory(self._encode_pieces)
 
-    def _encode_each(self, texts: Sequence[bytes]) -> Iterator[list[int]]:
-        for done in range(0, len(texts), PIECES_AT_ONCE):
-            some = [text.decode() for text in texts[done : done + PIECES_AT_ONCE]]
-            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        """A byte-level token is spelt with one character per byte."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """A call costs far more than a piece, so pieces go in strung together and are told apart by their sizes."""
+        ids = np.fromiter(chain.from_iterable(map(self._ids, strung_together(pieces))), np.int32)
+        edges = np.searchsorted(offsets_of(self._token_sizes[ids]), offsets_of(list(map(len, pieces))))
+        return binary_array(ids, 4 * edges).to_numpy(zero_copy_only=False).tolist()
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
         if self.splits_by_pattern:
             return self._memory.encode(texts)
-        return pa.array(list(self._encode_each(texts)), pa.list_(pa.int32()))
+        return pa.array(list(map(self._ids, texts)), pa.list_(pa.int32()))
 
 
 def _build_shards(tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Batches) -> Batches:

@@ -12,6 +12,8 @@ import numpy as np
 BLOCK_WORDS, BLOCK_BITS = 8, 512
 LOW_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
 SELECTED_AT_ONCE = 1 << 16
+# Reordering goes in runs that stay in the processor's cache.
+CACHED_VALUES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,11 @@ class WaveletMatrix:
         """Build the matrix of a sequence."""
         largest = int(values.max(initial=1))
         values, planes = values.astype(np.min_scalar_type(largest)), []
+        runs = [slice(start, start + CACHED_VALUES) for start in range(0, len(values) + 1, CACHED_VALUES)]
         for shift in reversed(range(largest.bit_length())):
             bits = (values & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+            values = np.concatenate([values[run].compress(side[run]) for side in (~bits, bits) for run in runs])
         return cls(len(values), tuple(planes))
 
     def to_bytes(self) -> tuple[bytes, bytes]:

@@ -1,14 +1,18 @@
 from collections import Counter
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from linepulse.llm.token_files import TextTokenizer, TokenFiles, write_token_files
 from linepulse.llm.wavelet import WaveletMatrix
 from tests.llm.brute_force import by_id, json_encoder
 from tests.llm.corpora import awkward_rows, bag, documents, tokenizer_file
+from tests.llm.test_bpe import texts
 
 
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 5000])
@@ -56,3 +60,17 @@ def test_a_tokenizer_that_splits_otherwise_sees_whole_texts():
     assert tokenizer.encode([text.encode() for text in texts]).to_pylist() == [
         json_encoder("word_bpe_49k.json")(text) for text in texts
     ]
+
+
+@cache
+def byte_level_tokenizer():
+    return TextTokenizer(Path(tokenizer_file("byte_bpe_50k.json")).read_text("utf-8"))
+
+
+@settings(max_examples=400, deadline=None, derandomize=True)
+@given(st.lists(texts | st.text(), max_size=5))
+def test_encoding_by_pieces_gives_the_ids_of_whole_texts(some):
+    tokenizer = byte_level_tokenizer()
+    tokenizer._memory.known.clear()
+    assert tokenizer.splits_by_pattern
+    assert tokenizer.encode([text.encode() for text in some]).to_pylist() == list(map(json_encoder(), some))
