@@ -10,7 +10,7 @@ The corpus is stored once as compressed blocks of consecutive rows, so no id or
 3. Every window that was estimated repeated and is not a first occurrence is removed.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,19 +21,21 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.llm import parcels
 from linepulse.llm.columns import SPANS, document_id, document_text, without_spans
-from linepulse.llm.words import Words, mix, run_starts
-from linepulse.llm.workers import portions, prepare_workers, utf8
+from linepulse.llm.words import Words, mix, offsets_of, run_starts
+from linepulse.llm.workers import prepare_workers, utf8
 from linepulse.toolkit.scratch import materialize
 
 WINDOW_WORDS = 20
-BLOCK_BYTES = 2 << 20
-TASK_WINDOWS, BACKLOG = 2 << 20, 1 << 19
+BLOCK_BYTES, ROW_BYTES = 2 << 20, 12
+TASK_WINDOWS, MOST_TASK_WINDOWS = 2 << 20, 64 << 20
+BACKLOG, DIGESTS_AT_ONCE = 500_000, 50_000
 SKETCH_ROWS, CELLS_PER_WINDOW = 2, 8
 LAST_ID = np.iinfo(np.int64).max
 # Blocks are large and already compressed, so Parquet should hold only a few of them in memory at a time.
 BLOCK_STORAGE = {"compression": "none", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
-OCCURRENCE = np.dtype([("high", "u8"), ("low", "u8"), ("doc_id", "i8"), ("block", "i8"), ("word", "i8")])
+OCCURRENCE = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("block", "<i8"), ("word", "<i8")])
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,11 +51,13 @@ def remove_repeats(
 
     Null texts come back empty, and texts shorter than a window unchanged; a very long text gets a larger block.
     Null ids come last. Rows with equal ids are separate documents in the order read, so a repeated row keeps its text
-    once. Other columns are ignored, and an empty table gives an empty result. ``block_bytes`` and ``task_windows``
-    bound the memory of tasks and do not affect the result.
+    once. Other columns are ignored, and an empty table gives an empty result.
+
+    ``block_bytes`` and ``task_windows`` bound the memory of tasks and do not affect the result. Every block writes to
+    every task, so beyond a terabyte both should grow with the square root of the corpus to keep those parcels full.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
+    if window < 1 or not 1 <= task_windows <= MOST_TASK_WINDOWS:
+        raise ValueError(f"a window has at least one word, and a task 1 to {MOST_TASK_WINDOWS} windows")
     prepare_workers(documents.sparkSession)
     packed = documents.select(document_id(), document_text().alias("text")).mapInArrow(
         partial(_pack_blocks, block_bytes), "n_windows long, documents binary"
@@ -90,7 +94,7 @@ class CountMin:
     def __init__(self, window: int, width: int, strip: int):
         self.window, self.width, self.strip = window, width, strip
 
-    def _cells(self, block: dict) -> tuple[np.ndarray, np.ndarray]:
+    def _cells(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The first word of each window of a block, and the window's cell in each row of the sketch."""
         firsts, hashes = Words(utf8(_documents(block)["text"])).windows(self.window)
         rows = [row * self.width + mix(hashes + row) % self.width for row in range(SKETCH_ROWS)]
@@ -100,90 +104,104 @@ class CountMin:
         """Each block's own sketch, by strip: a list in which a cell appears as often as its counter says."""
         for block in _rows(blocks):
             cells, counts = np.unique(self._cells(block)[1], return_counts=True)
-            cells = np.repeat(cells, np.minimum(counts, 2))
-            yield from _batch(
-                {"strip": strip, "block": block["block"], "cells": _squeeze(cells[run] % self.strip)}
-                for strip, run in _runs(cells // self.strip)
-            )
+            strips, cells = np.divmod(np.repeat(cells, np.minimum(counts, 2)), self.strip)
+            strips, bounds = parcels.runs_of(strips)
+            sender = pa.repeat(block["block"][0], len(strips))
+            yield pa.record_batch({"strip": strips, "block": sender, "cells": parcels.wrap_ascending(cells, bounds)})
 
-    def merge(self, strips: Batches) -> Batches:
-        """Add up one strip of all sketches, and tell blocks which of their cells hold a single window.
+    def merge(self, lists: Batches) -> Batches:
+        """Add up one strip of all sketches, and tell blocks which entries of their lists count a single window.
 
-        A block whose cells are all full gets no answer and is forgotten at once, so frequent windows take no memory.
+        A list whose cells are all full gets no answer and is forgotten at once, so frequent windows take no memory.
         """
         counters, waiting = np.zeros(self.strip, np.uint8), []
-        for part in _rows(strips):
-            cells, counts = np.unique(_expand(part["cells"]), return_counts=True)
-            counters[cells] = sums = np.minimum(counters[cells] + counts, 2)
-            if (sums == 1).any():
-                waiting.append((part["strip"], part["block"], cells.astype(np.uint32)))
-        yield from _batch(
-            {"strip": strip, "block": block, "single": np.packbits(counters[cells] == 1).tobytes()}
-            for strip, block, cells in waiting
-        )
+        for batch in lists:
+            listed, bounds = parcels.unwrap_ascending(batch["cells"])
+            cells, counts = np.unique(listed.astype(np.int32), return_counts=True)
+            counters[cells] = np.minimum(counters[cells] + counts, 2)
+            waiting.append(batch.filter(np.logical_or.reduceat(counters[listed] == 1, bounds[:-1])))
+        for batch in waiting:
+            listed, bounds = parcels.unwrap_ascending(batch["cells"])
+            single = parcels.wrap_flags(counters[listed] == 1, np.diff(bounds))
+            yield batch.select(["strip", "block"]).append_column("single", single)
 
     def estimate(self, blocks: Batches) -> Batches:
         """The first words of the windows whose smallest merged counter is two."""
         for block in _rows(blocks):
-            firsts, cells = self._cells(block)
-            cells, places = np.unique(cells, return_inverse=True)
-            runs, single = dict(_runs(cells // self.strip)), np.zeros(len(cells), bool)
-            for answer in block["answers"] or ():
-                run = runs[answer["strip"]]
-                single[run] = np.unpackbits(np.frombuffer(answer["single"], np.uint8), count=run.stop - run.start)
-            is_unique = single[places].reshape(SKETCH_ROWS, -1).any(axis=0)
-            yield from _batch([{"block": block["block"], "suspects": _squeeze(firsts[~is_unique])}])
+            (firsts, cells), answers = self._cells(block), block["answers"].flatten()
+            cells, places, counts = np.unique(cells, return_inverse=True, return_counts=True)
+            entries = offsets_of(np.minimum(counts, 2))
+            edges = answers.field("strip").to_numpy() * self.strip
+            starts, stops = entries[np.searchsorted(cells, [edges, edges + self.strip])]
+            single, sizes = np.zeros(entries[-1], bool), stops - starts
+            single[parcels.ranges(starts, sizes)] = parcels.unwrap_flags(answers.field("single"), sizes)
+            suspects = firsts[~single[entries[places]].reshape(SKETCH_ROWS, -1).any(axis=0)]
+            parcel = parcels.wrap_ascending(suspects, np.array([0, len(suspects)]))
+            yield pa.record_batch({"block": block["block"], "suspects": parcel})
 
 
 def _pack_blocks(block_bytes: int, documents: Batches) -> Batches:
     """Compressed blocks of consecutive rows, each with an upper bound on its number of windows."""
+
+    def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows, sink = pa.concat_batches(parts), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as stream:
+            stream.write_batch(rows)
+        content = zstandard.compress(sink.getvalue())
+        return pa.record_batch({"n_windows": [len(Words(utf8(rows["text"])))], "documents": [content]})
+
+    held, size = [], 0
     for batch in documents:
-        texts = utf8(batch["text"])
-        for part in portions(texts, block_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema) as stream:
-                stream.write_batch(batch[part])
-            content = zstandard.compress(sink.getvalue(), 1)
-            yield from _batch([{"n_windows": len(Words(texts[part])), "documents": content}])
+        start = 0
+        for stop, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), 1):
+            size += length + ROW_BYTES
+            if size >= block_bytes:
+                yield block([*held, batch[start:stop]])
+                held, size, start = [], 0, stop
+        held.append(batch[start:])
+    if size:
+        yield block(held)
 
 
 def _list_suspects(window: int, buckets: int, blocks: Batches) -> Batches:
     """The earliest occurrence in each block of every window that is estimated repeated, dealt to buckets by digest."""
     for block in _rows(blocks):
-        documents, firsts = _documents(block), _expand(block["suspects"])
+        documents, (firsts, _) = _documents(block), parcels.unwrap_ascending(block["suspects"])
         words = Words([b" ".join(text.split()) for text in utf8(documents["text"])])
         digests = b"".join(
             b"".join(map(xxhash.xxh3_128_digest, words.slices(some, window)))
-            for some in np.array_split(firsts, 1 + len(firsts) // 50_000)
+            for some in np.array_split(firsts, 1 + len(firsts) // DIGESTS_AT_ONCE)
         )
         doc_ids = documents["doc_id"].fill_null(LAST_ID).to_numpy()[words.owners[firsts]]
-        found = _earliest(_occurrences(digests, doc_ids, block["block"], firsts))
+        found = _earliest(_occurrences(np.frombuffer(digests, "<u8"), doc_ids, block["block"].to_numpy(), firsts))
         found = found[np.lexsort((found["word"], found["low"] % buckets))]
-        yield from _batch(
+        reached, bounds = parcels.runs_of(found["low"] % buckets)
+        yield pa.record_batch(
             {
-                "bucket": bucket,
-                "block": block["block"],
-                "digests": np.column_stack((found["high"][run], found["low"][run])).tobytes(),
-                "doc_ids": _squeeze(found["doc_id"][run]),
-                "words": _squeeze(found["word"][run]),
+                "bucket": reached,
+                "block": pa.repeat(block["block"][0], len(reached)),
+                "digests": parcels.wrap(np.column_stack((found["high"], found["low"])), 2 * bounds),
+                "doc_ids": parcels.wrap(found["doc_id"], bounds),
+                "words": parcels.wrap_ascending(found["word"], bounds),
             }
-            for bucket, run in _runs(found["low"] % buckets)
         )
 
 
 def _first_occurrences(lists: Batches) -> Batches:
     """Reduce a bucket to the first occurrence of each window as its lists stream by, and address these to blocks."""
     held, unsorted = [], 0
-    for part in _rows(lists):
-        held.append(_occurrences(part["digests"], _expand(part["doc_ids"]), part["block"], _expand(part["words"])))
+    for batch in lists:
+        digests, _ = parcels.unwrap(batch["digests"], "<u8")
+        doc_ids, bounds = parcels.unwrap(batch["doc_ids"], "<i8")
+        senders = np.repeat(batch["block"].to_numpy(), np.diff(bounds))
+        held.append(_occurrences(digests, doc_ids, senders, parcels.unwrap_ascending(batch["words"])[0]))
         unsorted += len(held[-1])
-        if unsorted > BACKLOG:
+        if unsorted > max(BACKLOG, len(held[0])):
             held, unsorted = [_earliest(np.concatenate(held))], 0
     firsts = _earliest(np.concatenate(held))
-    firsts = firsts[np.argsort(firsts["block"])]
-    yield from _batch(
-        {"block": block, "words": _squeeze(np.sort(firsts["word"][run]))} for block, run in _runs(firsts["block"])
-    )
+    firsts = firsts[np.lexsort((firsts["word"], firsts["block"]))]
+    blocks, bounds = parcels.runs_of(firsts["block"])
+    yield pa.record_batch({"block": blocks, "words": parcels.wrap_ascending(firsts["word"], bounds)})
 
 
 def _mark_repeats(window: int, blocks: Batches) -> Batches:
@@ -191,19 +209,18 @@ def _mark_repeats(window: int, blocks: Batches) -> Batches:
         documents = _documents(block)
         words = Words(utf8(documents["text"]))
         is_repeat = np.zeros(len(words), bool)
-        is_repeat[_expand(block["suspects"])] = True
-        for firsts in block["firsts"] or ():
-            is_repeat[_expand(firsts)] = False
+        is_repeat[parcels.unwrap_ascending(block["suspects"])[0]] = True
+        is_repeat[parcels.unwrap_ascending(block["firsts"].flatten())[0]] = False
         repeats = np.flatnonzero(is_repeat)
         removed, spans = words.cover(repeats, repeats + window)
         columns = [documents["doc_id"], words.counts, removed, spans, documents["text"]]
         yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "spans", "text"])
 
 
-def _occurrences(digests: bytes, doc_ids: np.ndarray, block: int, words: np.ndarray) -> np.ndarray:
+def _occurrences(digests: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray, words: np.ndarray) -> np.ndarray:
     found = np.empty(len(words), OCCURRENCE)
-    found["high"], found["low"] = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
-    found["doc_id"], found["block"], found["word"] = doc_ids, block, words
+    found["high"], found["low"] = digests.reshape(-1, 2).T
+    found["doc_id"], found["block"], found["word"] = doc_ids, blocks, words
     return found
 
 
@@ -220,33 +237,9 @@ def _beside(blocks: DataFrame, notes: DataFrame) -> DataFrame:
     return blocks.join(notes.hint("merge"), "block", "left")
 
 
-def _documents(block: dict) -> pa.RecordBatch:
-    return pa.ipc.open_stream(zstandard.decompress(block["documents"])).read_next_batch()
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _batch(rows: Iterable[dict]) -> Batches:
-    """The rows as one batch, or as none if there are none."""
-    if rows := list(rows):
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _runs(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each value of a sorted array, with the stretch that it fills."""
-    starts = np.flatnonzero(run_starts(keys)).tolist()
-    return zip(keys[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]), strict=True)
-
-
-def _squeeze(numbers: np.ndarray) -> bytes:
-    """Compress nearly sorted longs: their differences are small, so most byte planes of those are zero."""
-    steps = np.diff(numbers, prepend=0).astype("<i8")
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _documents(block: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.ipc.open_stream(zstandard.decompress(block["documents"][0].as_buffer())).read_next_batch()
 
 
-def _expand(squeezed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8").cumsum()
+def _rows(batches: Batches) -> Batches:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))

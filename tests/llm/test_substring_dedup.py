@@ -1,10 +1,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from linepulse.llm import substring_dedup
+from linepulse.llm import parcels, substring_dedup
 from linepulse.llm.substring_dedup import CountMin, remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_rows, documents
@@ -36,13 +39,12 @@ def test_many_small_blocks_strips_and_buckets_change_nothing(spark, window):
 def test_the_sketch_passes_every_repeat_and_few_other_windows():
     texts = [" ".join(f"w{n}x{word}" for word in range(500)) for n in [*range(20), 0]]
     batch = pa.record_batch({"doc_id": list(range(21)), "text": texts})
-    packed = substring_dedup._rows(substring_dedup._pack_blocks(1, [batch]))
-    blocks = [block | {"block": number} for number, block in enumerate(packed)]
+    blocks = [block.append_column("block", [n]) for n, block in enumerate(substring_dedup._pack_blocks(1, [batch]))]
     sketch = CountMin(20, width=8 * 21 * 500, strip=1 << 20)
-    answers = list(substring_dedup._rows(sketch.merge(sketch.count(substring_dedup._batch(blocks)))))
-    told = [block | {"answers": [some for some in answers if some["block"] == block["block"]]} for block in blocks]
-    estimates = substring_dedup._rows(sketch.estimate(substring_dedup._batch(told)))
-    first, *unique, copy = (len(substring_dedup._expand(block["suspects"])) for block in estimates)
+    (answers,) = sketch.merge([pa.concat_batches(list(sketch.count(blocks)))])
+    mail = pa.array([[answer for answer in answers.to_pylist() if answer["block"] == n] for n in range(21)])
+    told = [block.append_column("answers", mail[n : n + 1]) for n, block in enumerate(blocks)]
+    first, *unique, copy = (len(parcels.unwrap_ascending(block["suspects"])[0]) for block in sketch.estimate(told))
     assert first == copy == 481 and sum(unique) < 0.03 * 19 * 481
 
 
@@ -51,3 +53,15 @@ def test_all_passes_share_one_shuffle_of_the_text(spark):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
     assert plan.count("FileScan parquet") == 2 and "Broadcast" not in plan
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(0, 2**30 - 1) | st.integers(0, 40_000)).map(sorted), min_size=1))
+def test_parcels_open_in_any_order(runs):
+    sizes, backwards = np.array([len(run) for run in runs]), sum(runs[::-1], [])
+    numbers, bounds = np.array(sum(runs, []), np.int64), np.cumsum([0, *sizes])
+    opened, edges = parcels.unwrap_ascending(parcels.wrap_ascending(numbers, bounds)[::-1])
+    assert (opened.tolist(), np.diff(edges).tolist()) == (backwards, sizes[::-1].tolist())
+    assert parcels.unwrap(parcels.wrap(numbers, bounds)[1:], "i8")[0].tolist() == sum(runs[1:], [])
+    flags = parcels.unwrap_flags(parcels.wrap_flags(numbers % 2 == 1, sizes)[::-1], sizes[::-1])
+    assert flags.tolist() == [number % 2 == 1 for number in backwards]
