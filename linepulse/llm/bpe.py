@@ -18,7 +18,15 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.llm.pieces import SPLIT_PATTERN, PieceMemory, binary_array, gather, piece_edges, read_vocabulary_file
+from linepulse.llm.pieces import (
+    SPLIT_PATTERN,
+    PieceMemory,
+    binary_array,
+    gather,
+    packed_ids,
+    piece_edges,
+    read_vocabulary_file,
+)
 from linepulse.llm.words import offsets_of
 from linepulse.llm.workers import BATCH_BYTES, prepare_workers, text_function
 
@@ -60,6 +68,19 @@ class BytePairCodec:
 
         return F.arrow_udf(decode, "binary")(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids``, the same ``packed`` as 32-bit integers, and the bytes ``decoded`` from them.
+
+        Were these asked for one by one, Spark would encode the text anew for each.
+        """
+        shared = self.shared
+
+        def describe(ids: pa.Array) -> pa.Array:
+            forms = {"ids": ids, "packed": packed_ids(ids), "decoded": shared.value.decode(ids)}
+            return pa.record_batch(forms).to_struct_array()
+
+        return F.arrow_udf(describe, "struct<ids: array<int>, packed: binary, decoded: binary>")(self.encode(text))
+
     def edit(self, ids: Column, start: Column, stop: Column, text: Column) -> Column:
         """The ids after putting ``text`` in place of bytes ``start`` to ``stop``, encoding only what is near the edit.
 

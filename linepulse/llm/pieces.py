@@ -40,12 +40,13 @@ def read_vocabulary_file(spark: SparkSession, path: str) -> str:
 def pack_ids(spark: SparkSession, ids: Column) -> Column:
     """An array of token ids as little-endian unsigned 32-bit integers, the form that training loaders read."""
     prepare_workers(spark)
+    return F.arrow_udf(packed_ids, "binary")(ids)
 
-    def pack(lists: pa.Array) -> pa.Array:
-        sizes = 4 * lists.value_lengths().fill_null(0).to_numpy()
-        return binary_array(lists.flatten().to_numpy().astype("<u4"), offsets_of(sizes)).cast(pa.binary())
 
-    return F.arrow_udf(pack, "binary")(ids)
+def packed_ids(lists: pa.Array) -> pa.Array:
+    """:func:`pack_ids` inside a task."""
+    sizes = 4 * lists.value_lengths().fill_null(0).to_numpy()
+    return binary_array(lists.flatten().to_numpy().astype("<u4"), offsets_of(sizes)).cast(pa.binary())
 
 
 def binary_array(data: bytes | np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:

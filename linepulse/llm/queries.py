@@ -119,14 +119,13 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(documents: DataFrame, ranks_path: str = RANKS_FILE) -> DataFrame:
     """The token ``ids`` of each document, with their number and the digests by which a round trip can be checked."""
-    spark = documents.sparkSession
-    codec, ids = BytePairCodec(spark, ranks_path), F.col("ids")
-    return documents.select(document_id(), codec.encode(document_text()).alias("ids")).select(
+    trip = BytePairCodec(documents.sparkSession, ranks_path).round_trip(document_text())
+    return documents.select(document_id(), trip.alias("trip")).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(pack_ids(spark, ids), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
-        ids,
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        "trip.ids",
     )
 
 
