@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start: bigint, stop: bigint>>"
-# Every run of ASCII white space, except a lone space, which needs no replacing.
-UNTIDY_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Every run of white space, except a lone space, which needs no replacing. In Java, \s is ASCII only.
+UNTIDY_SPACE = r"\s(?:\s+|(?<! ))"
 
 
 def document_id() -> Column:
