@@ -1,7 +1,7 @@
 """Joins and numberings, in DataFrame operations only, that stay even when one key holds much of a table.
 
-Each splits the rows of a key into as many salted parts as there are shuffle partitions. Only one summary row per part
-ever meets the others.
+Each splits the rows of a key into about as many salted parts as there are shuffle partitions. Only one summary row per
+part ever meets the others.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salted(rows: DataFrame, spread_by: str, per_partition: int = 1) -> DataFrame:
+    parts = per_partition * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.withColumn(SALT, F.pmod(F.hash(spread_by, F.lit(SALT)), F.lit(parts)))
 
 
@@ -34,7 +34,8 @@ def with_group_summary(rows: DataFrame, key: str, order: Column, spread_by: str)
 
 def number_rows(rows: DataFrame, keys: Sequence[str], tier: Column, unique: str, name: str) -> DataFrame:
     """Number the rows of each key from 0 without gaps, lower tiers first. Tiers are few; no key or tier is null."""
-    salted, part = _salted(rows, unique).withColumn("_tier", tier), [*keys, "_tier", SALT]
+    # Here one key may hold nearly all rows, and it takes several parts per partition for their luck to even out.
+    salted, part = _salted(rows, unique, per_partition=4).withColumn("_tier", tier), [*keys, "_tier", SALT]
     so_far = Window.partitionBy(*keys).orderBy("_tier", SALT)
     starts = salted.groupBy(*part).count().select(*part, (F.sum("count").over(so_far) - F.col("count")).alias("_start"))
     place = F.row_number().over(Window.partitionBy(*part).orderBy(unique)) - 1
