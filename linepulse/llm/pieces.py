@@ -10,11 +10,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from linepulse.llm.words import offsets_of
-from linepulse.llm.workers import prepare_workers
 from linepulse.toolkit import files
 
 # The split pattern of byte-level BPE vocabularies.
@@ -37,14 +35,8 @@ def read_vocabulary_file(spark: SparkSession, path: str) -> str:
     return Path(folder, path).read_text("utf-8")
 
 
-def pack_ids(spark: SparkSession, ids: Column) -> Column:
-    """An array of token ids as little-endian unsigned 32-bit integers, the form that training loaders read."""
-    prepare_workers(spark)
-    return F.arrow_udf(packed_ids, "binary")(ids)
-
-
 def packed_ids(lists: pa.Array) -> pa.Array:
-    """:func:`pack_ids` inside a task."""
+    """Each list of token ids as little-endian unsigned 32-bit integers."""
     sizes = 4 * lists.value_lengths().fill_null(0).to_numpy()
     return binary_array(lists.flatten().to_numpy().astype("<u4"), offsets_of(sizes)).cast(pa.binary())
 

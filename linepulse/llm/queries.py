@@ -13,7 +13,6 @@ from linepulse.llm.decontamination import find_contamination
 from linepulse.llm.exact_dedup import find_copies
 from linepulse.llm.learning import Examples, sample_examples
 from linepulse.llm.licences import scan_licences
-from linepulse.llm.pieces import pack_ids
 from linepulse.llm.quality import QualityModel, score_quality
 from linepulse.llm.sharding import shard_documents
 from linepulse.llm.simhash import find_near_copies
@@ -88,9 +87,9 @@ def token_files(
 ) -> DataFrame:
     """Write the corpus as token files under ``tokens/``, and report each document as it is read back from them."""
     folder = Workspace.at(spark, output_dir).path("tokens")
-    stored = write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer_path, END_ID).documents()
-    checksum = F.crc32(pack_ids(spark, F.col("ids"))).alias("ids_crc32")
-    return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum)
+    stored = write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer_path, END_ID)
+    read_back = stored.documents(packed=True)
+    return read_back.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

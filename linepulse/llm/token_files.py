@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from linepulse.llm.columns import document_id, document_text
-from linepulse.llm.pieces import PieceMemory, binary_array, read_vocabulary_file, strung_together
+from linepulse.llm.pieces import PieceMemory, binary_array, packed_ids, read_vocabulary_file, strung_together
 from linepulse.llm.wavelet import WaveletMatrix
 from linepulse.llm.words import offsets_of
 from linepulse.llm.workers import BATCH_BYTES, portions, prepare_workers, utf8
@@ -91,15 +91,19 @@ class TokenFiles:
         shards = spark.read.schema(SHARDS).parquet(f"{folder}/shards").join(F.broadcast(parts), "part")
         self.shards = shards.withColumn("start", F.col("part_start") + F.col("offset"))
 
-    def documents(self) -> DataFrame:
-        """Every document: ``doc_id``, ``start`` (the position of its first token) and ``ids``, with the end id."""
+    def documents(self, packed: bool = False) -> DataFrame:
+        """Every document: ``doc_id``, ``start`` (the position of its first token) and ``ids``, with the end id.
+
+        The ids are an array or, if ``packed``, the little-endian unsigned 32-bit integers that training loaders read.
+        """
 
         def unpack(shard: Shard) -> Batches:
             ids = pa.ListArray.from_arrays(shard.bounds.astype(np.int32), shard.matrix.values().astype(np.int32))
-            rows = pa.table({"doc_id": shard.doc_ids, "start": shard.start + shard.bounds[:-1], "ids": ids})
+            starts = shard.start + shard.bounds[:-1]
+            rows = pa.table({"doc_id": shard.doc_ids, "start": starts, "ids": packed_ids(ids) if packed else ids})
             yield from rows.to_batches(1 + len(rows) * TOKENS_PER_BATCH // shard.matrix.size)
 
-        return _ask(self.shards, unpack, "doc_id long, start long, ids array<int>")
+        return _ask(self.shards, unpack, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
         """The ``doc_id`` and ``token`` at each distinct ``position`` that exists."""
