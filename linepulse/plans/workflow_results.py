@@ -20,6 +20,7 @@ from linepulse.sources.formats import read_records, write_records
 from linepulse.sources.tables import read_table
 from linepulse.sources.workspace import Workspace
 from linepulse.toolkit import files
+from linepulse.toolkit.frames import evaluate_once
 from linepulse.toolkit.small_tables import local_table
 
 MODEL_GAUGES = (
@@ -77,7 +78,8 @@ def _records(workspace: Workspace, family: Family, result: str, members: str, is
         raise FileNotFoundError(f"{path} has not been completely written")
     records = read_records(workspace.spark, path, f"device_id STRING, vendor STRING, city STRING, {members}")
     checked = records.where(F.assert_true(F.col("device_id").isNotNull() & is_sound, f"bad record in {path}").isNull())
-    return checked.withColumn("family", F.lit(family.name))
+    # As a plain constant, the family would turn a join on it into a nested loop.
+    return evaluate_once(checked, "family", F.lit(family.name))
 
 
 def _decisions(workspace: Workspace, family: Family) -> DataFrame:
