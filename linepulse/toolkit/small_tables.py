@@ -30,22 +30,35 @@ def pin(rows: DataFrame) -> Pinned:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A broadcast copy of ``rows`` if it proves to be within the limits; else ``rows``, to be joined by shuffle."""
-    head = pin(rows.limit(BROADCAST_ROWS + 1))
-    is_small = head.values.num_rows <= BROADCAST_ROWS and head.values.nbytes <= BROADCAST_BYTES
-    return F.broadcast(head.table) if is_small else rows
+    """A broadcast copy of ``rows`` if it proves to be within the limits; else ``rows``, to be joined by shuffle.
+
+    Rows are measured on the executors. One wider than its share of the bytes stays there until all are known to fit.
+    """
+    row = F.struct("*")
+    size = F.octet_length(row.cast("string"))
+    narrow = F.when(size <= BROADCAST_BYTES // BROADCAST_ROWS, row)
+    head, table = pin(rows.select(size.alias("size"), narrow.alias("row")).limit(BROADCAST_ROWS + 1))
+    if head.num_rows > BROADCAST_ROWS or max(head.nbytes, sum(head["size"].to_pylist())) > BROADCAST_BYTES:
+        return rows
+    return F.broadcast(rows if head["row"].null_count else table.select("row.*"))
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted``, and a few others, chosen without shuffling ``rows``.
+    """The rows whose ``key`` is in ``wanted``, and a few others, chosen without shuffling ``rows``."""
+    return split_by_keys(rows, wanted, key)[0]
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``wanted``, and those whose key certainly is not. Null is a key like any other.
 
     However many keys are wanted, they are broadcast as a Bloom filter of at most :data:`FILTER_WORDS` longs.
     """
     word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).alias("_word")
     bits = F.expr(f"shiftleft(1L, hash({key}, 1) & 63) | shiftleft(1L, hash({key}, 2) & 63)")
     words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
 
 
 def local_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:

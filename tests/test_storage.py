@@ -11,7 +11,7 @@ from linepulse.sources.formats import read_csv, read_records, write_csv, write_r
 from linepulse.sources.tables import read_table
 from linepulse.toolkit import files, small_tables
 from linepulse.toolkit.scratch import materialize, scratch_scope, shared_folder, working_tables
-from linepulse.toolkit.small_tables import broadcast_if_small, local_table, probably_among
+from linepulse.toolkit.small_tables import broadcast_if_small, local_table, probably_among, split_by_keys
 from tests.building import START, frame, write_table
 from tests.comparing import assert_same_rows
 
@@ -105,6 +105,23 @@ def test_only_tables_that_prove_small_are_broadcast(spark, monkeypatch):
     assert broadcast_if_small(small).collect() == small.collect()
 
 
+def test_a_few_wide_rows_are_refused_without_being_fetched(spark, monkeypatch):
+    fetched, pin = [], small_tables.pin
+    monkeypatch.setattr(small_tables, "pin", lambda rows: fetched.append(pin(rows)) or fetched[-1])
+    monkeypatch.setattr(small_tables, "BROADCAST_BYTES", 100_000)
+    wide = spark.range(0, 20, numPartitions=10).selectExpr("id", "array(repeat(string(id), 10000)) AS notes")
+    assert broadcast_if_small(wide) is wide
+    assert sum(pinned.values.nbytes for pinned in fetched) < 1000
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None)], [("a", 1), ("a", 1), (None, 2)], [("a" * 9999, 1), ("b", 2)]])
+def test_blank_repeated_and_wide_rows_survive_a_broadcast(spark, rows):
+    given = local_table(spark, PAIRS, rows)
+    copy = broadcast_if_small(given)
+    assert copy is not given and copy.dtypes == given.dtypes
+    assert_same_rows(copy.collect(), rows)
+
+
 def test_scratch_tables_go_with_their_scope(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
@@ -121,6 +138,14 @@ def test_a_key_filter_loses_no_wanted_row(spark, monkeypatch, words, most):
     assert set(range(0, 5000, 10)) <= set(passed) and len(passed) <= most
 
 
+@pytest.mark.parametrize("wanted", ["false", "key IS NULL OR key < 10"])
+def test_splitting_by_keys_puts_every_row_on_one_side(spark, wanted):
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 100, 99) AS key")
+    perhaps, others = (side.collect() for side in split_by_keys(rows, rows.where(wanted), "key"))
+    assert_same_rows(perhaps + others, rows.collect())
+    assert set(rows.where(wanted).collect()) <= set(perhaps) and len(others) > 850
+
+
 def test_a_column_counts_only_if_every_file_or_the_folder_names_have_it(spark, tmp_path, data):
     rows = frame(spark, "fibre_readings", [{"reading_id": 1, "city": "Brô, Nord"}])
     rows.write.partitionBy("city").parquet(f"{tmp_path}/fibre_readings.parquet")
