@@ -1,6 +1,7 @@
 """Removing passages that occurred before, behind a count-min prefilter.
 
-The corpus is stored once as compressed blocks of consecutive rows, so no id or text can make a block large.
+The corpus is stored once as compressed blocks of consecutive rows, so no id or text can make a block large. Blocks,
+strips and buckets are few and heavy, so they are dealt to tasks in turn; a hash would give some tasks several.
 
 1. Every block counts its word windows in a count-min sketch. The sketch is as wide as the whole corpus needs, so a
    block's own is sparse, and the merged one is never in one place: each task adds up one strip of cells and tells the
@@ -11,6 +12,7 @@ The corpus is stored once as compressed blocks of consecutive rows, so no id or
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm import parcels
@@ -33,6 +35,8 @@ TASK_WINDOWS, MOST_TASK_WINDOWS = 2 << 20, 64 << 20
 BACKLOG, DIGESTS_AT_ONCE = 500_000, 50_000
 SKETCH_ROWS, CELLS_PER_WINDOW = 2, 8
 LAST_ID = np.iinfo(np.int64).max
+# A block's number has its place within an input partition in so many low bits, and that partition above them.
+PLACE_BITS = 33
 # Blocks are large and already compressed, so Parquet should hold only a few of them in memory at a time.
 BLOCK_STORAGE = {"compression": "none", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 OCCURRENCE = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("block", "<i8"), ("word", "<i8")])
@@ -63,26 +67,29 @@ def remove_repeats(
         partial(_pack_blocks, block_bytes), "n_windows long, documents binary"
     )
     stored = materialize(packed.withColumn("block", F.monotonically_increasing_id()), BLOCK_STORAGE)
-    total = stored.agg(F.sum("n_windows")).first()[0] or 1
-    blocks = stored.select("block", "documents")
+    sizes = stored.agg(F.sum("n_windows"), F.count("*"), F.max(F.shiftright("block", PLACE_BITS)) + 1).first()
+    total, count, partitions = (size or 1 for size in sizes)
+    seating, buckets = _Seating(count, partitions), -(-total // task_windows)
+    blocks = seating.seated(stored.select("block", "documents"))
     sketch = CountMin(window, width=CELLS_PER_WINDOW * total, strip=SKETCH_ROWS * CELLS_PER_WINDOW * task_windows)
 
     def merge(parts: Batches) -> Batches:
         return sketch.merge(parts)
 
     strips = blocks.mapInArrow(sketch.count, "strip long, block long, cells binary")
-    answers = strips.groupBy("strip").applyInArrow(merge, "strip long, block long, single binary")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("strip", "single")).alias("answers"))
-    suspects = _beside(blocks, answers).mapInArrow(sketch.estimate, "block long, suspects binary")
-    marked = _beside(blocks, suspects)
+    strips = _dealt(strips, F.col("strip"), buckets).groupBy("seat")
+    answers = strips.applyInArrow(merge, "strip long, block long, single binary")
+    told = seating.beside(blocks, answers, F.collect_list(F.struct("strip", "single")).alias("answers"))
+    suspects = told.mapInArrow(sketch.estimate, "block long, suspects binary")
+    marked = seating.beside(blocks, suspects, F.first("suspects").alias("suspects"))
 
     occurrences = marked.mapInArrow(
-        partial(_list_suspects, window, -(-total // task_windows)),
+        partial(_list_suspects, window, buckets),
         "bucket long, block long, digests binary, doc_ids binary, words binary",
     )
-    firsts = occurrences.groupBy("bucket").applyInArrow(_first_occurrences, "block long, words binary")
-    firsts = firsts.groupBy("block").agg(F.collect_list("words").alias("firsts"))
-    judged = _beside(marked, firsts).mapInArrow(
+    occurrences = _dealt(occurrences, F.col("bucket"), buckets).groupBy("seat")
+    firsts = occurrences.applyInArrow(_first_occurrences, "block long, words binary")
+    judged = seating.beside(marked, firsts, F.collect_list("words").alias("firsts")).mapInArrow(
         partial(_mark_repeats, window), f"doc_id long, n_words long, n_removed long, spans {SPANS}, text string"
     )
     return judged.withColumn("text", without_spans(F.col("text"), F.col("spans")))
@@ -232,9 +239,27 @@ def _earliest(found: np.ndarray) -> np.ndarray:
     return found.compress(run_starts(found["high"], found["low"]))
 
 
-def _beside(blocks: DataFrame, notes: DataFrame) -> DataFrame:
-    """Join at most one row of notes to each block. Always merging lets every pass reuse one shuffle of the blocks."""
-    return blocks.join(notes.hint("merge"), "block", "left")
+def _dealt(rows: DataFrame, seat: Column, seats: int) -> DataFrame:
+    """Add each row's ``seat``, of which about ``seats`` are taken, and deal the seats to the tasks in turn."""
+    tasks = min(seats, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn("seat", seat.cast("int")).repartitionById(tasks, "seat")
+
+
+@dataclass(frozen=True)
+class _Seating:
+    """A seat for each of ``count`` blocks: the first blocks of all input ``partitions``, then the second, and so on."""
+
+    count: int
+    partitions: int
+
+    def seated(self, rows: DataFrame) -> DataFrame:
+        """Send each row to the seat of its ``block``."""
+        partition, place = F.shiftright("block", PLACE_BITS), F.col("block") % (1 << PLACE_BITS)
+        return _dealt(rows, partition + self.partitions * place, self.count)
+
+    def beside(self, blocks: DataFrame, notes: DataFrame, gathered: Column) -> DataFrame:
+        """Join an aggregate of its notes to each block. Always merging lets every pass reuse one shuffle of blocks."""
+        return blocks.join(self.seated(notes).groupBy("seat").agg(gathered).hint("merge"), "seat", "left")
 
 
 def _documents(block: pa.RecordBatch) -> pa.RecordBatch:

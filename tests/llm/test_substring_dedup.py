@@ -52,7 +52,18 @@ def test_all_passes_share_one_shuffle_of_the_text(spark):
     result = remove_repeats(documents(spark, awkward_rows()))
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
-    assert plan.count("FileScan parquet") == 2 and "Broadcast" not in plan
+    assert plan.count("FileScan parquet") == 1 and "Broadcast" not in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(("partitions", "each"), [(1, 12), (12, 1), (3, 4), (4, 3), (3, 1)])
+def test_blocks_have_seats_of_their_own_and_fill_the_tasks_evenly(spark, partitions, each):
+    count = partitions * each
+    blocks = spark.range(0, count, numPartitions=partitions).selectExpr("monotonically_increasing_id() AS block")
+    seated = substring_dedup._Seating(count, partitions).seated(blocks)
+    seats, tasks = zip(*seated.selectExpr("seat", "spark_partition_id()").collect())
+    loads = Counter(tasks)
+    assert len(set(seats)) == count and len(set(loads.values())) == 1
+    assert len(loads) == min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @settings(deadline=None, derandomize=True)
