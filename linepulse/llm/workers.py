@@ -1,6 +1,7 @@
 """Running NumPy code on the executors, over portions of text that are small enough to bound its memory."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
@@ -11,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.toolkit import files
-from linepulse.toolkit.scratch import scratch_folder
+from linepulse.toolkit.scratch import shared_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -24,9 +25,11 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     if not any(name.endswith(ARCHIVE) for name in spark.sparkContext.listFiles):
-        path = f"{scratch_folder(spark)}/{ARCHIVE}"
-        files.write_bytes(spark, path, _library_archive())
-        spark.sparkContext.addPyFile(path)
+        # An executor that replaces a lost one fetches the archive anew, so it must outlive any scratch scope.
+        folder = f"{shared_folder(spark)}/linepulse-{uuid.uuid4().hex}"
+        files.make_transient_folder(spark, folder)
+        files.write_bytes(spark, f"{folder}/{ARCHIVE}", _library_archive())
+        spark.sparkContext.addPyFile(f"{folder}/{ARCHIVE}")
 
 
 @cache
