@@ -6,6 +6,10 @@ one, a null id as the largest, and of repeated rows one survives deduplication.
 passes through every stage.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.llm import queries
@@ -13,7 +17,12 @@ from linepulse.llm.decontamination import drop_contaminated, find_contamination
 from linepulse.llm.exact_dedup import drop_copies
 from linepulse.llm.quality import QualityModel, keep_good
 from linepulse.llm.simhash import drop_near_copies
-from linepulse.toolkit.scratch import materialize, working_tables
+from linepulse.session import start_session
+from linepulse.sources.tables import table_path
+from linepulse.toolkit import files
+from linepulse.toolkit.scratch import materialize, scratch_scope, working_tables
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +69,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             store = materialize if number == len(filters) else keep
             docs = store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Apply all stages, keep their tables under ``output_dir``, and return the path of each by the stage's name.
+
+    A build that was stopped goes on after its last finished stage, unless an input file has changed since: then it
+    starts afresh beside the old one. Every attempt writes to a new folder, so nothing is ever overwritten.
+    """
+    inputs = {name: files.listing(spark, table_path(sf_dir, name)) for name in INPUT_TABLES}
+    version, paths, source = files.fingerprint(inputs), {}, table_path(sf_dir, "documents")
+    for name, stage in STAGES:
+        folder = f"{output_dir}/{version}/{name}"
+        if not files.committed_folders(spark, folder):
+            attempt = f"{folder}/{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, spark.read.parquet(source), sf_dir).write.parquet(attempt)
+            files.commit(spark, attempt)
+        source = paths[name] = f"{folder}/{files.committed_folders(spark, folder)[0]}"
+    return paths
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume a build, and print how many documents each stage kept, and where."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--input", required=True, help=f"folder of the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("--output", required=True, help="folder for the table of every stage")
+    options = parser.parse_args(arguments)
+    spark = start_session("corpus build")
+    for name, path in build(spark, options.input, options.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
