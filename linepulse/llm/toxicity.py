@@ -25,6 +25,10 @@ LONGEST_SENTENCE = 128
 # A term is a candidate if enough toxic documents have it, and its lean towards them has this log-likelihood ratio.
 FEWEST_DOCUMENTS, LEAST_EVIDENCE, MOST_TERMS = 2, 4.0, 20_000
 STEPS, LEARNING_RATE, SPARSITY = 400, 0.2, 0.2
+# Of words that occur together, one could take all the blame. So the prior imagines each word alone in so many offending
+# sentences per toxic document that it has beyond its clean ones and the surplus that chance can give. Stems get no such
+# credit, as harmless words may share them.
+CREDIT, CHANCE_SURPLUS = 0.02, 10
 # The logit of a sentence without any known term: low enough that length alone makes no document toxic.
 HARMLESS_LOGIT = -14.0
 OFFENDING_SCORE = 0.25
@@ -45,14 +49,14 @@ class Sentences:
         self.owners = words.owners[self.firsts]
 
     def terms(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the hash of every word and stem."""
+        """The sentence and the hash of every word and stem. The hashes of words are odd, and those of stems even."""
         words = self.words
         sizes, openings = words.stops - words.starts, words.eight_bytes(words.starts)
-        sentences, hashes = [self.of_word], [words.hashes]
+        sentences, hashes = [self.of_word], [words.hashes | 1]
         for size in STEM_BYTES:
             long_enough = np.flatnonzero(sizes >= size)
             sentences.append(self.of_word[long_enough])
-            hashes.append(mix(openings[long_enough] & LOW_BYTES[size]))
+            hashes.append(mix(openings[long_enough] & LOW_BYTES[size]) << 1)
         return np.concatenate(sentences), np.concatenate(hashes)
 
     def mentions(self, known: HashSet) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +77,7 @@ class ToxicityModel:
     @classmethod
     def fit(cls, examples: Examples) -> "ToxicityModel":
         """Learn from texts labelled 1 (toxic) or 0. Without a toxic example, every text scores near 0."""
-        terms, shares = _candidate_terms(examples)
+        terms, toxic, clean = _candidate_terms(examples)
         known, seen, found = HashSet(terms), 0, []
         for part in portions(examples.texts):
             sentences = Sentences(examples.texts[part])
@@ -84,6 +88,7 @@ class ToxicityModel:
         sentence, term, document = map(np.concatenate, zip(*found, strict=True))
         _, firsts, sentence = np.unique(sentence, return_index=True, return_inverse=True)
         owners, labels = document[firsts], examples.labels
+        credit = CREDIT * (terms & 1) * np.maximum(toxic - clean - CHANCE_SURPLUS, 0)
 
         def gradients(current: Parameters, _: int) -> Parameters:
             logits = HARMLESS_LOGIT + np.bincount(sentence, np.maximum(current["weights"], 0)[term], len(owners))
@@ -91,9 +96,10 @@ class ToxicityModel:
             by_weight = np.bincount(term, (by_hazard[owners] * sigmoid(logits))[sentence], len(terms))
             # One imagined document of either kind keeps the leak away from 0 and 1.
             by_leak = (by_hazard.sum() + 2) * sigmoid(current["leak"]) - labels.any()
-            return {"weights": (by_weight + SPARSITY) * (current["weights"] > 0), "leak": by_leak}
+            by_credit = credit * sigmoid(-HARMLESS_LOGIT - current["weights"])
+            return {"weights": (by_weight + SPARSITY) * (current["weights"] > 0) - by_credit, "leak": by_leak}
 
-        start = {"weights": -HARMLESS_LOGIT * shares, "leak": np.full(1, -4.0)}
+        start = {"weights": -HARMLESS_LOGIT * toxic / (toxic + clean + 2), "leak": np.full(1, -4.0)}
         fitted = minimise(start, gradients, STEPS, LEARNING_RATE)
         useful = fitted["weights"] > 0
         return cls(terms[useful], fitted["weights"][useful], fitted["leak"].item())
@@ -143,8 +149,8 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(pairs[run_starts(pairs)], 1 << 32)
 
 
-def _candidate_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that lean towards toxic documents, ascending, with the share of such among those that have each."""
+def _candidate_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms that lean towards toxic documents, ascending, with how many toxic and clean documents have each."""
     toxic_texts = [text for text, label in zip(*examples, strict=True) if label > 0.5]
     hashes = np.zeros(0, np.uint64)
     for part in portions(toxic_texts):
@@ -164,4 +170,4 @@ def _candidate_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
     evidence = toxic * np.log(shares / chance) + (total - toxic) * np.log((1 - shares) / (1 - chance))
     leaning = np.flatnonzero((toxic >= FEWEST_DOCUMENTS) & (shares > chance) & (evidence >= LEAST_EVIDENCE))
     chosen = np.sort(leaning[np.argsort(-evidence[leaning], kind="stable")[:MOST_TERMS]])
-    return hashes[chosen], toxic[chosen] / (total[chosen] + 2)
+    return hashes[chosen], toxic[chosen], (total - toxic)[chosen]

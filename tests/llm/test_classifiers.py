@@ -67,6 +67,15 @@ def test_the_offending_sentence_is_located_even_at_the_end_of_a_very_long_text(s
     assert 1 - found[3].score == pytest.approx((1 - first.score) * (1 - second.score), rel=0.05)
 
 
+def test_insults_that_were_only_seen_in_company_count_alone():
+    pairs = [f"{INSULTS[n % 3]} {INSULTS[n % 3 - 1]}" for n in range(600)]
+    texts = [prose(n, 200) if n % 4 else spoiled(n, pair) for n, pair in enumerate(pairs)]
+    model = ToxicityModel.fit(Examples([text.encode() for text in texts], 1 - np.sign(np.arange(600.0) % 4)))
+    unseen = [*(spoiled(1000, insult) for insult in INSULTS), prose(1001, 100_000)]
+    *lone, clean = model.judge([text.encode() for text in unseen]).field("score").to_pylist()
+    assert min(lone) > 0.7 and clean < 0.1
+
+
 @pytest.mark.parametrize(("model", "score"), [(quality_model, score_quality), (toxicity_model, score_toxicity)])
 def test_a_saved_model_scores_each_awkward_text_as_it_does_alone(spark, output, model, score):
     model().save(spark, output)
