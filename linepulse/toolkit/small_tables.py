@@ -40,7 +40,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     head, table = pin(rows.select(size.alias("size"), narrow.alias("row")).limit(BROADCAST_ROWS + 1))
     if head.num_rows > BROADCAST_ROWS or max(head.nbytes, sum(head["size"].to_pylist())) > BROADCAST_BYTES:
         return rows
-    return F.broadcast(rows if head["row"].null_count else table.select("row.*"))
+    return F.broadcast(pin(rows).table if head["row"].null_count else table.select("row.*"))
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
