@@ -26,7 +26,7 @@ from linepulse.llm.workers import prepare_workers, text_function
 from linepulse.toolkit.frames import first_per_group, union_all
 from linepulse.toolkit.salting import salted_join, with_group_summary
 from linepulse.toolkit.scratch import materialize, working_tables
-from linepulse.toolkit.small_tables import broadcast_if_small
+from linepulse.toolkit.small_tables import broadcast_if_small, probably_among, split_by_keys
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 3, 42
 TABLE_ROWS = 4096
@@ -52,13 +52,20 @@ def find_near_copies(
 def drop_near_copies(
     documents: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, table_rows: int = TABLE_ROWS
 ) -> DataFrame:
-    """The rows that :func:`find_near_copies` keeps, unchanged and with all their columns."""
+    """The rows that :func:`find_near_copies` keeps, unchanged and with all their columns.
+
+    The ids that lose a row are broadcast as a bounded Bloom filter. Texts whose id misses it are never shuffled.
+    """
     identity = ["unnamed", "doc_id", "text_hash"]
     named = {"unnamed": F.col("doc_id").isNull(), "doc_id": F.zeroifnull("doc_id")}
-    kept = _grouped(documents, shingle, max_distance, table_rows).where("kept").withColumns(named).select(*identity)
-    rows = documents.select(document_id(), _text_hash(), F.struct("*").alias("document")).withColumns(named)
-    once = first_per_group(rows, identity, [F.col("document.text").isNull()], 1, "place")
-    return once.join(kept, identity, "left_semi").select("document.*")
+    judged = materialize(_grouped(documents, shingle, max_distance, table_rows).select("doc_id", "text_hash", "kept"))
+    dropped = judged.where(~F.col("kept"))
+    rows = documents.select(document_id(), _text_hash(), F.struct("*").alias("document"))
+    suspects, untouched = split_by_keys(rows, dropped, "doc_id")
+    spared = probably_among(judged.where("kept"), dropped, "doc_id").withColumns(named)
+    once = first_per_group(suspects.withColumns(named), identity, [F.col("document.text").isNull()], 1, "place")
+    cleared = once.join(spared, identity, "left_semi")
+    return untouched.select("document").union(cleared.select("document")).select("document.*")
 
 
 def fingerprint(spark: SparkSession, text: Column, shingle: int = SHINGLE_WORDS) -> Column:

@@ -6,9 +6,10 @@ import pytest
 
 from linepulse.llm.components import connected_components
 from linepulse.llm.simhash import drop_near_copies, link_fingerprints, pivot_survivors
+from linepulse.toolkit import small_tables
 from linepulse.toolkit.small_tables import local_table
 from tests.llm import brute_force
-from tests.llm.corpora import awkward_rows, bag, documents
+from tests.llm.corpora import awkward_rows, bag, documents, prose
 
 
 def flipped(chance, value, bits, among=64):
@@ -54,6 +55,14 @@ def test_components_contract_chains_and_stars_that_exceed_a_task(spark):
     assert partition(connected_components(table, task_edges=20).collect()) == expected
 
 
+@pytest.mark.parametrize("filter_words", [1, small_tables.FILTER_WORDS])
+def test_a_full_filter_of_dropped_ids_costs_no_clean_document(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(small_tables, "FILTER_WORDS", filter_words)
+    rows = [(n, prose(n if n % 3 else 0, 30)) for n in range(1200)]
+    kept = bag(drop_near_copies(documents(spark, rows)), "doc_id", "text")
+    assert kept == Counter(row for row in rows if row[0] % 3 or row[0] == 0)
+
+
 def test_dropping_leaves_one_whole_row_of_each_group(spark):
     given = documents(spark, awkward_rows())
     kept = drop_near_copies(given)
