@@ -2,13 +2,16 @@
 
 Linked nodes start in a shard chosen by hash. In each pass, joins count every node's neighbours by shard, and a node
 asks to move to where it has most. Requests are granted, largest gain first, as far as they can be paired with opposite
-ones or the target is below its quota. Nodes without links cut nothing wherever they lie, so they are dealt last and
-fill every shard exactly to its quota. Only counts per pair of shards leave the cluster.
+ones or the target is below its quota. No single move frees a group that has gathered partly in a full shard, so known
+groups then move as a whole to where there is room. Nodes without links cut nothing wherever they lie, so they are dealt
+last and fill every shard exactly to its quota. Only counts, per pair of shards or per shard and size of group, leave
+the cluster.
 """
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +20,33 @@ from linepulse.llm.columns import document_id, document_text
 from linepulse.session import log
 from linepulse.toolkit.salting import number_rows, salted_join, with_group_summary
 from linepulse.toolkit.scratch import materialize, working_tables
+from linepulse.toolkit.small_tables import local_table
 
 MOST_SHARDS = 512
 MOST_PASSES = 10
-# Propagation ends after so many passes in a row have each saved less than this share of the links.
-IDLE_PASSES, WORTHWHILE_SHARE = 2, 0.005
+# Propagation ends after so many passes in a row have saved no link.
+IDLE_PASSES = 2
 UNPLACED = -1
+SEATS = "size long, home int, start long, stop long, target int, whole boolean"
+
+
+class Seats(NamedTuple):
+    """Of the groups of one ``size`` in shard ``home``, those numbered ``start`` to ``stop - 1`` go to ``target``."""
+
+    size: int
+    home: int
+    start: int
+    stop: int
+    target: int
+    whole: bool
 
 
 def shard_documents(documents: DataFrame, shards: int, passes: int = MOST_PASSES) -> DataFrame:
     """Deal documents to shards whose row counts are at most one apart, keeping equal texts together where they fit.
 
     Returns one row per input row: ``doc_id``, ``text_bytes``, ``text_crc32``, ``shard`` and ``slot``. Null texts
-    equal empty ones; a long text counts as one row like any other; a group of copies larger than a shard is split.
+    equal empty ones; a long text counts as one row like any other. However few the ``passes``, a group of copies is
+    split only if it is larger than a shard, or than the room that the whole groups leave in each shard.
     Rows with null or repeated ids get places of their own, which then depend on the order of reading. Other columns
     are ignored, and an empty table gives an empty result. For other kinds of link, use :func:`partition_graph`.
     """
@@ -48,14 +65,18 @@ def shard_documents(documents: DataFrame, shards: int, passes: int = MOST_PASSES
     # A star around the first copy links a group with one edge per member.
     stars = with_group_summary(rows.select("node", "digest"), "digest", F.col("node"), spread_by="node")
     links = stars.select(F.col("node").alias("a"), F.col("group_first").alias("b"))
-    return partition_graph(rows.drop("digest", "serial"), links, shards, passes).drop("node")
+    groups = stars.select("node", F.col("group_first").alias("group"))
+    return partition_graph(rows.drop("digest", "serial"), links, shards, passes, groups).drop("node")
 
 
-def partition_graph(nodes: DataFrame, links: DataFrame, shards: int, passes: int = MOST_PASSES) -> DataFrame:
+def partition_graph(
+    nodes: DataFrame, links: DataFrame, shards: int, passes: int = MOST_PASSES, groups: DataFrame | None = None
+) -> DataFrame:
     """Add ``shard`` and ``slot`` (gapless from 0 in each shard) to ``nodes``, cutting few of the ``links``.
 
     ``nodes`` has the key ``node``, and ``links`` joins nodes ``a`` and ``b``. Loops, repeats and links to unknown
-    nodes are ignored. Shard sizes are at most one apart. Nodes move in at most ``passes`` passes.
+    nodes are ignored. Shard sizes are at most one apart. Nodes move singly in at most ``passes`` passes.
+    ``groups``, if given, names for every linked ``node`` one node of its connected ``group``, which is to stay whole.
     """
     if not 1 <= shards <= MOST_SHARDS:
         raise ValueError(f"there must be 1 to {MOST_SHARDS} shards")
@@ -67,6 +88,9 @@ def partition_graph(nodes: DataFrame, links: DataFrame, shards: int, passes: int
         linked = nodes.select("node").join(arcs.select("node").distinct(), "node")
         start = linked.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
         placed, loads = _propagate(arcs, keep(start), quotas, passes, keep)
+        overfull = any(loads[shard] > quota for shard, quota in enumerate(quotas))
+        if groups is not None and (overfull or not placed.where("inside < degree").isEmpty()):
+            placed, loads = _gather(keep(placed.select("node", "shard").join(groups, "node")), quotas, keep)
         placed = materialize(placed.select("node", "shard", "inside"))
     return _fill_up(nodes, placed, loads, quotas)
 
@@ -86,7 +110,7 @@ def _propagate(
             if target != shard:
                 asked[shard, target] = count
         log.info("sharding: %d of %d links are cut after %d passes", cut // 2, ends // 2, number)
-        idle = idle + 1 if smallest_cut - cut < WORTHWHILE_SHARE * ends else 0
+        idle = 0 if cut < smallest_cut else idle + 1
         if cut < smallest_cut:
             best, smallest_cut = (wishes, loads), cut
         if cut == 0 or idle == IDLE_PASSES or number == passes:
@@ -141,6 +165,49 @@ def _move_best(wishes: DataFrame, granted: Mapping[tuple[int, int], int], shards
     return moved.union(wishes.where("gain <= 0").select("node", "shard"))
 
 
+def _gather(members: DataFrame, quotas: Sequence[int], keep: Callable) -> tuple[DataFrame, Counter]:
+    """Put each group in one shard. Where it does not fit, its followers count as unattached and are the surplus."""
+    leads = F.col("node") == F.col("group")
+    groups = keep(members.groupBy("group").agg(F.count("*").alias("size"), F.max_by("shard", leads).alias("home")))
+    counts = {(size, home): count for size, home, count in groups.groupBy("size", "home").count().collect()}
+    plan, loads = pack_groups(counts, quotas), Counter()
+    for seats in plan:
+        loads[seats.target] += seats.size * (seats.stop - seats.start)
+    queues = number_rows(groups, ["size", "home"], F.lit(0), "group", "turn")
+    targets = queues.join(F.broadcast(local_table(members.sparkSession, SEATS, plan)), ["size", "home"])
+    targets = keep(targets.where("start <= turn AND turn < stop").select("group", "target", "whole"))
+    moved = salted_join(members, targets, "group", spread_by="node")
+    attached = (F.col("whole") | leads).cast("long")
+    return moved.select("node", F.col("target").alias("shard"), attached.alias("inside")), loads
+
+
+def pack_groups(counts: Mapping[tuple[int, int], int], quotas: Sequence[int]) -> list[Seats]:
+    """Seat groups, counted by size and home shard, largest first. They stay at home unless that splits more of them."""
+    plans = (_pack(counts, quotas, prefer_home) for prefer_home in (True, False))
+    return min(plans, key=lambda plan: sum(not seats.whole for seats in plan))
+
+
+def _pack(counts: Mapping[tuple[int, int], int], quotas: Sequence[int], prefer_home: bool) -> list[Seats]:
+    room, shards, plan, left_over = list(quotas), range(len(quotas)), [], []
+    # One shard is saved for each group that is larger than a shard, unless a smaller group fits nowhere else.
+    largest = max(quotas)
+    crowded = [home for (size, home), count in counts.items() if size > largest for _ in range(count)]
+    saved = set(sorted(shards, key=lambda shard: shard not in crowded)[: len(crowded)])
+    for (size, home), count in sorted(counts.items(), reverse=True):
+        seated = 0
+        for target in sorted(shards, key=lambda shard: (shard in saved, prefer_home and shard != home, room[shard])):
+            if taken := min(count - seated, room[target] // size):
+                plan.append(Seats(size, home, seated, seated + taken, target, True))
+                room[target] -= taken * size
+                seated += taken
+        left_over += [(size, home, turn) for turn in range(seated, count)]
+    for size, home, turn in left_over:
+        target = max(shards, key=room.__getitem__)
+        plan.append(Seats(size, home, turn, turn + 1, target, False))
+        room[target] -= size
+    return plan
+
+
 def _fill_up(nodes: DataFrame, placed: DataFrame, loads: Counter, quotas: Sequence[int]) -> DataFrame:
     """Seat the linked nodes, then queue the unlinked ones and the least attached of any surplus for the free slots."""
     rows = nodes.drop("shard", "slot").select("node", F.struct("*").alias("given")).join(placed, "node", "left")

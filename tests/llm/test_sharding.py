@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from linepulse.llm.sharding import grant_moves, partition_graph, shard_documents
+from linepulse.llm.sharding import grant_moves, pack_groups, partition_graph, shard_documents
 from linepulse.toolkit.small_tables import local_table
 from tests.llm.corpora import awkward_rows, documents
 
@@ -30,6 +30,17 @@ def test_a_group_larger_than_a_shard_fills_one_and_awkward_rows_get_places(spark
     assert max(Counter(row.shard for row in placed if row.text_bytes == 3).values()) >= len(rows) // 16 - 3
 
 
+def test_small_groups_stay_whole_beside_a_third_of_copies(spark):
+    sizes = [2000, 300, 200, 30, 30, *[3] * 100, *[2] * 700, *[1] * 1740]
+    texts = [f"text {group}" for group, size in enumerate(sizes) for _ in range(size)]
+    random.Random(0).shuffle(texts)
+    placed = shard_documents(documents(spark, enumerate(texts)), 16).collect()
+    assert_even(placed, 16)
+    assert sorted(row.doc_id for row in placed) == list(range(len(texts)))
+    spread = Counter(text for text, _ in {(texts[row.doc_id], row.shard) for row in placed})
+    assert [text for text, shards in spread.items() if shards > 1] == ["text 0"]
+
+
 def test_communities_are_found_when_every_node_is_linked(spark):
     chance = random.Random(0)
     links = [(node, node // 20 * 20 + chance.randrange(20)) for node in range(400) for _ in range(5)]
@@ -45,6 +56,20 @@ def test_moves_are_swaps_or_fill_free_room():
     assert grant_moves({(0, 1): 9, (1, 0): 4}, room=[3, -3]) == {(0, 1): 4, (1, 0): 4}
 
 
+@pytest.mark.parametrize(
+    ("counts", "quotas", "split"),
+    [
+        ({(160, 0): 1, (60, 0): 4}, [100] * 4, [160]),
+        ({(50, 0): 1, (50, 1): 1, (34, 0): 1, (33, 1): 2}, [100] * 2, []),
+        ({(6, 0): 3, (2, 0): 1}, [10] * 2, [6]),
+    ],
+)
+def test_a_group_is_split_only_for_want_of_room(counts, quotas, split):
+    plan = pack_groups(counts, quotas)
+    assert [seats.size for seats in plan if not seats.whole] == split
+    assert Counter((seats.size, seats.home) for seats in plan for _ in range(seats.start, seats.stop)) == counts
+
+
 def test_the_number_of_shards_is_checked(spark):
     with pytest.raises(ValueError, match="shards"):
         partition_graph(spark.range(1).toDF("node"), local_table(spark, "a long, b long"), 0)
