@@ -5,6 +5,10 @@ sentences is compared with the templates. Two bounds skip comparisons that canno
 is held only against templates whose number of bigrams is within a factor of ``t / (2 - t)`` of its own. And since it
 must share at least that share of a template's bigrams, it must contain one of any larger remainder of them, so a text
 without certain words needs no closer look. Each row is scanned where it is read: nothing is shuffled or joined.
+
+A licence may also span several paragraphs of a longer text. So the text is cut into pieces at every end of a line or
+sentence, and one sweep compares the runs of consecutive pieces. A run grows, over any number of pieces, until it has
+more bigrams that are in no template than a match with the largest template could bear.
 """
 
 import json
@@ -25,6 +29,9 @@ TEMPLATES = "array<struct<licence: string, fewest: int, most: int, bigrams: arra
 MATCHES = "array<struct<dice: double, licence: string, passage: string>>"
 COPYRIGHT_STATEMENT = r"(?m)^[^\p{L}\n]{0,8}copyright +(?:\(c\)|©|\d{4})[^.\n]*?(?=all rights reserved|\.|$)"
 PARAGRAPH_BREAK, LINE_BREAK, SENTENCE_BREAK = r"\n[^\p{L}\p{N}\n]*\n", r"[\r\n]+", r"(?<=[.!?])\s+"
+PIECE = rf"(?s).+?(?:{SENTENCE_BREAK}|{LINE_BREAK}|\z)"
+RUNS = "array<struct<dice: double, licence: string, evidence: int, first: int, last: int>>"
+GROWING = "array<struct<first: int, familiar: array<string>, foreign: array<string>>>"
 
 
 def scan_licences(
@@ -38,31 +45,37 @@ def scan_licences(
     found, sorted) and ``matches`` (best first, each with its passage). Of equally good matches, the name that sorts
     last wins. Null, empty and one-word texts match nothing, long ones are scanned whole, and each row is judged alone
     whatever its id. Other columns are ignored, and an empty table gives an empty result.
+
+    Of overlapping runs of lines or sentences only the best counts, and any that encloses it with more evidence.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     templates = default_templates() if templates is None else templates
-    known, telltales = _prepare(documents.sparkSession, templates, threshold)
+    known, telltales, most_foreign = _prepare(documents.sparkSession, templates, threshold)
 
     def may_match(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(telltales))
 
     def best_match(passage: Column) -> Column:
         def compare(bigrams: Column) -> Column:
-            def score(template: Column) -> Column:
-                shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-                dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-                return F.struct(dice.alias("dice"), template["licence"].alias("licence"), passage.alias("passage"))
-
-            candidates = F.filter(known, lambda template: F.size(bigrams).between(template["fewest"], template["most"]))
-            return F.array_max(F.transform(candidates, score))
+            return bound(_closest(known, bigrams, F.size(bigrams)), lambda closest: _match(closest, passage))
 
         return bound(_words(passage), lambda words: F.when(may_match(words), bound(_bigrams(words), compare)))
 
+    def run_matches(pieces: Column) -> Column:
+        def quoted(run: Column) -> Column:
+            passage = F.array_join(F.slice(pieces, run["first"] + 1, run["last"] - run["first"] + 1), "")
+            return _match(run, F.btrim(passage, F.lit(" \t\n\v\f\r")))
+
+        runs = bound(F.transform(pieces, _words), lambda words: _matching_runs(words, known, most_foreign, threshold))
+        return F.array_distinct(F.transform(_without_overlaps(runs), quoted))
+
     text = F.col("text")
     cuts = (F.split(text, pattern) for pattern in (PARAGRAPH_BREAK, LINE_BREAK, SENTENCE_BREAK))
     passages = F.array_distinct(F.concat(F.array(text), *cuts))
     found = F.filter(F.transform(passages, best_match), lambda match: match["dice"] >= threshold - ROUNDING)
+    runs = bound(F.regexp_extract_all(text, F.lit(PIECE), 0), run_matches)
+    found = bound(found, lambda single: F.concat(single, F.filter(runs, lambda run: ~_is_among(run, single))))
     matches = F.when(may_match(_words(text)), F.sort_array(found, asc=False)).otherwise(F.array().cast(MATCHES))
     scanned = evaluate_once(documents.select(document_id(), document_text().alias("text")), "matches", matches)
     best = F.get("matches", 0)
@@ -75,6 +88,127 @@ def scan_licences(
     )
 
 
+def _closest(known: Column, bigrams: Column, count: Column) -> Column:
+    """The best template for a passage of ``count`` bigrams. ``bigrams`` may leave out those that are in no template.
+
+    Its ``evidence`` is the number of the passage's bigrams that it has, less the number that it lacks.
+    """
+
+    def score(template: Column) -> Column:
+        def weighed(shared: Column) -> Column:
+            dice, evidence = 2 * shared / (count + F.size(template["bigrams"])), 2 * shared - count
+            return F.struct(dice.alias("dice"), template["licence"].alias("licence"), evidence.alias("evidence"))
+
+        return bound(F.size(F.array_intersect(bigrams, template["bigrams"])), weighed)
+
+    candidates = F.filter(known, lambda template: count.between(template["fewest"], template["most"]))
+    return F.array_max(F.transform(candidates, score))
+
+
+def _match(closest: Column, passage: Column) -> Column:
+    return F.struct(closest["dice"].alias("dice"), closest["licence"].alias("licence"), passage.alias("passage"))
+
+
+def _is_among(match: Column, matches: Column) -> Column:
+    def repeats(other: Column) -> Column:
+        alike = (other["dice"] == match["dice"]) & (other["licence"] == match["licence"])
+        return alike & other["passage"].contains(match["passage"])
+
+    return F.exists(matches, repeats)
+
+
+def _matching_runs(words: Column, known: Column, most_foreign: int, threshold: float) -> Column:
+    """Given the ``words`` of each piece, the runs from piece ``first`` to ``last`` that match a template."""
+    nothing, ratio = F.array().cast("array<string>"), threshold / (2 - threshold)
+
+    def run_of(first: Column, familiar: Column, foreign: Column) -> Column:
+        return F.struct(first.alias("first"), familiar.alias("familiar"), foreign.alias("foreign"))
+
+    def state_of(last_word: Column, growing: Column, found: Column) -> Column:
+        return F.struct(last_word.alias("last_word"), growing.alias("growing"), found.alias("found"))
+
+    def count(run: Column) -> Column:
+        return F.size(run["familiar"]) + F.size(run["foreign"])
+
+    def grown(runs: Column, added: Column, fresh: Column) -> Column:
+        def longer(run: Column) -> Column:
+            return run_of(run["first"], *(F.array_union(run[kind], added[kind]) for kind in ("familiar", "foreign")))
+
+        # Each run holds the next, so equal counts mean equal bigrams. This keeps the runs few in repetitive text.
+        def distinct(nested: Column) -> Column:
+            return F.filter(nested, lambda run, place: ~count(run).eqNullSafe(count(F.get(nested, place + 1))))
+
+        # A run that begins with nothing familiar is no better than the one that begins a piece later.
+        promising = F.filter(F.transform(runs, longer), lambda run: F.size(run["familiar"]) > 0)
+        bearable = F.filter(F.concat(promising, F.array(fresh)), lambda run: F.size(run["foreign"]) <= most_foreign)
+        return bound(bearable, distinct)
+
+    def matching(runs: Column, last: Column) -> Column:
+        def scored(run: Column) -> Column:
+            def placed(closest: Column) -> Column:
+                return closest.withField("first", run["first"]).withField("last", last)
+
+            return bound(_closest(known, run["familiar"], count(run)), placed)
+
+        close = F.filter(runs, lambda run: F.size(run["familiar"]) >= ratio * count(run) - ROUNDING)
+        return F.filter(F.transform(close, scored), lambda run: run["dice"] >= threshold - ROUNDING)
+
+    def sweep(familiar: Column) -> Column:
+        def step(state: Column, piece: Column) -> Column:
+            def sorted_out(bigrams: Column) -> Column:
+                return run_of(piece["place"], F.array_intersect(bigrams, familiar), F.array_except(bigrams, familiar))
+
+            def advance(added: Column) -> Column:
+                def with_runs(runs: Column) -> Column:
+                    more = F.concat(state["found"], F.filter(F.array(matching(runs, piece["place"])), _has_any))
+                    found = F.when(_has_any(added["familiar"]), more).otherwise(state["found"])
+                    return state_of(F.slice(piece["words"], -1, 1), runs, found)
+
+                return bound(grown(state["growing"], added, bound(_bigrams(piece["words"]), sorted_out)), with_runs)
+
+            return bound(bound(bound(F.concat(state["last_word"], piece["words"]), _bigrams), sorted_out), advance)
+
+        pieces = F.transform(words, lambda own, place: F.struct(own.alias("words"), place.alias("place")))
+        start = state_of(nothing, F.array().cast(GROWING), F.array().cast(f"array<{RUNS}>"))
+        worded = F.filter(pieces, lambda piece: _has_any(piece["words"]))
+        swept = F.aggregate(worded, start, step, lambda state: F.flatten(state["found"]))
+        return F.when(_shares_enough(familiar, known), swept).otherwise(F.array().cast(RUNS))
+
+    in_templates = F.array_distinct(F.flatten(known["bigrams"]))
+    return bound(F.array_intersect(bound(F.flatten(words), _bigrams), in_templates), sweep)
+
+
+def _shares_enough(bigrams: Column, known: Column) -> Column:
+    """Whether a text has as many bigrams of some template as a match needs. If not, none of its runs has."""
+
+    def reachable(template: Column) -> Column:
+        shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+        return (F.size(bigrams) >= template["fewest"]) & (shared >= template["fewest"])
+
+    return F.exists(known, reachable)
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """Take runs best first, and of equal ones the first to end, so that part of a licence never passes for another."""
+
+    def ranked(run: Column) -> Column:
+        return F.struct(-run["dice"], run["last"], -run["first"], run.alias("run"))
+
+    def take(taken: Column, run: Column) -> Column:
+        def clashes(other: Column) -> Column:
+            overlaps = (run["first"] <= other["last"]) & (other["first"] <= run["last"])
+            encloses = (run["first"] <= other["first"]) & (other["last"] <= run["last"])
+            return overlaps & ~(encloses & (run["evidence"] > other["evidence"]))
+
+        return F.when(F.exists(taken, clashes), taken).otherwise(F.concat(taken, F.array(run)))
+
+    return F.aggregate(F.sort_array(F.transform(runs, ranked))["run"], F.array().cast(RUNS), take)
+
+
+def _has_any(values: Column) -> Column:
+    return F.size(values) > 0
+
+
 def _words(text: Column) -> Column:
     plain = F.replace(F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, ""), F.lit("licence"), F.lit("license"))
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -86,8 +220,13 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> tuple[Column, list[str]]:
-    """The templates with their size bounds as a constant, and words of which every matching passage has one."""
+def _prepare(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float
+) -> tuple[Column, list[str], int]:
+    """The templates with their size bounds as a constant, and words of which every matching passage has one.
+
+    The third result is the most bigrams that a matching passage can have beyond those of its template.
+    """
     wordings = json.dumps([text for _, text in templates])
     if len(wordings) > MOST_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates go to every task, so they may have {MOST_TEMPLATE_CHARACTERS} characters at most")
@@ -101,4 +240,5 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], threshol
         # Long words are the rarer ones. Leaving out fewest - 1 bigrams still leaves one that a match must share.
         longer_words = sorted((max(bigram.split(), key=len) for bigram in bigrams), key=len)
         telltales.update(longer_words[fewest - 1 :])
-    return F.from_json(F.lit(json.dumps(known)), TEMPLATES), sorted(telltales)
+    most_foreign = max((template["most"] - len(template["bigrams"]) for template in known), default=0)
+    return F.from_json(F.lit(json.dumps(known)), TEMPLATES), sorted(telltales), most_foreign

@@ -36,6 +36,61 @@ def test_full_texts_match_despite_rewrapping_holders_and_small_changes(spark):
     assert any(match.passage == mit and 0.95 < match.dice < 1 for match in found[0].matches)
 
 
+def test_every_full_text_is_found_inside_a_long_document(spark):
+    full = [(licence, text) for licence, text in wording.default_templates() if "\n" in text]
+    # The articles and source files around the licences are made up for the test.
+    cases = [(licence, f"{prose(1, 900)}. {text}\n{prose(2, 900)}") for licence, text in full]
+    cases += [(licence, f"{prose(3, 900)}\n\n{text}") for licence, text in full]
+    cases += [(licence, f"{re.sub('(?m)^', '# ', text)}\nimport os\n{prose(4, 900)}") for licence, text in full]
+    found = sorted(scan_licences(documents(spark, enumerate(text for _, text in cases))).collect())
+    assert [(row.licence, row.dice) for row in found] == [(licence, 1) for licence, _ in cases]
+    for row, (licence, text) in zip(found, full * 3, strict=True):
+        assert re.findall(r"\w+", text) in [re.findall(r"\w+", match.passage) for match in row.matches]
+        assert not licence.startswith("BSD") or row.licences == [licence]
+
+
+def test_similar_licences_in_a_row_are_told_apart(spark):
+    two = f"{wording.BSD_GRANT}\n\n{wording.BSD_DISCLAIMER}".replace("COPYRIGHT HOLDER", "AUTHOR")
+    three = "\n\n".join([wording.BSD_GRANT, wording.BSD_THIRD_CLAUSE, wording.BSD_DISCLAIMER])
+    padded = f"{wording.BSD_GRANT}\n" + "again.\n\n" * 2000 + wording.BSD_DISCLAIMER
+    texts = [f"{two}\n\n{three}", f"{three}\n\n{two}", f"{three}\n\n{three}", f"All rights reserved.\n{two}", padded]
+    texts.append(wording.GNU_HEADER.format("General Public License", 3) + " Not the GNU Lesser General Public License.")
+    rows = [(n, f"{prose(n, 500)}\n{text}\n{prose(-n, 500)}") for n, text in enumerate(texts)]
+    assert [row.licences for row in sorted(scan_licences(documents(spark, rows)).collect())] == [
+        ["BSD-2-Clause", "BSD-3-Clause"],
+        ["BSD-2-Clause", "BSD-3-Clause"],
+        ["BSD-3-Clause"],
+        ["All-Rights-Reserved", "BSD-2-Clause"],
+        ["BSD-2-Clause"],
+        ["GPL-3.0"],
+    ]
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.8, 1.0])
+def test_the_best_of_all_runs_is_found(spark, threshold):
+    chance, vocabulary = random.Random(2), [f"w{n}" for n in range(60)]
+    templates = [(f"L{n}", " ".join(chance.choices(vocabulary, k=chance.randint(2, 30)))) for n in range(8)]
+
+    def pairs(text):
+        words = text.split()
+        return set(zip(words, words[1:]))
+
+    def scattered(text):
+        kept = [word for word in text.split() if chance.random() > 0.05]
+        words = chance.choices(vocabulary, k=20) + kept + chance.choices(vocabulary, k=20)
+        return "".join(word + chance.choices([" ", "\n", ". ", "\n\n"], [9, 1, 1, 1])[0] for word in words)
+
+    def best(text):
+        parts, known = re.split(r"[.\n]+", text), [pairs(text) for _, text in templates]
+        runs = [pairs(" ".join(parts[start:stop])) for stop in range(len(parts) + 1) for start in range(stop)]
+        dice = max(2 * len(run & other) / (len(run) + len(other)) for run in runs for other in known)
+        return dice if dice >= threshold else None
+
+    rows = [(n, scattered(templates[n % 8][1])) for n in range(200)]
+    found = bag(scan_licences(documents(spark, rows), templates, threshold), "doc_id", "dice")
+    assert set(found) == {(doc_id, best(text)) for doc_id, text in rows}
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, threshold):
     chance, vocabulary = random.Random(1), ["w" * (1 + n % 7) + str(n) for n in range(300)]
