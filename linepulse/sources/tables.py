@@ -1,10 +1,12 @@
 """Reading the input tables. Table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
@@ -13,8 +15,10 @@ from linepulse.families import FAMILIES, Family
 from linepulse.sources.schemas import TABLES
 from linepulse.toolkit import files
 from linepulse.toolkit.frames import union_all
+from linepulse.toolkit.small_tables import local_table
 
-FILES_CHECKED = 64
+# Up to so many footers are read without starting a Spark job.
+FEW_FILES = 64
 _TOP_LEVEL_FIELD = re.compile(r"^  \w+ \S+ (\w+)", re.MULTILINE)
 
 
@@ -58,19 +62,40 @@ def _declared(name: str) -> StructType:
 
 
 def _columns_present(rows: DataFrame) -> list[str]:
-    """The columns that all files have. Of very many files, evenly spaced ones from first to last are looked at."""
-    spark, paths, columns = rows.sparkSession, rows._jdf.inputFiles(), rows.columns
+    """The columns that all files have, by the footer and the folder names of every one."""
+    spark, uris, columns = rows.sparkSession, rows.inputFiles(), rows.columns
+    if len(uris) > FEW_FILES:
+        columns, uris = _check_on_executors(spark, uris, columns)
     footers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    count = len(paths)
-    for place in {step * (count - 1) // (FILES_CHECKED - 1) for step in range(FILES_CHECKED) if count}:
-        path = unquote(paths[place])
+    for path in map(unquote, uris):
         schema = footers.readFooter(spark._jsc.hadoopConfiguration(), location(path)).getFileMetaData().getSchema()
         stored = _TOP_LEVEL_FIELD.findall(schema.toString().lower())
         columns = [name for name in columns if name in stored or f"/{name}=" in path]
     return columns
 
 
+def _check_on_executors(spark: SparkSession, uris: list[str], columns: list[str]) -> tuple[list[str], list[str]]:
+    """The columns that no file was found to lack, and the files that Arrow cannot open, which are left to Hadoop."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing, unopened = set(), []
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            try:
+                stored = {name.lower() for name in pq.read_schema(uri).names}
+            except (OSError, pa.ArrowException):
+                unopened.append(uri)
+            else:
+                missing.update(name for name in columns if name not in stored and f"/{name}=" not in unquote(uri))
+        lists = [pa.array([list(names)], pa.list_(pa.string())) for names in (missing, unopened)]
+        yield pa.record_batch(lists, ["missing", "unopened"])
+
+    listed = local_table(spark, "uri string", zip(uris))
+    reports = listed.mapInArrow(check, "missing array<string>, unopened array<string>").collect()
+    lacking = {name for report in reports for name in report.missing}
+    return [name for name in columns if name not in lacking], [uri for report in reports for uri in report.unopened]
+
+
 def as_table(rows: DataFrame, name: str) -> DataFrame:
     """Rows in the shape of an input table. Whole-number columns are rounded; what is absent or too large is null."""
 

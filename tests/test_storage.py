@@ -1,6 +1,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from linepulse.sources import batch_tables
 from linepulse.sources.batch_tables import BatchLog, KeyedTable
 from linepulse.sources.formats import read_csv, read_records, write_csv, write_records
-from linepulse.sources.tables import read_table
+from linepulse.sources.tables import MissingColumnsError, read_table
 from linepulse.toolkit import files, small_tables
 from linepulse.toolkit.scratch import materialize, scratch_scope, shared_folder, working_tables
 from linepulse.toolkit.small_tables import broadcast_if_small, local_table, probably_among, split_by_keys
@@ -153,3 +155,20 @@ def test_a_column_counts_only_if_every_file_or_the_folder_names_have_it(spark, t
     write_table(data, "fibre_readings", [])
     rows.drop("vendor").write.mode("append").parquet(f"{data}/fibre_readings.parquet")
     assert read_table(spark, data, "fibre_readings").columns == rows.drop("vendor").columns
+
+
+@pytest.mark.parametrize("mounted", [False, True])
+def test_one_file_among_many_that_lacks_a_column_is_noticed(spark, tmp_path, mounted):
+    folder, root = tmp_path / "fibre_readings.parquet" / "city=Le Port", str(tmp_path)
+    folder.mkdir(parents=True)
+    if mounted:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.many.link./tables", tmp_path.as_uri())
+        root = "viewfs://many/tables"
+    complete = pa.table({"reading_id": [1], "RX_power_dbm": [-20.0]})
+    for number in range(200):
+        pq.write_table(complete, folder / f"part-{number}.parquet")
+    rows = read_table(spark, root, "fibre_readings", require=["rx_power_dbm", "city"])
+    pq.write_table(complete.drop_columns("RX_power_dbm"), folder / Path(rows.inputFiles()[1]).name)
+    assert read_table(spark, root, "fibre_readings").columns == ["reading_id", "city"]
+    with pytest.raises(MissingColumnsError, match="rx_power_dbm"):
+        read_table(spark, root, "fibre_readings", require=["rx_power_dbm"])
