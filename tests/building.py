@@ -60,6 +60,22 @@ def series(device_id: str | None, column: str, values: list, first_id: int = 0,
     ]
 
 
+def wordy_causes(family: str, feature: str, limit: float) -> list[dict]:
+    """Three causes with long names, made up for the tests. Only the last one's check holds below ``limit``."""
+    bounds = [{"above": limit}, {"above": limit}, {"below": limit}]
+    return [
+        {
+            "cause_id": id_,
+            "family": family,
+            "cause": f"cause {id_} " * 50,
+            "indicators": [feature],
+            "description": "",
+            "checks": [{"feature": feature, **bound}],
+        }
+        for id_, bound in enumerate(bounds, 1)
+    ]
+
+
 def records(*path) -> list[dict]:
     """The JSON records in a folder."""
     files = sorted(Path(*path).glob("*.json"))

@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from linepulse.session import start_session
+from linepulse.toolkit import small_tables
 from tests import awkward
 from tests.building import oversized_keys, write_table
 
@@ -31,6 +33,28 @@ def small_blocks(spark):
         yield
 
 
+def _has_offsets(values: pa.Array) -> bool:
+    if pa.types.is_struct(values.type):
+        return all(_has_offsets(values.field(place)) for place in range(values.type.num_fields))
+    if pa.types.is_list(values.type):
+        return values.buffers()[1].size >= 4 * (len(values) + 1) and _has_offsets(values.values)
+    return True
+
+
+@pytest.fixture
+def checked_fetches(monkeypatch):
+    """Fail on every fetched list that lacks its offsets. Left alone, it would crash the process only now and then."""
+    pin = small_tables.pin
+
+    def checked(rows):
+        pinned = pin(rows)
+        if not all(_has_offsets(chunk) for column in pinned.values.columns for chunk in column.chunks):
+            pytest.fail("a fetched list lacks its offsets", pytrace=False)
+        return pinned
+
+    monkeypatch.setattr(small_tables, "pin", checked)
+
+
 @pytest.fixture(scope="session")
 def samples():
     if "TEST_DATA_DIR" not in os.environ:

@@ -4,7 +4,7 @@ from linepulse.plans import diagnosis, diagnosis_sql
 from linepulse.sources.workspace import Workspace
 from linepulse.toolkit import small_tables
 from tests import awkward
-from tests.building import at, by, records, report, write_table
+from tests.building import at, by, records, report, series, wordy_causes, write_table
 from tests.comparing import assert_matches_sql, connect
 
 
@@ -148,3 +148,14 @@ def test_the_model_answers_where_it_can_and_the_knowledge_base_where_a_check_hol
             fallback = ("knowledge_base", best[row[:2]].cause) if best[row[:2]].score else (None, None)
             expected = ("language_model", "Atténuation") if labels[row[:2]] == "Critique" else fallback
             assert (row.answered_by, row.principal_cause) == expected
+
+
+def test_causes_are_ranked_by_a_knowledge_base_of_long_entries(spark, data, checked_fetches):
+    score = {"score_id": 1, "family": "fibre", "device_id": "box", "scored_at": at()}
+    score["class_probabilities"] = {"optimal": 0.1, "degraded": 0.2, "critical": 0.7}
+    write_table(data, "model_scores", [score])
+    write_table(data, "fibre_readings", series("box", "rx_power_dbm", [-30.0]))
+    write_table(data, "copper_readings", [])
+    write_table(data, "cause_catalog", wordy_causes("fibre", "rx_power_dbm", -20.0))
+    ranked = diagnosis.rank_causes_by_checks(spark, data).select("cause_rank", "cause_id", "probability")
+    assert sorted(ranked.collect()) == [(1, 3, 100), (2, 1, 0), (3, 2, 0)]

@@ -124,6 +124,13 @@ def test_blank_repeated_and_wide_rows_survive_a_broadcast(spark, rows):
     assert_same_rows(copy.collect(), rows)
 
 
+@pytest.mark.parametrize("entries", [None, [], [{"tags": ["a" * 9999]}]], ids=["null", "empty", "wide"])
+def test_lists_within_lists_survive_a_broadcast(spark, checked_fetches, entries):
+    given = local_table(spark, "entries ARRAY<STRUCT<tags: ARRAY<STRING>>>", [(entries,)])
+    copy = broadcast_if_small(given)
+    assert copy is not given and copy.collect() == given.collect()
+
+
 def test_scratch_tables_go_with_their_scope(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
