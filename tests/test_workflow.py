@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from linepulse.families import FAMILIES, FIBRE
 from linepulse.plans import lifecycle, monitoring_sql, snapshots_sql, trends_sql, workflow
 from linepulse.plans.workflow_results import MODEL_GAUGES, workflow_monitoring
 from linepulse.toolkit import files
 from tests import awkward
-from tests.building import at, document, records, report, write_table
+from tests.building import at, document, records, report, wordy_causes, write_table
 from tests.comparing import connect
 
 
@@ -110,3 +111,21 @@ def test_a_failed_gate_leaves_only_the_gauges_of_the_metrics(spark, awkward_flee
     shown = _gauges(workflow_monitoring(spark, awkward_fleet).collect(), "copper")
     assert {name for name, value in shown.items() if value is not None} == set(MODEL_GAUGES)
     assert (len(shown), shown["gatekeeping"], shown["retraining_due"]) == (24, 0, 1)
+
+
+def _write_plain_fleet(data):
+    """Made-up devices whose every feature gives away their class, and a knowledge base of long entries."""
+    for family in FAMILIES:
+        rows = [
+            {"reading_id": id_, "device_id": f"box {id_}", "measured_at": at(), "health_score": id_ % 3}
+            | dict.fromkeys(family.features, 30 - 10 * (id_ % 3))
+            for id_ in range(90)
+        ]
+        write_table(data, family.table, rows)
+    write_table(data, "cause_catalog", wordy_causes(FIBRE.name, FIBRE.signal, 25.0))
+
+
+def test_the_workflow_ranks_causes_by_a_knowledge_base_of_long_entries(spark, data, output, checked_fetches):
+    _write_plain_fleet(data)
+    assert _statuses(workflow.diagnostic_workflow(spark, data, output), "fibre") == ["done"] * 4
+    assert {record["ranking"][0]["cause_id"] for record in records(output, "fibre", "cause_rankings")} == {3}
