@@ -129,3 +129,10 @@ def test_the_workflow_ranks_causes_by_a_knowledge_base_of_long_entries(spark, da
     _write_plain_fleet(data)
     assert _statuses(workflow.diagnostic_workflow(spark, data, output), "fibre") == ["done"] * 4
     assert {record["ranking"][0]["cause_id"] for record in records(output, "fibre", "cause_rankings")} == {3}
+
+
+def test_the_dashboard_follows_a_knowledge_base_of_long_entries(spark, data, output, checked_fetches):
+    _write_plain_fleet(data)
+    shown = _gauges(workflow_monitoring(spark, data, output, strict=True).collect(), "fibre")
+    unhealthy = shown["boxes_degraded"] + shown["boxes_critical"]
+    assert 0 < unhealthy == shown["diagnosed_total"] == len(records(output, "fibre", "prompts"))
