@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.families import SEED
@@ -60,7 +60,7 @@ def similar_vectors(vectors: DataFrame, count: int = NEIGHBOURS, target_recall:
             with scratch_scope(vectors.sparkSession):
                 pairs = _pairs_in_orderings(usable, total, sample, range(first, first + ORDERINGS_AT_ONCE), count)
                 if found is not None:
-                    pairs = union_all([pairs, found, _second_neighbours(usable, found, earlier)])
+                    pairs = union_all([pairs, found, _second_neighbours(usable, found, earlier, count)])
                 earlier, found = found, keep(_nearest(pairs, count))
             recall = _recall(found, radii)
             if recall >= target_recall and found.count() == places:
@@ -68,23 +68,35 @@ def similar_vectors(vectors: DataFrame, count: int = NEIGHBOURS, target_recall:
     raise RecallNotReachedError(f"after {MOST_ORDERINGS} orderings, recall is {recall:.3f} or some lists are short")
 
 
-def _second_neighbours(vectors: DataFrame, found: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Measure each vector against the neighbours of those neighbours that it has only just gained."""
+def _second_neighbours(vectors: DataFrame, found: DataFrame, earlier: DataFrame | None, count: int) -> DataFrame:
+    """The neighbours of those neighbours that each vector has only just gained, if near enough to enter its list.
+
+    All joins are merges. Spark reckons an array at one value, and would broadcast all embeddings as a small table.
+    """
     pair = ["vector_id", "neighbour_id"]
-    gained = found if earlier is None else found.join(earlier, pair, "left_anti")
-    steps = gained.select(*pair).toDF("vector_id", "via").join(found.select(*pair).toDF("via", "neighbour_id"), "via")
-    here, there = (vectors.select(F.col("vector_id").alias(end), F.col("embedding").alias(f"{end}_at")) for end in pair)
-    candidates = steps.select(*pair).where("vector_id != neighbour_id").distinct()
-    located = candidates.join(here, "vector_id").join(there, "neighbour_id")
+
+    def located(end: str, lists: DataFrame) -> DataFrame:
+        points = vectors.select(F.col("vector_id").alias(end), F.col("embedding").alias(f"{end}_at"))
+        return lists.join(points.hint("merge"), end)
+
+    last = F.max(F.when(F.col("neighbour_rank") == count, F.col("squared_distance")))
+    lists = found.withColumn("reach", F.ifnull(last.over(Window.partitionBy("vector_id")), F.lit(float("inf"))))
+    gained = lists if earlier is None else lists.join(earlier.hint("merge"), pair, "left_anti")
+    # Attached before the lists meet, an embedding is shuffled once per neighbour and not once per candidate.
+    here = located("vector_id", gained.selectExpr("vector_id", "neighbour_id AS via", "reach"))
+    there = located("neighbour_id", found.selectExpr("vector_id AS via", "neighbour_id"))
+    steps = here.join(there.hint("merge"), "via").where("vector_id != neighbour_id")
     distance = squared_distance(F.col("vector_id_at"), F.col("neighbour_id_at"))
-    return located.select(*pair, distance.alias("squared_distance"))
+    return steps.where(distance <= F.col("reach")).select(*pair, distance.alias("squared_distance"))
 
 
 def _nearest(pairs: DataFrame, count: int) -> DataFrame:
     """The best distinct candidates of each vector, which has ``count`` of them per ordering at most."""
-    candidates = F.collect_set(F.struct("squared_distance", "neighbour_id"))
-    best = pairs.groupBy("vector_id").agg(F.slice(F.sort_array(candidates), 1, count).alias("best"))
-    ranked = best.select("vector_id", F.posexplode("best").alias("place", "pair"))
+    candidates = F.sort_array(F.collect_set(F.struct("squared_distance", "neighbour_id")))
+    offered = pairs.groupBy("vector_id").agg(candidates.alias("offers"))
+    # NumPy and Spark round a sum differently, so one neighbour can be offered at two distances.
+    once = F.expr("filter(offers, (offer, at) -> array_position(offers.neighbour_id, offer.neighbour_id) = at + 1)")
+    ranked = offered.select("vector_id", F.posexplode(F.slice(once, 1, count)).alias("place", "pair"))
     return ranked.selectExpr("vector_id", "place + 1 AS neighbour_rank", "pair.neighbour_id", "pair.squared_distance")
 
 

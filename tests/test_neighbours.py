@@ -71,3 +71,26 @@ def test_short_lists_are_filled_even_if_no_recall_is_asked_for(spark, data, monk
     vectors = _vectors(np.random.default_rng(0).normal(size=(60, 32)))
     write_table(data, "symptom_vectors", vectors)
     assert _recall(approx_similar_cases(spark, data, target_recall=0).collect(), vectors) > 0
+
+
+@pytest.fixture
+def scattered(data, monkeypatch):
+    """Vectors whose neighbours take several passes to find."""
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
+    vectors = _vectors(np.random.default_rng(0).normal(size=(1200, 32)))
+    write_table(data, "symptom_vectors", vectors)
+    return vectors
+
+
+def test_later_passes_broadcast_neither_vectors_nor_lists(spark, data, scattered, monkeypatch, capsys):
+    nearest = neighbours._nearest
+    monkeypatch.setattr(neighbours, "_nearest", lambda pairs, count: pairs.explain() or nearest(pairs, count))
+    approx_similar_cases(spark, data)
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
+def test_a_neighbour_that_is_found_again_is_listed_once(spark, data, scattered):
+    found = approx_similar_cases(spark, data).collect()
+    assert len({(row.vector_id, row.neighbour_id) for row in found}) == len(found) == 5 * len(scattered)
+    assert _recall(found, scattered) >= 0.9
