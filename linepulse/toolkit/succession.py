@@ -37,7 +37,7 @@ def with_incumbent(timeline: Timeline, succeeds: Rule, foresee: Foresight | None
     """
     payload = [name for name in timeline.blocked.columns if name not in (*timeline.partition, *timeline.order)]
     ordered = F.sort_array(F.collect_list(F.struct(*timeline.order, *payload)))
-    blocks = timeline.blocked.groupBy(*timeline.partition).agg(ordered.alias("_rows"))
+    blocks = timeline.dealt().groupBy(*timeline.partition).agg(ordered.alias("_rows"))
     if timeline.is_cut:
         blocks = materialize(blocks)
         inherited = _settle_inheritance(blocks.where(F.col(BLOCK).isNotNull()), timeline, succeeds, foresee)
