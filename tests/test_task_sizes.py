@@ -51,3 +51,9 @@ def test_rolling_risk(data, task_sizes, copies):
     _write_histories(data, copies)
     (readings,) = task_sizes(trends.rolling_trend_risk)
     assert max(readings) <= 3 * TASK_ROWS
+
+
+def test_backtest(data, task_sizes):
+    _write_histories(data)
+    (readings,) = task_sizes(trends.trend_backtest)
+    assert max(readings) <= 3 * TASK_ROWS
