@@ -57,3 +57,9 @@ def test_backtest(data, task_sizes):
     _write_histories(data)
     (readings,) = task_sizes(trends.trend_backtest)
     assert max(readings) <= 3 * TASK_ROWS
+
+
+def test_lead_times(data, task_sizes):
+    _write_histories(data)
+    (readings,) = task_sizes(trends.alert_lead_time)
+    assert max(readings) <= 3 * TASK_ROWS
