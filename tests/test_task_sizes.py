@@ -69,3 +69,9 @@ def test_history_causes_and_their_percentiles(data, task_sizes):
     _write_histories(data)
     readings, deviations = task_sizes(fleet.fibre_history_causes)
     assert max(readings) <= 3 * TASK_ROWS and max(deviations) <= 3 * TASK_ROWS
+
+
+def test_fitted_crossings(data, task_sizes):
+    _write_histories(data)
+    (readings,) = task_sizes(trends.days_to_threshold)
+    assert max(readings) <= 3 * TASK_ROWS
