@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from linepulse.families import FIBRE
+from linepulse.families import FAMILIES, FIBRE
 from linepulse.operators import trend
 from linepulse.plans import diagnosis, evaluation, gateways, lifecycle, lines, monitoring, trends
 from linepulse.sources.tables import read_table
-from tests.building import write_table
+from tests.building import series, write_table
 
 
 @pytest.fixture
@@ -64,6 +64,16 @@ def test_cutting_an_oversized_key_adds_at_most_a_pass_for_its_totals(
     assert (len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE)), _shuffles(text)) == (scans, shuffles)
 
 
+def test_the_backtest_holds_its_readings_in_one_sort_and_no_hash_table(spark, data, small_blocks, plan):
+    for family in FAMILIES:
+        write_table(data, family.table, 2 * series("box", family.signal, [1.0] * 200))
+    result = trends.trend_backtest(spark, data)
+    text = plan(result)
+    assert len(re.findall(r"^\(\d+\) Sort", text, re.MULTILINE)) == 1
+    assert not re.search(r"^Keys .*reading_id", text, re.MULTILINE)
+    assert sum(row.cases for row in result.collect()) == len(FAMILIES) * 190
+
+
 def test_vectors_are_shuffled_only_when_their_files_are_fewer_than_the_cores(spark, tiny_fleet, data, plan):
     assert _shuffles(plan(diagnosis.nearest_causes(spark, tiny_fleet))) <= 1
     for name in ("symptom_vectors", "cause_catalog"):

@@ -54,6 +54,13 @@ def test_nearby_rows_reach_across_blocks(spark, rows):
     assert_same_rows(_timeline(spark, rows, nearby=Nearby(columns, before=9, after=2)).rows().collect(), expected)
 
 
+def test_only_rows_equal_in_every_column_are_copies(spark):
+    rows = [("key", 0, 0, None), ("key", 0, 0, 1), ("key", 0, 1, 1), ("other", 0, 1, 1)]
+    numbered = Nearby(lambda window: {"place": F.row_number().over(window)})
+    expected = [(*row, place) for row, place in zip(rows, [1, 2, 3, 1], strict=True)]
+    assert_same_rows(_timeline(spark, rows * 3, nearby=numbered).rows().collect(), expected)
+
+
 def test_totals_reach_across_blocks(spark, rows):
     totals = {"so_far": preceding("sum", "value"), "to_come": following("min", "value"), "top": overall("max", "value")}
     expected = [
