@@ -50,6 +50,11 @@ def with_spread(rows: DataFrame, values: Sequence[str]) -> DataFrame:
 
 
 def rolling_series(signals: DataFrame, look_ahead: bool = False) -> DataFrame:
+    """The rows of :func:`rolling_timeline`."""
+    return rolling_timeline(signals, look_ahead).rows()
+
+
+def rolling_timeline(signals: DataFrame, look_ahead: bool = False) -> Timeline:
     """Each distinct reading with figures of its series: itself and the up to nine ``steps`` before it.
 
     The series is laid out in columns, since Spark would aggregate a sliding frame anew for every row.
@@ -62,8 +67,9 @@ def rolling_series(signals: DataFrame, look_ahead: bool = False) -> DataFrame:
         return columns | ({"next_signal": F.lead("signal").over(window)} if look_ahead else {})
 
     nearby = Nearby(neighbours, before=STEPS_BACK, after=int(look_ahead))
-    series = Timeline.of(signals, DEVICE, TIME_ORDER, distinct=True, nearby=nearby).rows()
-    return with_spread(series, [*earlier, "signal"]).withColumn("series_start", F.coalesce(*earlier, "signal"))
+    series = Timeline.of(signals, DEVICE, TIME_ORDER, distinct=True, nearby=nearby)
+    values = [*earlier, "signal"]
+    return series.apply(lambda rows: with_spread(rows, values).withColumn("series_start", F.coalesce(*values)))
 
 
 def rolling_risk(signals: DataFrame) -> DataFrame:
@@ -79,12 +85,14 @@ def lead_times(signals: DataFrame) -> DataFrame:
     signal, steps, position = F.col("signal"), F.col("steps"), F.struct(*TIME_ORDER)
     slope = F.when(steps >= FEWEST_STEPS_TO_ALERT, endpoint_slope(F.col("series_start"), signal, steps))
     firsts = (
-        rolling_series(signals)
-        .groupBy(*DEVICE)
-        .agg(
+        rolling_timeline(signals)
+        .per_block(
             F.min(F.when(signal < family_threshold(), position)).alias("breach"),
             F.min(F.when(is_urgent(readings_left(signal, slope, family_threshold())), position)).alias("alert"),
         )
+        .where(F.coalesce("breach", "alert").isNotNull())
+        .groupBy(*DEVICE)
+        .agg(F.min("breach").alias("breach"), F.min("alert").alias("alert"))
     )
     alert_at = F.when(F.col("alert") < F.col("breach"), F.col("alert.measured_at"))
     return firsts.where(F.col("breach").isNotNull()).select(

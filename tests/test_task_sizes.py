@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from linepulse.families import FAMILIES
-from linepulse.plans import fleet, trends
+from linepulse.operators import history
+from linepulse.plans import fleet, trends, trends_sql
+from linepulse.sources.tables import read_fleet
 from linepulse.toolkit.timeline import Timeline
-from tests.building import at, write_table
-from tests.comparing import assert_same_rows
+from tests.building import at, series, write_table
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 TASK_ROWS = 150
 
@@ -75,3 +77,27 @@ def test_fitted_crossings(data, task_sizes):
     _write_histories(data)
     (readings,) = task_sizes(trends.days_to_threshold)
     assert max(readings) <= 3 * TASK_ROWS
+
+
+@pytest.fixture
+def many_devices(spark, data, small_blocks):
+    """Small tasks, and per family 1,000 made-up devices that cross their threshold, one with an oversized history."""
+    for family in FAMILIES:
+        rows = series("default", family.signal, [family.threshold + 20 - step / 7 for step in range(200)])
+        for number in range(999):
+            rows += series(f"box {number}", family.signal, [family.threshold + 1, family.threshold - 1], len(rows))
+        write_table(data, family.table, rows)
+    spark.conf.set("spark.linepulse.taskRows", TASK_ROWS)
+    yield data
+    spark.conf.unset("spark.linepulse.taskRows")
+
+
+def _largest_task(rows) -> int:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
+def test_lead_times_of_many_devices_are_merged_in_small_tasks(spark, many_devices):
+    breaches = history.lead_times(read_fleet(spark, many_devices, history.usable_signals))
+    assert_matches_sql(breaches, trends_sql.ALERT_LEAD_TIME, many_devices)
+    assert _largest_task(breaches) <= TASK_ROWS
