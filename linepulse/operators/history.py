@@ -160,17 +160,9 @@ def fitted_crossings(signals: DataFrame) -> DataFrame:
     """
     # Whole microseconds are exact in a double, and a near origin leaves their means many decimals.
     seconds = (F.col("measured_at") - F.lit(TIME_ORIGIN).cast("timestamp_ntz")).cast("decimal(18,6)")
-    timed = distinct_by_key(signals, DEVICE, "reading_id").withColumn("tick", (seconds * 1_000_000).cast("double"))
-    signal, tick, rate = F.col("signal"), F.col("tick"), F.col("rate")
-    explained, spread = F.regr_sxy(signal, tick) ** 2, F.regr_sxx(signal, tick) * F.regr_syy(signal, tick)
-    lines = timed.groupBy(*DEVICE).agg(
-        F.count(signal).alias("readings"),
-        F.max("measured_at").alias("last_at"),
-        F.regr_slope(signal, tick).alias("rate"),
-        F.try_divide(explained, spread).alias("r_squared"),
-        F.avg(signal).alias("level"),
-        (F.max(tick) - F.avg(tick)).alias("since_middle"),
-    )
+    distinct = Timeline.of(signals, DEVICE, ["reading_id"], distinct=True)
+    timed = distinct.apply(lambda rows: rows.withColumn("tick", (seconds * 1_000_000).cast("double")))
+    lines, rate = _least_squares(timed), F.col("rate")
     change, slope = rate * F.col("since_middle"), rate * (DAY / DAY.resolution)
     fitted = F.col("level") + change
     return lines.select(
@@ -184,6 +176,44 @@ def fitted_crossings(signals: DataFrame) -> DataFrame:
     )
 
 
+def _least_squares(timed: Timeline) -> DataFrame:
+    """Per device, the line of ``signal`` (y) over ``tick`` (x), pooled from the means and moments of its blocks."""
+    signal, tick, count = F.col("signal"), F.col("tick"), F.col("readings")
+
+    def mean(value: Column) -> Column:
+        # Kept within the values' range, so that the blocks of a stuck clock or sensor differ by exactly 0.
+        return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+    def shift(axis: str) -> Column:
+        return F.try_divide(F.sum(count * F.col(f"{axis}_offset")), F.sum(count))
+
+    def pooled(left: str, right: str) -> Column:
+        weighted = count * F.col(f"{left}_offset")
+        return F.sum(left + right) + (F.sum(weighted * F.col(f"{right}_offset")) - F.sum(weighted) * shift(right))
+
+    blocks = timed.per_block(
+        F.count(signal).alias("readings"),
+        F.max("measured_at").alias("last_at"),
+        F.max(tick).alias("last_tick"),
+        mean(tick).alias("x"),
+        mean(signal).alias("y"),
+        F.regr_sxx(signal, tick).alias("xx"),
+        F.regr_sxy(signal, tick).alias("xy"),
+        F.regr_syy(signal, tick).alias("yy"),
+    )
+    offsets = {f"{axis}_offset": F.col(axis) - F.min(axis).over(Window.partitionBy(*DEVICE)) for axis in "xy"}
+    xx, xy, yy = pooled("x", "x"), pooled("x", "y"), pooled("y", "y")
+    devices = blocks.withColumns(offsets).groupBy(*DEVICE)
+    return devices.agg(
+        F.zeroifnull(F.sum(count)).alias("readings"),
+        F.max("last_at").alias("last_at"),
+        F.try_divide(xy, xx).alias("rate"),
+        F.try_divide(xy**2, xx * yy).alias("r_squared"),
+        (F.min("y") + shift("y")).alias("level"),
+        (F.max("last_tick") - F.min("x") - shift("x")).alias("since_middle"),
+    )
+
+
 def laser_wear(readings: DataFrame) -> DataFrame:
     """Per fibre box, how fast its laser current rises and in how many days it will pass the limit."""
     position = F.struct(*TIME_ORDER, "signal")

@@ -101,3 +101,22 @@ def test_lead_times_of_many_devices_are_merged_in_small_tasks(spark, many_device
     breaches = history.lead_times(read_fleet(spark, many_devices, history.usable_signals))
     assert_matches_sql(breaches, trends_sql.ALERT_LEAD_TIME, many_devices)
     assert _largest_task(breaches) <= TASK_ROWS
+
+
+def test_lines_of_many_devices_are_merged_in_small_tasks(spark, many_devices):
+    lines = trends.days_to_threshold(spark, many_devices)
+    assert_matches_sql(lines, trends_sql.DAYS_TO_THRESHOLD, many_devices)
+    assert _largest_task(lines) <= TASK_ROWS
+
+
+def test_merging_blocks_invents_no_trend_for_a_stuck_clock_or_sensor(spark, data, small_blocks):
+    for family in FAMILIES:
+        falling = [-step / 7 for step in range(333)]
+        rows = series("clock", family.signal, falling, measured_at=at(days=9000, microseconds=7))
+        rows += series("sensor", family.signal, [-27.1] * 233 + [None] * 100, len(rows))
+        write_table(data, family.table, rows)
+    lines = trends.days_to_threshold(spark, data).drop("family", "last_at")
+    assert set(map(tuple, lines.collect())) == {
+        ("clock", 333, None, None, None, None),
+        ("sensor", 233, 0.0, None, -27.1, None),
+    }
